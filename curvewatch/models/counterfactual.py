@@ -118,10 +118,9 @@ def blend_weights(targets: np.ndarray, donors: np.ndarray) -> np.ndarray:
 
 def _synthesise(adopters: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
     """Fit each adopter's blend. Curves are matched in shape, and the blend is lifted to the adopter's level."""
-    everyone = pd.concat([adopters, donors])
-    before = np.stack(everyone["before"])
+    before = np.stack([*adopters["before"], *donors["before"]])
     level = before[:, -2:].mean(axis=1, keepdims=True)
-    mobility = everyone["mobility"].astype(float)
+    mobility = pd.Series([*adopters["mobility"], *donors["mobility"]], dtype=float)
     traits = np.column_stack([before - level, (mobility - mobility.mean()).fillna(0) / MOBILITY_SCALE])
     own, others = slice(len(adopters)), slice(len(adopters), None)
     weights = blend_weights(traits[own], traits[others])

@@ -10,8 +10,9 @@ from curvewatch.models.reports import store_model
 from curvewatch.sources.cases import case_series, known_case_counts, read_cases
 from curvewatch.sources.workspace import checkpoint, output_folder
 
-# An epidemic changes its ways, so an example's weight halves with every four weeks of age.
-HALF_LIFE_WEEKS = 4
+# An epidemic changes its ways quickly, so an example's weight halves with every week of age.
+HALF_LIFE_WEEKS = 1
+_MIN_WEIGHT = 1e-12
 
 
 def _log_cases(cases: Column) -> Column:
@@ -32,6 +33,7 @@ def weekly_examples(reports: DataFrame, cutoff: Day) -> DataFrame:
         F.sum(F.greatest("new_cases", F.lit(0))).alias("uncorrected"),
         F.max("new_cases").alias("highest_day"),
         F.sum(F.when(F.pmod(days_back, 7) < 3, F.col("new_cases"))).alias("last_three_days"),
+        F.max_by("new_cases", "date").alias("last_day"),
     )
 
     def neighbour(value: Column, weeks_back: int) -> Column:
@@ -39,14 +41,21 @@ def weekly_examples(reports: DataFrame, cutoff: Day) -> DataFrame:
 
     complete = F.col("n_known") == 7
     level = _log_cases(F.col("cases") * 7 / F.col("n_known"))
-    alternatives = [
-        neighbour(level, 1),
-        neighbour(level, 2),
-        _log_cases(F.col("uncorrected")),
-        _log_cases((F.col("uncorrected") - F.col("highest_day")) * 7 / 6),
-        _log_cases(F.col("last_three_days") * 7 / 3),
+    trends = [F.coalesce(neighbour(level, weeks_back), level) - level for weeks_back in (1, 2)]
+    other_readings = [
+        F.col("uncorrected"),
+        (F.col("uncorrected") - F.col("highest_day")) * 7 / 6,
+        F.col("last_three_days") * 7 / 3,
+    ]
+    features = [
+        level,
+        (level == 0).cast("double"),
+        F.when(F.col("last_day") == 0, level).otherwise(0.0),
+        # A gentle trend tends to go on and a jump to be undone, so each trend also enters with its jumps cut off.
+        *trends,
+        *[F.tanh(trend) for trend in trends],
+        *[_log_cases(reading) - level for reading in other_readings],
     ]
-    features = [level, (level == 0).cast("double"), *[F.coalesce(other, level) - level for other in alternatives]]
     examples = weeks.withColumns(
         {"features": F.array(*features), "actual": neighbour(F.when(complete, F.col("cases")), -1)}
     )
@@ -66,7 +75,7 @@ def next_week_case_forecast(
     examples = examples.withColumn("features", array_to_vector("features"))
     change = _log_cases(F.col("actual")) - _log_cases(F.col("cases"))
     training = examples.where((F.col("age") > 0) & F.col("actual").isNotNull()).withColumns(
-        {"label": change, "weight": F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS)}
+        {"label": change, "weight": F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS) + _MIN_WEIGHT}
     )
     latest = examples.where(F.col("age") == 0)
     if training.isEmpty():

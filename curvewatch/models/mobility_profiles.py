@@ -1,18 +1,16 @@
 """Kinds of areas, by how their mobility changed."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewatch.operators.clustering import k_means
 from curvewatch.sources.mobility import AREA, mobility_rows, read_mobility
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
-from curvewatch.sources.workspace import checkpoint
 
 
 def mobility_profile_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, seed: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
 ) -> DataFrame:
     """Cluster the areas that report all six categories by their six mean changes, with k-means.
 
@@ -20,13 +18,8 @@ def mobility_profile_clusters(
     ``mobility_cluster_centres``.
     """
     means = [F.avg(category).alias(category) for category in CATEGORIES]
-    profiles = checkpoint(mobility_rows(read_mobility(spark, data_dir)).groupBy(*AREA).agg(*means).dropna(subset=CATEGORIES))
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.array(*CATEGORIES)))
-        # The search stops when no centre moves by more than a hundredth of a percentage point.
-        model = KMeans(k=k, seed=seed, maxIter=200, tol=0.01, predictionCol="cluster").fit(points)
-        clustered = model.transform(points).drop("features")
-    store(clustered.groupBy("cluster").agg(F.count("*").alias("n_areas"), *means), output_dir, "mobility_cluster_centres")
+    profiles = mobility_rows(read_mobility(spark, data_dir)).groupBy(*AREA).agg(*means)
+    clustered = k_means(profiles.dropna(subset=CATEGORIES), CATEGORIES, k)
+    centres = clustered.groupBy("cluster").agg(F.count("*").alias("n_areas"), *means)
+    store(centres, output_dir, "mobility_cluster_centres")
     return clustered

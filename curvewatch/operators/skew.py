@@ -31,8 +31,8 @@ def salted_join(spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Da
     n_slices = F.coalesce("n_slices", F.lit(1))
     dealt = spread.join(hot, keys, "left").withColumn("_slice", F.pmod(F.hash(*spread.columns), n_slices))
     repeated = copied.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    # The partition count is explicit because the work lies in the join's output: judged by its input
-    # alone, adaptive execution would put the slices back together.
+    # The work lies in the join's output. Judging by its input alone, Spark might put the slices back
+    # together or broadcast them, so both the number of partitions and the kind of join are fixed.
     n_partitions = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = dealt.drop("n_slices").repartition(n_partitions, *on, "_slice")
-    return sliced.join(repeated.drop("n_slices"), [*on, "_slice"]).drop("_slice")
+    return sliced.hint("merge").join(repeated.drop("n_slices"), [*on, "_slice"]).drop("_slice")

@@ -1,5 +1,6 @@
 """Run a stream into a stored table, exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ _LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class LiveResult:
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         spark = self.changes.sparkSession
-        with temporary_settings(spark, _stream_settings(spark, self.table.path)):
+        with _STARTING, temporary_settings(spark, _stream_settings(spark, self.table.path)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

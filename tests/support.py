@@ -65,10 +65,12 @@ def write_datasets(folder: Path, **rows: Iterable[Sequence]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one file to the folder of a dataset, as a publisher would."""
+    """Add one file to the folder of a dataset, whole and at once, as a publisher would."""
     landing = folder / f"{name}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), landing / f"delivery-{len(list(landing.iterdir()))}.parquet")
+    draft = landing / ".draft"
+    pq.write_table(as_table(name, rows), draft)
+    draft.rename(landing / f"delivery-{len(list(landing.iterdir()))}.parquet")
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
