@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day
-from curvewatch.operators.intervals import covers, merge_intervals, range_totals
+from curvewatch.operators.intervals import START, covers, cut_at_boundaries, merge_intervals, range_totals
 from curvewatch.operators.least_squares import MAX_DENSE_UNKNOWNS, conjugate_gradients, gram_map
 from curvewatch.sources.measures import COUNTRY_MEASURE, OPEN_END, measure_intervals, read_measures
-from curvewatch.sources.mobility import AREA, AREA_DAY, is_national, read_mobility, readable_rows
+from curvewatch.sources.mobility import AREA, AREA_DAY, daily_totals, is_national, read_mobility, readable_rows
 from curvewatch.sources.workspace import checkpoint
 
 # An equation is solved once its residual is this small in relation to the sums that it is made of.
@@ -84,24 +84,18 @@ def measure_mobility_effects(
     """
     intervals = measure_intervals(read_measures(spark, data_dir), open_end)
     periods = checkpoint(merge_intervals(intervals, COUNTRY_MEASURE).drop("n_intervals"))
-    days = checkpoint(
-        readable_rows(read_mobility(spark, data_dir).where(is_national()), category)
-        .groupBy(F.col("country_region").alias("country"), "date")
-        .agg(F.count("*").alias("weight"), F.sum("value").alias("total"))
-        .join(periods.select("country").distinct(), "country", "left_semi")
-    )
+    national = readable_rows(read_mobility(spark, data_dir).where(is_national()), category)
+    segments = checkpoint(_observed_segments(periods, national))
     columns = "measure string, n_active bigint, coefficient double"
-    n_rows, total = days.agg(F.sum("weight"), F.sum("total")).first()
+    n_rows, total = segments.agg(F.sum("weight"), F.sum("total")).first()
     if not n_rows:
         return spark.createDataFrame([], columns)
-    features = _common_measures(periods, days, min_percent * n_rows / 100)
+    features = _common_measures(periods, segments, min_percent * n_rows / 100)
     n_active, active_total = (features[name].to_numpy().astype(float) for name in ("n_active", "total"))
     coefficients = np.zeros(features.num_rows)
     if features.num_rows:
         kept = periods.join(F.broadcast(spark.createDataFrame(features)), "measure", "left_semi")
-        entries = F.collect_list(F.struct(F.col("measure").alias("unknown"), F.lit(1).alias("value")))
-        in_force = days.join(kept, "country").where(covers("date")).groupBy(*days.columns).agg(entries.alias("entries"))
-        together = gram_map(in_force, features["measure"].combine_chunks(), max_dense)
+        together = gram_map(_with_measures(segments, kept), features["measure"].combine_chunks(), max_dense)
         # Centring the features and the target removes the intercept from the equations.
         coefficients = conjugate_gradients(
             lambda x: together(x) - n_active * (n_active @ x) / n_rows + penalty * x,
@@ -118,11 +112,28 @@ def measure_mobility_effects(
     return spark.createDataFrame(pa.table(effects), columns)
 
 
-def _common_measures(periods: DataFrame, days: DataFrame, min_rows: float) -> pa.Table:
+def _observed_segments(periods: DataFrame, national: DataFrame) -> DataFrame:
+    """Pool the rows between two changes of a country's measures, which all have the same features.
+
+    Each segment has the ``date`` on which it begins, its number of rows as ``weight``, and their ``total``.
+    """
+    days = daily_totals(national, ["value"]).withColumnRenamed("country_region", "country")
+    amounts = {"weight": F.col("n_value"), "total": F.col("value")}
+    segments = range_totals(cut_at_boundaries(periods, ["country"]), days, ["country"], amounts)
+    return segments.where(F.col("weight") > 0).select("country", F.col(START).alias("date"), *amounts)
+
+
+def _common_measures(periods: DataFrame, segments: DataFrame, min_rows: float) -> pa.Table:
     """The measures in force for at least ``min_rows`` rows, with those rows' number and total."""
-    covered = range_totals(periods, days, ["country"], {"n_active": F.col("weight"), "total": F.col("total")})
+    covered = range_totals(periods, segments, ["country"], {"n_active": F.col("weight"), "total": F.col("total")})
     measures = covered.groupBy("measure").agg(F.sum("n_active").alias("n_active"), F.sum("total").alias("total"))
     common = measures.where(F.col("n_active") >= min_rows).orderBy("measure").limit(MAX_MEASURES + 1).toArrow()
     if common.num_rows > MAX_MEASURES:
         raise ValueError(f"More than {MAX_MEASURES} measures qualify as features; raise min_percent")
     return common
+
+
+def _with_measures(segments: DataFrame, periods: DataFrame) -> DataFrame:
+    """The segments in which any of the periods is in force, with those measures as sparse ``entries``."""
+    entries = F.collect_list(F.struct(F.col("measure").alias("unknown"), F.lit(1).alias("value"))).alias("entries")
+    return segments.join(periods, "country").where(covers("date")).groupBy(*segments.columns).agg(entries)

@@ -33,7 +33,7 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, max_unsettled: fl
     error. In the result, at most the share ``max_unsettled`` of the rows lies nearer to the mean of another
     cluster than to that of its own.
     """
-    numbered = number_rows(points, columns, "_number")
+    numbered = number_rows(points, [*columns, *(name for name in points.columns if name not in columns)], "_number")
     n_points = numbered.count()
     cluster = F.floor((F.col("_number") - 1) * k / max(n_points, 1)).cast("int")
     previous = F.lit(-1)

@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvewatch.functions.dates import day
 from curvewatch.operators.ranking import tied_for_highest
 from curvewatch.operators.reshape import concatenate
-from curvewatch.operators.series import in_date_order, so_far
+from curvewatch.operators.series import distinct_by_entity, in_date_order, so_far
 from curvewatch.operators.skew import salted_join
 
 START = "date_start"
@@ -64,19 +65,28 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chain_intervals(per_start, keys, [F.sum("n_intervals").alias("n_intervals")])
 
 
-def boundaries(intervals: DataFrame, keys: Sequence[str], name: str = "change") -> DataFrame:
-    """Two rows per interval: +1 on its first ``date`` and -1 on the day after its last.
+def tally_intervals(intervals: DataFrame) -> DataFrame:
+    """One row per distinct interval, with its number of repeats as ``weight``.
+
+    The calendar then bounds the rows of any key, so tally before a join on a key that may be hot.
+    """
+    return intervals.groupBy(*intervals.columns).agg(F.count("*").alias("weight"))
+
+
+def boundaries(intervals: DataFrame, keys: Sequence[str], name: str = "change", weight: str | None = None) -> DataFrame:
+    """Two rows per interval: +1 on its first ``date`` and -1 on the day after its last, or else its ``weight``.
 
     The running sum of that column is the number of intervals in force.
     """
-    opening = F.struct(F.col(START).alias("date"), F.lit(1).alias(name))
-    closing = F.struct(F.date_add(END, 1).alias("date"), F.lit(-1).alias(name))
+    amount = F.col(weight) if weight else F.lit(1)
+    opening = F.struct(F.col(START).alias("date"), amount.alias(name))
+    closing = F.struct(F.date_add(END, 1).alias("date"), (-amount).alias(name))
     return intervals.select(*keys, F.inline(F.array(opening, closing)))
 
 
-def active_periods(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def active_periods(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The maximal periods in which the same number of a key's intervals, ``n_active`` > 0, is in force."""
-    changes = boundaries(intervals, keys).groupBy(*keys, "date").agg(F.sum("change").alias("change"))
+    changes = boundaries(intervals, keys, weight=weight).groupBy(*keys, "date").agg(F.sum("change").alias("change"))
     periods = changes.where(F.col("change") != 0).select(
         *keys,
         F.col("date").alias(START),
@@ -86,16 +96,14 @@ def active_periods(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return periods.where(F.col("n_active") > 0)
 
 
-def peak_periods(intervals: DataFrame, keys: Sequence[str] = (), distinct_on: str | None = None) -> DataFrame:
-    """Per key, all periods tied for the most intervals in force, or the most values of ``distinct_on``."""
-    if distinct_on:
-        intervals = merge_intervals(intervals, [*keys, distinct_on])
-    return tied_for_highest(active_periods(intervals, keys), "n_active", keys)
+def peak_periods(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Per key, all periods tied for the most intervals in force. To count owners instead, merge theirs first."""
+    return tied_for_highest(active_periods(intervals, keys, weight), "n_active", keys)
 
 
-def peak_days(intervals: DataFrame, keys: Sequence[str] = (), distinct_on: str | None = None) -> DataFrame:
+def peak_days(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The days of ``peak_periods``: keys, ``date`` and ``n_active``."""
-    return expand_intervals(peak_periods(intervals, keys, distinct_on)).select(*keys, "date", "n_active")
+    return expand_intervals(peak_periods(intervals, keys, weight)).select(*keys, "date", "n_active")
 
 
 def covers(date: str) -> Column:
@@ -126,25 +134,28 @@ def overlapping_pairs(
     )
 
 
+def cut_at_boundaries(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each key's whole calendar into the segments within which none of its intervals starts or ends."""
+    cuts = intervals.select(*keys, F.explode(F.array(day("0001-01-01"), F.col(START), F.date_add(END, 1))).alias(START))
+    next_cut = F.lead(START).over(in_date_order(keys, START))
+    return distinct_by_entity(cuts, keys).withColumn(END, F.coalesce(F.date_sub(next_cut, 1), day("9999-12-31")))
+
+
 def range_totals(
-    intervals: DataFrame, points: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]
+    intervals: DataFrame, days: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add to each interval the sums of whole-number ``amounts`` over its key's points dated inside it.
+    """Add to each interval the sums of whole-number ``amounts`` over its key's ``days`` inside it.
 
-    A range join would pair every point with every interval of its key. Instead the points are summed
-    per day and accumulated, and an interval subtracts the running total before its start from the one
-    at its end. A sum without any value is 0.
+    ``days`` has one row per key and date; copies of it count once. A range join would pair every day with
+    every interval of its key. Instead the days are accumulated, and an interval subtracts the running
+    total before its start from the one at its end. A sum without any value is 0.
     """
     eve = F.date_sub(START, 1)
     asked = intervals.select(*keys, F.explode(F.array(eve, F.col(END))).alias("date"), F.lit(True).alias("_asked"))
-    given = points.select(*keys, "date", *[amount.alias(name) for name, amount in amounts.items()])
-    daily = (
-        concatenate(given, asked)
-        .groupBy(*keys, "date")
-        .agg(F.max("_asked").alias("_asked"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts])
-    )
-    totals = F.struct(*[F.sum(name).over(so_far(keys)).alias(name) for name in amounts])
-    running = daily.withColumn("_totals", totals).where("_asked").select(*keys, "date", "_totals")
+    given = days.select(*keys, "date", *[amount.alias(name) for name, amount in amounts.items()])
+    totals = F.struct(*[F.coalesce(F.sum(name).over(in_date_order(keys)), F.lit(0)).alias(name) for name in amounts])
+    timeline = distinct_by_entity(concatenate(given, asked), keys).withColumn("_totals", totals)
+    running = timeline.where("_asked").select(*keys, "date", "_totals")
     bracketed = (
         intervals.withColumn("_eve", eve)
         .join(running.toDF(*keys, "_eve", "_before"), [*keys, "_eve"])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def gather_series(rows: DataFrame, entity: Sequence[str], ordered: bool = True) -> DataFrame:
     """One row per entity with its distinct rows in the array ``series``, sorted by the other columns.
 
-    An entity must have at most one distinct row per day. Copies collapse before the shuffle, so their
-    number does not matter.
+    An entity must have no more than a few distinct rows per day, so that the calendar bounds the array.
+    Copies collapse before the shuffle, so their number does not matter.
     """
     series = F.collect_set(F.struct(*[name for name in rows.columns if name not in entity]))
     return rows.groupBy(*entity).agg((F.sort_array(series) if ordered else series).alias("series"))

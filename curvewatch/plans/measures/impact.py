@@ -1,6 +1,6 @@
 """Cases and mobility set against the measures in force."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day
@@ -12,7 +12,7 @@ from curvewatch.plans.cases.locations import D_DAY_CASES
 from curvewatch.plans.cases.waves import WAVE_COLUMNS, WaveRule
 from curvewatch.sources.cases import CASE_KEY, LOCATION, case_days, case_series, clean_columns, read_cases
 from curvewatch.sources.measures import COUNTRY_MEASURE, OPEN_END, measure_intervals, measure_starts, read_measures
-from curvewatch.sources.mobility import mobility_rows, national_rows, read_mobility
+from curvewatch.sources.mobility import COUNTRY_DAY, daily_totals, mobility_rows, national_rows, read_mobility
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
 
@@ -20,8 +20,8 @@ from curvewatch.sources.stored import store
 def cases_during_measures(spark: SparkSession, data_dir: str, open_end: Day = OPEN_END) -> DataFrame:
     """For each distinct interval of a measure, the days its country reported and the new cases on them."""
     intervals = measure_intervals(read_measures(spark, data_dir), open_end).distinct()
-    days = case_days(read_cases(spark, data_dir), "new_cases").withColumnRenamed("location", "country")
-    amounts = {"n_days": F.lit(1), "n_known": _one_if_known("new_cases"), "new_cases": F.col("new_cases")}
+    days = read_cases(spark, data_dir).select(F.col("location").alias("country"), *clean_columns("date", "new_cases"))
+    amounts = {"n_days": F.lit(1), "n_known": F.isnotnull("new_cases").cast("int"), "new_cases": F.col("new_cases")}
     totals = range_totals(intervals, days, ["country"], amounts)
     return totals.withColumn("new_cases", F.when(F.col("n_known") > 0, F.col("new_cases"))).drop("n_known")
 
@@ -30,16 +30,11 @@ def mobility_during_measures(spark: SparkSession, data_dir: str, open_end: Day =
     """For each distinct interval of a measure, mean workplace and residential mobility over its country's areas."""
     categories = ("workplaces", "residential")
     intervals = measure_intervals(read_measures(spark, data_dir), open_end).distinct()
-    rows = mobility_rows(read_mobility(spark, data_dir), categories).withColumnRenamed("country_region", "country")
-    amounts = {"n_rows": F.lit(1)}
-    for category in categories:
-        amounts |= {category: F.col(category), f"n_{category}": _one_if_known(category)}
+    days = daily_totals(mobility_rows(read_mobility(spark, data_dir), categories), categories)
+    amounts = {name: F.col(name) for name in days.columns if name not in COUNTRY_DAY}
+    totals = range_totals(intervals, days.withColumnRenamed("country_region", "country"), ["country"], amounts)
     means = [F.try_divide(category, f"n_{category}").alias(category) for category in categories]
-    return range_totals(intervals, rows, ["country"], amounts).select(*intervals.columns, "n_rows", *means)
-
-
-def _one_if_known(column: str) -> Column:
-    return F.col(column).isNotNull().cast("int")
+    return totals.select(*intervals.columns, "n_rows", *means)
 
 
 def cases_before_after_measures(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day
 from curvewatch.functions.text import contains_keyword
-from curvewatch.operators.intervals import END, START, as_periods, expand_intervals, peak_days, peak_periods
+from curvewatch.operators.intervals import (
+    END,
+    START,
+    as_periods,
+    expand_intervals,
+    merge_intervals,
+    peak_days,
+    peak_periods,
+    tally_intervals,
+)
 from curvewatch.operators.ordering import number_rows
 from curvewatch.operators.ranking import tied_for_highest
 from curvewatch.plans.cases.trends import COMPARED_CONTINENTS, daily_continent_trend
@@ -23,16 +32,19 @@ from curvewatch.sources.measures import (
     read_notices,
 )
 from curvewatch.sources.work_tables import WorkTable
+from curvewatch.sources.workspace import checkpoint
 
 EUROPE = "Europe"
 
 
-def _mandates(measures: DataFrame, reports: DataFrame, measure: str, continent: str) -> DataFrame:
-    return in_continent(measures.where(F.col("measure") == measure), reports, continent)
+def _read_mandates(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    return read_measures(spark, data_dir).where(F.col("measure") == measure)
 
 
-def _read_mandates(spark: SparkSession, data_dir: str, measure: str, continent: str) -> DataFrame:
-    return _mandates(read_measures(spark, data_dir), read_cases(spark, data_dir), measure, continent)
+def continent_peaks(mandates: DataFrame, reports: DataFrame, continent: str, open_end: Day) -> DataFrame:
+    """The periods in which the most of some raw measures were in force in a continent's countries."""
+    tallied = tally_intervals(measure_intervals(mandates, open_end).drop("measure"))
+    return peak_periods(in_continent(tallied, reports, continent), weight="weight")
 
 
 def countries_with_measure(
@@ -52,10 +64,12 @@ def stage_mask_intervals(
     open_end: Day = OPEN_END,
 ) -> DataFrame:
     """Store the mandates, open ends closed and numbered by country and dates, in the work table ``mask_intervals``."""
-    intervals = dated_measures(_read_mandates(spark, data_dir, measure, continent), open_end).drop("measure")
+    mandates = in_continent(_read_mandates(spark, data_dir, measure), read_cases(spark, data_dir), continent)
+    # A fixed serial number lets the sort divide any number of equal rows among several tasks.
+    intervals = checkpoint(dated_measures(mandates, open_end).withColumn("serial", F.monotonically_increasing_id()))
     columns = "country string, date_start date, date_end date, number bigint"
     with WorkTable(spark, output_dir, "mask_intervals", columns) as table:
-        table.insert(number_rows(intervals, ["country", START, END], "number"))
+        table.insert(number_rows(intervals, ["country", START, END, "serial"], "number").drop("measure", "serial"))
     return table.read()
 
 
@@ -68,7 +82,8 @@ def stage_mask_days(
     open_end: Day = OPEN_END,
 ) -> DataFrame:
     """Store every day of every mandate in the work table ``mask_days``: first the ended ones, then the open ones."""
-    mandates = _read_mandates(spark, data_dir, measure, continent)
+    mandates = in_continent(_read_mandates(spark, data_dir, measure), read_cases(spark, data_dir), continent)
+    mandates = checkpoint(mandates)
     with WorkTable(spark, output_dir, "mask_days", "country string, date date, day_number int") as table:
         for batch in (~has_open_end(), has_open_end()):
             days = expand_intervals(measure_intervals(mandates.where(batch), open_end))
@@ -80,30 +95,34 @@ def peak_measure_days(
     spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
 ) -> DataFrame:
     """All days tied for the most mandates in force. A country's overlapping mandates each count."""
-    return peak_days(measure_intervals(_read_mandates(spark, data_dir, measure, continent), open_end))
+    periods = continent_peaks(_read_mandates(spark, data_dir, measure), read_cases(spark, data_dir), continent, open_end)
+    return expand_intervals(periods).select("date", "n_active")
 
 
 def peak_measure_periods(
     spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
 ) -> DataFrame:
     """The first and last day of each unbroken stretch of peak days."""
-    return as_periods(peak_periods(measure_intervals(_read_mandates(spark, data_dir, measure, continent), open_end)))
+    mandates = _read_mandates(spark, data_dir, measure)
+    return as_periods(continent_peaks(mandates, read_cases(spark, data_dir), continent, open_end))
 
 
 def peak_days_by_countries(
     spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
 ) -> DataFrame:
     """All days tied for the most distinct countries with a mandate in force."""
-    intervals = measure_intervals(_read_mandates(spark, data_dir, measure, continent), open_end)
-    return peak_days(intervals, distinct_on="country").withColumnRenamed("n_active", "n_countries")
+    periods = merge_intervals(measure_intervals(_read_mandates(spark, data_dir, measure), open_end), ["country"])
+    days = peak_days(in_continent(periods, read_cases(spark, data_dir), continent))
+    return days.withColumnRenamed("n_active", "n_countries")
 
 
 def peak_days_from_notices(
     spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE
 ) -> DataFrame:
     """All days tied for being listed most often in the notices of the mandate."""
-    notices = _mandates(read_notices(spark, data_dir), read_cases(spark, data_dir), measure, continent)
-    return tied_for_highest(listed_days(notices).groupBy("date").agg(F.count("*").alias("n_active")), "n_active")
+    listed = listed_days(read_notices(spark, data_dir).where(F.col("measure") == measure))
+    per_country = in_continent(listed.groupBy("country", "date").count(), read_cases(spark, data_dir), continent)
+    return tied_for_highest(per_country.groupBy("date").agg(F.sum("count").alias("n_active")), "n_active")
 
 
 def daily_cases_in_peak(
@@ -120,8 +139,7 @@ def daily_cases_in_peak(
     With ``envelope``, the days between separate peaks are included too.
     """
     reports = read_cases(spark, data_dir)
-    mandates = _mandates(read_measures(spark, data_dir), reports, measure, continent)
-    periods = peak_periods(measure_intervals(mandates, open_end))
+    periods = continent_peaks(_read_mandates(spark, data_dir, measure), reports, continent, open_end)
     if envelope:
         periods = periods.agg(F.min(START).alias(START), F.max(END).alias(END))
     # One row per day at most, so the calendar bounds this broadcast.

@@ -15,6 +15,7 @@ from curvewatch.operators.intervals import (
     merge_intervals,
     overlapping_pairs,
     peak_periods,
+    tally_intervals,
 )
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.series import in_date_order, so_far
@@ -74,8 +75,8 @@ def active_measures_daily(spark: SparkSession, data_dir: str, open_end: Day = OP
 def peak_periods_all_measures(spark: SparkSession, data_dir: str, open_end: Day = OPEN_END) -> DataFrame:
     """The periods in which the most intervals were in force, for every measure in every continent."""
     intervals = measure_intervals(read_measures(spark, data_dir), open_end)
-    placed = intervals.join(country_continents(read_cases(spark, data_dir)), "country")
-    return as_periods(peak_periods(placed, ["continent", "measure"]))
+    placed = tally_intervals(intervals).join(country_continents(read_cases(spark, data_dir)), "country")
+    return as_periods(peak_periods(placed, ["continent", "measure"], "weight"))
 
 
 def measure_overlap_days(

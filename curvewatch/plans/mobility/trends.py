@@ -11,6 +11,7 @@ from curvewatch.operators.series import streak_runs
 from curvewatch.sources.mobility import (
     AREA,
     AREA_DAY,
+    COUNTRY_DAY,
     is_national,
     mobility_rows,
     read_mobility,
@@ -50,14 +51,13 @@ def low_mobility_spells(
 
 def regional_mobility_spread(spark: SparkSession, data_dir: str, category: str = "workplaces") -> DataFrame:
     """Per country and day, the lowest, exact median and highest local value beside the national figure."""
-    country_day = ["country_region", "date"]
     histogram = (
         readable_rows(read_mobility(spark, data_dir), category)
-        .groupBy(*country_day, "value")
+        .groupBy(*COUNTRY_DAY, "value")
         .agg(F.count_if(~is_national()).alias("n_local"), F.count_if(is_national()).alias("n_national"))
     )
     national = F.try_divide(F.sum(F.col("value") * F.col("n_national")), F.sum("n_national")).alias("national")
-    return histogram_summary(histogram, country_day, "value", "n_local", [national]).where(F.col("n_values") > 0)
+    return histogram_summary(histogram, COUNTRY_DAY, "value", "n_local", [national]).where(F.col("n_values") > 0)
 
 
 def approx_mobility_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 500) -> DataFrame:

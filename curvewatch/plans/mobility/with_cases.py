@@ -11,7 +11,9 @@ from curvewatch.operators.series import days_around
 from curvewatch.plans.cases.locations import D_DAY_CASES, d_days
 from curvewatch.sources.cases import known_case_counts, read_cases
 from curvewatch.sources.mobility import (
+    COUNTRY_DAY,
     EVERYDAY_CATEGORIES,
+    daily_totals,
     is_national,
     mobility_rows,
     national_rows,
@@ -38,11 +40,7 @@ def mobility_after_threshold(
 def mobility_around_dday(spark: SparkSession, data_dir: str, above: int = D_DAY_CASES) -> DataFrame:
     """Mean national mobility of all countries, by the number of days since each first exceeded ``above`` cases."""
     origins = d_days(spark, data_dir, above).select(F.col("location").alias("country_region"), "first_date")
-    rows = national_rows(read_mobility(spark, data_dir), EVERYDAY_CATEGORIES)
-    country_days = rows.groupBy("country_region", "date").agg(
-        *[F.sum(category).alias(category) for category in EVERYDAY_CATEGORIES],
-        *[F.count(category).alias(f"n_{category}") for category in EVERYDAY_CATEGORIES],
-    )
+    country_days = daily_totals(national_rows(read_mobility(spark, data_dir), EVERYDAY_CATEGORIES), EVERYDAY_CATEGORIES)
     aligned = country_days.join(origins, "country_region").withColumn("days_since", F.datediff("date", "first_date"))
     means = [F.try_divide(F.sum(category), F.sum(f"n_{category}")).alias(category) for category in EVERYDAY_CATEGORIES]
     return aligned.groupBy("days_since").agg(F.count("*").alias("n_countries"), *means)
@@ -60,7 +58,7 @@ def mobility_case_lag_correlation(
     # With both series in one table, the lags are window lookups and no row is shuffled once per lag.
     days = (
         concatenate(national, reports)
-        .groupBy("country_region", "date")
+        .groupBy(*COUNTRY_DAY)
         .agg(F.avg("value").alias("mobility"), F.max("new_cases").alias("new_cases"))
     )
     later = {lag: F.max("new_cases").over(days_around(["country_region"], lag, lag)) for lag in lags}

@@ -16,6 +16,7 @@ from curvewatch.sources.schemas import CATEGORIES, CATEGORY_SUFFIX, MOBILITY_REP
 SUB_REGIONS = ("sub_region_1", "sub_region_2")
 AREA = ("country_region", *SUB_REGIONS)
 AREA_DAY = (*AREA, "date")
+COUNTRY_DAY = ("country_region", "date")
 
 # The categories shown beside case counts: shopping for pleasure, shopping for need, and work.
 EVERYDAY_CATEGORIES = ("retail_and_recreation", "grocery_and_pharmacy", "workplaces")
@@ -70,3 +71,12 @@ def national_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES) ->
 def readable_rows(reports: DataFrame, category: str) -> DataFrame:
     """Area, date and ``value`` of each distinct row that reports the category."""
     return mobility_rows(reports.where(is_readable(category)), [category]).withColumnRenamed(category, "value")
+
+
+def daily_totals(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Reduce typed rows to one per country and date: ``n_rows``, each category's sum and its ``n_<category>``."""
+    return rows.groupBy(*COUNTRY_DAY).agg(
+        F.count("*").alias("n_rows"),
+        *[F.sum(category).alias(category) for category in categories],
+        *[F.count(category).alias(f"n_{category}") for category in categories],
+    )

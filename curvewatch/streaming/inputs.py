@@ -1,6 +1,7 @@
 """Raw datasets as streams, and the removal of rows that are delivered twice."""
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from curvewatch.sources.readers import dataset_fingerprint, locate, read_dataset
 from curvewatch.sources.schemas import Dataset
 
 DEFAULT_BATCHES = 3
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def stream_dataset(
@@ -27,16 +29,20 @@ def stream_dataset(
         source = f"{folder}/deliveries/{dataset.name}"
         _deliver(rows, source, batches, dataset_fingerprint(spark, data_dir, dataset))
     n_files = len(spark.read.schema(dataset.schema).parquet(source).inputFiles())
-    per_batch = max(1, n_files // batches)
+    per_batch = max(1, math.ceil(n_files / batches))
     return spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
 
 
-def _deliver(rows: DataFrame, path: str, n_files: int, fingerprint: str) -> None:
+def _deliver(rows: DataFrame, path: str, batches: int, fingerprint: str) -> None:
     """Copy rows into ``path`` unless that state of the input is there. A repeated copy only adds duplicates."""
-    receipt = StoragePath(rows.sparkSession, f"{path}/_{hashlib.sha256(fingerprint.encode()).hexdigest()}")
-    if not receipt.exists():
-        rows.repartition(n_files).write.parquet(path, mode="append")
-        receipt.create_text(fingerprint)
+    spark = rows.sparkSession
+    receipt = StoragePath(spark, f"{path}/_{hashlib.sha256(fingerprint.encode()).hexdigest()}")
+    if receipt.exists():
+        return
+    per_batch = math.ceil(rows.count() / batches)
+    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, per_batch // _MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path, mode="append")
+    receipt.create_text(fingerprint)
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from curvewatch.sources.cases import CASE_KEY, clean_columns, has_continent
 from curvewatch.sources.revisions import PRECEDENCE, winning_revisions
 from curvewatch.sources.schemas import CASE_REVISIONS
 from curvewatch.sources.stored import MergingTable, StoredTable
-from curvewatch.sources.workspace import output_folder
+from curvewatch.sources.workspace import checkpoint, output_folder
 from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
 from curvewatch.streaming.live import LiveResult
 
@@ -29,13 +29,15 @@ def live_revised_daily_cases(revisions: DataFrame, path: str) -> LiveResult:
     sums = StoredTable(spark, f"{path}/sums")
 
     def write(batch: DataFrame, label: str) -> None:
+        batch = checkpoint(winning_revisions(batch))
         amounts = _amounts(batch, 1)
         if winners.exists():
             former = winners.read(lambda rows: rows.join(batch.select(*CASE_KEY), list(CASE_KEY), "left_semi"))
-            amounts = concatenate(sums.read(), _amounts(former, -1), _amounts(former.unionByName(batch), 1))
+            current = winning_revisions(former.unionByName(batch))
+            amounts = concatenate(sums.read(), _amounts(former, -1), _amounts(current, 1))
         totals = amounts.groupBy("continent", "date").agg(*[F.sum(name).alias(name) for name in _SUMS])
         sums.replace(totals.where(F.col("n_locations") > 0), label)
-        winners.apply(winning_revisions(batch), label)
+        winners.apply(batch, label)
 
     def read() -> DataFrame:
         return sums.read().withColumn("new_cases", F.when(F.col("n_known") > 0, F.col("new_cases"))).drop("n_known")
@@ -44,9 +46,9 @@ def live_revised_daily_cases(revisions: DataFrame, path: str) -> LiveResult:
     return LiveResult(typed, "append", winners, write, read)
 
 
-def _amounts(revisions: DataFrame, sign: int) -> DataFrame:
-    """What the winners among ``revisions`` add to the daily sums, or with a sign of -1 take from them."""
-    counted = winning_revisions(revisions).where(~F.col("withdrawn") & has_continent())
+def _amounts(winners: DataFrame, sign: int) -> DataFrame:
+    """What winning revisions add to the daily sums, or with a sign of -1 take from them."""
+    counted = winners.where(~F.col("withdrawn") & has_continent())
     amounts = (F.lit(1), F.col("new_cases").isNotNull().cast("int"), F.coalesce("new_cases", F.lit(0)))
     return counted.select("continent", "date", *[(sign * amount).alias(name) for name, amount in zip(_SUMS, amounts)])
 

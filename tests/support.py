@@ -60,7 +60,7 @@ def write_datasets(folder: Path, **rows: Iterable[Sequence]) -> str:
     assert set(rows) <= set(DATASETS)
     folder.mkdir(parents=True, exist_ok=True)
     for name in DATASETS:
-        pq.write_table(as_table(name, rows.get(name, ())), folder / f"{name}.parquet")
+        pq.write_table(as_table(name, rows.get(name, ())), folder / f"{name}.parquet", row_group_size=2_000)
     return str(folder)
 
 

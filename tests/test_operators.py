@@ -111,9 +111,9 @@ def test_active_periods_count_the_intervals_on_each_day(span_rows, spans):
     assert rows_of(active) == sorted((*day, count) for day, count in expected.items())
 
 
-def test_range_totals_equal_direct_sums(spark, span_rows, spans):
-    points = [("a", on("1970-01-01", offset), offset if offset % 5 else None) for offset in [*range(-70, 70, 3), 2, 2]]
-    given = spark.createDataFrame(points, "key string, date date, value bigint")
+def test_range_totals_equal_direct_sums_with_copies_counted_once(spark, span_rows, spans):
+    points = [("a", on("1970-01-01", offset), offset if offset % 5 else None) for offset in range(-70, 70, 3)]
+    given = spark.createDataFrame(points + points[::4], "key string, date date, value bigint")
     expected = [
         (key, label, start, end, sum(value or 0 for k, date, value in points if k == key and start <= date <= end))
         for key, label, start, end in spans
