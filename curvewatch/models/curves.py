@@ -16,7 +16,10 @@ def repair_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     with_total = read_cases(spark, data_dir).where(F.col("total_cases").isNotNull())
     curves = gather_series(with_total.select(*CASE_KEY, "total_cases"), LOCATION)
     fitted = curves.select(
-        "location", "series.date", "series.total_cases", isotonic_fit(F.col("series.total_cases")).alias("repaired_total")
+        "location",
+        "series.date",
+        "series.total_cases",
+        isotonic_fit(F.col("series.total_cases")).alias("repaired_total"),
     )
     return fitted.select("location", F.inline(F.arrays_zip("date", "total_cases", "repaired_total")))
 
@@ -41,7 +44,8 @@ def weekly_curves(reports: DataFrame) -> DataFrame:
     known = known_case_counts(reports)
     week = week_number(F.col("date"))
     calendar = known.where(F.col("new_cases") > 0).agg(F.sort_array(F.collect_set(week))).scalar()
-    weeks = case_series(known, "new_cases").groupBy("location", week.alias("week")).agg(F.sum("new_cases").alias("cases"))
+    days = case_series(known, "new_cases")
+    weeks = days.groupBy("location", week.alias("week")).agg(F.sum("new_cases").alias("cases"))
     curves = (
         weeks.where(F.col("cases") > 0)
         .groupBy("location")
@@ -51,7 +55,8 @@ def weekly_curves(reports: DataFrame) -> DataFrame:
         )
         .withColumn("calendar", evaluate_once(calendar))
     )
-    vector = F.transform("calendar", lambda one: F.coalesce(F.try_element_at("by_week", one), F.lit(0)) / F.col("length"))
+    length = F.col("length")
+    vector = F.transform("calendar", lambda place: F.coalesce(F.try_element_at("by_week", place), F.lit(0)) / length)
     return curves.select(F.col("location").alias("id"), vector.alias("vector"))
 
 

@@ -65,7 +65,7 @@ def _day_levels(areas: DataFrame, days: pa.Table, max_dense: int) -> np.ndarray:
     tolerance = _RELATIVE_TOLERANCE * n_values * max(1.0, np.abs(raw_mean).max(), np.abs(start).max())
     # At ``start`` the area effects of every linked set sum to 0, and preconditioning by ``share`` keeps
     # them so. The sets therefore never have to be identified.
-    return conjugate_gradients(lambda levels: n_values * levels - through_areas(levels), excess, share, start, tolerance)
+    return conjugate_gradients(lambda x: n_values * x - through_areas(x), excess, share, start, tolerance)
 
 
 def measure_mobility_effects(

@@ -50,7 +50,8 @@ def rebound_risk_model(
     """
     rule = WaveRule()
     examples = checkpoint(run_examples(read_cases(spark, data_dir), rule))
-    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col("rebounded").cast("double")})
+    label = F.col("rebounded").cast("double")
+    examples = examples.withColumns({"features": array_to_vector("features"), "label": label})
     training = examples.where(F.date_add("run_end", rule.days) < day(score_from))
     scoring = examples.where(F.col("run_end").between(day(score_from), day(score_to)))
     n_runs, n_rebounds = training.agg(F.count("*"), F.count_if("rebounded")).first()

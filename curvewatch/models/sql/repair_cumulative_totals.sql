@@ -7,7 +7,8 @@ WITH running AS (
 ), means AS (
   SELECT
     location, b.date, b.total_cases,
-    min((b.so_far - a.so_far + a.total_cases) / (b.n - a.n + 1)) OVER (PARTITION BY location, a.n ORDER BY b.n DESC) AS lowest
+    min((b.so_far - a.so_far + a.total_cases) / (b.n - a.n + 1))
+      OVER (PARTITION BY location, a.n ORDER BY b.n DESC) AS lowest
   FROM running a JOIN running b USING (location)
   WHERE a.n <= b.n
 )

@@ -40,7 +40,7 @@ class NeighbourSearch:
     panel_size: int = 256
 
     def run(self, vectors: DataFrame) -> DataFrame:
-        """``id``, ``rank``, ``neighbour`` and ``similarity`` for rows with a unique text ``id`` and a unit ``vector``."""
+        """Rank each ``neighbour`` by ``similarity``, for rows with a unique text ``id`` and a unit ``vector``."""
         vectors = checkpoint(vectors.select("id", "vector"))
         n_vectors = vectors.count()
         if n_vectors < 2:
@@ -52,7 +52,8 @@ class NeighbourSearch:
             found = self._search_blocks(vectors, n_vectors, k, seed)
             candidates = found if best is None else found.unionByName(best.drop("rank"))
             # An id has a bounded number of candidates, so one shuffle serves to de-duplicate and to rank.
-            distinct = candidates.repartition("id").groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+            pairs = candidates.repartition("id").groupBy("id", "neighbour")
+            distinct = pairs.agg(F.max("similarity").alias("similarity"))
             best = checkpoint(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], k))
             good = F.count_if(F.col("similarity") >= F.col("exact") - self.slack) / F.count("exact")
             n_rows, share = best.join(F.broadcast(truth), ["id", "rank"], "left").agg(F.count("*"), good).first()
@@ -72,7 +73,8 @@ class NeighbourSearch:
                 best = np.partition(seen, -(k + 1), axis=1)[:, -(k + 1) :]
             yield pa.record_batch({"id": ids.take(np.repeat(np.arange(len(ids)), k + 1)), "exact": best.ravel()})
 
-        ranked = top_per_group(vectors.mapInArrow(best_in_task, "id string, exact double"), ["id"], [F.desc("exact")], k + 1)
+        per_task = vectors.mapInArrow(best_in_task, "id string, exact double")
+        ranked = top_per_group(per_task, ["id"], [F.desc("exact")], k + 1)
         # Each vector's best match is itself.
         return checkpoint(ranked.where(F.col("rank") > 1).withColumn("rank", F.col("rank") - 1))
 

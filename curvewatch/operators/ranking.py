@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in a total order, with their ``rank`` from 1."""
-    best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -83,19 +83,22 @@ def known_values_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's number of reports, and how many of them give each of the three counts."""
     counts = ("new_cases", "total_cases", "total_tests")
     known = [F.count(name).alias(f"n_{name}") for name in counts]
-    return case_series(read_cases(spark, data_dir), *counts).groupBy("location").agg(F.count("*").alias("n_reports"), *known)
+    days = case_series(read_cases(spark, data_dir), *counts)
+    return days.groupBy("location").agg(F.count("*").alias("n_reports"), *known)
 
 
 def days_with_and_without_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's number of days of either ``kind``. A day with a missing count shows no cases."""
     kind = F.when(F.col("new_cases") > 0, "with_cases").otherwise("without_cases").alias("kind")
-    return case_series(read_cases(spark, data_dir), "new_cases").groupBy("location", kind).agg(F.count("*").alias("n_days"))
+    days = case_series(read_cases(spark, data_dir), "new_cases")
+    return days.groupBy("location", kind).agg(F.count("*").alias("n_days"))
 
 
 def latest_totals(reports: DataFrame) -> DataFrame:
     """Each location's most recent known total and its date."""
     known = reports.where(F.col("total_cases").isNotNull())
-    return known.groupBy("location").agg(F.max("date").alias("date"), F.max_by("total_cases", "date").alias("total_cases"))
+    total = F.max_by("total_cases", "date").alias("total_cases")
+    return known.groupBy("location").agg(F.max("date").alias("date"), total)
 
 
 def locations_by_latest_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +193,9 @@ def cases_in_coming_days(spark: SparkSession, data_dir: str, days: int = 7) -> D
     return series.select(*CASE_KEY, forward_sum("new_cases", LOCATION, days).alias("cases_ahead"))
 
 
-def sustained_transmission_runs(spark: SparkSession, data_dir: str, above: int = 100, min_length: int = 14) -> DataFrame:
+def sustained_transmission_runs(
+    spark: SparkSession, data_dir: str, above: int = 100, min_length: int = 14
+) -> DataFrame:
     """The runs of at least ``min_length`` successive reports of more than ``above`` new cases."""
     series = case_series(read_cases(spark, data_dir), "new_cases")
     return streak_runs(series, LOCATION, F.col("new_cases") > above, min_length)

@@ -1 +1,4 @@
-SELECT year, month, sum(new_cases)::BIGINT AS new_cases FROM monthly_cases_by_continent GROUP BY ALL ORDER BY year, month
+SELECT year, month, sum(new_cases)::BIGINT AS new_cases
+FROM monthly_cases_by_continent
+GROUP BY ALL
+ORDER BY year, month

@@ -48,7 +48,8 @@ class WaveRule:
         ahead = series.withColumn("cases_after", forward_sum("new_cases", LOCATION, self.days))
         at_run_end = F.max_by("cases_after", "date").alias("cases_after")
         established = ahead.where(F.col("total_cases") >= self.min_total)
-        return streak_runs(established, LOCATION, _no_new_cases(), self.min_streak, aggregates=[at_run_end, *aggregates])
+        aggregates = [at_run_end, *aggregates]
+        return streak_runs(established, LOCATION, _no_new_cases(), self.min_streak, aggregates=aggregates)
 
     def has_rebounded(self) -> Column:
         """Whether a row of ``quiet_runs`` rebounds; false if nothing is known of the days after it."""

@@ -88,7 +88,8 @@ def measures_started_in_period(
 def measure_starts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct starts of each measure in each month."""
     months = [F.year("date").alias("year"), F.month("date").alias("month")]
-    return measure_starts(read_measures(spark, data_dir)).groupBy("measure", *months).agg(F.count("*").alias("n_starts"))
+    starts = measure_starts(read_measures(spark, data_dir))
+    return starts.groupBy("measure", *months).agg(F.count("*").alias("n_starts"))
 
 
 def totals_at_measure_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def measures_in_force_today(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last day on which each measure was in force anywhere."""
-    return _intervals(spark, data_dir).groupBy("measure").agg(F.min(START).alias("first_date"), F.max(END).alias("last_date"))
+    extremes = [F.min(START).alias("first_date"), F.max(END).alias("last_date")]
+    return _intervals(spark, data_dir).groupBy("measure").agg(*extremes)
 
 
 def mean_measure_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from curvewatch.operators.ranking import tied_for_highest
 from curvewatch.plans.cases.trends import COMPARED_CONTINENTS, daily_continent_trend
 from curvewatch.sources.cases import in_continent, read_cases
 from curvewatch.sources.measures import (
+    COUNTRY_MEASURE,
     MASKS_MANDATORY,
     OPEN_END,
     dated_measures,
@@ -42,9 +43,9 @@ def _read_mandates(spark: SparkSession, data_dir: str, measure: str) -> DataFram
 
 
 def continent_peaks(mandates: DataFrame, reports: DataFrame, continent: str, open_end: Day) -> DataFrame:
-    """The periods in which the most of some raw measures were in force in a continent's countries."""
-    tallied = tally_intervals(measure_intervals(mandates, open_end).drop("measure"))
-    return peak_periods(in_continent(tallied, reports, continent), weight="weight")
+    """The periods in which the most raw intervals of one measure were in force in a continent's countries."""
+    tallied = tally_intervals(measure_intervals(mandates, open_end))
+    return peak_periods(in_continent(tallied, reports, continent), ["measure"], "weight").drop("measure")
 
 
 def countries_with_measure(
@@ -92,15 +93,24 @@ def stage_mask_days(
 
 
 def peak_measure_days(
-    spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MASKS_MANDATORY,
+    continent: str = EUROPE,
+    open_end: Day = OPEN_END,
 ) -> DataFrame:
     """All days tied for the most mandates in force. A country's overlapping mandates each count."""
-    periods = continent_peaks(_read_mandates(spark, data_dir, measure), read_cases(spark, data_dir), continent, open_end)
+    mandates = _read_mandates(spark, data_dir, measure)
+    periods = continent_peaks(mandates, read_cases(spark, data_dir), continent, open_end)
     return expand_intervals(periods).select("date", "n_active")
 
 
 def peak_measure_periods(
-    spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MASKS_MANDATORY,
+    continent: str = EUROPE,
+    open_end: Day = OPEN_END,
 ) -> DataFrame:
     """The first and last day of each unbroken stretch of peak days."""
     mandates = _read_mandates(spark, data_dir, measure)
@@ -108,12 +118,16 @@ def peak_measure_periods(
 
 
 def peak_days_by_countries(
-    spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, continent: str = EUROPE, open_end: Day = OPEN_END
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MASKS_MANDATORY,
+    continent: str = EUROPE,
+    open_end: Day = OPEN_END,
 ) -> DataFrame:
     """All days tied for the most distinct countries with a mandate in force."""
-    periods = merge_intervals(measure_intervals(_read_mandates(spark, data_dir, measure), open_end), ["country"])
-    days = peak_days(in_continent(periods, read_cases(spark, data_dir), continent))
-    return days.withColumnRenamed("n_active", "n_countries")
+    periods = merge_intervals(measure_intervals(_read_mandates(spark, data_dir, measure), open_end), COUNTRY_MEASURE)
+    days = peak_days(in_continent(periods, read_cases(spark, data_dir), continent), ["measure"])
+    return days.select("date", F.col("n_active").alias("n_countries"))
 
 
 def peak_days_from_notices(
@@ -121,8 +135,9 @@ def peak_days_from_notices(
 ) -> DataFrame:
     """All days tied for being listed most often in the notices of the mandate."""
     listed = listed_days(read_notices(spark, data_dir).where(F.col("measure") == measure))
-    per_country = in_continent(listed.groupBy("country", "date").count(), read_cases(spark, data_dir), continent)
-    return tied_for_highest(per_country.groupBy("date").agg(F.sum("count").alias("n_active")), "n_active")
+    per_country = in_continent(listed.groupBy(*COUNTRY_MEASURE, "date").count(), read_cases(spark, data_dir), continent)
+    per_day = per_country.groupBy("measure", "date").agg(F.sum("count").alias("n_active"))
+    return tied_for_highest(per_day, "n_active", ["measure"]).drop("measure")
 
 
 def daily_cases_in_peak(

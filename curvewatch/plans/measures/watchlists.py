@@ -45,13 +45,15 @@ def watchlisted_measures(spark: SparkSession, data_dir: str, rules: Sequence[Wat
         raise ValueError("The watchlist needs at least one rule")
     measures = read_measures(spark, data_dir).withColumn("date_start", parse_day(F.col("date_start")))
     verdicts = F.array(*[_verdict(WatchRule(*rule)) for rule in rules])
-    return measures.select(*COUNTRY_MEASURE, "date_start", F.inline(verdicts)).where(F.col("by_name") | F.col("by_date"))
+    judged = measures.select(*COUNTRY_MEASURE, "date_start", F.inline(verdicts))
+    return judged.where(F.col("by_name") | F.col("by_date"))
 
 
 def measure_watchlist_matches(spark: SparkSession, data_dir: str, rules: Sequence[WatchRule] = WATCHLIST) -> DataFrame:
     """Per rule and country, how many measures fire the rule and how many of them do so by name."""
     matches = watchlisted_measures(spark, data_dir, rules)
-    return matches.groupBy("rule", "country").agg(F.count("*").alias("n_rows"), F.count_if("by_name").alias("n_by_name"))
+    counts = [F.count("*").alias("n_rows"), F.count_if("by_name").alias("n_by_name")]
+    return matches.groupBy("rule", "country").agg(*counts)
 
 
 def future_dated_measures(spark: SparkSession, data_dir: str) -> DataFrame:

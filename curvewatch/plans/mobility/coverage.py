@@ -34,7 +34,7 @@ def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_area_sketches(reports: DataFrame, precision: int) -> DataFrame:
     """One HyperLogLog ``sketch`` of the reporting areas per ``category`` and ``date`` that has any."""
     area = F.xxhash64(*[F.coalesce(name, F.lit("")) for name in AREA])
-    reporting = reports.select("date", *[F.when(is_readable(category), area).alias(category) for category in CATEGORIES])
+    reporting = reports.withColumns({category: F.when(is_readable(category), area) for category in CATEGORIES})
     sketches = {category: {"sketch": F.hll_sketch_agg(category, precision)} for category in CATEGORIES}
     return aggregate_each(reporting, ["date"], "category", sketches).where(F.hll_sketch_estimate("sketch") > 0)
 

@@ -1,5 +1,7 @@
 WITH low AS (
-  SELECT *, date - (dense_rank() OVER (PARTITION BY country_region, sub_region_1, sub_region_2 ORDER BY date))::INT AS island
+  SELECT
+    *,
+    date - (dense_rank() OVER (PARTITION BY country_region, sub_region_1, sub_region_2 ORDER BY date))::INT AS island
   FROM clean_mobility WHERE retail_and_recreation <= -40
 )
 SELECT

@@ -1,5 +1,7 @@
 SELECT
-  row_number() OVER (ORDER BY country_region, sub_region_1 NULLS FIRST, sub_region_2 NULLS FIRST, min(date)) AS position,
+  row_number() OVER (
+    ORDER BY country_region, sub_region_1 NULLS FIRST, sub_region_2 NULLS FIRST, min(date)
+  ) AS position,
   country_region,
   sub_region_1,
   sub_region_2,

@@ -69,8 +69,8 @@ def approx_mobility_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     rows = typed_mobility(read_mobility(spark, data_dir)).withColumn("month_start", month_start(F.col("date")))
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketches = {
-        category: {"n_values": F.count(category), "quantiles": F.percentile_approx(category, [*shares.values()], accuracy)}
-        for category in CATEGORIES
+        name: {"n_values": F.count(name), "quantiles": F.percentile_approx(name, [*shares.values()], accuracy)}
+        for name in CATEGORIES
     }
     summaries = aggregate_each(rows, ["country_region", "month_start"], "category", sketches)
     quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(shares)}

@@ -47,7 +47,10 @@ def mobility_around_dday(spark: SparkSession, data_dir: str, above: int = D_DAY_
 
 
 def mobility_case_lag_correlation(
-    spark: SparkSession, data_dir: str, category: str = "retail_and_recreation", lags: Sequence[int] = (0, 7, 14, 21, 28)
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "retail_and_recreation",
+    lags: Sequence[int] = (0, 7, 14, 21, 28),
 ) -> DataFrame:
     """Per country and lag, Pearson's correlation of national mobility with the new cases that many days later.
 

@@ -37,7 +37,8 @@ def revisions_per_issue_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def revisions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many revisions concern the days of each month, which shows how far back figures still change."""
     months = [F.year("date").alias("year"), F.month("date").alias("month")]
-    return distinct_revisions(read_revisions(spark, data_dir), "date").groupBy(months).agg(F.count("*").alias("n_revisions"))
+    revisions = distinct_revisions(read_revisions(spark, data_dir), "date")
+    return revisions.groupBy(months).agg(F.count("*").alias("n_revisions"))
 
 
 def changed_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the mean and the largest distance of its changed counts from the original ones."""
     distance = F.abs(F.col("revised") - F.col("reported"))
     changes = changed_case_counts(spark, data_dir)
-    return changes.groupBy("location").agg(F.avg(distance).alias("mean_change"), F.max(distance).alias("largest_change"))
+    sizes = [F.avg(distance).alias("mean_change"), F.max(distance).alias("largest_change")]
+    return changes.groupBy("location").agg(*sizes)
 
 
 def all_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.plans.cases.locations import D_DAY_CASES
-from curvewatch.sources.mobility import EVERYDAY_CATEGORIES, is_national, is_readable, typed_mobility
+from curvewatch.sources.mobility import COUNTRY_DAY, EVERYDAY_CATEGORIES, is_national, is_readable, typed_mobility
 from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import output_folder
@@ -26,7 +26,7 @@ def live_sliding_means(reports: DataFrame, path: str, category: str = "workplace
     table = MergingTable(reports.sparkSession, path, add_up)
 
     def write(rows: DataFrame, label: str) -> None:
-        daily = rows.groupBy("country_region", "date").agg(F.count("*").alias("n_values"), F.sum(category).alias("total"))
+        daily = rows.groupBy(*COUNTRY_DAY).agg(F.count("*").alias("n_values"), F.sum(category).alias("total"))
         spread = daily.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         table.apply(add_up(spread.withColumn("window_start", F.date_sub("date", "back"))), label)
 
@@ -34,14 +34,14 @@ def live_sliding_means(reports: DataFrame, path: str, category: str = "workplace
         return table.read().withColumn(category, F.col("total") / F.col("n_values")).drop("total")
 
     new_rows = typed_mobility(first_deliveries(reports.where(is_readable(category))), [category])
-    return LiveResult(new_rows.select("country_region", "date", category), "append", table, write, read)
+    return LiveResult(new_rows.select(*COUNTRY_DAY, category), "append", table, write, read)
 
 
 def live_mobility_above_threshold(
     mobility: DataFrame, reports: DataFrame, path: str, above: int = D_DAY_CASES
 ) -> LiveResult:
     """The national mobility rows whose country had more than ``above`` cases that day, whichever arrives first."""
-    key = ["country_region", "date"]
+    key = list(COUNTRY_DAY)
     national = typed_mobility(first_deliveries(mobility.where(is_national())), EVERYDAY_CATEGORIES)
     days_above = reports.where(F.col("total_cases") > above).withColumnRenamed("location", "country_region")
     matches = first_deliveries(days_above.select(*key, "total_cases"), key).join(

@@ -59,7 +59,9 @@ def live_revision_routing(revisions: DataFrame, path: str, late_after_days: int
     One write fills both folders, so no stop can leave a batch in one and not in the other.
     """
     is_late = F.datediff(utc_day(F.col("issued_at")), "date") > late_after_days
-    routed = first_deliveries(revisions, ["revision_id"]).withColumn("route", F.when(is_late, "late").otherwise("timely"))
+    routed = first_deliveries(revisions, ["revision_id"]).withColumn(
+        "route", F.when(is_late, "late").otherwise("timely")
+    )
     table = StoredTable(revisions.sparkSession, path, partition_by=["route"])
 
     def read() -> DataFrame:

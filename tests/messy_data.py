@@ -11,7 +11,8 @@ NAN = float("nan")
 # "Ａ" sorts before "\U0001d49c" by code point, but after it in UTF-16.
 COUNTRIES = ["Indonesia", "NA", "", "Zed", "zed ", "Émile", 'Isle "of", Man', "Ярь", "Ａ", "\U0001d49c", "Long" * 70]
 CONTINENTS = ["Asia", "Europe", "Europe", "Europe", "Africa", "North America"]
-MEASURES = ["MasksMandatory"] * 4 + ["StayHome", "SchoolClosure", "GatheringCap50", "Facemask", "MASKS", " StayHome", ""]
+OTHER_MEASURES = ["StayHome", "SchoolClosure", "GatheringCap50", "Facemask", "MASKS", " StayHome", ""]
+MEASURES = ["MasksMandatory"] * 4 + OTHER_MEASURES
 BAD_TESTS = [None, "", "NA", "NaN", "0", "00.0", "12.5", "12.00", "-4", " 7", "7\n", "1e3", "１２", "9" * 16]
 BAD_PERCENTS = [None, None, "", "NA", "NaN", "12.5", "-3.0", "<5", "+5", "−4", "5\n", " 5", "-", "-0", "007", "1" * 10]
 BAD_DAYS = [None, "", "NA", "18/06/2020", "2020-06-31", "2020-6-1", "2020-06-01 ", "2020-06-01\n", "0000-01-01", "soon"]
@@ -51,7 +52,8 @@ def _reports(chance, country, index):
             total += new if isinstance(new, int) else 0
             if day <= last_day and chance.random() > 0.015:
                 tests = None if index % 5 == 2 else _mostly(chance, f"{abs(total) * 9}.0", BAD_TESTS + ["3"], 0.5)
-                continent = _mostly(chance, CONTINENTS[index % 6] if index != 10 else "", [None, "", "europe", "NA"], 0.03)
+                usual_continent = CONTINENTS[index % 6] if index != 10 else ""
+                continent = _mostly(chance, usual_continent, [None, "", "europe", "NA"], 0.03)
                 yield report(country, day, new, _mostly(chance, total, [None, 49, total // 2], 0.04), tests, continent)
             day += datetime.timedelta(1)
 
@@ -74,8 +76,10 @@ def _revision(chance, number, reports):
 
 def _measure(chance):
     start = on("03-01", 5 * chance.randrange(33))
-    end = _mostly(chance, str(start + datetime.timedelta(chance.choice([-1, 0, 4, 9, 40]))), [*BAD_DAYS, "2021-02-01"], 0.35)
-    country = _mostly(chance, chance.choice(COUNTRIES), [" Zed", "Émile", "ЯРЬ", "Nowhere"])
+    length = datetime.timedelta(chance.choice([-1, 0, 4, 9, 40]))
+    end = _mostly(chance, str(start + length), [*BAD_DAYS, "2021-02-01"], 0.35)
+    misspelt = [" Zed", "E\N{COMBINING ACUTE ACCENT}mile", "ЯРЬ", "Nowhere"]
+    country = _mostly(chance, chance.choice(COUNTRIES), misspelt)
     return country, chance.choice(MEASURES), _mostly(chance, str(start), [*BAD_DAYS, "2202-03-01"] * 2, 0.15), end
 
 
@@ -99,7 +103,8 @@ def _movements(chance, country):
 def _document(chance, row):
     location, continent, date, new, total, tests = row
     clock = _mostly(chance, "00:00:00Z", ["23:30:00-02:00", "00:15:00.250+05:30", "00:00:00", "25:00:00Z"], 0.03)
-    count = {"$numberDouble": "NaN"} if new != new else _mostly(chance, new, [str(new), "12.0", 12.5, "", True, [1]], 0.02)
+    odd_counts = [str(new), "12.0", 12.5, "", True, [1]]
+    count = {"$numberDouble": "NaN"} if new is NAN else _mostly(chance, new, odd_counts, 0.02)
     document = {
         "location": _mostly(chance, location, [None, 7, {"name": location}], 0.02),
         "continent": _mostly(chance, continent, [3, False]),

@@ -51,7 +51,8 @@ def test_percentages(check):
 
 
 def test_days(check):
-    missing = dict.fromkeys([None, "NA", "2021-02-29", "2020-6-1", "2020-06", "2020-06-01 ", "2020-06-01T", "0000-01-01"])
+    misspelt = ["2020-6-1", "2020-06", "2020-06-01 ", "2020-06-01T"]
+    missing = dict.fromkeys([None, "NA", "2021-02-29", "0000-01-01", *misspelt])
     check(parsing.parse_day, {"2020-02-29": on("02-29"), "0001-01-01": on("0001-01-01")} | missing)
 
 
@@ -97,13 +98,14 @@ def test_a_mistyped_date_parameter_fails_early(spark):
 
 
 def test_keywords_ignore_ascii_case_only(check):
-    kelvin_sign = "K"
-    check(lambda value: contains_keyword(value, "mask"), {"FaceMASKs": True, f"mas{kelvin_sign}": False, "mas k": False})
+    kelvin_sign = "\N{KELVIN SIGN}"
+    expected = {"FaceMASKs": True, f"mas{kelvin_sign}": False, "mas k": False}
+    check(lambda value: contains_keyword(value, "mask"), expected)
     check(lambda value: contains_keyword(value, "a.%b (c"), {"A.%B (C": True, "ax%b (c": False})
 
 
 def test_folded_names(check):
-    check(fold_name, {"  ÉMILE ": "émile", "\tA": "\ta", "ЯРЬ": "ярь"})
+    check(fold_name, {"  E\N{COMBINING ACUTE ACCENT}MILE ": "émile", "\tA": "\ta", "ЯРЬ": "ярь"})
 
 
 def test_median_of_a_sorted_array(evaluate):
@@ -131,7 +133,11 @@ def test_json_strings(check):
 
 
 def test_csv_records(check):
-    sound = {'a,"b,""c""",': ["a", 'b,"c"', ""], ' a ,"",\\': [" a ", "", "\\"], '"' + '""' * 50_000 + '",,': ['"' * 50_000, "", ""]}
+    sound = {
+        'a,"b,""c""",': ["a", 'b,"c"', ""],
+        ' a ,"",\\': [" a ", "", "\\"],
+        '"' + '""' * 50_000 + '",,': ['"' * 50_000, "", ""],
+    }
     broken = dict.fromkeys(["a,b", "a,b,c,d", 'a,b"b,c', 'a,"b,c', 'a,"b"b,c', 'a, "b",c'])
     check(lambda line: F.transform(split_csv_line(line, 3), lambda field: unquote(field)), sound | broken)
 
@@ -159,4 +165,5 @@ def test_best_segments_equal_an_exhaustive_search(evaluate):
 
 def test_best_segments_of_a_series_too_long_to_price_at_once(evaluate):
     steps = [0] * 900 + [9] * 1500 + [2] * 1 + [30] * 700
-    assert evaluate(lambda value: best_segments(value, 4), [steps]) == [{"starts": [0, 900, 2400, 2401], "squared_error": 0}]
+    [cut] = evaluate(lambda value: best_segments(value, 4), [steps])
+    assert cut == {"starts": [0, 900, 2400, 2401], "squared_error": 0}

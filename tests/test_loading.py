@@ -66,7 +66,10 @@ def test_rejected_measures_keep_their_raw_text(spark, datasets, output_dir):
     dates = [("2020-04-01", "NA"), ("2020-04-01", "2020-04-01"), ("soon", "NA"), ("2020-04-02", "2020-04-01")]
     loaders.load_response_measures(spark, datasets(response_measures=[("A", "M", *pair) for pair in dates]), output_dir)
     table = ScreenedTable(spark, f"{output_dir}/measures")
-    assert rows_of(table.accepted()) == [("A", "M", on("04-01"), None, "open"), ("A", "M", on("04-01"), on("04-01"), "closed")]
+    assert rows_of(table.accepted()) == [
+        ("A", "M", on("04-01"), None, "open"),
+        ("A", "M", on("04-01"), on("04-01"), "closed"),
+    ]
     assert rows_of(table.quarantine().select("status", "raw.*")) == [("bad_start", *dates[2]), ("inverted", *dates[3])]
 
 
@@ -80,7 +83,8 @@ def test_documents_load_from_a_folder_of_files(spark, tmp_path, output_dir):
     (export / "1.jsonl").write_text(f"{document(1)}\n{{cut\n")
     (export / "2.jsonl").write_text(document("7.0"))
     loaded = loaders.load_case_documents(spark, str(tmp_path), output_dir)
-    assert rows_of(loaded.select("line_id", "status", "new_cases")) == [(1, "ok", 1), (2, "malformed", None), (3, "ok", 7)]
+    outcomes = rows_of(loaded.select("line_id", "status", "new_cases"))
+    assert outcomes == [(1, "ok", 1), (2, "malformed", None), (3, "ok", 7)]
     assert rows_of(ScreenedTable(spark, f"{output_dir}/case_documents").quarantine().select("raw.body")) == [("{cut",)]
 
     trends.monthly_cases_from_documents(spark, str(tmp_path), output_dir)
@@ -116,8 +120,13 @@ def test_an_older_revision_neither_overrides_nor_revives(spark, raw, output_dir)
         revision(2, "08-20 10:00", "withdrawn", "04-01", withdrawn=True),
         revision(3, "08-20 10:00", "added", "08-19", 4),
     )
-    older = raw("case_revisions", revision(8, "08-15 10:00", "replaced", "04-01", 9), revision(9, "08-15 10:00", "withdrawn", "04-01"))
-    for step in (lambda: cases.apply(newer), cases.table.compact, lambda: cases.apply(older), lambda: cases.apply(newer)):
+    older = raw(
+        "case_revisions",
+        revision(8, "08-15 10:00", "replaced", "04-01", 9),
+        revision(9, "08-15 10:00", "withdrawn", "04-01"),
+    )
+    steps = [lambda: cases.apply(newer), cases.table.compact, lambda: cases.apply(older), lambda: cases.apply(newer)]
+    for step in steps:
         step()
         current = cases.read().select("location", "new_cases", "revision_id")
         assert rows_of(current) == [("added", 4, 3), ("kept", 1, None), ("replaced", None, 1)]
@@ -125,10 +134,12 @@ def test_an_older_revision_neither_overrides_nor_revives(spark, raw, output_dir)
 
 def test_the_newest_release_wins_whatever_the_order(spark, raw, output_dir):
     mobility = updates.ReleasedMobility(spark, output_dir)
-    base = [movement("A", "08-10", "", every=1), movement("A", "08-10", "North", every=1), movement("A", "08-01", every=1)]
+    area_days = [("08-10", ""), ("08-10", "North"), ("08-01", None)]
+    base = [movement("A", date, region, every=1) for date, region in area_days]
     mobility.load(raw("mobility_reports", *base))
     newer = raw("mobility_lines", *[(n, on("08-24"), f"A,,,2020-08-10,{v},,,,,") for n, v in enumerate(["", 3, 3])])
-    older = raw("mobility_lines", (9, on("08-17"), "A,,,2020-08-10,2,2,2,2,2,2"), (10, on("08-17"), "A,North,,2020-08-10,2"))
+    bodies = ["A,,,2020-08-10,2,2,2,2,2,2", "A,North,,2020-08-10,2"]
+    older = raw("mobility_lines", *[(n, on("08-17"), body) for n, body in enumerate(bodies, 9)])
     for release in (newer, older, newer):
         mobility.merge(release)
     assert rows_of(mobility.read().select("sub_region_1", "date", "retail_and_recreation", "release_date")) == [

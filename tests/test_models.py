@@ -1,6 +1,5 @@
 """Fitted models against direct solutions, planted effects and held-out data."""
 
-import datetime
 import random
 
 import numpy as np
@@ -77,7 +76,7 @@ def test_measure_effects_equal_a_direct_ridge_fit(spark, datasets, sample_dir, s
     rows = frame(data, "clean_mobility").query("level == 'national'").dropna(subset="workplaces")
     rows = rows[rows["country_region"].isin({country for country, _, _ in days})]
     active = {
-        measure: np.array([(country, measure, date) in days for country, date in zip(rows["country_region"], rows["date"])])
+        measure: np.array([(row.country_region, measure, row.date) in days for row in rows.itertuples()])
         for measure in sorted({measure for _, measure, _ in days})
     }
     columns = {None: np.ones(len(rows))} | {k: v for k, v in active.items() if 100 * v.sum() >= len(rows)}
@@ -104,7 +103,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample, output_
         f"""SELECT location, max(week_cases) FILTER (date = '2020-08-06') AS last_week,
                    max(week_cases) FILTER (date = '2020-08-13') AS actual
             FROM ({crosscheck_sql("rolling_weekly_cases")})
-            WHERE n_known = 7 AND date IN ('2020-08-06', '2020-08-13') GROUP BY location HAVING last_week IS NOT NULL""",
+            WHERE n_known = 7 GROUP BY location HAVING last_week IS NOT NULL""",
     )
     assert_same_rows(result.drop("forecast"), weeks)
     logs = np.log1p(result.toArrow().to_pandas().set_index("location").dropna().clip(lower=0))
@@ -118,13 +117,15 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample, output_
 def test_the_forecast_cannot_see_past_the_cutoff(spark, datasets):
     reports = messy_datasets(seed=8)["case_reports"]
     past = [row for row in reports if row[2] <= on("08-06")]
-    full, blind = (next_week_case_forecast(spark, datasets(case_reports=rows)).drop("actual") for rows in (reports, past))
+    full = next_week_case_forecast(spark, datasets(case_reports=reports)).drop("actual")
+    blind = next_week_case_forecast(spark, datasets(case_reports=past)).drop("actual")
     assert full.count() > 3 and all(forecast >= 0 for _, _, forecast in rows_of(full))
     assert_same_rows(full, blind)
 
 
 def test_rebound_risk_beats_the_plain_share(spark, large_sample, output_dir):
-    runs = frame(large_sample, "quiet_runs").query("length >= 14").merge(frame(large_sample, "rebounding_runs"), how="left")
+    runs = frame(large_sample, "quiet_runs").query("length >= 14")
+    runs = runs.merge(frame(large_sample, "rebounding_runs"), how="left")
     runs["rebounded"] = runs["next_week_cases"].notna()
     share = runs.loc[runs["run_end"] <= on("06-23"), "rebounded"].mean()
     later = runs.loc[runs["run_end"].between(on("07-01"), on("08-06")), ["location", "run_end", "rebounded"]]
@@ -152,7 +153,8 @@ def test_clusters_are_tight_and_their_centres_stored(spark, sample_dir, output_d
     result = mobility_profile_clusters(spark, sample_dir, output_dir)
     means = ", ".join(f"avg({category}) AS {category}" for category in CATEGORIES)
     profiles = f"SELECT {', '.join(AREA)}, {means} FROM ({crosscheck_sql('clean_mobility')}) GROUP BY ALL"
-    assert_same_rows(result.drop("cluster"), duck(sample_dir, f"FROM ({profiles}) WHERE {' + '.join(CATEGORIES)} IS NOT NULL"))
+    complete = duck(sample_dir, f"FROM ({profiles}) WHERE {' + '.join(CATEGORIES)} IS NOT NULL")
+    assert_same_rows(result.drop("cluster"), complete)
     areas = result.toArrow().to_pandas().sort_values("retail_and_recreation")
     points, labels = areas[list(CATEGORIES)].to_numpy(), areas["cluster"].to_numpy()
     centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
@@ -165,7 +167,8 @@ def test_clusters_are_tight_and_their_centres_stored(spark, sample_dir, output_d
 
 def test_fewer_areas_than_clusters(spark, datasets):
     rows = [movement("A", "04-01", every=1), movement("B", "04-01", every=1), movement("C", "04-01", every=9)]
-    clusters = rows_of(mobility_profile_clusters(spark, datasets(mobility_reports=[*rows, movement("D", "04-01", parks=1)])))
+    data = datasets(mobility_reports=[*rows, movement("D", "04-01", parks=1)])
+    clusters = rows_of(mobility_profile_clusters(spark, data))
     a, b, c = (row[-1] for row in clusters)
     assert a == b != c
 
@@ -176,7 +179,8 @@ def test_phases_follow_planted_waves(spark, datasets):
     reports = series("silent", [0] * 60) + series("unknown", [None, float("nan")])
     for name, crest in crests.items():
         counts = chance.poisson(chance.uniform(200, 2_000) * np.exp(-(((np.arange(200) - crest) / 22) ** 2))).tolist()
-        counts[crest - 30], counts[crest + 5], counts[crest + 30], counts[crest + 25] = None, ..., -40, 9 * counts[crest + 25]
+        for offset, dirt in {-30: None, 5: ..., 25: 9 * counts[crest + 25], 30: -40}.items():
+            counts[crest + offset] = dirt
         reports += series(name, counts, start="01-01")
     labels = rows_of(wave_phase_labels(spark, datasets(case_reports=reports * 2)))
     phases = {(location, date): phase for location, date, phase, *_ in labels}
@@ -208,7 +212,7 @@ def test_the_counterfactual_recovers_a_planted_effect(spark, datasets):
     reports += series("undated", [500] * 126, start="03-02")
     data = datasets(case_reports=reports, response_measures=[*measures, ("undated", "MasksMandatory", "soon", "")])
     weeks = measure_counterfactual_cases(spark, data, pool_size=40).toArrow().to_pandas()
-    truth = [untouched[c][start : start + datetime.timedelta(6)].sum() for c, start in zip(weeks["country"], weeks["week_start"])]
+    truth = [untouched[row.country][row.week_start :].iloc[:7].sum() for row in weeks.itertuples()]
     assert len(weeks) == 40 * 4 and not set(weeks["main_donor"]) & {*weeks["country"], "undated"}
     assert np.abs(np.log(weeks["counterfactual_cases"] / truth)).mean() < 0.1
     assert weeks["cases_averted"].sum() / weeks["counterfactual_cases"].sum() == pytest.approx(0.5, abs=0.05)

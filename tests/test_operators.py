@@ -95,7 +95,8 @@ def test_unwind_drops_nulls_and_passes_scalars(spark):
 
 
 def test_an_inverted_interval_expands_to_nothing(spark):
-    rows = spark.createDataFrame([(on("07-31"), on("08-01")), (on("08-03"), on("08-01"))], "date_start date, date_end date")
+    ends = [(on("07-31"), on("08-01")), (on("08-03"), on("08-01"))]
+    rows = spark.createDataFrame(ends, "date_start date, date_end date")
     assert last_column(intervals.expand_intervals(rows)) == [on("07-31"), on("08-01")]
 
 
@@ -166,7 +167,8 @@ def test_hot_keys_are_numbered_as_a_window_would(spark):
 
 def test_ranking_breaks_ties_by_name_and_can_skip_missing_values(spark):
     rows = spark.createDataFrame([("b", -10), ("b", None), ("a", 5), ("c", None)], "key string, value int")
-    assert rows_of(ranking.rank_top_per_measure(rows, KEY, ["value"], 2)) == [("value", 1, "a", 5), ("value", 2, "b", 5)]
+    as_zero = ranking.rank_top_per_measure(rows, KEY, ["value"], 2)
+    assert rows_of(as_zero) == [("value", 1, "a", 5), ("value", 2, "b", 5)]
     skipping = ranking.rank_top_per_measure(rows, KEY, ["value"], 3, missing_as_zero=False)
     assert rows_of(skipping) == [("value", 1, "b", 10), ("value", 2, "a", 5)]
 

@@ -27,7 +27,8 @@ def numbers(spark):
 @pytest.fixture
 def failing_rows(spark):
     """Rows of which some are written before one task fails."""
-    return spark.range(9, numPartitions=3).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))
+    failing_id = F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(F.col("id"))
+    return spark.range(9, numPartitions=3).withColumn("id", failing_id)
 
 
 def test_an_absent_column_is_named(spark, tmp_path):
@@ -63,7 +64,8 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     lines = [f"line {index}" if index % 7 else "" for index in range(300)]
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]) + "\n")
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
+    with temporary_settings(spark, small_splits):
         numbered = read_numbered_lines(spark, str(tmp_path)).select("line_id", "body")
         assert rows_of(numbered) == list(enumerate(lines, 1))
 

@@ -52,14 +52,16 @@ def test_a_report_repeated_in_a_later_run_counts_once(after):
     first = series("A", [5, None])
     assert after(cases.stream_monthly_cases, case_reports=first) == [("Europe", 2020, 4, 2, 5)]
     later = first + [report("A", "01-01", 2), report("B", "04-01", -1)]
-    assert after(cases.stream_monthly_cases, case_reports=later) == [("Europe", 2020, 1, 1, 2), ("Europe", 2020, 4, 3, 4)]
+    months = after(cases.stream_monthly_cases, case_reports=later)
+    assert months == [("Europe", 2020, 1, 1, 2), ("Europe", 2020, 4, 3, 4)]
 
 
 def test_a_late_report_moves_the_first_day_earlier(after):
     job = cases.stream_threshold_alerts
     assert after(job, case_reports=[report("A", "06-01", total=19_000)]) == []
     after(job, case_reports=[report("A", "05-01", total=25_000), report("A", "07-01", total=None)])
-    assert after(job, case_reports=[report("A", "04-01", total=20_001)]) == [("A", on("04-01"), 20_001, on("06-01"), 19_000)]
+    alerts = after(job, case_reports=[report("A", "04-01", total=20_001)])
+    assert alerts == [("A", on("04-01"), 20_001, on("06-01"), 19_000)]
 
 
 def test_a_late_report_withdraws_a_second_wave(after):
@@ -74,14 +76,18 @@ def test_either_side_of_a_match_may_come_first(after):
     moves = [movement("A", date, every=-5) for date in ("04-01", "04-02")]
     reports = series("A", [1, 1], total=20_001)
     assert after(job, mobility_reports=moves[:1], case_reports=reports[1:]) == []
-    assert after(job, mobility_reports=moves, case_reports=reports) == [("A", row[3], 20_001, -5, -5, -5) for row in moves]
+    matches = after(job, mobility_reports=moves, case_reports=reports)
+    assert matches == [("A", on(date), 20_001, -5, -5, -5) for date in ("04-01", "04-02")]
 
 
 def test_replaced_and_withdrawn_revisions_leave_no_trace(after):
     job = revisions.stream_revised_daily_cases
     first = [revision(1, "08-14 10:00", "A", "04-01", 5), revision(2, "08-14 10:00", "B", "04-02", 6)]
     assert after(job, case_revisions=first) == [("Europe", on("04-01"), 1, 5), ("Europe", on("04-02"), 1, 6)]
-    later = [revision(3, "08-14 10:00", "A", "04-01", None, continent="Asia"), revision(0, "08-15 10:00", "B", "04-02", withdrawn=True)]
+    later = [
+        revision(3, "08-14 10:00", "A", "04-01", None, continent="Asia"),
+        revision(0, "08-15 10:00", "B", "04-02", withdrawn=True),
+    ]
     assert after(job, case_revisions=later) == after(job, case_revisions=first) == [("Asia", on("04-01"), 1, None)]
 
 
