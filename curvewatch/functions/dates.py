@@ -22,6 +22,12 @@ def day(value: Day) -> Column:
     return F.lit(datetime.date.fromisoformat(str(value)).isoformat()).cast("date")
 
 
+def moment(text: str) -> Column:
+    """A timestamp literal from ISO text, in UTC unless the text gives an offset."""
+    parsed = datetime.datetime.fromisoformat(text)
+    return F.lit((parsed if parsed.tzinfo else parsed.replace(tzinfo=datetime.UTC)).isoformat()).cast("timestamp")
+
+
 def month_start(date: Column) -> Column:
     """The first day of a date's month."""
     return F.trunc(date, "month")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from curvewatch.functions.parsing import parse_whole_decimal
 
@@ -21,9 +21,9 @@ def parse_json_line(line: Column, schema: StructType) -> Column:
     parsed as the first element of an array whose second element seals it with the line's own hash:
     the seal is found in second place only if the line was one value and nothing more.
     """
-    seal = F.xxhash64(line)
-    sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    item = StructType([*schema.fields, StructField("_seal", LongType())])
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    item = StructType([*schema.fields, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("broken", StringType())])
 
     def sole_document(parsed: Column) -> Column:

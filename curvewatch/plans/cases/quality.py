@@ -1,6 +1,6 @@
 """How complete and how consistent each location's case series is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvewatch.functions.arrays import evaluate_once, sorted_median
@@ -69,6 +69,18 @@ def cumulative_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.where(fell | mismatch).drop("total_cases").withColumns({"fell": fell, "mismatch": mismatch})
 
 
+def continent_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continents, null included, that a location gives on fewer days than its ``usual_continent``.
+
+    Sums by continent go by each row's own label, so these days are counted elsewhere or not at all.
+    """
+    days = case_series(read_cases(spark, data_dir), "continent")
+    labels = days.groupBy("location", "continent").agg(F.count("*").alias("n_days"))
+    by_frequency = Window.partitionBy("location").orderBy(F.desc("n_days"), F.asc_nulls_last("continent"))
+    judged = labels.withColumn("usual_continent", F.first("continent").over(by_frequency))
+    return judged.where(~F.col("continent").eqNullSafe(F.col("usual_continent")))
+
+
 def case_spikes(
     spark: SparkSession, data_dir: str, days: int = 7, min_neighbours: int = 7, above: int = 50, factor: float = 5
 ) -> DataFrame:

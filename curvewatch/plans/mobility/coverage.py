@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.reshape import aggregate_each
-from curvewatch.sources.mobility import AREA, area_columns, is_readable, raw_value, read_mobility
+from curvewatch.sources.mobility import AREA, area_columns, is_readable, raw_value, read_mobility, typed_mobility
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
 
@@ -31,6 +31,20 @@ def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stuck_mobility_series(spark: SparkSession, data_dir: str, min_span_days: int = 28) -> DataFrame:
+    """The series whose readable values never change over at least ``min_span_days`` days: probably a dead feed."""
+    extremes = {}
+    for category in CATEGORIES:
+        reported_on = F.when(F.col(category).isNotNull(), F.col("date"))
+        extremes[category] = {
+            "stuck_at": F.when(F.min(category) == F.max(category), F.min(category)),
+            "first_date": F.min(reported_on),
+            "last_date": F.max(reported_on),
+        }
+    series = aggregate_each(typed_mobility(read_mobility(spark, data_dir)), AREA, "category", extremes)
+    return series.where(F.col("stuck_at").isNotNull() & (F.datediff("last_date", "first_date") + 1 >= min_span_days))
+
+
 def daily_area_sketches(reports: DataFrame, precision: int) -> DataFrame:
     """One HyperLogLog ``sketch`` of the reporting areas per ``category`` and ``date`` that has any."""
     area = F.xxhash64(*[F.coalesce(name, F.lit("")) for name in AREA])

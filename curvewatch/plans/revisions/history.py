@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import SECONDS_PER_DAY
+from curvewatch.functions.dates import SECONDS_PER_DAY, moment
 from curvewatch.operators.ordering import number_within
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.skew import find_hot_keys
-from curvewatch.sources.cases import CASE_KEY, case_days, has_continent, read_cases
-from curvewatch.sources.revisions import PRECEDENCE, distinct_revisions, read_revisions
+from curvewatch.sources.cases import CASE_KEY, case_days, clean_columns, has_continent, read_cases
+from curvewatch.sources.revisions import PRECEDENCE, distinct_revisions, read_revisions, winning_revisions
 from curvewatch.sources.stored import store
 
 
@@ -35,6 +35,16 @@ def case_revision_history(
     return store(history, output_dir, "case_revision_history")
 
 
+def cases_as_known_at(spark: SparkSession, data_dir: str, instant: str = "2020-08-21T00:00:00Z") -> DataFrame:
+    """The case counts as they stood at an ISO instant, to reproduce or test what was concluded at the time."""
+    counts = ("new_cases", "total_cases")
+    issued = read_revisions(spark, data_dir).where(F.col("issued_at") <= moment(instant))
+    revised_days = issued.select(*CASE_KEY).distinct()
+    unrevised = case_days(read_cases(spark, data_dir), *counts).join(revised_days, list(CASE_KEY), "left_anti")
+    revised = winning_revisions(issued).where(~F.col("withdrawn")).select(clean_columns(*CASE_KEY, *counts))
+    return concatenate(unrevised, revised)
+
+
 def approx_revision_delays(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per continent, percentiles of the seconds from the start of a UTC day to the issue of its figures.
 

@@ -19,8 +19,9 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
-        "-XX:ReservedCodeCacheSize=512m"
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=20"
     ),
+    "spark.buffer.pageSize": "4m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop's file system layer, so that it works wherever Spark can write."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,15 @@ class StoragePath:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def first_file(self) -> "StoragePath | None":
+        """This file, or any one data file below this folder, found without listing the rest."""
+        root, files = self.absolute(), self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search("/[._]", path.removeprefix(root)):
+                return StoragePath(self._spark, path)
+        return None
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -53,14 +63,20 @@ class StoragePath:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{self.absolute()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, last: int | None = None) -> bytes:
+        """The content of a small file, or only the ``last`` bytes of any file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            if last is not None:
+                stream.seek(max(0, self._fs.getFileStatus(self._path).getLen() - last))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         folder, name = self._text.rsplit("/", 1)

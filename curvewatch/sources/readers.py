@@ -6,9 +6,12 @@ Every job takes a ``data_dir``. It is either a folder holding ``<dataset>.parque
 
 import hashlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from curvewatch.functions.parsing import text_to_type
 from curvewatch.sources.files import StoragePath
@@ -56,6 +59,8 @@ def read_table(spark: SparkSession, source: str, schema: StructType, source_form
     The source's own columns are checked because ``spark.read.schema`` would fill an absent column with
     nulls. JSON is the exception: a document may leave out any field.
     """
+    if source_format == "parquet" and stored_as_declared(spark, source, schema):
+        return spark.read.schema(schema).parquet(source)
     if source_format == "table":
         rows = spark.table(source)
     elif source_format == "csv":
@@ -67,14 +72,29 @@ def read_table(spark: SparkSession, source: str, schema: StructType, source_form
     return conform(rows, schema, source)
 
 
+def stored_as_declared(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether Parquet data has every declared column with its declared type, going by one file's footer.
+
+    Spark would launch a job to learn the same.
+    """
+    sample = StoragePath(spark, path).first_file()
+    ending = sample.read_bytes(last=8) if sample else b""
+    if not ending.endswith(b"PAR1"):
+        return False
+    footer = sample.read_bytes(last=int.from_bytes(ending[:4], "little") + len(ending))
+    stored = {field.name: field.type for field in pq.read_schema(pa.BufferReader(footer))}
+    return all(stored.get(field.name) == to_arrow_type(field.dataType) for field in schema)
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Select the declared columns by name, ignoring case, and convert those of another type."""
+    """Select the declared columns by name, ignoring case, and convert those of another type.
+
+    A timestamp without a zone is taken to be in UTC.
+    """
     found = {field.name.lower(): field for field in rows.schema}
     absent = [name for name in schema.names if name.lower() not in found]
     if absent:
         raise SchemaError(f"{source} lacks the column(s) {', '.join(absent)}; it has {', '.join(rows.columns)}")
-    if rows.schema.simpleString() == schema.simpleString():
-        return rows
     return rows.select(*[_converted(found[field.name.lower()], field).alias(field.name) for field in schema])
 
 
@@ -82,4 +102,6 @@ def _converted(actual: StructField, declared: StructField) -> Column:
     column = F.col(actual.name)
     if isinstance(actual.dataType, StringType) and not isinstance(declared.dataType, StringType):
         return text_to_type(column, declared.dataType)
+    if isinstance(actual.dataType, TimestampNTZType) and isinstance(declared.dataType, TimestampType):
+        column = F.concat(column.cast("string"), F.lit("Z"))
     return column.cast(declared.dataType)

@@ -53,17 +53,17 @@ class StoredTable:
         self._format = file_format
         self._partition_by = list(partition_by)
         self._manifests = StoragePath(spark, f"{self.path}/_manifests")
+        self._version = max((int(name.removesuffix(".json")) for name in self._manifests.names()), default=0)
 
     def manifest(self) -> Manifest:
         """The newest complete version; version 0 if nothing has been stored."""
-        names = self._manifests.names()
-        if not names:
-            return Manifest()
-        return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
+        return Manifest(**json.loads(self._manifest_file(self._version).read_text())) if self._version else Manifest()
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return bool(self._manifests.names())
+        return self.manifest().version > 0
 
     def holds(self, label: str | None) -> bool:
         """Whether the write with this label has completed."""
@@ -105,6 +105,9 @@ class StoredTable:
         names = StoragePath(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{_COMMIT}=") and name not in live]
 
+    def _manifest_file(self, version: int) -> StoragePath:
+        return self._manifests / f"{version:09d}.json"
+
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         rows.write.format(self._format).partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
@@ -113,7 +116,7 @@ class StoredTable:
     def _commit(self, current: Manifest, folders: dict[str, str | None], schema: StructType, label: str | None) -> None:
         labels = [*current.labels, label] if label else current.labels
         following = Manifest(current.version + 1, schema.toNullable().jsonValue(), folders, labels)
-        (self._manifests / f"{following.version:09d}.json").create_text(json.dumps(asdict(following)))
+        self._manifest_file(following.version).create_text(json.dumps(asdict(following)))
 
     def _scan(self, manifest: Manifest) -> DataFrame:
         if manifest.schema is None:
@@ -132,8 +135,9 @@ class MergingTable(StoredTable):
     """A table that is updated by appending changes, so that a batch costs its own size, not the table's.
 
     ``merge`` folds stored rows and changes into current rows, for instance by keeping the newest row
-    of each key. It must accept its own output. Reads apply it to the changes still pending, and once
-    more than ``max_pending`` batches are pending the merged rows are written back.
+    of each key. It must accept its own output, for any part of the rows. Reads apply it to the changes
+    still pending. Once more than ``max_pending`` batches are pending they are folded into one, and the
+    whole table is rewritten only when they have grown to a quarter of its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 8):
@@ -149,8 +153,16 @@ class MergingTable(StoredTable):
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Apply one batch of changes, all or nothing."""
         self.append(changes, label)
-        if len(self.manifest().folders) > self._max_pending + 1:
+        current = self.manifest()
+        base, *pending = current.folders
+        if len(pending) <= self._max_pending:
+            return
+        base_size, *pending_sizes = (StoragePath(self.spark, path).size() for path in self.live_folders())
+        if 4 * sum(pending_sizes) >= base_size:
             self.compact()
+        else:
+            folded = self._merge(self._scan(Manifest(schema=current.schema, folders=dict.fromkeys(pending))))
+            self._commit(current, dict.fromkeys([base, self._write(folded)]), folded.schema, None)
 
     def compact(self) -> None:
         """Rewrite the table with its pending changes folded in."""

@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import dataset_fingerprint, locate, read_dataset
+from curvewatch.sources.readers import conform, dataset_fingerprint, locate, read_dataset, stored_as_declared
 from curvewatch.sources.schemas import Dataset
 
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 50_000
+# A long backlog takes more batches than asked for, so that a stop loses little work.
+_MAX_FILES_PER_CORE = 8
 
 
 def stream_dataset(
@@ -23,14 +25,16 @@ def stream_dataset(
     A folder of Parquet files is watched where it lies. A file stream cannot divide a single file or read
     a catalog table, so such an input is first copied, unchanged, into several files below ``folder``.
     """
-    rows = read_dataset(spark, data_dir, dataset)
     source, source_format = locate(spark, data_dir, dataset)
     if source_format != "parquet" or not StoragePath(spark, source).is_folder():
         source = f"{folder}/deliveries/{dataset.name}"
-        _deliver(rows, source, batches, dataset_fingerprint(spark, data_dir, dataset))
-    n_files = len(spark.read.schema(dataset.schema).parquet(source).inputFiles())
-    per_batch = max(1, math.ceil(n_files / batches))
-    return spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+        _deliver(read_dataset(spark, data_dir, dataset), source, batches, dataset_fingerprint(spark, data_dir, dataset))
+    reader = spark.read.schema(dataset.schema) if stored_as_declared(spark, source, dataset.schema) else spark.read
+    present = reader.parquet(source)
+    per_batch = math.ceil(len(present.inputFiles()) / batches)
+    per_batch = min(per_batch, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    arriving = spark.readStream.schema(present.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+    return conform(arriving, dataset.schema, source)
 
 
 def _deliver(rows: DataFrame, path: str, batches: int, fingerprint: str) -> None:

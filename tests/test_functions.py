@@ -113,7 +113,7 @@ def test_median_of_a_sorted_array(evaluate):
 
 
 def test_a_json_line_must_be_exactly_one_object(check):
-    sound = ['{"a":1}', ' {"b":[{}]} ', "{}"]
+    sound = ['{"a":1}', ' {"b":[{}]} ', "{}", '{"_seal":"x"}']
     broken = [None, "", "null", "7", '"a"', '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":1}']
     broken += ['{"a":1},{"a":1}', '{"a":1}]}', '{"a":1},{"_seal":0}]}', "{'a':1}", '{"a":01}', '{"a":NaN}', '{"b":1,}']
     is_sound = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)

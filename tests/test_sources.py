@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import read_cases
 from curvewatch.sources.files import StoragePath
 from curvewatch.sources.readers import SchemaError
+from curvewatch.sources.revisions import read_revisions
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.text_lines import read_numbered_lines
 from curvewatch.sources.work_tables import WorkTable
 from curvewatch.sources.workspace import output_folder, shared_folder
-from tests.support import as_table, report, rows_of
+from tests.support import as_table, report, revision, rows_of
 
 
 @pytest.fixture
@@ -42,6 +44,15 @@ def test_an_absent_dataset_is_named(spark, tmp_path):
         read_cases(spark, str(tmp_path))
 
 
+def test_other_types_and_partition_columns_are_converted(spark, tmp_path):
+    rows = [revision(1, "08-14 23:30", "A", "04-01", 3)]
+    table = as_table("case_revisions", rows)
+    other_types = {"issued_at": pa.timestamp("us"), "new_cases": pa.int32()}
+    retyped = table.cast(pa.schema({field.name: other_types.get(field.name, field.type) for field in table.schema}))
+    pq.write_to_dataset(retyped, tmp_path / "case_revisions.parquet", partition_cols=["date"])
+    assert rows_of(read_revisions(spark, str(tmp_path))) == rows
+
+
 def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path):
     lines = ["Date,iso,Location,continent,new_cases,total_cases,total_tests", '2020-04-01,X,"A, ""B""",NA,NA,12.0,NA']
     (tmp_path / "case_reports.csv").write_text("\n".join(lines))
@@ -131,6 +142,15 @@ def test_pending_changes_are_folded_in_without_forgetting_their_labels(spark, ou
     assert rows_of(table.read()) == [(31,)] and len(table.live_folders()) == 2
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, output_dir, numbers):
+    table = MergingTable(spark, output_dir, lambda rows: rows.distinct(), max_pending=2)
+    table.replace(spark.range(50_000))
+    [base] = table.live_folders()
+    for value in [-1, 7, -2]:
+        table.apply(numbers(value))
+    assert table.live_folders()[:-1] == [base] and table.read().count() == 50_002
+
+
 def test_a_work_table_takes_rows_by_position_and_by_name(spark, output_dir):
     swapped = spark.createDataFrame([(1, 2)], "b int, a int")
     with WorkTable(spark, output_dir, "pairs", "a bigint, b bigint") as table:
