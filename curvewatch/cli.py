@@ -8,9 +8,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from curvewatch.jobs import Job, all_jobs, summary
+from curvewatch.jobs import Job, all_jobs, bind_arguments, defaults, summary
 from curvewatch.session import build_session
-from curvewatch.sources.readers import SchemaError
 from curvewatch.sources.stored import store
 
 
@@ -47,15 +46,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.command == "describe":
         _describe(options.job)
         return 0
-    arguments = _question_arguments(options.param) if options.command == "questions" else dict(options.param)
-    unknown = sorted(set(arguments) - set(_defaults(options.job)))
-    if unknown:
-        parser.error(f"{options.job.__name__} has no parameter {', '.join(unknown)}")
+    given = _question_arguments(options.param) if options.command == "questions" else dict(options.param)
+    try:
+        arguments = bind_arguments(options.job, given)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("curvewatch").setLevel(logging.INFO)
     try:
         _run(options, arguments)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"curvewatch: {error}", file=sys.stderr)
         return 1
     return 0
@@ -96,11 +96,6 @@ def _question_arguments(assignments: Sequence[tuple[str, object]]) -> dict[str,
     return {"parameters": parameters}
 
 
-def _defaults(job: Job) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameters[name].default for name in parameters if name not in ("spark", "data_dir", "output_dir")}
-
-
 def _list_jobs() -> None:
     for module, jobs in itertools.groupby(all_jobs().values(), key=lambda job: job.__module__):
         print(module)
@@ -110,5 +105,5 @@ def _list_jobs() -> None:
 
 def _describe(job: Job) -> None:
     print(f"{job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}\n")
-    for name, default in _defaults(job).items():
+    for name, default in defaults(job).items():
         print(f"  --param {name}={json.dumps(default)}")

@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,23 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "`")
 
 
+def defaults(job: Job) -> dict[str, object]:
+    """A job's own parameters with their default values."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in parameters if name not in ("spark", "data_dir", "output_dir")}
+
+
+def bind_arguments(job: Job, given: Mapping[str, object]) -> dict[str, object]:
+    """Complete the given arguments with the defaults. One value may stand for a list; an unknown name raises."""
+    arguments = defaults(job)
+    for name, value in given.items():
+        if name not in arguments:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}")
+        wants_list = isinstance(arguments[name], tuple) and not isinstance(value, list | tuple)
+        arguments[name] = [value] if wants_list else value
+    return arguments
+
+
 def _is_job(value: object, module_name: str) -> bool:
     if not inspect.isfunction(value) or value.__module__ != module_name or value.__name__.startswith("_"):
         return False

@@ -39,6 +39,7 @@ def adjusted_mobility_index(
     )
     areas = checkpoint(areas.drop(*AREA))
     share = F.col("n") * F.col("weight")
+    # One row per day, so the calendar bounds what is collected.
     days = (
         areas.select("weight", "area_mean", F.inline("days"))
         .groupBy("date")

@@ -56,7 +56,7 @@ def rebound_risk_model(
     scoring = examples.where(F.col("run_end").between(day(score_from), day(score_to)))
     n_runs, n_rebounds = training.agg(F.count("*"), F.count_if("rebounded")).first()
     if 0 < n_rebounds < n_runs:
-        model = LogisticRegression(regParam=0.01).fit(training)
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         scored = model.transform(scoring).withColumn("risk", vector_to_array("probability")[1])
     else:
         model, scored = None, scoring.withColumn("risk", F.lit((n_rebounds + 1) / (n_runs + 2)))

@@ -6,6 +6,7 @@ aggregation each, so they are written out here.
 """
 
 import itertools
+import json
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -19,11 +20,15 @@ _LOG = logging.getLogger(__name__)
 
 def nearest_centre(columns: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
     """The number of the centre at the least Euclidean distance; ties go to the lowest number."""
-    options = []
-    for number, centre in centres.items():
-        gaps = [F.col(name) - value for name, value in zip(columns, centre)]
-        options.append(F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(number).alias("number")))
-    return F.array_min(F.array(*options))["number"]
+
+    def option(centre: Column) -> Column:
+        distance = sum(F.pow(F.col(name) - centre["position"][axis], 2) for axis, name in enumerate(columns))
+        return F.struct(distance.alias("distance"), centre["number"].alias("number"))
+
+    # As one array, the centres are data. Single literals would be compiled in, anew for every iteration.
+    listed = json.dumps([{"number": number, "position": position} for number, position in centres.items()])
+    table = F.from_json(F.lit(listed), "array<struct<number: int, position: array<double>>>")
+    return F.array_min(F.transform(table, option))["number"]
 
 
 def k_means(points: DataFrame, columns: Sequence[str], k: int, max_unsettled: float = 0.01) -> DataFrame:

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewatch.sources.workspace import checkpoint
+
 Vector = np.ndarray
 LinearMap = Callable[[Vector], Vector]
 
@@ -24,7 +26,7 @@ def gram_map(vectors: DataFrame, unknowns: pa.Array, max_dense: int = MAX_DENSE_
 
     ``vectors`` has a ``weight`` and ``entries``, an array of ``(unknown, value)`` in which every unknown is
     one of ``unknowns`` and occurs once at most. Up to ``max_dense`` unknowns the matrix is summed in one
-    pass. Beyond that, each call of the map is a pass over ``vectors``, which should then be checkpointed.
+    pass. Beyond that, the vectors are checkpointed and each call of the map is a pass over them.
     """
     size = len(unknowns)
     vectors = vectors.select("entries", "weight")
@@ -47,6 +49,7 @@ def gram_map(vectors: DataFrame, unknowns: pa.Array, max_dense: int = MAX_DENSE_
         return np.bincount(columns, values * projections[rows], size)
 
     if size > max_dense:
+        vectors = checkpoint(vectors)
         return lambda x: sum_over_batches(vectors, lambda batch: product_of(batch, x), size)
     return sum_over_batches(vectors, matrix_of, size * size).reshape(size, size).dot
 

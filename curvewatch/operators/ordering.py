@@ -22,6 +22,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _total_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
+    """Collects one number per shuffle partition."""
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
     return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_range")
@@ -66,6 +67,7 @@ def number_within(
     if hot is None:
         return windowed(rows)
     placed = number_rows(rows.join(hot, list(keys), "left_semi"), [*keys, *order], "_place")
+    # One row per hot key, of which there are a bounded number.
     firsts = placed.groupBy(*keys).agg(F.min("_place").alias("_first"))
     successors = placed.select(
         *keys,

@@ -49,10 +49,10 @@ def downward_corrections(spark: SparkSession, data_dir: str, at_least: int = 1)
 
 
 def implausible_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports with more new cases than cases in all, or with some tests but fewer tests than cases."""
+    """The reports with more new cases than cases in all, or with new cases but not a single test so far."""
     typed = read_cases(spark, data_dir).select(clean_columns(*CASE_KEY, "new_cases", "total_cases", "total_tests"))
-    total, tests = F.col("total_cases"), F.col("total_tests")
-    return typed.where((F.col("new_cases") > total) | ((tests > 0) & (tests < total))).distinct()
+    new = F.col("new_cases")
+    return typed.where((new > F.col("total_cases")) | ((new > 0) & (F.col("total_tests") == 0))).distinct()
 
 
 def summable_reports(spark: SparkSession, data_dir: str) -> DataFrame:

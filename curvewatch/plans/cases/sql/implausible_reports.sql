@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (continent) FROM clean_cases WHERE new_cases > total_cases
 UNION
-SELECT * EXCLUDE (continent) FROM clean_cases WHERE total_tests BETWEEN 1 AND total_cases - 1
+SELECT * EXCLUDE (continent) FROM clean_cases WHERE new_cases > 0 AND total_tests = 0

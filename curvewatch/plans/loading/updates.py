@@ -91,7 +91,10 @@ def _of_newest_release(rows: DataFrame) -> DataFrame:
 
 
 def _batch_labels(rows: DataFrame, batch: Column, *content: str) -> dict[int | datetime.date, str]:
-    """Each value of ``batch``, in order, with a label that changes if the batch gains or loses rows."""
+    """Each period of ``batch``, in order, with a label that changes if the batch gains or loses rows.
+
+    A batch is a day or a run of days, so the calendar bounds what is collected.
+    """
     digests = rows.groupBy(batch).agg(F.count("*"), F.bit_xor(F.xxhash64(*content)))
     return {key: f"{key}:{n_rows}:{digest}" for key, n_rows, digest in sorted(digests.collect())}
 

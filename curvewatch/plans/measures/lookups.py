@@ -139,7 +139,7 @@ def reintroduced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_windows_after_lifting(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """The ``days`` after each lifting of a measure, in which a rebound would first show."""
+    """The ``days`` after each period of a measure ends, in which a rebound would first show."""
     window = [F.date_add(END, 1).alias("watch_from"), F.date_add(END, days).alias("watch_until")]
     return _periods(spark, data_dir).select(*COUNTRY_MEASURE, *window)
 

@@ -1,7 +1,6 @@
 """Answer the thirteen standard questions in one resumable run."""
 
 import hashlib
-import inspect
 import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from curvewatch.jobs import bind_arguments
 from curvewatch.plans.cases import locations, trends, waves
 from curvewatch.plans.measures import masks
 from curvewatch.plans.mobility import rankings, with_cases
@@ -76,12 +76,7 @@ def _checked_arguments(parameters: Mapping[str, Mapping[str, object]]) -> dict[s
     unknown = sorted(set(parameters) - set(QUESTIONS))
     if unknown:
         raise ValueError(f"Unknown question(s): {', '.join(unknown)}")
-    arguments = {}
-    for question, job in QUESTIONS.items():
-        bound = inspect.signature(job).bind_partial(**parameters.get(question, {}))
-        bound.apply_defaults()
-        arguments[question] = bound.arguments
-    return arguments
+    return {question: bind_arguments(job, parameters.get(question, {})) for question, job in QUESTIONS.items()}
 
 
 def _finish_answer(

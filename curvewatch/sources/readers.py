@@ -2,9 +2,11 @@
 
 Every job takes a ``data_dir``. It is either a folder holding ``<dataset>.parquet``, ``.csv`` or ``.json``
 (each a file or a folder of files), or ``catalog:<database>`` for tables named after the datasets.
+``catalog:`` alone finds temporary views, which is how to run a job on DataFrames of your own.
 """
 
 import hashlib
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,11 +47,16 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
-    """A text that changes when a dataset's files do, to tell whether a stored result is still current."""
+    """A text that changes when a dataset's files do, to tell whether a stored result is still current.
+
+    A view, or a table that is not held in files, can change unseen. Its fingerprint is new every time.
+    """
     source, source_format = locate(spark, data_dir, dataset)
     if source_format != "table":
         return StoragePath(spark, source).fingerprint()
     files = "\n".join(sorted(spark.table(source).inputFiles()))
+    if not files or spark.catalog.getTable(source).tableType not in ("MANAGED", "EXTERNAL"):
+        files = uuid.uuid4().hex
     return f"{source}:{hashlib.sha256(files.encode()).hexdigest()}"
 
 

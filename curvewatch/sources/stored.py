@@ -87,6 +87,10 @@ class StoredTable:
             rows = rows.to(StructType.fromJson(current.schema))
         self._commit(current, current.folders | {self._write(rows): replacing}, rows.schema, label)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder that holds exactly its current rows."""
+        self.replace(self.read())
+
     def new_folder(self) -> str:
         """The name of an unused folder for the next write."""
         return f"{_COMMIT}={self.manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
@@ -164,10 +168,6 @@ class MergingTable(StoredTable):
             folded = self._merge(self._scan(Manifest(schema=current.schema, folders=dict.fromkeys(pending))))
             self._commit(current, dict.fromkeys([base, self._write(folded)]), folded.schema, None)
 
-    def compact(self) -> None:
-        """Rewrite the table with its pending changes folded in."""
-        self.replace(self.read())
-
 
 def store(
     rows: DataFrame, output_dir: str | None, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()

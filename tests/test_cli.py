@@ -30,8 +30,9 @@ def test_describe_shows_the_parameters(capsys):
     assert "--param min_streak=14" in capsys.readouterr().out
 
 
-def test_run_stores_a_result(spark, data, output_dir):
-    parameters = ["--param", 'continents=["Oceania"]', "--param", "date=2020-04-02", "--param", "above=2"]
+@pytest.mark.parametrize("continents", ['["Oceania", "Asia"]', "Oceania"])
+def test_run_stores_a_result(spark, data, output_dir, continents):
+    parameters = ["--param", f"continents={continents}", "--param", "date=2020-04-02", "--param", "above=2"]
     assert cli.main(["run", "locations_above_on_date", "--input", data, "--output", output_dir, *parameters]) == 0
     assert rows_of(StoredTable(spark, f"{output_dir}/locations_above_on_date").read()) == [("A",)]
 
@@ -45,6 +46,8 @@ def test_questions_take_their_own_parameters(spark, data, output_dir):
 def test_mistakes_are_reported_without_a_traceback(data, tmp_path, capsys):
     assert cli.main(["run", "second_waves", "--input", str(tmp_path)]) == 1
     assert "holds no case_reports" in capsys.readouterr().err
+    assert cli.main(["run", "reports_on_date", "--input", data, "--param", "date=yesterday"]) == 1
+    assert "yesterday" in capsys.readouterr().err
     for mistake in (["third_waves"], ["second_waves", "--param", "colour=red"], ["second_waves", "--param", "days"]):
         with pytest.raises(SystemExit, match="2"):
             cli.main(["run", *mistake, "--input", data])

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from curvewatch.plans.cases.trends import monthly_cases_global
+from curvewatch.plans.loading.updates import upsert_case_revisions
 from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import read_cases
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import SchemaError
+from curvewatch.sources.readers import SchemaError, dataset_fingerprint
 from curvewatch.sources.revisions import read_revisions
+from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.text_lines import read_numbered_lines
 from curvewatch.sources.work_tables import WorkTable
@@ -69,6 +72,18 @@ def test_datasets_can_be_catalog_tables(spark, datasets):
     spark.sql("CREATE DATABASE landing")
     spark.catalog.createTable("landing.case_reports", f"{datasets(case_reports=reports)}/case_reports.parquet")
     assert rows_of(read_cases(spark, "catalog:landing")) == reports
+    assert len({dataset_fingerprint(spark, "catalog:landing", CASE_REPORTS) for _ in range(2)}) == 1
+
+
+def test_jobs_run_on_a_view_of_the_revised_table(spark, datasets):
+    correction = revision(1, "08-14 10:00", "A", "04-01", 9)
+    data = datasets(case_reports=[report("A", "04-01", 1)], case_revisions=[correction])
+    upsert_case_revisions(spark, data).createTempView("case_reports")
+    try:
+        assert rows_of(monthly_cases_global(spark, "catalog:")) == [(2020, 4, 9)]
+        assert len({dataset_fingerprint(spark, "catalog:", CASE_REPORTS) for _ in range(2)}) == 2
+    finally:
+        spark.catalog.dropTempView("case_reports")
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):

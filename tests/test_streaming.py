@@ -48,6 +48,15 @@ def test_a_stream_survives_stops_on_either_side_of_a_write(spark, datasets, outp
     assert len(list(Path(output_dir).rglob("_checkpoint/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize(
+    "job", [cases.stream_threshold_alerts, mobility.stream_sliding_mobility, revisions.stream_revision_sessions]
+)
+def test_many_batches_are_compacted_on_the_way(spark, datasets, output_dir, job):
+    assert_matches_sql(spark, job, datasets(**messy_datasets(seed=10)), output_dir=output_dir, batches=11)
+    [table] = [StoredTable(spark, str(path)) for path in Path(output_dir).iterdir()]
+    assert (len(table.manifest().labels), len(table.live_folders())) == (11, 2)
+
+
 def test_a_report_repeated_in_a_later_run_counts_once(after):
     first = series("A", [5, None])
     assert after(cases.stream_monthly_cases, case_reports=first) == [("Europe", 2020, 4, 2, 5)]
