@@ -9,13 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def split_csv_line(line: Column, n_fields: int) -> Column:
-    """The fields of a line, still quoted; null unless it is exactly ``n_fields`` well-formed fields."""
-    record = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{n_fields - 1}}}\z"
+def split_csv_line(line: Column) -> Column:
+    """The fields of a line, still quoted; null if it has a stray or unclosed quote."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.rlike(record), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
 def unquote(field: Column) -> Column:

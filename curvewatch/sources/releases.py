@@ -44,12 +44,12 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     records = lines.where((body != "") & ~body.rlike(_HEADER_PATTERN))
-    split = records.withColumn("fields", evaluate_once(split_csv_line(body, len(RECORD_SCHEMA))))
+    split = records.withColumn("fields", evaluate_once(split_csv_line(body)))
     typed = split.withColumns(
         {name: parse(unquote(F.get("fields", index))) for index, (name, parse) in enumerate(RECORD_SCHEMA.items())}
     )
     status = (
-        F.when(F.col("fields").isNull(), "malformed")
+        F.when(~F.size("fields").eqNullSafe(len(RECORD_SCHEMA)), "malformed")
         .when(F.col("country_region").isNull(), "no_country")
         .when(F.col("date").isNull(), "bad_date")
         .otherwise("ok")

@@ -135,11 +135,13 @@ def test_json_strings(check):
 def test_csv_records(check):
     sound = {
         'a,"b,""c""",': ["a", 'b,"c"', ""],
+        ",a,,": ["", "a", "", ""],
+        '"a",' * 20_000: ["a"] * 20_000 + [""],
         ' a ,"",\\': [" a ", "", "\\"],
         '"' + '""' * 50_000 + '",,': ['"' * 50_000, "", ""],
     }
-    broken = dict.fromkeys(["a,b", "a,b,c,d", 'a,b"b,c', 'a,"b,c', 'a,"b"b,c', 'a, "b",c'])
-    check(lambda line: F.transform(split_csv_line(line, 3), lambda field: unquote(field)), sound | broken)
+    broken = dict.fromkeys(['a,b"b,c', 'a,"b,c', 'a,"b"b,c', 'a, "b",c'])
+    check(lambda line: F.transform(split_csv_line(line), lambda field: unquote(field)), sound | broken)
 
 
 def test_isotonic_fit(evaluate):

@@ -103,6 +103,12 @@ def test_releases_load_from_a_folder_of_files(spark, tmp_path, output_dir):
     ]
 
 
+def test_a_record_needs_exactly_ten_fields(spark, datasets):
+    bodies = [f"{country},,,2020-08-10{',1' * n_values}" for country in ("A", '"A"') for n_values in (5, 6, 7)]
+    data = datasets(mobility_lines=[(number, on("08-17"), body) for number, body in enumerate(bodies)])
+    assert [row[2] for row in rows_of(loaders.load_mobility_csv(spark, data))] == ["malformed", "ok", "malformed"] * 2
+
+
 def test_the_monthly_export_follows_position_in_name_order(spark, messy_dir, output_dir):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
         assert_matches_sql(spark, mobility_monthly_trend, messy_dir, output_dir=output_dir)
