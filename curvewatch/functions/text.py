@@ -22,4 +22,5 @@ def fold_name(name: Column) -> Column:
     def fold(names: pd.Series) -> pd.Series:
         return names.str.strip(" ").str.normalize("NFC").str.lower()
 
-    return fold(name)
+    # The marker keeps Catalyst from moving the call below a ``distinct`` or repeating it in a filter.
+    return fold.asNondeterministic()(name)

@@ -1,7 +1,7 @@
 """Operators on the set of days that each entity has.
 
-Days are packed into bit masks of 32 before the shuffle. That removes repeats for free and moves one row
-per entity and block instead of one per day.
+Days are packed into bit masks before the shuffle. That removes repeats for free and moves one row per
+entity and block of days instead of one per day.
 """
 
 from collections.abc import Sequence
@@ -16,14 +16,29 @@ _BLOCK_BITS = 5
 _BLOCK_DAYS = 1 << _BLOCK_BITS
 
 
-def _day_masks(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
-    number = F.unix_date(F.col(date))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(_BLOCK_DAYS - 1))
-    return (
-        rows.where(F.col(date).isNotNull())
-        .groupBy(*keys, F.shiftright(number, _BLOCK_BITS).alias("_block"))
-        .agg(F.bit_or(bit).alias("_mask"), F.min(date).alias("_first"), F.max(date).alias("_last"))
-    )
+def _day_masks(
+    rows: DataFrame, keys: Sequence[str], date: str, aggregates: Sequence[Column] = (), block_bits: int = _BLOCK_BITS
+) -> DataFrame:
+    """One row per key and block of days: its ``_first_day`` number, the ``_mask`` of its days, and aggregates.
+
+    The aggregates can use ``_bit``, a row's place in its block.
+    """
+    number, low_bits = F.unix_date(F.col(date)), (1 << block_bits) - 1
+    placed = rows.where(F.col(date).isNotNull()).withColumn("_bit", number.bitwiseAND(low_bits))
+    mask = F.expr("bit_or(shiftleft(1L, _bit))").alias("_mask")
+    return placed.groupBy(*keys, number.bitwiseAND(~low_bits).alias("_first_day")).agg(mask, *aggregates)
+
+
+def distinct_daily_values(rows: DataFrame, keys: Sequence[str], value: str, date: str = "date") -> DataFrame:
+    """``distinct`` for rows whose number ``value`` is the same on all copies of a key's day.
+
+    Sixteen days share one row through the shuffle, each in a slot of its own, so the keys travel once for all.
+    """
+    block_bits = 4
+    slots = ", ".join(f"max(if(_bit = {bit}, `{value}`, NULL))" for bit in range(1 << block_bits))
+    blocks = _day_masks(rows, keys, date, [F.expr(f"array({slots})").alias("_slots")], block_bits)
+    days = blocks.select("*", F.posexplode("_slots").alias("_bit", value)).where(F.getbit("_mask", "_bit") == 1)
+    return days.select(*keys, F.date_from_unix_date(F.col("_first_day") + F.col("_bit")).alias(date), value)
 
 
 def collapse_days(rows: DataFrame, keys: Sequence[str] = (), date: str = "date") -> DataFrame:
@@ -38,7 +53,7 @@ def collapse_days(rows: DataFrame, keys: Sequence[str] = (), date: str = "date")
     # Adding 1 flips a number's trailing ones and the zero above them, which measures the run.
     rest = F.call_function("shiftright", mask, F.col("_bit"))
     length = F.bit_count(rest.bitwiseXOR(rest + 1)) - 1
-    first = F.col("_block") * _BLOCK_DAYS + F.col("_bit")
+    first = F.col("_first_day") + F.col("_bit")
     pieces = openings.select(
         *keys, F.date_from_unix_date(first).alias(START), F.date_from_unix_date(first + length - 1).alias(END)
     )
@@ -49,7 +64,7 @@ def coverage(rows: DataFrame, entity: Sequence[str], date: str = "date") -> Data
     """Per entity: ``first_date``, ``last_date``, the ``span_days`` between them and distinct ``observed_days``."""
     first, last = F.min("_first"), F.max("_last")
     return (
-        _day_masks(rows, entity, date)
+        _day_masks(rows, entity, date, [F.min(date).alias("_first"), F.max(date).alias("_last")])
         .groupBy(*entity)
         .agg(
             first.alias("first_date"),

@@ -14,7 +14,7 @@ from curvewatch.sources.cases import (
     case_days,
     case_series,
     clean_columns,
-    has_continent,
+    continent_case_days,
     known_case_counts,
     read_cases,
 )
@@ -132,13 +132,13 @@ def days_between_milestones(spark: SparkSession, data_dir: str, lower: int = 50,
 
 def daily_cases_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per continent and day over the whole calendar, in that order."""
-    days = case_days(read_cases(spark, data_dir).where(has_continent()), "continent", "new_cases")
+    days = continent_case_days(read_cases(spark, data_dir))
     return trend(days, "new_cases", "day", by=["continent"])
 
 
 def weekday_cases_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per continent and ``weekday`` (0 is Monday), which shows the weekly rhythm of reporting."""
-    days = case_days(read_cases(spark, data_dir).where(has_continent()), "continent", "new_cases")
+    days = continent_case_days(read_cases(spark, data_dir))
     key = F.struct("continent", F.weekday("date").alias("weekday")).alias("key")
     return days.groupBy(key).agg(F.sum("new_cases").alias("new_cases")).select("key.*", "new_cases")
 

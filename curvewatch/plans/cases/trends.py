@@ -9,7 +9,15 @@ from curvewatch.functions.dates import Day, day, month_start
 from curvewatch.operators.ranking import top_k
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.series import days_around, in_date_order, so_far, trend
-from curvewatch.sources.cases import LOCATION, case_days, case_series, has_continent, known_case_counts, read_cases
+from curvewatch.sources.cases import (
+    LOCATION,
+    case_days,
+    case_series,
+    continent_case_days,
+    has_continent,
+    known_case_counts,
+    read_cases,
+)
 from curvewatch.sources.documents import current_documents, read_document_lines
 from curvewatch.sources.stored import store
 
@@ -18,13 +26,12 @@ COMPARED_CONTINENTS = ("Europe", "North America")
 
 def monthly_cases_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per month worldwide, in time order, leaving out roll-up rows."""
-    return trend(case_days(read_cases(spark, data_dir).where(has_continent()), "new_cases"), "new_cases", "month")
+    return trend(continent_case_days(read_cases(spark, data_dir)), "new_cases", "month")
 
 
 def monthly_cases_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per continent and month, in that order; null for a month without a known count."""
-    days = case_days(read_cases(spark, data_dir).where(has_continent()), "continent", "new_cases")
-    return trend(days, "new_cases", "month", by=["continent"])
+    return trend(continent_case_days(read_cases(spark, data_dir)), "new_cases", "month", by=["continent"])
 
 
 def monthly_cases_from_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +44,7 @@ def monthly_cases_from_documents(spark: SparkSession, data_dir: str, output_dir:
 
 def daily_continent_trend(reports: DataFrame, continents: Sequence[str]) -> DataFrame:
     """Sum raw reports of the continents per day, ordered by continent and date."""
-    days = case_days(reports.where(F.col("continent").isin(*continents)), "continent", "new_cases")
+    days = continent_case_days(reports.where(F.col("continent").isin(*continents)))
     return trend(days, "new_cases", "day", by=["continent"]).select("date", "continent", "new_cases")
 
 

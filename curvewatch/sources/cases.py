@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.parsing import blank_to_null, parse_test_count, whole_count
+from curvewatch.operators.day_sets import distinct_daily_values
 from curvewatch.operators.series import distinct_by_entity
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.schemas import CASE_REPORTS
@@ -35,10 +36,16 @@ def clean_columns(*names: str) -> list[Column]:
 
 
 def case_days(reports: DataFrame, *columns: str) -> DataFrame:
-    """One typed row per location and date, for sums and for joins on both."""
+    """One typed row per location and date, for lookups and for joins on both."""
     return reports.select(clean_columns(*CASE_KEY, *columns)).distinct()
 
 
+def continent_case_days(reports: DataFrame) -> DataFrame:
+    """Continent and new cases, once per location and date and without roll-ups, for sums over many locations."""
+    typed = reports.where(has_continent()).select("continent", *clean_columns(*CASE_KEY, "new_cases"))
+    return distinct_daily_values(typed, ["location", "continent"], "new_cases")
+
+
 def case_series(reports: DataFrame, *columns: str) -> DataFrame:
     """One typed row per location and date, partitioned by location for windows over each series."""
     return distinct_by_entity(reports.select(clean_columns(*CASE_KEY, *columns)), LOCATION)

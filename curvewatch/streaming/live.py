@@ -12,9 +12,10 @@ from curvewatch.operators.ranking import latest_per_key
 from curvewatch.session import temporary_settings
 from curvewatch.sources.stored import MergingTable, StoredTable
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -73,13 +74,13 @@ class LiveResult:
 
 
 def _stream_settings(spark: SparkSession, path: str) -> dict[str, str]:
-    """Defaults for the settings that the session leaves open. A stream keeps those of its first start."""
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if spark.conf.get(_STATE_PROVIDER, None) in (None, _ROCKSDB_SETTINGS[_STATE_PROVIDER]):
-        defaults |= _ROCKSDB_SETTINGS
-    if path.startswith("file:"):
-        defaults |= _LOCAL_DISK_SETTINGS
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    """The settings for a stream, which keeps those of its first start. The session's choice of state store holds."""
+    defaults = dict(_LOCAL_DISK_SETTINGS) if path.startswith("file:") else {}
+    settings = {key: value for key, value in (defaults | _ROCKSDB_SETTINGS).items() if not spark.conf.get(key, None)}
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition keeps state stores open, so one machine gains nothing from more than its cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def upserted(

@@ -100,6 +100,12 @@ def test_an_inverted_interval_expands_to_nothing(spark):
     assert last_column(intervals.expand_intervals(rows)) == [on("07-31"), on("08-01")]
 
 
+def test_packed_days_equal_a_plain_distinct(spark):
+    days = [(key, on("1970-01-01", n), n if n % 7 else None) for key in ("a", None) for n in range(-40, 40) if n % 5]
+    rows = spark.createDataFrame(days + days[::3], "key string, date date, value bigint")
+    assert_same_rows(day_sets.distinct_daily_values(rows, KEY, "value"), rows.distinct())
+
+
 def test_collapsing_expanded_intervals_equals_merging_them(span_rows):
     keys = ["key", "label"]
     collapsed = day_sets.collapse_days(intervals.expand_intervals(span_rows), keys)

@@ -74,6 +74,11 @@ def test_one_scan_of_the_needed_columns(plan_of, name, columns, n_shuffles):
     assert plan.count("Exchange") == n_shuffles
 
 
+def test_names_are_folded_once_each_and_not_per_row(plan_of):
+    python_inputs = re.findall(r"ArrowEvalPython.*\n\W+(\w+)", plan_of("country_name_audit"))
+    assert python_inputs == ["SortMergeJoin", "HashAggregate"]
+
+
 def test_a_document_is_parsed_once(plan_of):
     assert plan_of("current_case_documents").count("from_json(") == 1
 
