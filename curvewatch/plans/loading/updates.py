@@ -13,6 +13,9 @@ from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_rev
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import checkpoint, output_folder
 
+# Every merged release adds a filter to each read of the table, until the table is compacted.
+_MAX_MERGED_RELEASES = 50
+
 
 class RevisedCases:
     """The case table, kept current by batches of revisions.
@@ -32,7 +35,7 @@ class RevisedCases:
             "revision_id": F.lit(None).cast("bigint"),
             "withdrawn": F.lit(False),
         }
-        self.table.replace(reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised), "base")
+        self.table.append(reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised), "base")
 
     def apply(self, revisions: DataFrame, label: str | None = None) -> None:
         """Insert, replace or delete rows as raw revisions say. Order and repetition of batches do not matter."""
@@ -78,6 +81,8 @@ class ReleasedMobility:
         touched = "date IN ({})".format(", ".join(f"DATE '{text}'" for text in sorted(days)))
         candidates = self.table.read().where(touched).unionByName(records)
         self.table.append(_of_newest_release(candidates), label, replacing=touched)
+        if len(self.table.live_folders()) > _MAX_MERGED_RELEASES:
+            self.table.compact()
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``release_date``, or null if it is from the base."""

@@ -8,7 +8,7 @@ names it::
     <table>/_manifests/000000001.json
 
 Readers follow the newest manifest, so they see the last complete table at all times. Nothing is ever
-deleted. A table takes one writer at a time.
+deleted. A table takes one writer at a time: a write fails if it finds that another has overtaken it.
 """
 
 import json
@@ -26,6 +26,10 @@ from curvewatch.sources.workspace import output_folder
 _COMMIT = "commit"
 
 
+def _folder_prefix(version: int) -> str:
+    return f"{_COMMIT}={version:09d}"
+
+
 @dataclass
 class Manifest:
     """One version of a table.
@@ -75,8 +79,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        if not self.holds(label):
-            self.publish(self._write(rows), rows.schema, label)
+        current = self.manifest()
+        if label not in current.labels:
+            self._commit(current, {self._write(rows): None}, rows.schema, label)
 
     def append(self, rows: DataFrame, label: str | None = None, replacing: str | None = None) -> None:
         """Add rows, matching columns by name. They take the place of stored rows that meet ``replacing``."""
@@ -89,25 +94,27 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder that holds exactly its current rows."""
-        self.replace(self.read())
+        current, rows = self.manifest(), self.read()
+        self._commit(current, {self._write(rows): None}, rows.schema, None)
 
     def new_folder(self) -> str:
         """The name of an unused folder for the next write."""
-        return f"{_COMMIT}={self.manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
+        return f"{_folder_prefix(self.manifest().version + 1)}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, folder: str, schema: StructType, label: str | None = None) -> None:
+    def publish(self, folder: str, schema: StructType) -> None:
         """Make a completely written folder the whole content of the table."""
-        self._commit(self.manifest(), {folder: None}, schema, label)
+        self._commit(self.manifest(), {folder: None}, schema, None)
 
     def live_folders(self) -> list[str]:
         """The paths that hold the current version."""
         return [f"{self.path}/{folder}" for folder in self.manifest().folders]
 
     def obsolete_folders(self) -> list[str]:
-        """The paths of replaced versions and unfinished writes, for a retention policy to clear."""
-        live = self.manifest().folders
+        """The paths of replaced versions and abandoned writes, for a retention policy to clear."""
+        current = self.manifest()
         names = StoragePath(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith(f"{_COMMIT}=") and name not in live]
+        settled = [name for name in names if _folder_prefix(0) < name < _folder_prefix(current.version + 1)]
+        return [f"{self.path}/{name}" for name in settled if name not in current.folders]
 
     def _manifest_file(self, version: int) -> StoragePath:
         return self._manifests / f"{version:09d}.json"

@@ -138,6 +138,13 @@ def test_an_older_revision_neither_overrides_nor_revives(spark, raw, output_dir)
         assert rows_of(current) == [("added", 4, 3), ("kept", 1, None), ("replaced", None, 1)]
 
 
+def test_revisions_may_come_before_the_base(spark, raw, output_dir):
+    cases = updates.RevisedCases(spark, output_dir)
+    cases.apply(raw("case_revisions", revision(1, "08-20 10:00", "A", "04-01", 9)))
+    cases.load(raw("case_reports", report("A", "04-01", 1)))
+    assert rows_of(cases.read().select("new_cases")) == [(9,)]
+
+
 def test_the_newest_release_wins_whatever_the_order(spark, raw, output_dir):
     mobility = updates.ReleasedMobility(spark, output_dir)
     area_days = [("08-10", ""), ("08-10", "North"), ("08-01", None)]

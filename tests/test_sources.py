@@ -136,6 +136,26 @@ def test_replacing_deletes_nothing(spark, output_dir, numbers):
     assert table.obsolete_folders() == first_folders and Path(output_dir, "notes.txt").exists()
 
 
+def test_a_write_in_progress_is_not_obsolete(spark, output_dir, numbers):
+    table = StoredTable(spark, output_dir)
+    unfinished = f"{table.path}/{table.new_folder()}"
+    numbers(1).write.parquet(unfinished)
+    assert table.obsolete_folders() == []
+    table.replace(numbers(2))
+    assert table.obsolete_folders() == [unfinished]
+
+
+def test_a_compaction_cannot_undo_a_batch_that_overtakes_it(spark, output_dir, numbers):
+    def merge_while_another_job_appends(rows):
+        StoredTable(spark, output_dir).append(numbers(2))
+        return rows
+
+    StoredTable(spark, output_dir).append(numbers(1))
+    with pytest.raises(FileExistsError):
+        MergingTable(spark, output_dir, merge_while_another_job_appends).compact()
+    assert rows_of(StoredTable(spark, output_dir).read()) == [(1,), (2,)]
+
+
 def test_a_labelled_batch_is_appended_once(spark, output_dir, numbers):
     for label, value in [("a", 1), ("b", 2), ("a", 3)]:
         StoredTable(spark, output_dir).append(numbers(value), label)
