@@ -65,29 +65,24 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chain_intervals(per_start, keys, [F.sum("n_intervals").alias("n_intervals")])
 
 
-def tally_intervals(intervals: DataFrame) -> DataFrame:
-    """One row per distinct interval, with its number of repeats as ``weight``.
-
-    The calendar then bounds the rows of any key, so tally before a join on a key that may be hot.
-    """
-    return intervals.groupBy(*intervals.columns).agg(F.count("*").alias("weight"))
-
-
-def boundaries(intervals: DataFrame, keys: Sequence[str], name: str = "change", weight: str | None = None) -> DataFrame:
-    """Two rows per interval: +1 on its first ``date`` and -1 on the day after its last, or else its ``weight``.
+def boundaries(intervals: DataFrame, keys: Sequence[str], name: str = "change") -> DataFrame:
+    """Two rows per interval: +1 on its first ``date`` and -1 on the day after its last.
 
     The running sum of that column is the number of intervals in force.
     """
-    amount = F.col(weight) if weight else F.lit(1)
-    opening = F.struct(F.col(START).alias("date"), amount.alias(name))
-    closing = F.struct(F.date_add(END, 1).alias("date"), (-amount).alias(name))
+    opening = F.struct(F.col(START).alias("date"), F.lit(1).alias(name))
+    closing = F.struct(F.date_add(END, 1).alias("date"), F.lit(-1).alias(name))
     return intervals.select(*keys, F.inline(F.array(opening, closing)))
 
 
-def active_periods(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """The maximal periods in which the same number of a key's intervals, ``n_active`` > 0, is in force."""
-    changes = boundaries(intervals, keys, weight=weight).groupBy(*keys, "date").agg(F.sum("change").alias("change"))
-    periods = changes.where(F.col("change") != 0).select(
+def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum ``boundaries`` per key and date. That leaves a key one row per day at most, so it is then safe to join."""
+    return changes.groupBy(*keys, "date").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
+def active_periods(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``boundaries``, netted or not, the maximal periods with the same ``n_active`` > 0 intervals in force."""
+    periods = net_changes(changes, keys).select(
         *keys,
         F.col("date").alias(START),
         F.date_sub(F.lead("date").over(in_date_order(keys)), 1).alias(END),
@@ -96,14 +91,14 @@ def active_periods(intervals: DataFrame, keys: Sequence[str] = (), weight: str |
     return periods.where(F.col("n_active") > 0)
 
 
-def peak_periods(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Per key, all periods tied for the most intervals in force. To count owners instead, merge theirs first."""
-    return tied_for_highest(active_periods(intervals, keys, weight), "n_active", keys)
+def peak_periods(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's ``active_periods``, all those tied for the most intervals in force."""
+    return tied_for_highest(active_periods(changes, keys), "n_active", keys)
 
 
-def peak_days(intervals: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """The days of ``peak_periods``: keys, ``date`` and ``n_active``."""
-    return expand_intervals(peak_periods(intervals, keys, weight)).select(*keys, "date", "n_active")
+def peak_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``date`` tied for the most of a key's intervals in force. To count their owners, merge them first."""
+    return expand_intervals(peak_periods(boundaries(intervals, keys), keys)).select(*keys, "date", "n_active")
 
 
 def covers(date: str) -> Column:

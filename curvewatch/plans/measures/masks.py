@@ -11,11 +11,12 @@ from curvewatch.operators.intervals import (
     END,
     START,
     as_periods,
+    boundaries,
     expand_intervals,
     merge_intervals,
+    net_changes,
     peak_days,
     peak_periods,
-    tally_intervals,
 )
 from curvewatch.operators.ordering import number_rows
 from curvewatch.operators.ranking import tied_for_highest
@@ -44,8 +45,8 @@ def _read_mandates(spark: SparkSession, data_dir: str, measure: str) -> DataFram
 
 def continent_peaks(mandates: DataFrame, reports: DataFrame, continent: str, open_end: Day) -> DataFrame:
     """The periods in which the most raw intervals of one measure were in force in a continent's countries."""
-    tallied = tally_intervals(measure_intervals(mandates, open_end))
-    return peak_periods(in_continent(tallied, reports, continent), ["measure"], "weight").drop("measure")
+    changes = net_changes(boundaries(measure_intervals(mandates, open_end), COUNTRY_MEASURE), COUNTRY_MEASURE)
+    return peak_periods(in_continent(changes, reports, continent), ["measure"]).drop("measure")
 
 
 def countries_with_measure(

@@ -13,9 +13,9 @@ from curvewatch.operators.intervals import (
     expand_intervals,
     length_in_days,
     merge_intervals,
+    net_changes,
     overlapping_pairs,
     peak_periods,
-    tally_intervals,
 )
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.series import in_date_order, so_far
@@ -75,8 +75,9 @@ def active_measures_daily(spark: SparkSession, data_dir: str, open_end: Day = OP
 def peak_periods_all_measures(spark: SparkSession, data_dir: str, open_end: Day = OPEN_END) -> DataFrame:
     """The periods in which the most intervals were in force, for every measure in every continent."""
     intervals = measure_intervals(read_measures(spark, data_dir), open_end)
-    placed = tally_intervals(intervals).join(country_continents(read_cases(spark, data_dir)), "country")
-    return as_periods(peak_periods(placed, ["continent", "measure"], "weight"))
+    changes = net_changes(boundaries(intervals, COUNTRY_MEASURE), COUNTRY_MEASURE)
+    placed = changes.join(country_continents(read_cases(spark, data_dir)), "country")
+    return as_periods(peak_periods(placed, ["continent", "measure"]))
 
 
 def measure_overlap_days(

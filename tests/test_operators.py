@@ -113,7 +113,8 @@ def test_collapsing_expanded_intervals_equals_merging_them(span_rows):
 
 
 def test_active_periods_count_the_intervals_on_each_day(span_rows, spans):
-    active = intervals.expand_intervals(intervals.active_periods(span_rows, KEY)).select("key", "date", "n_active")
+    periods = intervals.active_periods(intervals.boundaries(span_rows, KEY), KEY)
+    active = intervals.expand_intervals(periods).select("key", "date", "n_active")
     expected = Counter((key, date) for key, _, start, end in spans for date in days_in(start, end))
     assert rows_of(active) == sorted((*day, count) for day, count in expected.items())
 
