@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Day = datetime.date | str
 
+FIRST_DAY = "0001-01-01"
+LAST_DAY = "9999-12-31"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 

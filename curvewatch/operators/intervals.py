@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import day
+from curvewatch.functions.dates import FIRST_DAY, LAST_DAY, day
 from curvewatch.operators.ranking import tied_for_highest
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.series import distinct_by_entity, in_date_order, so_far
@@ -131,9 +131,9 @@ def overlapping_pairs(
 
 def cut_at_boundaries(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's whole calendar into the segments within which none of its intervals starts or ends."""
-    cuts = intervals.select(*keys, F.explode(F.array(day("0001-01-01"), F.col(START), F.date_add(END, 1))).alias(START))
+    cuts = intervals.select(*keys, F.explode(F.array(day(FIRST_DAY), F.col(START), F.date_add(END, 1))).alias(START))
     next_cut = F.lead(START).over(in_date_order(keys, START))
-    return distinct_by_entity(cuts, keys).withColumn(END, F.coalesce(F.date_sub(next_cut, 1), day("9999-12-31")))
+    return distinct_by_entity(cuts, keys).withColumn(END, F.coalesce(F.date_sub(next_cut, 1), day(LAST_DAY)))
 
 
 def range_totals(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import Day, day, utc_today
+from curvewatch.functions.dates import LAST_DAY, Day, day, utc_today
 from curvewatch.functions.parsing import parse_day
 from curvewatch.operators.intervals import (
     END,
@@ -139,8 +139,12 @@ def reintroduced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_windows_after_lifting(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """The ``days`` after each period of a measure ends, in which a rebound would first show."""
-    window = [F.date_add(END, 1).alias("watch_from"), F.date_add(END, days).alias("watch_until")]
+    """The ``days`` after each period of a measure ends, in which a rebound would first show.
+
+    Both dates are null for a period that lasts to the end of the calendar.
+    """
+    end = F.when(F.date_add(END, days) <= day(LAST_DAY), F.col(END))
+    window = [F.date_add(end, 1).alias("watch_from"), F.date_add(end, days).alias("watch_until")]
     return _periods(spark, data_dir).select(*COUNTRY_MEASURE, *window)
 
 

@@ -1 +1,2 @@
-SELECT country, measure, end_date + 1 AS watch_from, end_date + 14 AS watch_until FROM merged_measure_periods
+SELECT country, measure, lifted + 1 AS watch_from, lifted + 14 AS watch_until
+FROM (SELECT *, CASE WHEN year(end_date + 14) <= 9999 THEN end_date END AS lifted FROM merged_measure_periods)

@@ -30,6 +30,7 @@ def messy_datasets(seed: int) -> dict[str, list[tuple]]:
         "mobility_reports": [row for country in [*COUNTRIES[:7], "ZED"] for row in _movements(chance, country)],
     }
     keyless["mobility_reports"] += [movement("Zed", day, "Stuck", parks=4) for day in ("04-01", "04-28")]
+    keyless["response_measures"] += [("Zed", "StayHome", "9999-12-30", "9999-12-31")]
     datasets = {name: rows + chance.choices(rows, k=len(rows) // 5) for name, rows in keyless.items()}
     exported = reports[:900] + chance.choices(reports, k=150)
     datasets["case_documents"] = [(number, _document(chance, row)) for number, row in enumerate(exported)]
