@@ -9,9 +9,9 @@ from curvewatch.functions.dates import parse_instant, utc_day
 from curvewatch.functions.json_records import json_string, json_whole_number, parse_json_line
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY
-from curvewatch.sources.readers import locate
+from curvewatch.sources.readers import locate, read_dataset
 from curvewatch.sources.schemas import CASE_DOCUMENTS, schema_of
-from curvewatch.sources.text_lines import read_line_table, read_numbered_lines
+from curvewatch.sources.text_lines import read_numbered_lines
 
 # The fields are declared as variants because one count may be 12, "12" or {"$numberDouble": "NaN"}.
 DOCUMENT_SCHEMA = schema_of(**{name: VariantType() for name in CASE_COLUMNS})
@@ -31,7 +31,7 @@ def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     source, source_format = locate(spark, data_dir, CASE_DOCUMENTS)
     if source_format == "json":
         return read_numbered_lines(spark, source).select("line_id", "body")
-    return read_line_table(spark, source, CASE_DOCUMENTS.schema, source_format)
+    return read_dataset(spark, data_dir, CASE_DOCUMENTS)
 
 
 def parse_documents(lines: DataFrame, fields: tuple[str, ...] = CASE_COLUMNS) -> DataFrame:

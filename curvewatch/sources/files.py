@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -46,12 +48,18 @@ class StoragePath:
 
     def first_file(self) -> "StoragePath | None":
         """This file, or any one data file below this folder, found without listing the rest."""
+        return next((StoragePath(self._spark, path) for path in self._data_files()), None)
+
+    def count_files(self, at_most: int) -> int:
+        """The number of data files below this folder. Listing stops at ``at_most``."""
+        return sum(1 for _ in islice(self._data_files(), at_most))
+
+    def _data_files(self) -> Iterator[str]:
         root, files = self.absolute(), self._fs.listFiles(self._path, True)
         while files.hasNext():
             path = files.next().getPath().toString()
             if not re.search("/[._]", path.removeprefix(root)):
-                return StoragePath(self._spark, path)
-        return None
+                yield path
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

@@ -1,12 +1,14 @@
-"""Read raw datasets against their declared schemas, from files or from a catalog.
+"""Read raw datasets against their declared schemas, from files, from a catalog or from DataFrames.
 
-Every job takes a ``data_dir``. It is either a folder holding ``<dataset>.parquet``, ``.csv`` or ``.json``
-(each a file or a folder of files), or ``catalog:<database>`` for tables named after the datasets.
-``catalog:`` alone finds temporary views, which is how to run a job on DataFrames of your own.
+Every job takes a ``data_dir``. It is a folder holding ``<dataset>.parquet``, ``.csv`` or ``.json`` (each a
+file or a folder of files), or ``catalog:<database>`` for tables named after the datasets (``catalog:``
+alone finds temporary views), or a mapping from the names of datasets to DataFrames.
 """
 
-import hashlib
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +22,23 @@ from curvewatch.sources.files import StoragePath
 from curvewatch.sources.schemas import Dataset
 
 CATALOG_PREFIX = "catalog:"
-FILE_FORMATS = ("parquet", "csv", "json")
+# Without ``enforceSchema``, every CSV file's header must agree with the columns that are read.
+READ_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
+FILE_FORMATS = tuple(READ_OPTIONS)
+
+# For each type, a value in SQL that lies far outside any real data. It stands in for an absent column.
+_STAND_INS = {
+    "string": "'\U0010ffff absent column'",
+    "int": "-2147483011",
+    "bigint": "-9223372036854775011",
+    "double": "-1.7011E308",
+    "date": "DATE '9999-11-11'",
+    "array<date>": "ARRAY(DATE '9999-11-11')",
+}
 
 
 class SchemaError(ValueError):
@@ -28,7 +46,11 @@ class SchemaError(ValueError):
 
 
 def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[str, str]:
-    """Where a dataset lies and in which format: one of ``FILE_FORMATS``, or ``table``."""
+    """Where a dataset lies and in which format: one of ``FILE_FORMATS``, ``table`` or ``frame``."""
+    if isinstance(data_dir, Mapping):
+        if dataset.name not in data_dir:
+            raise FileNotFoundError(f"The input holds no {dataset.name}, only: {', '.join(data_dir)}")
+        return dataset.name, "frame"
     data_dir = str(data_dir)
     if data_dir.startswith(CATALOG_PREFIX):
         database = data_dir.removeprefix(CATALOG_PREFIX)
@@ -41,56 +63,84 @@ def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[str, s
 
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """The rows of a raw dataset as delivered, with exactly its declared columns."""
+    """The rows of a raw dataset as delivered, with exactly its declared columns.
+
+    Spark would fill an absent column with nulls, so ``SchemaError`` is raised if any file lacks one.
+    A JSON document may leave out all fields but the required ones.
+    """
     source, source_format = locate(spark, data_dir, dataset)
-    return read_table(spark, source, dataset.schema, source_format)
+    if source_format == "parquet":
+        return _read_parquet(spark, source, dataset)
+    if source_format == "frame":
+        rows = data_dir[source]
+    elif source_format == "table":
+        rows = spark.table(source)
+    elif source_format == "csv":
+        rows = spark.read.csv(source, **READ_OPTIONS["csv"])
+    else:
+        rows = spark.read.json(source, dataset.schema, **READ_OPTIONS["json"])
+        _raise_if_absent(rows, {name: F.isnull(name) for name in dataset.required})
+    return conform(rows, dataset.schema, source)
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
     """A text that changes when a dataset's files do, to tell whether a stored result is still current.
 
-    A view, or a table that is not held in files, can change unseen. Its fingerprint is new every time.
+    A DataFrame, a view or a table that is not held in files can change unseen. Its fingerprint is new every time.
     """
     source, source_format = locate(spark, data_dir, dataset)
-    if source_format != "table":
+    if source_format in FILE_FORMATS:
         return StoragePath(spark, source).fingerprint()
-    files = "\n".join(sorted(spark.table(source).inputFiles()))
-    if not files or spark.catalog.getTable(source).tableType not in ("MANAGED", "EXTERNAL"):
-        files = uuid.uuid4().hex
-    return f"{source}:{hashlib.sha256(files.encode()).hexdigest()}"
-
-
-def read_table(spark: SparkSession, source: str, schema: StructType, source_format: str = "parquet") -> DataFrame:
-    """Read a path, or with format ``table`` a table name, and raise ``SchemaError`` if a column is absent.
-
-    The source's own columns are checked because ``spark.read.schema`` would fill an absent column with
-    nulls. JSON is the exception: a document may leave out any field.
-    """
-    if source_format == "parquet" and stored_as_declared(spark, source, schema):
-        return spark.read.schema(schema).parquet(source)
-    if source_format == "table":
-        rows = spark.table(source)
-    elif source_format == "csv":
-        rows = spark.read.csv(source, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    elif source_format == "json":
-        rows = spark.read.json(source, schema=schema, mode="FAILFAST")
-    else:
-        rows = spark.read.format(source_format).load(source)
-    return conform(rows, schema, source)
+    is_stored = source_format == "table" and spark.catalog.getTable(source).tableType in ("MANAGED", "EXTERNAL")
+    files = "\n".join(sorted(spark.table(source).inputFiles())) if is_stored else ""
+    return f"{source}:{uuid.uuid5(uuid.NAMESPACE_URL, files) if files else uuid.uuid4()}"
+
+
+def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """One footer tells the types, which spares Spark a job. In a folder, the executors then check all others."""
+    location = StoragePath(spark, path)
+    sample = location.first_file()
+    stored = _stored_types(sample)
+    as_declared = not stored or all(stored.get(field.name) == to_arrow_type(field.dataType) for field in dataset.schema)
+    rows = (spark.read.schema(dataset.schema) if as_declared else spark.read).parquet(path)
+    if stored and not dataset.sparse and location.is_folder():
+        # A partition column is in the names of folders, not in the files.
+        in_files = [name for name in dataset.schema.names if f"/{name}=" not in str(sample).lower()]
+        _check_every_file(spark, path, [field for field in rows.schema if field.name.lower() in in_files], dataset)
+    return rows if as_declared else conform(rows, dataset.schema, path)
+
+
+def _stored_types(file: StoragePath | None) -> dict[str, pa.DataType]:
+    ending = file.read_bytes(last=8) if file else b""
+    if not ending.endswith(b"PAR1"):
+        return {}
+    footer = file.read_bytes(last=int.from_bytes(ending[:4], "little") + len(ending))
+    return {field.name.lower(): field.type for field in pq.read_schema(pa.BufferReader(footer))}
 
 
-def stored_as_declared(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Whether Parquet data has every declared column with its declared type, going by one file's footer.
+def _check_every_file(spark: SparkSession, path: str, fields: Sequence[StructField], dataset: Dataset) -> None:
+    """Search for the rows of a file that lacks a column: it is null if required, else given a default.
 
-    Spark would launch a job to learn the same.
+    The statistics in its footer rule out a sound file, so its rows are not read.
     """
-    sample = StoragePath(spark, path).first_file()
-    ending = sample.read_bytes(last=8) if sample else b""
-    if not ending.endswith(b"PAR1"):
-        return False
-    footer = sample.read_bytes(last=int.from_bytes(ending[:4], "little") + len(ending))
-    stored = {field.name: field.type for field in pq.read_schema(pa.BufferReader(footer))}
-    return all(stored.get(field.name) == to_arrow_type(field.dataType) for field in schema)
+    schema, signs = StructType(), {}
+    for field in fields:
+        if field.name.lower() in dataset.required:
+            schema.add(field)
+            signs[field.name] = F.isnull(field.name)
+        elif stand_in := _STAND_INS.get(field.dataType.simpleString()):
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": stand_in})
+            signs[field.name] = F.col(field.name) == F.expr(stand_in)
+    _raise_if_absent(spark.read.schema(schema).parquet(path), signs)
+
+
+def _raise_if_absent(rows: DataFrame, signs: Mapping[str, Column]) -> None:
+    """``signs`` holds, for each column to check, the condition on a row that shows it to be absent."""
+    names = F.concat_ws(", ", *[F.when(sign, name) for name, sign in signs.items()])
+    faults = rows.where(reduce(or_, signs.values(), F.lit(False)))
+    fault = faults.agg(F.min(F.concat("_metadata.file_path", F.lit(" lacks the column(s) "), names))).first()[0]
+    if fault:
+        raise SchemaError(f"{fault}, in some or all of its rows")
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:

@@ -7,9 +7,9 @@ from curvewatch.functions.arrays import evaluate_once
 from curvewatch.functions.csv_records import split_csv_line, unquote
 from curvewatch.functions.parsing import blank_to_null, parse_day, parse_percent
 from curvewatch.sources.mobility import AREA
-from curvewatch.sources.readers import locate
+from curvewatch.sources.readers import locate, read_dataset
 from curvewatch.sources.schemas import CATEGORIES, MOBILITY_LINES
-from curvewatch.sources.text_lines import read_line_table, read_numbered_lines
+from curvewatch.sources.text_lines import read_numbered_lines
 
 # The fields of a record, in order, each with the parser that gives it its type.
 RECORD_SCHEMA = {
@@ -29,7 +29,7 @@ def read_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, source_format = locate(spark, data_dir, MOBILITY_LINES)
     if source_format != "csv":
-        return read_line_table(spark, source, MOBILITY_LINES.schema, source_format)
+        return read_dataset(spark, data_dir, MOBILITY_LINES)
     release_date = F.coalesce(
         parse_day(F.regexp_extract("file", _LAST_DAY_IN_PATH, 1)),
         F.raise_error(F.concat(F.lit("No release date in the path "), F.col("file"))),

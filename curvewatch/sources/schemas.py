@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -29,10 +30,15 @@ CATEGORY_SUFFIX = "_percent_change_from_baseline"
 
 @dataclass(frozen=True)
 class Dataset:
-    """A raw input: the name it is stored under and its declared schema."""
+    """A raw input: the name it is stored under, its declared schema and the columns that are never null.
+
+    Single files of a ``sparse`` dataset may leave a column out, which then is null in their rows.
+    """
 
     name: str
     schema: StructType
+    required: tuple[str, ...] = ()
+    sparse: bool = False
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -49,19 +55,22 @@ _CASE_COLUMNS = {
     "total_tests": StringType(),
 }
 
-CASE_REPORTS = Dataset("case_reports", schema_of(**_CASE_COLUMNS))
-CASE_DOCUMENTS = Dataset("case_documents", schema_of(line_id=LongType(), body=StringType()))
+CASE_REPORTS = Dataset("case_reports", schema_of(**_CASE_COLUMNS), required=("location", "date"))
+CASE_DOCUMENTS = Dataset("case_documents", schema_of(line_id=LongType(), body=StringType()), required=("line_id",))
 CASE_REVISIONS = Dataset(
     "case_revisions",
     schema_of(revision_id=LongType(), issued_at=TimestampType(), **_CASE_COLUMNS, withdrawn=BooleanType()),
+    required=("revision_id", "issued_at", "location", "date", "withdrawn"),
 )
 RESPONSE_MEASURES = Dataset(
     "response_measures",
     schema_of(country=StringType(), response_measure=StringType(), date_start=StringType(), date_end=StringType()),
+    required=("country", "response_measure"),
 )
 MEASURE_NOTICES = Dataset(
     "measure_notices",
     schema_of(notice_id=LongType(), country=StringType(), response_measure=StringType(), datevar=ArrayType(DateType())),
+    required=("notice_id", "country", "response_measure"),
 )
 MOBILITY_REPORTS = Dataset(
     "mobility_reports",
@@ -72,5 +81,15 @@ MOBILITY_REPORTS = Dataset(
         date=DateType(),
         **{category + CATEGORY_SUFFIX: StringType() for category in CATEGORIES},
     ),
+    required=("country_region", "date"),
+)
+MOBILITY_LINES = Dataset(
+    "mobility_lines",
+    schema_of(line_id=LongType(), release_date=DateType(), body=StringType()),
+    required=("line_id", "release_date"),
+)
+POPULATION_ESTIMATES = Dataset(
+    "population_estimates",
+    schema_of(estimate_id=LongType(), location=StringType(), year=IntegerType(), population=LongType()),
+    required=("estimate_id", "location"),
 )
-MOBILITY_LINES = Dataset("mobility_lines", schema_of(line_id=LongType(), release_date=DateType(), body=StringType()))

@@ -1,25 +1,11 @@
-"""Read lines that are still to be parsed, from text files or from a table."""
+"""Read lines that are still to be parsed from text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curvewatch.operators.ordering import totals_before
-from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import read_table
 from curvewatch.sources.workspace import checkpoint
 
-# Spark gives an input less than one task per core when it has fewer bytes per core than this.
-_SMALL_BYTES_PER_CORE = 4 << 20
-
-
-def read_line_table(spark: SparkSession, source: str, schema: StructType, source_format: str) -> DataFrame:
-    """Read a table of lines. Parsing costs far more than reading, so a small one is dealt out to all cores."""
-    lines, cores = read_table(spark, source, schema, source_format), spark.sparkContext.defaultParallelism
-    if source_format != "table" and StoragePath(spark, source).size() < cores * _SMALL_BYTES_PER_CORE:
-        return lines.repartition(cores, "line_id")
-    return lines
-
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``line_id``, ``file`` and ``body``, numbered from 1 through the files in order of their paths.

@@ -1,5 +1,7 @@
 """The shared folder for checkpoints and for the output of jobs that were given no output folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,21 +11,27 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
+    """The folder that every executor can reach. A local session without one gets one for the life of the process."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curvewatch-"))
+    temporary = tempfile.mkdtemp(prefix="curvewatch-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def output_root(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or a fresh folder in the shared one if there is none."""
+    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/curvewatch-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """The folder ``name`` below ``output_dir``, or below a fresh folder if there is none."""
-    root = str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/curvewatch-{uuid.uuid4().hex}"
-    return f"{root}/{name}"
+    """The folder ``name`` below ``output_root``."""
+    return f"{output_root(spark, output_dir)}/{name}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -29,13 +29,14 @@ def messy_datasets(seed: int) -> dict[str, list[tuple]]:
         "response_measures": [_measure(chance) for _ in range(250)],
         "mobility_reports": [row for country in [*COUNTRIES[:7], "ZED"] for row in _movements(chance, country)],
     }
-    keyless["mobility_reports"] += [movement("Zed", day, "Stuck", parks=4) for day in ("04-01", "04-28")]
+    keyless["mobility_reports"] += [movement("Zed", on("04-01", n), "Stuck", parks=min(n, 4)) for n in range(0, 40, 2)]
     keyless["response_measures"] += [("Zed", "StayHome", "9999-12-30", "9999-12-31")]
     datasets = {name: rows + chance.choices(rows, k=len(rows) // 5) for name, rows in keyless.items()}
     exported = reports[:900] + chance.choices(reports, k=150)
     datasets["case_documents"] = [(number, _document(chance, row)) for number, row in enumerate(exported)]
     datasets["measure_notices"] = [_notice(chance, number) for number in range(80)]
     datasets["mobility_lines"] = [_line(chance, number, keyless["mobility_reports"]) for number in range(300)]
+    datasets["population_estimates"] = [_estimate(chance, number) for number in range(50)]
     for rows in datasets.values():
         chance.shuffle(rows)
     return datasets
@@ -90,6 +91,11 @@ def _notice(chance, number):
     return number, chance.choice(COUNTRIES), chance.choice(MEASURES), _mostly(chance, days, [None, []])
 
 
+def _estimate(chance, number):
+    year, population = chance.choice([None, 2015, 2020, 2020, 2021]), chance.choice([None, 0, -1, 3_000, 3_000, 70_001])
+    return number, chance.choice([*COUNTRIES[:9], "ZED"]), year, population
+
+
 def _movements(chance, country):
     areas = [(None, None), ("North", None), ("North", 'Old "Town", A'), (None, "North"), ("NA", None), (" ", "")]
     for region, district in areas[: chance.randint(2, 6)]:

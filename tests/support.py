@@ -123,7 +123,7 @@ def _sortable(value):
         return (0,)
     if isinstance(value, float):
         return (2,) if math.isnan(value) else (1, float(f"{value:.7g}"))
-    return 1, value
+    return 1, repr(value) if isinstance(value, list) else value
 
 
 def _close(got, wanted) -> bool:

@@ -10,18 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvewatch.plans.cases.trends import monthly_cases_global
+from curvewatch.plans.loading.datasets import load_case_reports
 from curvewatch.plans.loading.updates import upsert_case_revisions
 from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import read_cases
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import SchemaError, dataset_fingerprint
+from curvewatch.sources.readers import SchemaError, dataset_fingerprint, read_dataset
 from curvewatch.sources.revisions import read_revisions
 from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.text_lines import read_numbered_lines
 from curvewatch.sources.work_tables import WorkTable
 from curvewatch.sources.workspace import output_folder, shared_folder
-from tests.support import as_table, report, revision, rows_of
+from tests.messy_data import messy_datasets
+from tests.support import DATASETS, as_table, report, revision, rows_of
 
 
 @pytest.fixture
@@ -42,6 +44,34 @@ def test_an_absent_column_is_named(spark, tmp_path):
         read_cases(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        *[("case_reports", column) for column in ("location", "new_cases", "total_cases", "total_tests")],
+        ("case_revisions", "withdrawn"),
+        ("measure_notices", "datevar"),
+        ("population_estimates", "year"),
+    ],
+)
+@pytest.mark.parametrize("faulty", ["a", "b"])
+def test_one_file_that_lacks_a_column_is_named(spark, tmp_path, name, column, faulty):
+    table, folder = as_table(name, messy_datasets(seed=1)[name]), tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    for file in "ab":
+        pq.write_table(table, folder / f"{file}.parquet")
+    read_dataset(spark, str(tmp_path), DATASETS[name])
+    pq.write_table(table.drop_columns(column), folder / f"{faulty}.parquet")
+    with pytest.raises(SchemaError, match=f"lacks the column.* {column}"):
+        read_dataset(spark, str(tmp_path), DATASETS[name])
+
+
+def test_json_with_other_field_names_is_refused(spark, tmp_path, output_dir):
+    (tmp_path / "case_reports.json").write_text(json.dumps({"country": "A", "day": "2020-04-01"}))
+    with pytest.raises(SchemaError, match="lacks the column.* location, date"):
+        load_case_reports(spark, str(tmp_path), output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_an_absent_dataset_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="case_reports"):
         read_cases(spark, str(tmp_path))
