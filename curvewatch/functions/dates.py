@@ -1,6 +1,7 @@
 """Calendar expressions. Instants are cut in UTC by epoch arithmetic, whatever the session time zone."""
 
 import datetime
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ def day(value: Day) -> Column:
     return F.lit(datetime.date.fromisoformat(str(value)).isoformat()).cast("date")
 
 
+def is_one_of_days(column: str, days: Collection[str]) -> str:
+    """The SQL condition that a date column holds one of some ISO days, in a form that file scans can apply."""
+    listed = ", ".join(f"DATE '{text}'" for text in sorted(days))
+    return f"{column} IN ({listed})" if days else "false"
+
+
 def moment(text: str) -> Column:
     """A timestamp literal from ISO text, in UTC unless the text gives an offset."""
     parsed = datetime.datetime.fromisoformat(text)

@@ -5,11 +5,13 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import SECONDS_PER_DAY, day, time_slot
+from curvewatch.functions.dates import SECONDS_PER_DAY, day, is_one_of_days, time_slot
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns, read_cases
 from curvewatch.sources.mobility import AREA_DAY, read_mobility, typed_mobility
+from curvewatch.sources.readers import dataset_fingerprint
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_revisions
+from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import checkpoint, output_folder
 
@@ -28,14 +30,19 @@ class RevisedCases:
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergingTable(spark, path, self._merge)
 
-    def load(self, reports: DataFrame) -> None:
-        """Store the raw reports as the base, unless a base is already stored."""
+    def load(self, reports: DataFrame, fingerprint: str | None = None) -> None:
+        """Make the raw reports the base, unless it has their fingerprint. Applied revisions stay in force."""
+        if fingerprint and fingerprint == self.table.manifest().origin:
+            return
         unrevised = {
             "issued_at": F.lit(None).cast("timestamp"),
             "revision_id": F.lit(None).cast("bigint"),
             "withdrawn": F.lit(False),
         }
-        self.table.append(reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised), "base")
+        rows = reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised)
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read(lambda stored: stored.where(F.col("revision_id").isNotNull())))
+        self.table.replace(rows, origin=fingerprint)
 
     def apply(self, revisions: DataFrame, label: str | None = None) -> None:
         """Insert, replace or delete rows as raw revisions say. Order and repetition of batches do not matter."""
@@ -63,11 +70,15 @@ class ReleasedMobility:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path)
 
-    def load(self, reports: DataFrame) -> None:
-        """Store the raw report as the oldest release, unless a base is already stored."""
+    def load(self, reports: DataFrame, fingerprint: str | None = None) -> None:
+        """Make the raw report the oldest release, unless that has its fingerprint. Merged releases stay in force."""
+        if fingerprint and fingerprint == self.table.manifest().origin:
+            return
         rows = typed_mobility(reports).distinct().withColumn("release_date", F.lit(None).cast("date"))
+        if self.table.exists():
+            rows = _of_newest_release(rows.unionByName(self.read().where(F.col("release_date").isNotNull())))
         # Date order lets Parquet's statistics skip the days that a merge does not touch.
-        self.table.replace(rows.sortWithinPartitions("date"), "base")
+        self.table.replace(rows.sortWithinPartitions("date"), origin=fingerprint)
 
     def merge(self, lines: DataFrame, label: str | None = None) -> None:
         """Merge the sound records among CSV lines. Order and repetition of releases do not matter."""
@@ -78,7 +89,7 @@ class ReleasedMobility:
         days = records.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
         if not days:
             return
-        touched = "date IN ({})".format(", ".join(f"DATE '{text}'" for text in sorted(days)))
+        touched = is_one_of_days("date", days)
         candidates = self.table.read().where(touched).unionByName(records)
         self.table.append(_of_newest_release(candidates), label, replacing=touched)
         if len(self.table.live_folders()) > _MAX_MERGED_RELEASES:
@@ -110,11 +121,11 @@ def upsert_case_revisions(
     """Apply corrections, new days and withdrawals to the stored table ``current_cases`` and return it.
 
     Revisions are applied in batches of ``batch_days`` days of issue. A later run on the same output
-    skips the batches that it finds applied.
+    skips the batches that it finds applied, and stores the base anew only if its files have changed.
     """
     cases = RevisedCases(spark, output_folder(spark, output_dir, "current_cases"))
     reports, revisions = read_cases(spark, data_dir), read_revisions(spark, data_dir)
-    cases.load(reports)
+    cases.load(reports, dataset_fingerprint(spark, data_dir, CASE_REPORTS))
     issued_at, seconds = F.col("issued_at"), batch_days * SECONDS_PER_DAY
     for slot, label in _batch_labels(revisions, time_slot(issued_at, seconds), "revision_id").items():
         since, until = (F.timestamp_seconds(F.lit(edge * seconds)) for edge in (slot, slot + 1))
@@ -125,11 +136,12 @@ def upsert_case_revisions(
 def merge_mobility_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each CSV release in turn into the stored table ``current_mobility`` and return it.
 
-    A later run on the same output skips the releases that it finds merged.
+    A later run on the same output skips the releases that it finds merged, and stores the base anew only
+    if its files have changed.
     """
     mobility = ReleasedMobility(spark, output_folder(spark, output_dir, "current_mobility"))
     reports, lines = read_mobility(spark, data_dir), read_release_lines(spark, data_dir)
-    mobility.load(reports)
+    mobility.load(reports, dataset_fingerprint(spark, data_dir, MOBILITY_REPORTS))
     for release_date, label in _batch_labels(lines, F.col("release_date"), "body").items():
         mobility.merge(lines.where(F.col("release_date") == day(release_date)), label)
     return mobility.read()

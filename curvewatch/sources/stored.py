@@ -13,8 +13,9 @@ deleted. A table takes one writer at a time: a write fails if it finds that anot
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pyspark.sql.types import StringType, StructType
 from curvewatch.sources.files import StoragePath
 from curvewatch.sources.workspace import output_folder
 
+Label = str | int | None
+
 _COMMIT = "commit"
 
 
@@ -35,20 +38,27 @@ class Manifest:
     """One version of a table.
 
     ``folders`` maps each live folder to the SQL condition on the older rows that it replaces, if any.
-    ``labels`` names the batches applied so far.
+    ``labels`` holds the named batches applied so far. Numbered ones come in order, so ``last_number``
+    stands for them all. ``origin`` is the fingerprint of the input from which the table was last rebuilt.
     """
 
     version: int = 0
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
+    last_number: int = -1
+    origin: str | None = None
+
+    def holds(self, label: Label) -> bool:
+        """Whether the write with this label is part of this version."""
+        return label <= self.last_number if isinstance(label, int) else label in self.labels
 
 
 class StoredTable:
     """A folder of Parquet or JSON files with all-or-nothing writes.
 
-    A write may carry a ``label``. A second write with the same label does nothing, which lets a
-    restarted job or stream repeat its last step safely.
+    A write may carry a ``label``: a name, or the number of a stream's batch. A second write with the same
+    label does nothing, which lets a restarted job or stream repeat its last step safely.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
@@ -57,36 +67,40 @@ class StoredTable:
         self._format = file_format
         self._partition_by = list(partition_by)
         self._manifests = StoragePath(spark, f"{self.path}/_manifests")
-        self._version = max((int(name.removesuffix(".json")) for name in self._manifests.names()), default=0)
+        self._version = 0
 
     def manifest(self) -> Manifest:
         """The newest complete version; version 0 if nothing has been stored."""
-        while self._manifest_file(self._version + 1).exists():
-            self._version += 1
+        # Versions have no gaps, so the newest is found by doubling and bisection, without listing them.
+        reach = 1
+        while self._manifest_file(self._version + reach).exists():
+            reach *= 2
+        newer = range(self._version + 1, self._version + reach)
+        self._version += bisect_left(newer, True, key=lambda version: not self._manifest_file(version).exists())
         return Manifest(**json.loads(self._manifest_file(self._version).read_text())) if self._version else Manifest()
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
         return self.manifest().version > 0
 
-    def holds(self, label: str | None) -> bool:
+    def holds(self, label: Label) -> bool:
         """Whether the write with this label has completed."""
-        return label is not None and label in self.manifest().labels
+        return self.manifest().holds(label)
 
     def read(self) -> DataFrame:
         """The rows of the newest complete version, read with the schema recorded for it."""
         return self._scan(self.manifest())
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: Label = None, origin: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         current = self.manifest()
-        if label not in current.labels:
-            self._commit(current, {self._write(rows): None}, rows.schema, label)
+        if not current.holds(label):
+            self._commit(replace(current, origin=origin), {self._write(rows): None}, rows.schema, label)
 
-    def append(self, rows: DataFrame, label: str | None = None, replacing: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: Label = None, replacing: str | None = None) -> None:
         """Add rows, matching columns by name. They take the place of stored rows that meet ``replacing``."""
         current = self.manifest()
-        if label in current.labels:
+        if current.holds(label):
             return
         if current.schema:
             rows = rows.to(StructType.fromJson(current.schema))
@@ -124,9 +138,15 @@ class StoredTable:
         rows.write.format(self._format).partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
         return folder
 
-    def _commit(self, current: Manifest, folders: dict[str, str | None], schema: StructType, label: str | None) -> None:
-        labels = [*current.labels, label] if label else current.labels
-        following = Manifest(current.version + 1, schema.toNullable().jsonValue(), folders, labels)
+    def _commit(self, current: Manifest, folders: dict[str, str | None], schema: StructType, label: Label) -> None:
+        following = Manifest(
+            version=current.version + 1,
+            schema=schema.toNullable().jsonValue(),
+            folders=folders,
+            labels=[*current.labels, label] if isinstance(label, str) else current.labels,
+            last_number=label if isinstance(label, int) else current.last_number,
+            origin=current.origin,
+        )
         self._manifest_file(following.version).create_text(json.dumps(asdict(following)))
 
     def _scan(self, manifest: Manifest) -> DataFrame:
@@ -151,8 +171,15 @@ class MergingTable(StoredTable):
     whole table is rewritten only when they have grown to a quarter of its size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 8):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_pending: int = 8,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, partition_by=partition_by)
         self._merge = merge
         self._max_pending = max_pending
 
@@ -161,7 +188,7 @@ class MergingTable(StoredTable):
         rows = super().read()
         return self._merge(select_keys(rows) if select_keys else rows)
 
-    def apply(self, changes: DataFrame, label: str | None = None) -> None:
+    def apply(self, changes: DataFrame, label: Label = None) -> None:
         """Apply one batch of changes, all or nothing."""
         self.append(changes, label)
         current = self.manifest()

@@ -20,6 +20,7 @@ from tests.messy_data import messy_datasets
 from tests.support import (
     as_table,
     assert_matches_sql,
+    deliver,
     duck,
     movement,
     on,
@@ -145,6 +146,23 @@ def test_revisions_may_come_before_the_base(spark, raw, output_dir):
     assert rows_of(cases.read().select("new_cases")) == [(9,)]
 
 
+def test_a_grown_base_is_picked_up_and_keeps_its_revisions(spark, tmp_path, output_dir):
+    deliver(tmp_path, "case_revisions", [revision(n, "08-20 10:00", name, "04-01", 9) for n, name in enumerate("AB")])
+    for names, expected in [("A", [("A", 9), ("B", 9)]), ("BC", [("A", 9), ("B", 9), ("C", 1)])]:
+        deliver(tmp_path, "case_reports", [report(name, "04-01", 1) for name in names])
+        current = updates.upsert_case_revisions(spark, str(tmp_path), output_dir)
+        assert rows_of(current.select("location", "new_cases")) == expected
+
+
+def test_a_grown_base_is_picked_up_and_keeps_its_releases(spark, tmp_path, output_dir):
+    lines = [(n, on("08-17"), f"{name},,,2020-08-10,,,9,,,") for n, name in enumerate("AB")]
+    deliver(tmp_path, "mobility_lines", lines)
+    for names, expected in [("A", [("A", 9), ("B", 9)]), ("BC", [("A", 9), ("B", 9), ("C", 1)])]:
+        deliver(tmp_path, "mobility_reports", [movement(name, "08-10", every=1) for name in names])
+        current = updates.merge_mobility_releases(spark, str(tmp_path), output_dir)
+        assert rows_of(current.select("country_region", "parks")) == expected
+
+
 def test_the_newest_release_wins_whatever_the_order(spark, raw, output_dir):
     mobility = updates.ReleasedMobility(spark, output_dir)
     area_days = [("08-10", ""), ("08-10", "North"), ("08-01", None)]
