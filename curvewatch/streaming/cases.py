@@ -10,18 +10,18 @@ from curvewatch.sources.cases import CASE_KEY, LOCATION, clean_columns, has_cont
 from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.sources.workspace import checkpoint, output_folder
 from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
-from curvewatch.streaming.live import LiveResult, upserted
+from curvewatch.streaming.live import LiveResult, accumulated, upserted
 
 
 def live_monthly_cases(reports: DataFrame, path: str) -> LiveResult:
     """The reports and new cases per continent and month of a stream of raw case reports."""
+
+    def amounts(batch: DataFrame) -> DataFrame:
+        month = [F.year("date").alias("year"), F.month("date").alias("month")]
+        return batch.select("continent", *month, F.lit(1).alias("n_reports"), "new_cases")
+
     typed = reports.where(has_continent()).select(clean_columns(*CASE_KEY, "continent", "new_cases"))
-    months = (
-        first_deliveries(typed, CASE_KEY)
-        .groupBy("continent", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count("*").alias("n_reports"), F.sum("new_cases").alias("new_cases"))
-    )
-    return upserted(months, path, ["continent", "year", "month"])
+    return accumulated(first_deliveries(typed), path, ["continent", "year", "month"], amounts)
 
 
 def live_threshold_alerts(reports: DataFrame, path: str, above: int = D_DAY_CASES) -> LiveResult:

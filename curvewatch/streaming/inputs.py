@@ -2,17 +2,16 @@
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import conform, dataset_fingerprint, locate, read_dataset, stored_as_declared
+from curvewatch.sources.readers import FILE_FORMATS, READ_OPTIONS, conform, locate, read_dataset
 from curvewatch.sources.schemas import Dataset
 
 DEFAULT_BATCHES = 3
-_MIN_ROWS_PER_FILE = 50_000
 # A long backlog takes more batches than asked for, so that a stop loses little work.
 _MAX_FILES_PER_CORE = 8
 
@@ -22,43 +21,55 @@ def stream_dataset(
 ) -> DataFrame:
     """Stream a dataset with its declared schema, working off the files present in about ``batches`` batches.
 
-    A folder of Parquet files is watched where it lies. A file stream cannot divide a single file or read
-    a catalog table, so such an input is first copied, unchanged, into several files below ``folder``.
+    A folder of files, even an empty one, and a catalog table are watched where they lie. A file stream can
+    neither watch nor divide a lone file, so that is first split into ``batches`` files below ``folder``.
     """
     source, source_format = locate(spark, data_dir, dataset)
-    if source_format != "parquet" or not StoragePath(spark, source).is_folder():
-        source = f"{folder}/deliveries/{dataset.name}"
-        _deliver(read_dataset(spark, data_dir, dataset), source, batches, dataset_fingerprint(spark, data_dir, dataset))
-    reader = spark.read.schema(dataset.schema) if stored_as_declared(spark, source, dataset.schema) else spark.read
-    present = reader.parquet(source)
-    per_batch = math.ceil(len(present.inputFiles()) / batches)
-    per_batch = min(per_batch, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    arriving = spark.readStream.schema(present.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+    if source_format not in FILE_FORMATS:
+        rows = read_dataset(spark, data_dir, dataset)
+        if rows.isStreaming:
+            return rows
+        if source_format == "frame" or spark.catalog.getTable(source).tableType not in ("MANAGED", "EXTERNAL"):
+            raise ValueError(f"{source} is neither a stream nor a stored table, so nothing can arrive in it")
+        return conform(_paced(spark, len(rows.inputFiles()), batches).table(source), dataset.schema, source)
+
+    location, schema = StoragePath(spark, source), dataset.schema
+    if not location.is_folder():
+        lone, location, source_format = location, StoragePath(spark, f"{folder}/split/{dataset.name}"), "parquet"
+        _split(read_dataset(spark, data_dir, dataset), lone.fingerprint(), location, batches)
+    elif location.first_file() and source_format != "json":
+        # The files present are checked, and show the types and the order in which the columns are stored.
+        read_dataset(spark, data_dir, dataset)
+        schema = spark.read.load(source, source_format, **READ_OPTIONS[source_format]).schema
+    reader = _paced(spark, location.count_files(at_most=batches * _most_files(spark)), batches)
+    arriving = reader.load(str(location), source_format, schema, **READ_OPTIONS[source_format])
     return conform(arriving, dataset.schema, source)
 
 
-def _deliver(rows: DataFrame, path: str, batches: int, fingerprint: str) -> None:
-    """Copy rows into ``path`` unless that state of the input is there. A repeated copy only adds duplicates."""
-    spark = rows.sparkSession
-    receipt = StoragePath(spark, f"{path}/_{hashlib.sha256(fingerprint.encode()).hexdigest()}")
-    if receipt.exists():
-        return
-    per_batch = math.ceil(rows.count() / batches)
-    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, per_batch // _MIN_ROWS_PER_FILE))
-    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path, mode="append")
-    receipt.create_text(fingerprint)
+def _most_files(spark: SparkSession) -> int:
+    return _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Pass each row of a stream on once, however often and in whichever batches it arrives.
+def _paced(spark: SparkSession, n_files: int, batches: int) -> DataStreamReader:
+    most = _most_files(spark)
+    return spark.readStream.option("maxFilesPerTrigger", min(math.ceil(n_files / batches), most) or most)
 
-    Rows that are equal in ``keys`` must be copies. A streaming ``dropDuplicates`` has no map-side step and
-    would send every copy of a row to one task, so copies are thinned out where they are read first.
-    """
-    return rows.mapInArrow(_distinct_in_batch, rows.schema).dropDuplicates(list(keys or rows.columns))
+
+def _split(rows: DataFrame, fingerprint: str, folder: StoragePath, n_files: int) -> None:
+    """Split a file's rows unless that state of it has been split. Splitting it twice only adds duplicates."""
+    receipt = folder / f"_{hashlib.sha256(fingerprint.encode()).hexdigest()}"
+    if not receipt.exists():
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(str(folder), mode="append")
+        receipt.create_text(fingerprint)
 
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Pass each distinct row of a stream on once, however often and in whichever batches it arrives.
+
+    A streaming ``dropDuplicates`` would send every copy of a row to one task. An aggregation, to be run in
+    update mode, collapses copies where they are read. A row is new if one batch alone has brought it, and
+    ``current_timestamp`` tells batches apart: it is fixed per batch, also when one is replayed.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

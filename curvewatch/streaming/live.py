@@ -33,15 +33,15 @@ _STARTING = threading.Lock()
 class LiveResult:
     """A stored result together with the stream that keeps it current.
 
-    ``write`` stores one batch of ``changes`` under the label it is given, and must write to ``table`` last.
-    A batch that Spark replays after a stop is recognised by that label. The stream's checkpoint lies
+    ``write`` stores one batch of ``changes`` under the number it is given, and must write to ``table`` last.
+    A batch that Spark replays after a stop is recognised by that number. The stream's checkpoint lies
     inside the table's folder, because neither makes sense without the other.
     """
 
     changes: DataFrame
     output_mode: str
     table: StoredTable
-    write: Callable[[DataFrame, str], None]
+    write: Callable[[DataFrame, int | None], None]
     read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -63,14 +63,16 @@ class LiveResult:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.table.exists():
+            self.write(self.changes.sparkSession.createDataFrame([], self.changes.schema), None)
         return self.read()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.holds(str(batch_id)):
+        if self.table.holds(batch_id):
             # The batch must still be computed, or the stream's state would not move past it.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write(batch, str(batch_id))
+            self.write(batch, batch_id)
 
 
 def _stream_settings(spark: SparkSession, path: str) -> dict[str, str]:
@@ -97,7 +99,27 @@ def upserted(
     """
     table = MergingTable(updates.sparkSession, path, lambda rows: latest_per_key(rows, keys, ["batch_id"]))
 
-    def write(batch: DataFrame, label: str) -> None:
-        table.apply(prepare(batch).withColumn("batch_id", F.lit(label).cast("bigint")), label)
+    def write(batch: DataFrame, number: int | None) -> None:
+        table.apply(prepare(batch).withColumn("batch_id", F.lit(number).cast("bigint")), number)
 
     return LiveResult(updates, "update", table, write, lambda: present(table.read().drop("batch_id")))
+
+
+def accumulated(
+    new_rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    amounts: Callable[[DataFrame], DataFrame],
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> LiveResult:
+    """Keep sums per key over ``first_deliveries``. ``amounts`` turns a batch into the keys and what to add to them."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+    table = MergingTable(new_rows.sparkSession, path, add_up)
+
+    def write(batch: DataFrame, number: int | None) -> None:
+        table.apply(add_up(amounts(batch)), number)
+
+    return LiveResult(new_rows, "update", table, write, lambda: present(table.read()))

@@ -1,15 +1,27 @@
 """Mobility results kept current as mobility rows arrive, some late or twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewatch.functions.parsing import parse_percent
+from curvewatch.operators.reshape import concatenate
 from curvewatch.plans.cases.locations import D_DAY_CASES
-from curvewatch.sources.mobility import COUNTRY_DAY, EVERYDAY_CATEGORIES, is_national, is_readable, typed_mobility
+from curvewatch.sources.mobility import COUNTRY_DAY, EVERYDAY_CATEGORIES, is_national, is_readable, raw_value
 from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS
-from curvewatch.sources.stored import MergingTable, StoredTable
-from curvewatch.sources.workspace import output_folder
+from curvewatch.sources.stored import MergingTable
+from curvewatch.sources.workspace import checkpoint, output_folder
+from curvewatch.streaming.history import DatedHistory
 from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
-from curvewatch.streaming.live import LiveResult
+from curvewatch.streaming.live import LiveResult, accumulated
+
+
+def _readings(reports: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Country, date and typed values. A SHA-256 ``digest`` of the other columns as stored tells copies apart."""
+    as_stored = F.to_json(F.array(*[name for name in MOBILITY_REPORTS.schema.names if name not in COUNTRY_DAY]))
+    values = [parse_percent(raw_value(category)).alias(category) for category in categories]
+    return reports.select(*COUNTRY_DAY, *values, F.unhex(F.sha2(as_stored, 256)).alias("digest"))
 
 
 def live_sliding_means(reports: DataFrame, path: str, category: str = "workplaces", days: int = 7) -> LiveResult:
@@ -19,36 +31,47 @@ def live_sliding_means(reports: DataFrame, path: str, category: str = "workplace
     The windows' counts and totals are then added to the stored ones.
     """
 
-    def add_up(windows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_values", "total")]
-        return windows.groupBy("country_region", "window_start").agg(*sums)
-
-    table = MergingTable(reports.sparkSession, path, add_up)
-
-    def write(rows: DataFrame, label: str) -> None:
-        daily = rows.groupBy(*COUNTRY_DAY).agg(F.count("*").alias("n_values"), F.sum(category).alias("total"))
+    def amounts(batch: DataFrame) -> DataFrame:
+        daily = batch.groupBy(*COUNTRY_DAY).agg(F.count("*").alias("n_values"), F.sum(category).alias("total"))
         spread = daily.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        table.apply(add_up(spread.withColumn("window_start", F.date_sub("date", "back"))), label)
+        return spread.withColumn("window_start", F.date_sub("date", "back")).drop("date", "back")
 
-    def read() -> DataFrame:
-        return table.read().withColumn(category, F.col("total") / F.col("n_values")).drop("total")
+    def means(windows: DataFrame) -> DataFrame:
+        return windows.withColumn(category, F.col("total") / F.col("n_values")).drop("total")
 
-    new_rows = typed_mobility(first_deliveries(reports.where(is_readable(category))), [category])
-    return LiveResult(new_rows.select(*COUNTRY_DAY, category), "append", table, write, read)
+    new_rows = first_deliveries(_readings(reports.where(is_readable(category)), [category]))
+    return accumulated(new_rows.drop("digest"), path, ["country_region", "window_start"], amounts, means)
 
 
 def live_mobility_above_threshold(
     mobility: DataFrame, reports: DataFrame, path: str, above: int = D_DAY_CASES
 ) -> LiveResult:
-    """The national mobility rows whose country had more than ``above`` cases that day, whichever arrives first."""
-    key = list(COUNTRY_DAY)
-    national = typed_mobility(first_deliveries(mobility.where(is_national())), EVERYDAY_CATEGORIES)
+    """The national mobility rows whose country had more than ``above`` cases that day, whichever arrives first.
+
+    Nothing is held in stream state. A batch meets the stored rows of its own days in ordinary joins, which
+    Spark can split where a key is hot. The matches are stored before the batch itself, so a batch replayed
+    between the two writes still finds its rows new.
+    """
+    spark, key = mobility.sparkSession, list(COUNTRY_DAY)
+    seen, matches = DatedHistory(spark, f"{path}/seen"), MergingTable(spark, f"{path}/matches")
+
+    def matched(days: DataFrame, readings: DataFrame) -> DataFrame:
+        totals = days.where(F.isnull("digest")).select(*key, "total_cases")
+        return totals.join(readings.where(F.isnotnull("digest")).select(*key, *EVERYDAY_CATEGORIES), key)
+
+    def write(batch: DataFrame, number: int | None) -> None:
+        new = checkpoint(batch.distinct())
+        old = new.limit(0)
+        if seen.table.exists():
+            old = checkpoint(seen.matching(new.select(*key).distinct()).select(*new.columns))
+            new = checkpoint(new.subtract(old))
+        matches.apply(concatenate(matched(concatenate(old, new), new), matched(new, old)), number)
+        seen.add(new, number)
+
     days_above = reports.where(F.col("total_cases") > above).withColumnRenamed("location", "country_region")
-    matches = first_deliveries(days_above.select(*key, "total_cases"), key).join(
-        national.select(*key, *EVERYDAY_CATEGORIES), key
-    )
-    table = StoredTable(mobility.sparkSession, path)
-    return LiveResult(matches, "append", table, table.append, table.read)
+    national = _readings(mobility.where(is_national()), EVERYDAY_CATEGORIES)
+    both = concatenate(days_above.select(*key, "total_cases"), national)
+    return LiveResult(both, "append", seen.table, write, matches.read)
 
 
 def stream_sliding_mobility(

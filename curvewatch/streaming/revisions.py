@@ -11,6 +11,7 @@ from curvewatch.sources.revisions import PRECEDENCE, winning_revisions
 from curvewatch.sources.schemas import CASE_REVISIONS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import checkpoint, output_folder
+from curvewatch.streaming.history import DatedHistory
 from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
 from curvewatch.streaming.live import LiveResult
 
@@ -25,25 +26,25 @@ def live_revised_daily_cases(revisions: DataFrame, path: str) -> LiveResult:
     between the two writes is not counted again.
     """
     spark = revisions.sparkSession
-    winners = MergingTable(spark, f"{path}/winners", winning_revisions)
+    winners = DatedHistory(spark, f"{path}/winners", winning_revisions)
     sums = StoredTable(spark, f"{path}/sums")
 
-    def write(batch: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, number: int | None) -> None:
         batch = checkpoint(winning_revisions(batch))
         amounts = _amounts(batch, 1)
-        if winners.exists():
-            former = winners.read(lambda rows: rows.join(batch.select(*CASE_KEY), list(CASE_KEY), "left_semi"))
+        if winners.table.exists():
+            former = winners.matching(batch.select(*CASE_KEY))
             current = winning_revisions(former.unionByName(batch))
             amounts = concatenate(sums.read(), _amounts(former, -1), _amounts(current, 1))
         totals = amounts.groupBy("continent", "date").agg(*[F.sum(name).alias(name) for name in _SUMS])
-        sums.replace(totals.where(F.col("n_locations") > 0), label)
-        winners.apply(batch, label)
+        sums.replace(totals.where(F.col("n_locations") > 0), number)
+        winners.add(batch, number)
 
     def read() -> DataFrame:
         return sums.read().withColumn("new_cases", F.when(F.col("n_known") > 0, F.col("new_cases"))).drop("n_known")
 
     typed = revisions.select(clean_columns(*CASE_KEY, *PRECEDENCE, "continent", "new_cases", "withdrawn"))
-    return LiveResult(typed, "append", winners, write, read)
+    return LiveResult(typed, "append", winners.table, write, read)
 
 
 def _amounts(winners: DataFrame, sign: int) -> DataFrame:
@@ -59,16 +60,14 @@ def live_revision_routing(revisions: DataFrame, path: str, late_after_days: int
     One write fills both folders, so no stop can leave a batch in one and not in the other.
     """
     is_late = F.datediff(utc_day(F.col("issued_at")), "date") > late_after_days
-    routed = first_deliveries(revisions, ["revision_id"]).withColumn(
-        "route", F.when(is_late, "late").otherwise("timely")
-    )
-    table = StoredTable(revisions.sparkSession, path, partition_by=["route"])
+    routed = first_deliveries(revisions).withColumn("route", F.when(is_late, "late").otherwise("timely"))
+    table = MergingTable(revisions.sparkSession, path, partition_by=["route"])
 
     def read() -> DataFrame:
         counts = [F.count_if(F.col("route") == route).alias(f"n_{route}") for route in ("timely", "late")]
         return table.read().groupBy(utc_hour(F.col("issued_at")).alias("hour_start")).agg(*counts)
 
-    return LiveResult(routed, "append", table, table.append, read)
+    return LiveResult(routed, "update", table, table.apply, read)
 
 
 def live_revision_sessions(revisions: DataFrame, path: str, gap_minutes: int = 30) -> LiveResult:
@@ -90,7 +89,7 @@ def live_revision_sessions(revisions: DataFrame, path: str, gap_minutes: int = 3
         lambda pieces: chain_intervals(pieces, ["location"], totals, gap, "first_issued", "last_issued"),
     )
 
-    def write(batch: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, number: int | None) -> None:
         pieces = batch.groupBy("location", time_slot(F.col("issued_at"), gap_minutes * 60).alias("slot")).agg(
             F.min("issued_at").alias("first_issued"),
             F.max("issued_at").alias("last_issued"),
@@ -98,10 +97,10 @@ def live_revision_sessions(revisions: DataFrame, path: str, gap_minutes: int = 3
             F.count_if("withdrawn").alias("n_withdrawn"),
             F.min("date").alias("earliest_date"),
         )
-        table.apply(pieces.drop("slot"), label)
+        table.apply(pieces.drop("slot"), number)
 
-    new_revisions = first_deliveries(revisions.select(*CASE_KEY, *PRECEDENCE, "withdrawn"), ["revision_id"])
-    return LiveResult(new_revisions, "append", table, write, table.read)
+    new_revisions = first_deliveries(revisions.select(*CASE_KEY, *PRECEDENCE, "withdrawn"))
+    return LiveResult(new_revisions, "update", table, write, table.read)
 
 
 def stream_revised_daily_cases(

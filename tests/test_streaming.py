@@ -11,7 +11,7 @@ from curvewatch.sources.stored import StoredTable
 from curvewatch.streaming import cases, mobility, revisions
 from curvewatch.streaming.inputs import stream_dataset
 from tests.messy_data import messy_datasets
-from tests.support import assert_matches_sql, at, deliver, movement, on, report, revision, rows_of, series
+from tests.support import as_table, assert_matches_sql, at, deliver, movement, on, report, revision, rows_of, series
 
 STREAMS = [job for job in all_jobs().values() if job.__module__.startswith("curvewatch.streaming")]
 
@@ -54,7 +54,57 @@ def test_a_stream_survives_stops_on_either_side_of_a_write(spark, datasets, outp
 def test_many_batches_are_compacted_on_the_way(spark, datasets, output_dir, job):
     assert_matches_sql(spark, job, datasets(**messy_datasets(seed=10)), output_dir=output_dir, batches=11)
     [table] = [StoredTable(spark, str(path)) for path in Path(output_dir).iterdir()]
-    assert (len(table.manifest().labels), len(table.live_folders())) == (11, 2)
+    manifest = table.manifest()
+    assert (manifest.last_number, manifest.labels, len(manifest.folders)) == (10, [], 2)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_starts_on_empty_folders_and_picks_up_later_files(spark, tmp_path, output_dir, job):
+    names, rows = ("case_reports", "case_revisions", "mobility_reports"), messy_datasets(seed=1)
+    for name in names:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert rows_of(job(spark, str(tmp_path), output_dir)) == []
+    for name in names:
+        deliver(tmp_path, name, rows[name])
+    assert_matches_sql(spark, job, str(tmp_path), output_dir=output_dir)
+    assert not list(Path(output_dir).rglob("split"))
+
+
+def test_a_catalog_table_is_streamed_where_it_lies(spark, output_dir):
+    spark.sql("CREATE DATABASE arrivals")
+    for new_cases, expected in [([5], (1, 5)), ([5, 2], (2, 7))]:
+        reports = spark.createDataFrame(as_table("case_reports", series("A", new_cases)))
+        reports.write.saveAsTable("arrivals.case_reports", mode="append")
+        assert rows_of(cases.stream_monthly_cases(spark, "catalog:arrivals", output_dir))[0][3:] == expected
+    assert not list(Path(output_dir).rglob("split"))
+
+
+def test_a_folder_of_csv_files_is_streamed_where_it_lies(spark, tmp_path, output_dir):
+    (tmp_path / "case_reports.csv").mkdir()
+    lines = "date,location,continent,new_cases,total_cases,total_tests\n2020-04-01,A,Asia,3.0,3,NA\n"
+    (tmp_path / "case_reports.csv" / "first.csv").write_text(lines)
+    assert rows_of(cases.stream_monthly_cases(spark, str(tmp_path), output_dir)) == [("Asia", 2020, 4, 1, 3)]
+    assert not list(Path(output_dir).rglob("split"))
+
+
+def test_a_batch_does_not_read_the_history_of_other_months(after, output_dir):
+    job = revisions.stream_revised_daily_cases
+    after(job, case_revisions=[revision(n, "08-14 10:00", "A", date, 5) for n, date in enumerate(["03-01", "04-01"])])
+    # The history of March is corrupted on purpose: reading it would fail.
+    [march] = Path(output_dir).rglob("month=2020-03-01/*.parquet")
+    march.write_text("unreadable")
+    sums = after(job, case_revisions=[revision(3, "08-15 10:00", "A", "04-01", 9)])
+    assert sums == [("Europe", on("03-01"), 1, 5), ("Europe", on("04-01"), 1, 9)]
+
+
+def test_sliding_means_count_copies_once_and_differing_rows_each(after):
+    def job(*arguments):
+        return mobility.stream_sliding_mobility(*arguments, category="parks", days=2)
+
+    first = [movement("A", "04-02", None, parks=3), movement("A", "04-02", "", parks=3)]
+    after(job, mobility_reports=first * 2)
+    means = after(job, mobility_reports=[*first, movement("A", "04-03", parks=9), movement("A", "04-03", parks="NA")])
+    assert means == [("A", on("04-01"), 2, 3.0), ("A", on("04-02"), 3, 5.0), ("A", on("04-03"), 1, 9.0)]
 
 
 def test_a_report_repeated_in_a_later_run_counts_once(after):
