@@ -1,23 +1,24 @@
 """Estimate the cases that countries would have had without a measure, by synthetic control.
 
-The countries that adopt the measure in the same week form a cohort. Its donors are the countries that stay
-without the measure for the whole horizon. Each adopter gets the blend of donors that best tracks its cases
-and mobility before the adoption, and the blend's later cases are the estimate (Abadie, Diamond and
-Hainmueller, 2010). It is an estimate from observation: other measures adopted at the same time count too.
+The countries that adopt the measure in the same week form a cohort. Its donors are all countries that stay
+without the measure for the whole horizon. Each adopter gets the blend of donors that best tracks the shape of
+its cases and its mobility before the adoption, and the blend's later cases are the estimate. It is an estimate
+from observation: other measures adopted at the same time count too.
+
+The weights sum to 1, carry a ridge penalty and may be negative (Ben-Michael, Feller and Rothstein, 2021).
+With the donors' centred traits D and later cases Y, an adopter's centred traits t get the weights
+1/n + D (D'D + penalty)^-1 t. The blend thus needs only the means, D'D and D'Y of a cohort, so every donor
+contributes and none is ever paired with an adopter.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import week_number, week_start
-from curvewatch.functions.parsing import parse_day
-from curvewatch.operators.ordering import totals_before
+from curvewatch.functions.dates import LAST_DAY, week_number, week_start
+from curvewatch.operators.intervals import END, START, merge_intervals
 from curvewatch.sources.cases import case_series, has_continent, known_case_counts, read_cases
-from curvewatch.sources.measures import MASKS_MANDATORY, read_measures
+from curvewatch.sources.measures import MASKS_MANDATORY, measure_intervals, read_measures
 from curvewatch.sources.mobility import is_national, read_mobility, readable_rows
 from curvewatch.sources.workspace import checkpoint
 
@@ -27,8 +28,6 @@ MIN_KNOWN_DAYS = 4
 MOBILITY_SCALE = 100.0
 # A small ridge penalty spreads the weight over similar donors, which averages their noise.
 WEIGHT_PENALTY = 0.5
-ADOPTERS_PER_TASK_ROW = 256
-_GRADIENT_STEPS = 200
 
 
 def weekly_panel(reports: DataFrame, mobility: DataFrame) -> DataFrame:
@@ -46,131 +45,116 @@ def weekly_panel(reports: DataFrame, mobility: DataFrame) -> DataFrame:
 
 
 def first_adoptions(measures: DataFrame, measure: str) -> DataFrame:
-    """Each country with the day it first ``adopted`` the measure, null if never.
+    """Each country that lists any measure, with the day it first ``adopted`` this one and its ``last_day`` in force.
 
-    A country is left out if it lists no measures at all, or lists this one without a readable start,
-    since it could then be an adopter or a donor.
+    Both are null without a valid interval. ``listed`` tells whether it names the measure at all.
     """
-    is_measure, start = F.col("measure") == measure, parse_day(F.col("date_start"))
-    countries = measures.groupBy("country").agg(
-        F.min(F.when(is_measure, start)).alias("adopted"), F.count_if(is_measure & start.isNull()).alias("n_undated")
-    )
-    return countries.where(F.col("n_undated") == 0).drop("n_undated")
+    is_measure = F.col("measure") == measure
+    periods = merge_intervals(measure_intervals(measures.where(is_measure), open_end=LAST_DAY), ["country"])
+    firsts = periods.groupBy("country").agg(F.min(START).alias("adopted"), F.min(END).alias("last_day"))
+    return measures.groupBy("country").agg(F.bool_or(is_measure).alias("listed")).join(firsts, "country", "left")
 
 
 def cohort_members(panel: DataFrame, adoptions: DataFrame, weeks_before: int, weeks_after: int) -> DataFrame:
-    """The adopters and donors of each cohort ``week``, with their log cases ``before`` it and from it on."""
+    """The adopters and donors of each cohort ``week``.
+
+    ``level`` is the recent log cases. ``traits`` are the log cases before that week and ``later`` those from
+    it on, both less the level, so that curves of any size compare. The last trait is mobility, or null.
+    """
     by_week = Window.partitionBy("country").orderBy("week")
     before, after = by_week.rangeBetween(-weeks_before, -1), by_week.rangeBetween(0, weeks_after - 1)
-    windows = panel.join(adoptions, "country").select(
-        "country",
-        "adopted",
-        "week",
-        F.collect_list(F.log1p("cases")).over(before).alias("before"),
-        F.collect_list(F.log1p("cases")).over(after).alias("after"),
-        F.avg("mobility").over(before).alias("mobility"),
+    windows = panel.join(adoptions, "country").withColumns(
+        {
+            "before": F.collect_list(F.log1p("cases")).over(before),
+            "after": F.collect_list(F.log1p("cases")).over(after),
+            "level": F.avg(F.log1p("cases")).over(by_week.rangeBetween(-2, -1)),
+            "mobility": F.avg("mobility").over(before) / MOBILITY_SCALE,
+        }
     )
     horizon = F.least(F.lit(weeks_after), panel.agg(F.max("week")).scalar() - F.col("week") + 1)
     adoption_week = week_number(F.col("adopted"))
-    stays_without = adoption_week.isNull() | (adoption_week >= F.col("week") + horizon)
+    stays_without = ~F.col("listed") | (adoption_week >= F.col("week") + horizon)
     members = windows.withColumn("is_donor", stays_without & (F.size("after") == horizon))
-    return members.where((F.size("before") == weeks_before) & (F.col("is_donor") | (adoption_week == F.col("week"))))
-
+    takes_part = (F.size("before") == weeks_before) & (F.col("is_donor") | (adoption_week == F.col("week")))
+    shape, later = (F.transform(name, lambda value: value - F.col("level")) for name in ("before", "after"))
+    traits = F.concat(shape, F.array("mobility")).alias("traits")
+    return members.where(takes_part).select("country", "week", "is_donor", "level", traits, later.alias("later"))
+
+
+def fit_cohorts(donors: DataFrame, n_traits: int, weeks_after: int) -> DataFrame:
+    """Per cohort ``week``: ``n_donors``, the ``centre`` of their traits, and one of ``fits`` for each later week."""
+    values = [*(F.get("traits", i) for i in range(n_traits)), *(F.get("later", i) for i in range(weeks_after))]
+    # Unknown mobility counts as the donors' mean, and so adds nothing to any sum of products.
+    products = F.array(*[F.covar_pop("value", other) * F.regr_count("value", other) for other in values])
+    summaries = (
+        donors.select("*", F.posexplode(F.concat("traits", "later")).alias("index", "value"))
+        .groupBy("week", "index")
+        .agg(F.count("*").alias("n_donors"), F.avg("value").alias("mean"), products.alias("products"))
+        .groupBy("week", "n_donors")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "mean", "products"))).alias("rows"))
+    )
+    # One row per week, so the calendar bounds what is collected.
+    cohorts = summaries.select("week", "n_donors", "rows.mean", "rows.products").collect()
+    return donors.sparkSession.createDataFrame(
+        [(week, n_donors, *_solve(n_donors, means, sums, n_traits)) for week, n_donors, means, sums in cohorts],
+        "week int, n_donors bigint, centre array<double>, "
+        "fits array<struct<mean: double, slopes: array<double>, error: double>>",
+    )
 
-def matched_pools(members: DataFrame, pool_size: int) -> DataFrame:
-    """Rows that each hold a bounded list of ``adopters`` and the pool of ``donors`` of their level of cases.
 
-    A cohort is sorted by its latest cases and cut into pools of ``pool_size`` to twice as many donors, so
-    every donor is used and the work grows in proportion to the countries.
-    """
-    donor = F.col("is_donor").cast("int")
-    order = ["week", F.element_at("before", -1), "country"]
-    placed = totals_before(members, order, {"donors_before": donor, "adopters_before": 1 - donor})
-    cohorts = placed.groupBy("week").agg(F.min("donors_before").alias("first_donor"), F.sum(donor).alias("n_donors"))
-    last_pool = F.greatest(F.floor(F.col("n_donors") / pool_size) - 1, F.lit(0))
-    pool = F.least(F.floor((F.col("donors_before") - F.col("first_donor")) / pool_size), last_pool)
-    # One row per week, so the calendar bounds this broadcast.
-    pooled = placed.join(F.broadcast(cohorts), "week").withColumn("pool", pool)
-    listed = F.sort_array(F.collect_list(F.struct("country", "adopted", "before", "after", "mobility")))
-    donors = pooled.where("is_donor").groupBy("week", "pool").agg(listed.alias("donors"))
-    chunk = F.floor(F.col("adopters_before") / ADOPTERS_PER_TASK_ROW)
-    adopters = pooled.where(~F.col("is_donor")).groupBy("week", "pool", chunk).agg(listed.alias("adopters"))
-    return adopters.join(donors, ["week", "pool"]).select("adopters", "donors")
-
-
-def blend_weights(targets: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """For each row of ``targets``, the non-negative weights of sum 1 on the rows of ``donors`` that fit it best.
-
-    Solved for all targets at once by accelerated projected gradient descent.
-    """
-    centre = donors.mean(axis=0)
-    targets, donors = targets - centre, donors - centre
-    curvature = np.linalg.norm(donors, 2) ** 2 + WEIGHT_PENALTY
-    momentum = 1 - 2 / (np.sqrt(curvature / WEIGHT_PENALTY) + 1)
-    weights = ahead = np.full((len(targets), len(donors)), 1 / len(donors))
-    for _ in range(_GRADIENT_STEPS):
-        moved = ahead - ((ahead @ donors - targets) @ donors.T + WEIGHT_PENALTY * ahead) / curvature
-        surplus = (np.cumsum(-np.sort(-moved), axis=1) - 1) / np.arange(1, len(donors) + 1)
-        previous, weights = weights, np.maximum(moved - surplus.max(axis=1, keepdims=True), 0)
-        ahead = weights + momentum * (weights - previous)
-    return weights
-
-
-def _synthesise(adopters: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-    """Fit each adopter's blend. Curves are matched in shape, and the blend is lifted to the adopter's level."""
-    before = np.stack([*adopters["before"], *donors["before"]])
-    level = before[:, -2:].mean(axis=1, keepdims=True)
-    mobility = pd.Series([*adopters["mobility"], *donors["mobility"]], dtype=float)
-    traits = np.column_stack([before - level, (mobility - mobility.mean()).fillna(0) / MOBILITY_SCALE])
-    own, others = slice(len(adopters)), slice(len(adopters), None)
-    weights = blend_weights(traits[own], traits[others])
-    blended = level[own] + weights @ (np.stack(donors["after"]) - level[others])
-    misfit = (traits[own] - weights @ traits[others])[:, :-1]
-    return adopters[["country", "adopted"]].assign(
-        estimates=list(np.expm1(blended).clip(min=0)),
-        fit_error=np.sqrt((misfit**2).mean(axis=1)),
-        n_donors=(weights > 0).sum(axis=1),
-        main_donor=donors["country"].to_numpy()[weights.argmax(axis=1)],
-    )
+def _solve(n_donors: int, means: list, products: list, n_traits: int) -> tuple[list, list]:
+    means, products = (np.nan_to_num(np.array(values, float)) for values in (means, products))
+    traits, later = slice(n_traits), slice(n_traits, len(means))
+    slopes = np.linalg.solve(products[traits, traits] + WEIGHT_PENALTY * np.eye(n_traits), products[traits, later])
+    unexplained = products[later, later] - slopes.T @ (products[traits, later] + WEIGHT_PENALTY * slopes)
+    errors = np.sqrt(unexplained.diagonal().clip(min=0) / n_donors)
+    return means[traits].tolist(), list(zip(means[later].tolist(), slopes.T.tolist(), errors.tolist()))
 
 
-def _synthesise_pools(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for adopters, donors in zip(batch["adopters"], batch["donors"]):
-            yield _synthesise(pd.DataFrame(list(adopters)), pd.DataFrame(list(donors)))
+def _blended_cases(fit: Column) -> Column:
+    gaps = F.zip_with("traits", "centre", lambda own, usual: F.coalesce(own - usual, F.lit(0.0)))
+    shifts = F.zip_with(gaps, fit["slopes"], lambda gap, slope: gap * slope)
+    log_cases = F.aggregate(shifts, F.col("level") + fit["mean"], lambda total, shift: total + shift)
+    return F.when(fit.isNotNull(), F.expm1(F.greatest(log_cases, F.lit(0.0))))
 
 
 def measure_counterfactual_cases(
-    spark: SparkSession,
-    data_dir: str,
-    measure: str = MASKS_MANDATORY,
-    weeks_before: int = 4,
-    weeks_after: int = 4,
-    pool_size: int = 100,
+    spark: SparkSession, data_dir: str, measure: str = MASKS_MANDATORY, weeks_before: int = 4, weeks_after: int = 4
 ) -> DataFrame:
     """Each adopter's actual weekly cases beside those estimated without the measure, from the week of adoption on.
 
-    ``fit_error`` is the root mean squared gap in log cases between the country and its blend before the
-    adoption: the smaller, the more the estimate can be trusted. An adopter needs ``weeks_before`` reported
-    weeks and at least one donor.
+    Only weeks that end while the first mandate is in force are estimated. ``placebo_error`` is the root mean
+    squared gap in log cases that the same fit leaves among the donors, so smaller effects are noise. Any other
+    country that lists the measure gets one row whose ``status`` is not ``estimated`` but ``no_valid_interval``,
+    ``lifted_within_a_week``, ``too_few_reports`` or ``no_donors``.
     """
     panel = checkpoint(weekly_panel(read_cases(spark, data_dir), read_mobility(spark, data_dir)))
-    members = cohort_members(panel, first_adoptions(read_measures(spark, data_dir), measure), weeks_before, weeks_after)
-    fits = matched_pools(members, pool_size).mapInPandas(
-        _synthesise_pools,
-        "country string, adopted date, estimates array<double>, fit_error double, n_donors int, main_donor string",
+    adoptions = checkpoint(first_adoptions(read_measures(spark, data_dir), measure))
+    members = checkpoint(cohort_members(panel, adoptions, weeks_before, weeks_after))
+    cohorts = F.broadcast(fit_cohorts(members.where("is_donor"), weeks_before + 1, weeks_after))
+    fitted = members.where(~F.col("is_donor")).join(cohorts, "week", "left")
+    status = (
+        F.when(F.isnull("adopted"), "no_valid_interval")
+        .when(F.datediff("last_day", "adopted") + 1 < 7, "lifted_within_a_week")
+        .when(F.isnull("traits"), "too_few_reports")
+        .when(F.isnull("fits"), "no_donors")
+        .otherwise("estimated")
+    )
+    adopters = adoptions.where("listed").join(fitted, "country", "left").withColumn("status", status)
+    weeks_in_force = week_number(F.date_add("last_day", 1)) - F.col("week")
+    fits = F.when(F.col("status") == "estimated", F.slice("fits", 1, weeks_in_force))
+    weeks = adopters.select("*", F.posexplode_outer(fits).alias("weeks_since", "fit")).withColumns(
+        {"week": F.col("week") + F.col("weeks_since"), "counterfactual_cases": _blended_cases(F.col("fit"))}
     )
-    weeks = fits.select("*", F.posexplode("estimates").alias("weeks_since", "counterfactual_cases"))
-    dated = weeks.withColumn("week", week_number(F.col("adopted")) + F.col("weeks_since"))
-    return dated.join(panel, ["country", "week"], "left").select(
+    return weeks.join(panel, ["country", "week"], "left").select(
         "country",
         "adopted",
+        "status",
         week_start(F.col("week")).alias("week_start"),
         "weeks_since",
         F.col("cases").alias("actual_cases"),
         "counterfactual_cases",
         (F.col("counterfactual_cases") - F.col("cases")).alias("cases_averted"),
-        "fit_error",
+        F.col("fit.error").alias("placebo_error"),
         "n_donors",
-        "main_donor",
     )

@@ -14,8 +14,6 @@ from curvewatch.sources.workspace import checkpoint
 
 # An equation is solved once its residual is this small in relation to the sums that it is made of.
 _RELATIVE_TOLERANCE = 1e-13
-# One coefficient per measure is held in memory and broadcast, so their number is checked.
-MAX_MEASURES = 100_000
 
 
 def adjusted_mobility_index(
@@ -95,7 +93,7 @@ def measure_mobility_effects(
     n_active, active_total = (features[name].to_numpy().astype(float) for name in ("n_active", "total"))
     coefficients = np.zeros(features.num_rows)
     if features.num_rows:
-        kept = periods.join(F.broadcast(spark.createDataFrame(features)), "measure", "left_semi")
+        kept = periods.join(spark.createDataFrame(features), "measure", "left_semi")
         together = gram_map(_with_measures(segments, kept), features["measure"].combine_chunks(), max_dense)
         # Centring the features and the target removes the intercept from the equations.
         coefficients = conjugate_gradients(
@@ -128,10 +126,7 @@ def _common_measures(periods: DataFrame, segments: DataFrame, min_rows: float) -
     """The measures in force for at least ``min_rows`` rows, with those rows' number and total."""
     covered = range_totals(periods, segments, ["country"], {"n_active": F.col("weight"), "total": F.col("total")})
     measures = covered.groupBy("measure").agg(F.sum("n_active").alias("n_active"), F.sum("total").alias("total"))
-    common = measures.where(F.col("n_active") >= min_rows).orderBy("measure").limit(MAX_MEASURES + 1).toArrow()
-    if common.num_rows > MAX_MEASURES:
-        raise ValueError(f"More than {MAX_MEASURES} measures qualify as features; raise min_percent")
-    return common
+    return measures.where(F.col("n_active") >= min_rows).toArrow().sort_by("measure")
 
 
 def _with_measures(segments: DataFrame, periods: DataFrame) -> DataFrame:

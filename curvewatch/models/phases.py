@@ -56,13 +56,14 @@ def wave_phase_labels(spark: SparkSession, data_dir: str, output_dir: str | None
     """The ``phase`` of each location on each reported day, with its ``probability`` and the day's features.
 
     One hidden Markov model is learned from all curves, so a phase means the same everywhere and does not
-    flicker with daily noise. Its parameters are stored in ``wave_phase_model``. The labels are hindsight:
-    they depend on later days too.
+    flicker with daily noise. Its parameters, and whether the fit ``converged``, are stored in
+    ``wave_phase_model``. The labels are hindsight: they depend on later days too.
     """
     curves = checkpoint(gather_series(curve_features(read_cases(spark, data_dir)), LOCATION))
-    model = fit_hidden_states(curves, FEATURES, _FIRST_GUESS, _MIN_VARIANCES)
+    model, converged = fit_hidden_states(curves, FEATURES, _FIRST_GUESS, _MIN_VARIANCES)
     names = phase_names(model)
     parameters = {"state": range(len(names)), "phase": names} | {k: v.tolist() for k, v in model._asdict().items()}
-    store(spark.createDataFrame(pa.table(parameters)), output_dir, "wave_phase_model", "json")
+    stored = spark.createDataFrame(pa.table(parameters)).withColumn("converged", F.lit(converged))
+    store(stored, output_dir, "wave_phase_model", "json")
     labels = label_hidden_states(curves, FEATURES, model)
     return labels.select("location", "date", F.lit(names)[F.col("state")].alias("phase"), "probability", *FEATURES)

@@ -91,9 +91,10 @@ def fit_hidden_states(
     min_variances: np.ndarray,
     max_iterations: int = 20,
     min_gain: float = 0.005,
-) -> HiddenMarkovModel:
+) -> tuple[HiddenMarkovModel, bool]:
     """Refine a first guess until the log-likelihood per observation gains less than ``min_gain``.
 
+    Returns the model, and whether it got there within ``max_iterations``.
     ``curves`` is the checkpointed output of ``gather_series``, and ``features`` are non-null fields of it.
     """
     previous = -np.inf
@@ -101,9 +102,10 @@ def fit_hidden_states(
         model, fit = _improve(curves, features, model, min_variances)
         _LOG.info("Hidden states, iteration %d: log-likelihood %.4f per observation", iteration, fit)
         if fit - previous < min_gain:
-            break
+            return model, True
         previous = fit
-    return model
+    _LOG.warning("Hidden states: still improving after %d iterations", max_iterations)
+    return model, False
 
 
 def label_hidden_states(curves: DataFrame, features: Sequence[str], model: HiddenMarkovModel) -> DataFrame:

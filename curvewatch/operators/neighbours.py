@@ -30,7 +30,10 @@ _MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Find ``k`` neighbours such that a ``target_share`` are within ``slack`` of the true similarity at their rank."""
+    """Find ``k`` neighbours such that a ``target_share`` are within ``slack`` of the true similarity at their rank.
+
+    A pass that brings no progress doubles the blocks for the next, so the search always ends.
+    """
 
     k: int = 5
     slack: float = 0.01
@@ -47,9 +50,9 @@ class NeighbourSearch:
             return vectors.sparkSession.createDataFrame([], "id string, rank int, neighbour string, similarity double")
         k = min(self.k, n_vectors - 1)
         truth = self._exact_similarities(vectors, k)
-        best = None
+        best, reached, block_size = None, None, max(self.block_size, 2 * k)
         for seed in itertools.count():
-            found = self._search_blocks(vectors, n_vectors, k, seed)
+            found = self._search_blocks(vectors, n_vectors, k, block_size, seed)
             candidates = found if best is None else found.unionByName(best.drop("rank"))
             # An id has a bounded number of candidates, so one shuffle serves to de-duplicate and to rank.
             pairs = candidates.repartition("id").groupBy("id", "neighbour")
@@ -60,6 +63,9 @@ class NeighbourSearch:
             _LOG.info("Neighbour search, pass %d: %.1f%% of the panel's rows are good", seed + 1, 100 * share)
             if share >= self.target_share and n_rows == n_vectors * k:
                 return best.select("id", "rank", "neighbour", "similarity")
+            if (n_rows, share) == reached:
+                block_size *= 2
+            reached = n_rows, share
 
     def _exact_similarities(self, vectors: DataFrame, k: int) -> DataFrame:
         """The ``exact`` similarity at each ``rank`` for ``panel_size`` ids, from one pass over all vectors."""
@@ -78,9 +84,8 @@ class NeighbourSearch:
         # Each vector's best match is itself.
         return checkpoint(ranked.where(F.col("rank") > 1).withColumn("rank", F.col("rank") - 1))
 
-    def _search_blocks(self, vectors: DataFrame, n_vectors: int, k: int, seed: int) -> DataFrame:
+    def _search_blocks(self, vectors: DataFrame, n_vectors: int, k: int, block_size: int, seed: int) -> DataFrame:
         """Each id's ``k`` best matches within its block, for each of one pass's orderings."""
-        block_size = max(self.block_size, 2 * k)
         n_pivots = min(max(16, 4 * n_vectors // block_size), 1 << _PIVOT_BITS)
         drawn = _matrix(_draw(vectors, n_pivots * self.orderings_per_pass, seed))
         pivot_sets = np.array_split(drawn, min(self.orderings_per_pass, len(drawn)))

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from curvewatch.crosscheck import crosscheck_sql
-from curvewatch.models.counterfactual import blend_weights, measure_counterfactual_cases
+from curvewatch.models.counterfactual import WEIGHT_PENALTY, fit_cohorts, measure_counterfactual_cases
 from curvewatch.models.curves import case_curve_segments
 from curvewatch.models.forecast import next_week_case_forecast
 from curvewatch.models.mobility_effects import adjusted_mobility_index, measure_mobility_effects
@@ -190,29 +190,65 @@ def test_phases_follow_planted_waves(spark, datasets):
     assert {phase for (location, _), phase in phases.items() if location == "silent"} == {"quiet"}
 
 
-def test_blend_weights_find_a_planted_mixture():
-    donors = 100 * np.eye(4)
-    weights = blend_weights(np.array([[70.0, 30, 0, 0], [0, 0, 0, 500]]), donors)
-    assert weights == pytest.approx(np.array([[0.7, 0.3, 0, 0], [0, 0, 0, 1]]), abs=0.001)
+def test_cohort_sums_give_the_blend_of_explicit_weights(spark):
+    chance = np.random.default_rng(3)
+    traits, later, adopter = chance.normal(size=(40, 3)), chance.normal(size=(40, 2)), chance.normal(size=3)
+    rows = [(7, *pair) for pair in zip(traits.tolist(), later.tolist())]
+    donors = spark.createDataFrame(rows, "week int, traits array<double>, later array<double>")
+    [cohort] = fit_cohorts(donors, n_traits=3, weeks_after=2).collect()
+    # Minimise the misfit plus the penalty on the weights, subject to their sum being 1.
+    system = np.block([[traits @ traits.T + WEIGHT_PENALTY * np.eye(40), np.ones((40, 1))], [np.ones(40), 0]])
+    weights = np.linalg.solve(system, [*(traits @ adopter), 1])[:-1]
+    for fit, outcomes in zip(cohort.fits, later.T, strict=True):
+        assert fit["mean"] + (adopter - cohort.centre) @ fit.slopes == pytest.approx(weights @ outcomes)
+        assert fit.error == pytest.approx(np.std(outcomes - traits @ fit.slopes))
 
 
-def test_the_counterfactual_recovers_a_planted_effect(spark, datasets):
+@pytest.mark.parametrize("share_averted", [0.5, 0])
+def test_the_counterfactual_recovers_a_planted_effect_and_invents_none(spark, datasets, share_averted):
     chance = np.random.default_rng(10)
     reports, measures, untouched = [], [], {}
-    for number in range(160):
+    dates = [on("03-02", offset) for offset in range(126)]
+    for number in range(460):
         name, adopted = f"C{number}", on("05-04", 7 * (number % 3)) if number < 40 else None
-        dates = [on("03-02", offset) for offset in range(126)]
-        # Adopters are the countries whose cases grow fastest, so a plain mean of the others would mislead.
-        growth = chance.uniform(0.01, 0.025) if adopted else chance.uniform(-0.02, 0.03)
-        expected = chance.uniform(300, 3_000) * np.exp(growth * (np.arange(126) - 63))
-        untouched[name] = pd.Series(expected, dates)
-        halved = [0.5 if adopted and date >= adopted else 1 for date in dates]
-        reports += series(name, chance.poisson(expected * halved).tolist(), start="03-02")
+        # Cases grow among the adopters and in countries a hundred times their size, and shrink in all others.
+        growth = chance.uniform(0.01, 0.025) if number < 160 else chance.uniform(-0.03, -0.01)
+        size = chance.uniform(300, 3_000) * (100 if 40 <= number < 160 else 1)
+        untouched[name] = pd.Series(size * np.exp(growth * (np.arange(126) - 63)), dates)
+        remaining = [1 - share_averted if adopted and date >= adopted else 1 for date in dates]
+        reports += series(name, chance.poisson(untouched[name] * remaining).tolist(), start="03-02")
         measures.append((name, "MasksMandatory" if adopted else "StayHome", str(adopted or "2020-03-01"), "NA"))
-    reports += series("undated", [500] * 126, start="03-02")
-    data = datasets(case_reports=reports, response_measures=[*measures, ("undated", "MasksMandatory", "soon", "")])
-    weeks = measure_counterfactual_cases(spark, data, pool_size=40).toArrow().to_pandas()
+    data = datasets(case_reports=reports, response_measures=measures)
+    weeks = measure_counterfactual_cases(spark, data).toArrow().to_pandas()
     truth = [untouched[row.country][row.week_start :].iloc[:7].sum() for row in weeks.itertuples()]
-    assert len(weeks) == 40 * 4 and not set(weeks["main_donor"]) & {*weeks["country"], "undated"}
+    assert len(weeks) == 40 * 4 and set(weeks["n_donors"]) == {420}
     assert np.abs(np.log(weeks["counterfactual_cases"] / truth)).mean() < 0.1
-    assert weeks["cases_averted"].sum() / weeks["counterfactual_cases"].sum() == pytest.approx(0.5, abs=0.05)
+    assert weeks["cases_averted"].sum() / weeks["counterfactual_cases"].sum() == pytest.approx(share_averted, abs=0.03)
+
+
+def test_every_country_with_the_measure_gets_a_status(spark, datasets):
+    mandates = {
+        "open": ("2020-04-06", "NA"),
+        "ten days": ("2020-04-06", "2020-04-15"),
+        "three days": ("2020-04-06", "2020-04-08"),
+        "inverted": ("2020-04-06", "2020-04-05"),
+        "undated": ("soon", ""),
+        "early": ("2020-03-09", "NA"),
+        "late": ("2020-05-25", "NA"),
+    }
+    reports = [row for name in mandates for row in series(name, [10] * 112, start="03-02")]
+    data = datasets(
+        case_reports=reports + series("donor", [500] * 70, start="03-02"),
+        response_measures=[("donor", "Other", None, None), *[(name, "M", *days) for name, days in mandates.items()]],
+    )
+    result = measure_counterfactual_cases(spark, data, measure="M", weeks_before=3, weeks_after=2)
+    assert rows_of(result.select("country", "status", "week_start", "counterfactual_cases", "n_donors")) == [
+        ("early", "too_few_reports", None, None, None),
+        ("inverted", "no_valid_interval", None, None, None),
+        ("late", "no_donors", None, None, None),
+        ("open", "estimated", on("04-06"), pytest.approx(70), 2),
+        ("open", "estimated", on("04-13"), pytest.approx(70), 2),
+        ("ten days", "estimated", on("04-06"), pytest.approx(70), 2),
+        ("three days", "lifted_within_a_week", None, None, 2),
+        ("undated", "no_valid_interval", None, None, None),
+    ]
