@@ -59,6 +59,17 @@ class WaveRule:
         """The quiet runs that rebound, with the cases after each as ``next_week_cases``."""
         return self.quiet_runs(series).where(self.has_rebounded()).withColumnRenamed("cases_after", "next_week_cases")
 
+    def rebounded_locations(self, runs: DataFrame, last_only: bool = False) -> DataFrame:
+        """The locations with a rebound among their ``quiet_runs`` or, with ``last_only``, in their latest one."""
+        if last_only:
+            runs = runs.withColumn("is_last", is_last_run(LOCATION)).where("is_last")
+        return runs.where(self.has_rebounded()).select("location").distinct()
+
+
+def longest_runs(runs: DataFrame) -> DataFrame:
+    """The length of each location's longest run, as ``longest_streak``."""
+    return runs.groupBy("location").agg(F.max("length").alias("longest_streak"))
+
 
 def enrich(series: DataFrame) -> DataFrame:
     """Add each day's current zero-case streak and the cases of the seven days after it."""
@@ -66,6 +77,17 @@ def enrich(series: DataFrame) -> DataFrame:
     return streaks.withColumn("total_cases_7_days", forward_sum("new_cases", LOCATION, 7))
 
 
+def judge_enriched(enriched: DataFrame, min_total: int, min_streak: int, above: int) -> DataFrame:
+    """From rows of ``enrich``, each location that went quiet: its ``longest_streak`` and any ``second_wave``."""
+    streak = F.col("consecutive_zero_cases")
+    rebound = (streak > min_streak) & (F.col("total_cases_7_days") > above)
+    return (
+        enriched.where((F.col("total_cases") >= min_total) & (streak >= min_streak))
+        .groupBy("location")
+        .agg(F.max(streak).alias("longest_streak"), (F.count_if(rebound) > 0).alias("second_wave"))
+    )
+
+
 def flattened_curves(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +98,7 @@ def flattened_curves(
     """The locations that went more than two weeks without a case after an outbreak, with their longest run."""
     established = read_cases(spark, data_dir).where(F.col("total_cases") >= min_total)
     runs = streak_runs(case_series(established, "new_cases"), LOCATION, _no_new_cases(), min_streak, break_on_gap)
-    return runs.groupBy("location").agg(F.max("length").alias("longest_streak"))
+    return longest_runs(runs)
 
 
 def second_waves(
@@ -91,9 +113,7 @@ def second_waves(
     """The locations where cases came back after any quiet run or, with ``last_only``, after the latest one."""
     rule = WaveRule(min_total, min_streak, days, above)
     runs = rule.quiet_runs(case_series(read_cases(spark, data_dir), *WAVE_COLUMNS))
-    if last_only:
-        runs = runs.withColumn("is_last", is_last_run(LOCATION)).where("is_last")
-    return runs.where(rule.has_rebounded()).select("location").distinct()
+    return rule.rebounded_locations(runs, last_only)
 
 
 def last_run_followup(
@@ -150,10 +170,4 @@ def waves_from_documents(
     """
     documents = current_documents(read_document_lines(spark, data_dir), *WAVE_COLUMNS)
     enriched = store(enrich(documents), output_dir, "enriched_documents", "json")
-    streak = F.col("consecutive_zero_cases")
-    rebound = (streak > min_streak) & (F.col("total_cases_7_days") > above)
-    return (
-        enriched.where((F.col("total_cases") >= min_total) & (streak >= min_streak))
-        .groupBy("location")
-        .agg(F.max(streak).alias("longest_streak"), (F.count_if(rebound) > 0).alias("second_wave"))
-    )
+    return judge_enriched(enriched, min_total, min_streak, above)

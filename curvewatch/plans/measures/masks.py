@@ -49,6 +49,17 @@ def continent_peaks(mandates: DataFrame, reports: DataFrame, continent: str, ope
     return peak_periods(in_continent(changes, reports, continent), ["measure"]).drop("measure")
 
 
+def daily_cases_in_periods(
+    reports: DataFrame, periods: DataFrame, continents: Sequence[str], envelope: bool = False
+) -> DataFrame:
+    """Daily new cases in the continents during disjoint periods or, with ``envelope``, also between them."""
+    if envelope:
+        periods = periods.agg(F.min(START).alias(START), F.max(END).alias(END))
+    # One row per day at most, so the calendar bounds this broadcast.
+    days = F.broadcast(expand_intervals(periods).select("date"))
+    return daily_continent_trend(reports.join(days, "date", "left_semi"), continents)
+
+
 def countries_with_measure(
     spark: SparkSession, data_dir: str, keyword: str = "mask", continent: str = EUROPE
 ) -> DataFrame:
@@ -156,11 +167,7 @@ def daily_cases_in_peak(
     """
     reports = read_cases(spark, data_dir)
     periods = continent_peaks(_read_mandates(spark, data_dir, measure), reports, continent, open_end)
-    if envelope:
-        periods = periods.agg(F.min(START).alias(START), F.max(END).alias(END))
-    # One row per day at most, so the calendar bounds this broadcast.
-    days = F.broadcast(expand_intervals(periods).select("date"))
-    return daily_continent_trend(reports.join(days, "date", "left_semi"), continents)
+    return daily_cases_in_periods(reports, periods, continents, envelope)
 
 
 def daily_cases_in_envelope(

@@ -2,21 +2,28 @@
 
 import hashlib
 import json
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curvewatch.jobs import bind_arguments
+from curvewatch.operators.intervals import END, START
 from curvewatch.plans.cases import locations, trends, waves
 from curvewatch.plans.measures import masks
 from curvewatch.plans.mobility import rankings, with_cases
+from curvewatch.sources.cases import case_series
 from curvewatch.sources.files import StoragePath
 from curvewatch.sources.readers import dataset_fingerprint, read_dataset
 from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS, RESPONSE_MEASURES
 from curvewatch.sources.stored import StoredTable
-from curvewatch.sources.workspace import output_folder
+from curvewatch.sources.workspace import checkpoint, output_folder
+
+Parameters = Mapping[str, Mapping[str, object]]
 
 INPUTS = (CASE_REPORTS, RESPONSE_MEASURES, MOBILITY_REPORTS)
 
@@ -37,12 +44,23 @@ QUESTIONS = {
     "q13_mobility_after_threshold": with_cases.mobility_after_threshold,
 }
 
+# The order of the answers that have one. Files keep no order, so it is applied whenever an answer is read.
+SORT_KEYS = {
+    "q04_locations_without_tests": ["location"],
+    "q05_monthly_cases_global": ["year", "month"],
+    "q06_monthly_cases_by_continent": ["continent", "year", "month"],
+    "q08_peak_measure_periods": ["start_date"],
+    "q09_daily_cases_in_peak": ["continent", "date"],
+    "q12_top_mobility_change": ["category", "rank"],
+    "q13_mobility_after_threshold": ["date"],
+}
+
 
 def run_all_questions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    parameters: Mapping[str, Mapping[str, object]] | None = None,
+    parameters: Parameters | None = None,
     concurrency: int = 4,
 ) -> DataFrame:
     """Store each question's answer below ``answers`` and return the manifest of questions and row counts.
@@ -51,47 +69,108 @@ def run_all_questions(
     once it is stored whole, under a name derived from its arguments and from the state of the input
     files. A restart therefore computes just the answers that are unfinished or out of date.
     """
-    arguments = _checked_arguments(parameters or {})
-    for dataset in INPUTS:
-        read_dataset(spark, data_dir, dataset)
-    inputs = [dataset_fingerprint(spark, data_dir, dataset) for dataset in INPUTS]
-    folder = output_folder(spark, output_dir, "answers")
-
-    def finish(question: str) -> str:
-        return _finish_answer(spark, data_dir, folder, question, arguments[question], inputs)
-
-    with ThreadPoolExecutor(concurrency) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(finish), question) for question in QUESTIONS]
-        entries = [answer.result() for answer in running]
-    return spark.read.json(entries, schema="question string, n_rows bigint").orderBy("question")
+    arguments = checked_arguments(parameters)
+    # Taken first, so that a file which arrives meanwhile makes the answers look older than they are, not newer.
+    fingerprints = [dataset_fingerprint(spark, data_dir, dataset) for dataset in INPUTS]
+    inputs = {dataset.name: read_dataset(spark, data_dir, dataset) for dataset in INPUTS}
+    return QuestionRun(spark, inputs, fingerprints, output_dir, arguments).finish_all(concurrency)
 
 
 def read_answer(spark: SparkSession, output_dir: str, question: str) -> DataFrame:
-    """The stored answer to one question."""
-    return StoredTable(spark, f"{output_folder(spark, output_dir, 'answers')}/{question}").read()
+    """The stored answer to one question, in its order if it has one."""
+    answer = StoredTable(spark, f"{output_folder(spark, output_dir, 'answers')}/{question}").read()
+    return answer.orderBy(*SORT_KEYS[question]) if question in SORT_KEYS else answer
 
 
-def _checked_arguments(parameters: Mapping[str, Mapping[str, object]]) -> dict[str, dict[str, object]]:
+def checked_arguments(parameters: Parameters | None) -> Parameters:
     """Every question's arguments with defaults filled in. Unknown questions and arguments raise."""
+    parameters = parameters or {}
     unknown = sorted(set(parameters) - set(QUESTIONS))
     if unknown:
         raise ValueError(f"Unknown question(s): {', '.join(unknown)}")
     return {question: bind_arguments(job, parameters.get(question, {})) for question, job in QUESTIONS.items()}
 
 
-def _finish_answer(
-    spark: SparkSession, data_dir: str, folder: str, question: str, arguments: dict[str, object], inputs: list[str]
-) -> str:
-    """Store an answer unless it is current, and return the path of its manifest entry."""
-    request = json.dumps({"arguments": arguments, "inputs": inputs}, sort_keys=True, default=str)
-    digest = hashlib.sha256(request.encode()).hexdigest()[:16]
-    table = StoredTable(spark, f"{folder}/{question}")
+class QuestionRun:
+    """One pass over the questions, in which work that two of them need is done once.
 
-    def entry() -> StoragePath:
-        return StoragePath(spark, f"{folder}/manifest/{question}-v{table.manifest().version}-{digest}.json")
+    The world trend is summed from the stored trend per continent, the cases in the peak use the stored
+    peak, and both wave questions use the same quiet runs. Where their arguments differ, each does its own.
+    """
 
-    if not entry().exists():
-        table.replace(QUESTIONS[question](spark, data_dir, **arguments))
-        finished = {"question": question, "n_rows": table.read().count(), "folder": table.live_folders()[0]}
-        entry().create_text(json.dumps(finished | json.loads(request)))
-    return str(entry())
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: Mapping[str, DataFrame],
+        fingerprints: Sequence[str],
+        output_dir: str | None,
+        arguments: Parameters,
+    ):
+        self._spark, self._inputs, self._fingerprints, self._arguments = spark, inputs, fingerprints, arguments
+        self._folder = output_folder(spark, output_dir, "answers")
+        self._done, self._locks = {}, {}
+
+    def finish_all(self, concurrency: int = 4) -> DataFrame:
+        """Store every answer that is not current, and return each ``question`` with its ``n_rows``."""
+        with ThreadPoolExecutor(concurrency) as pool:
+            running = [pool.submit(inheritable_thread_target(self._spark)(self._finish), name) for name in QUESTIONS]
+            entries = [answer.result() for answer in running]
+        return self._spark.read.json(entries, schema="question string, n_rows bigint").orderBy("question")
+
+    def _once(self, name: str, work: Callable[[], object]) -> object:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._done:
+                self._done[name] = work()
+            return self._done[name]
+
+    def _table(self, question: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/{question}")
+
+    def _finish(self, question: str) -> str:
+        """Store an answer unless it is current, and return the path of its manifest entry."""
+        asked = {"arguments": self._arguments[question], "inputs": self._fingerprints}
+        request, table = json.dumps(asked, sort_keys=True, default=str), self._table(question)
+        digest = hashlib.sha256(request.encode()).hexdigest()[:16]
+
+        def entry() -> StoragePath:
+            name = f"{question}-v{table.manifest().version}-{digest}.json"
+            return StoragePath(self._spark, f"{self._folder}/manifest/{name}")
+
+        def store() -> str:
+            if not entry().exists():
+                table.replace(self._compute(question))
+                finished = {"question": question, "n_rows": table.read().count(), "folder": table.live_folders()[0]}
+                entry().create_text(json.dumps(finished | {"order": SORT_KEYS.get(question)} | json.loads(request)))
+            return str(entry())
+
+        return self._once(question, store)
+
+    def _stored(self, question: str) -> DataFrame:
+        self._finish(question)
+        return self._table(question).read()
+
+    def _compute(self, question: str) -> DataFrame:
+        given, reports = self._arguments[question], self._inputs[CASE_REPORTS.name]
+        peak, flattened = self._arguments["q08_peak_measure_periods"], self._arguments["q10_flattened_curve"]
+        wave = self._arguments["q11_second_wave"]
+        rule = waves.WaveRule(wave["min_total"], wave["min_streak"], wave["days"], wave["above"])
+        same_runs = flattened["min_total"] == rule.min_total and not flattened["break_on_gap"]
+
+        def quiet_runs() -> DataFrame:
+            for_both = replace(rule, min_streak=min(rule.min_streak, flattened["min_streak"]))
+            series = case_series(reports, *waves.WAVE_COLUMNS)
+            runs = self._once("quiet_runs", lambda: checkpoint(for_both.quiet_runs(series)))
+            return runs.where(F.col("length") >= given["min_streak"])
+
+        match question:
+            case "q05_monthly_cases_global":
+                months = self._stored("q06_monthly_cases_by_continent").groupBy("year", "month")
+                return months.agg(F.sum("new_cases").alias("new_cases")).orderBy("year", "month")
+            case "q09_daily_cases_in_peak" if peak.items() <= given.items():
+                periods = self._stored("q08_peak_measure_periods").select("start_date", "end_date").toDF(START, END)
+                return masks.daily_cases_in_periods(reports, periods, given["continents"], given["envelope"])
+            case "q10_flattened_curve" if same_runs:
+                return waves.longest_runs(quiet_runs())
+            case "q11_second_wave" if same_runs:
+                return rule.rebounded_locations(quiet_runs(), given["last_only"])
+        return QUESTIONS[question](self._spark, self._inputs, **given)

@@ -63,4 +63,5 @@ def country_continents(reports: DataFrame) -> DataFrame:
 
 def in_continent(rows: DataFrame, reports: DataFrame, continent: str) -> DataFrame:
     """The rows whose ``country`` has a case report in the continent, each once however many it has."""
-    return rows.join(country_continents(reports.where(F.col("continent") == continent)), "country", "left_semi")
+    countries = reports.where(has_continent() & (F.col("continent") == continent)).select("location").distinct()
+    return rows.join(countries.toDF("country"), "country", "left_semi")
