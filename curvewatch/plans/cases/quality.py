@@ -73,12 +73,13 @@ def continent_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continents, null included, that a location gives on fewer days than its ``usual_continent``.
 
     Sums by continent go by each row's own label, so these days are counted elsewhere or not at all.
+    Of labels tied for the most days, the first by name is the usual one, and none is reported.
     """
     days = case_series(read_cases(spark, data_dir), "continent")
     labels = days.groupBy("location", "continent").agg(F.count("*").alias("n_days"))
     by_frequency = Window.partitionBy("location").orderBy(F.desc("n_days"), F.asc_nulls_last("continent"))
-    judged = labels.withColumn("usual_continent", F.first("continent").over(by_frequency))
-    return judged.where(~F.col("continent").eqNullSafe(F.col("usual_continent")))
+    judged = labels.withColumns({f"usual_{name}": F.first(name).over(by_frequency) for name in ("continent", "n_days")})
+    return judged.where(F.col("n_days") < F.col("usual_n_days")).drop("usual_n_days")
 
 
 def case_spikes(

@@ -7,4 +7,4 @@ WITH labels AS (
 )
 SELECT location, rare.continent, rare.n_days, usual.continent AS usual_continent
 FROM labels rare JOIN labels usual USING (location)
-WHERE rare.place > 1 AND usual.place = 1
+WHERE rare.n_days < usual.n_days AND usual.place = 1

@@ -114,13 +114,14 @@ def positivity_between_test_reports(spark: SparkSession, data_dir: str) -> DataF
 def case_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly new cases per location, per continent and worldwide, each with its share of the level above.
 
-    Locations meet their continent's sum in a join, since a window would put a whole continent in one task.
+    The continents' sums, one per continent and month, are broadcast to the locations. A window or a
+    shuffled join would put a whole continent in one task.
     """
     days = case_series(read_cases(spark, data_dir).where(has_continent()), "continent", "new_cases")
     total = F.sum("new_cases").alias("new_cases")
     locations = days.groupBy("continent", "location", month_start(F.col("date")).alias("month_start")).agg(total)
     continents = locations.groupBy("continent", "month_start").agg(total)
-    parents = continents.withColumnRenamed("new_cases", "above")
+    parents = F.broadcast(continents.withColumnRenamed("new_cases", "above"))
     world_sum = F.sum("new_cases").over(Window.partitionBy("month_start"))
     levels = concatenate(
         locations.join(parents, ["continent", "month_start"]).withColumn("level", F.lit("location")),

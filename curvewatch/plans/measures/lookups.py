@@ -39,6 +39,11 @@ def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_intervals(_intervals(spark, data_dir), COUNTRY_MEASURE).drop("n_intervals")
 
 
+def _periods_until_lifted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An open measure has not been lifted, so here it lasts to the end of the calendar."""
+    return merge_intervals(measure_intervals(read_measures(spark, data_dir), open_end=LAST_DAY), COUNTRY_MEASURE)
+
+
 def measures_with_codes(
     spark: SparkSession, data_dir: str, codes: Sequence[str] = ("StayHome", "StayHomeElderly", "NightCurfew")
 ) -> DataFrame:
@@ -134,18 +139,18 @@ def numbered_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reintroduced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures that a country lifted and later brought back, with their number of periods."""
-    counts = _periods(spark, data_dir).groupBy(*COUNTRY_MEASURE).agg(F.count("*").alias("n_periods"))
+    counts = _periods_until_lifted(spark, data_dir).groupBy(*COUNTRY_MEASURE).agg(F.count("*").alias("n_periods"))
     return counts.where(F.col("n_periods") > 1)
 
 
 def watch_windows_after_lifting(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """The ``days`` after each period of a measure ends, in which a rebound would first show.
 
-    Both dates are null for a period that lasts to the end of the calendar.
+    A period that is still open, or lasts to the end of the calendar, has no such days.
     """
-    end = F.when(F.date_add(END, days) <= day(LAST_DAY), F.col(END))
-    window = [F.date_add(end, 1).alias("watch_from"), F.date_add(end, days).alias("watch_until")]
-    return _periods(spark, data_dir).select(*COUNTRY_MEASURE, *window)
+    lifted = _periods_until_lifted(spark, data_dir).where(F.date_add(END, days) <= day(LAST_DAY))
+    window = [F.date_add(END, 1).alias("watch_from"), F.date_add(END, days).alias("watch_until")]
+    return lifted.select(*COUNTRY_MEASURE, *window)
 
 
 def corrections_under_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +166,10 @@ def notice_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country and measure, the number of notices once those filed under several ids count as one."""
-    contents = read_notices(spark, data_dir).drop("notice_id").distinct()
+    """Per country and measure, the number of notices once those filed under several ids count as one.
+
+    Two notices are the same if they list the same days, in whatever order and however often.
+    """
+    days = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("datevar", F.array()))))
+    contents = read_notices(spark, data_dir).drop("notice_id").withColumn("datevar", days).distinct()
     return contents.groupBy(*COUNTRY_MEASURE).agg(F.count("*").alias("n_notices"))

@@ -1 +1 @@
-SELECT country, measure, count(*) AS n_periods FROM merged_measure_periods GROUP BY ALL HAVING n_periods > 1
+SELECT country, measure, count(*) AS n_periods FROM periods_until_lifted GROUP BY ALL HAVING n_periods > 1

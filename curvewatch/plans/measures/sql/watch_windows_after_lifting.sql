@@ -1,2 +1,3 @@
-SELECT country, measure, lifted + 1 AS watch_from, lifted + 14 AS watch_until
-FROM (SELECT *, CASE WHEN year(end_date + 14) <= 9999 THEN end_date END AS lifted FROM merged_measure_periods)
+SELECT country, measure, last_day + 1 AS watch_from, last_day + 14 AS watch_until
+FROM periods_until_lifted
+WHERE year(last_day + 14) <= 9999

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.reshape import aggregate_each
-from curvewatch.sources.mobility import AREA, area_columns, is_readable, raw_value, read_mobility, typed_mobility
+from curvewatch.operators.series import in_date_order, so_far
+from curvewatch.sources.mobility import (
+    AREA,
+    AREA_DAY,
+    area_columns,
+    is_readable,
+    raw_value,
+    read_mobility,
+    typed_mobility,
+)
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
 
 
 def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: its span, the days it reported, the days with conflicting rows and the categories it never reports."""
-    values = F.struct(*[raw_value(category) for category in CATEGORIES])
-    days = (
-        read_mobility(spark, data_dir)
-        .groupBy(*area_columns(), "date")
-        .agg(
-            (F.min(values) != F.max(values)).alias("conflict"),
-            *[F.bool_or(is_readable(category)).alias(category) for category in CATEGORIES],
-        )
+    versions = read_mobility(spark, data_dir).select(*area_columns(), "date", *map(raw_value, CATEGORIES)).distinct()
+    days = versions.groupBy(*AREA_DAY).agg(
+        (F.count("*") > 1).alias("conflict"),
+        *[F.bool_or(is_readable(category)).alias(category) for category in CATEGORIES],
     )
     silent = [F.when(F.count_if(category) == 0, category) for category in sorted(CATEGORIES)]
     return days.groupBy(*AREA).agg(
@@ -31,18 +36,29 @@ def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stuck_mobility_series(spark: SparkSession, data_dir: str, min_span_days: int = 28) -> DataFrame:
-    """The series whose readable values never change over at least ``min_span_days`` days: probably a dead feed."""
-    extremes = {}
-    for category in CATEGORIES:
-        reported_on = F.when(F.col(category).isNotNull(), F.col("date"))
-        extremes[category] = {
-            "stuck_at": F.when(F.min(category) == F.max(category), F.min(category)),
-            "first_date": F.min(reported_on),
-            "last_date": F.max(reported_on),
-        }
-    series = aggregate_each(typed_mobility(read_mobility(spark, data_dir)), AREA, "category", extremes)
-    return series.where(F.col("stuck_at").isNotNull() & (F.datediff("last_date", "first_date") + 1 >= min_span_days))
+def stuck_mobility_series(
+    spark: SparkSession, data_dir: str, min_span_days: int = 28, min_readings: int = 14
+) -> DataFrame:
+    """The stretches of at least ``min_span_days`` days in which a series never changes: probably a dead feed.
+
+    A stretch needs a readable value on ``min_readings`` days. A day without one does not end it, but a
+    day with differing values does.
+    """
+    extremes = {category: {"low": F.min(category), "high": F.max(category)} for category in CATEGORIES}
+    days = aggregate_each(typed_mobility(read_mobility(spark, data_dir)), AREA_DAY, "category", extremes)
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).alias("stuck_at")
+    series = [*AREA, "category"]
+    readings = days.where(F.col("low").isNotNull()).select(*series, "date", value)
+    moved = ~F.col("stuck_at").eqNullSafe(F.lag("stuck_at").over(in_date_order(series)))
+    stretches = (
+        readings.withColumn("moved", moved)
+        .withColumn("stretch", F.count_if("moved").over(so_far(series)))
+        .where(F.col("stuck_at").isNotNull())
+        .groupBy(*series, "stretch", "stuck_at")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_readings"))
+    )
+    is_long = F.datediff("last_date", "first_date") + 1 >= min_span_days
+    return stretches.where(is_long & (F.col("n_readings") >= min_readings)).drop("stretch")
 
 
 def daily_area_sketches(reports: DataFrame, precision: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import SECONDS_PER_DAY, moment
+from curvewatch.functions.dates import SECONDS_PER_DAY, moment, utc_day
 from curvewatch.operators.ordering import number_within
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.skew import find_hot_keys
@@ -36,11 +36,15 @@ def case_revision_history(
 
 
 def cases_as_known_at(spark: SparkSession, data_dir: str, instant: str = "2020-08-21T00:00:00Z") -> DataFrame:
-    """The case counts as they stood at an ISO instant, to reproduce or test what was concluded at the time."""
+    """The case counts as they stood at an ISO instant, to reproduce or test what was concluded at the time.
+
+    A report counts as known from its own UTC day on, and a revision from the moment of its issue.
+    """
     counts = ("new_cases", "total_cases")
     issued = read_revisions(spark, data_dir).where(F.col("issued_at") <= moment(instant))
     revised_days = issued.select(*CASE_KEY).distinct()
-    unrevised = case_days(read_cases(spark, data_dir), *counts).join(revised_days, list(CASE_KEY), "left_anti")
+    reported = read_cases(spark, data_dir).where(F.col("date") <= utc_day(moment(instant)))
+    unrevised = case_days(reported, *counts).join(revised_days, list(CASE_KEY), "left_anti")
     revised = winning_revisions(issued).where(~F.col("withdrawn")).select(clean_columns(*CASE_KEY, *counts))
     return concatenate(unrevised, revised)
 
