@@ -9,14 +9,17 @@ import sys
 from collections.abc import Sequence
 
 from curvewatch.jobs import Job, all_jobs, bind_arguments, defaults, summary
+from curvewatch.plans.loading.store import open_store
 from curvewatch.session import build_session
 from curvewatch.sources.stored import store
 
+STORE_PREFIX = "store:"
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands ``list``, ``describe``, ``run`` and ``questions``."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder of the raw datasets, or catalog:DATABASE")
+    common.add_argument("--input", required=True, help="folder of the raw datasets, catalog:DATABASE or store:FOLDER")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")
     parameter = {"action": "append", "default": [], "type": _assignment}
@@ -62,11 +65,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace, arguments: dict[str, object]) -> None:
-    job, spark = options.job, build_session(options.local)
+    job, spark, data = options.job, build_session(options.local), options.input
+    if data.startswith(STORE_PREFIX):
+        data = open_store(spark, data.removeprefix(STORE_PREFIX))
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.input, output_dir=options.output, **arguments)
+        result = job(spark, data, output_dir=options.output, **arguments)
     else:
-        result = job(spark, options.input, **arguments)
+        result = job(spark, data, **arguments)
         if options.output:
             result = store(result, options.output, job.__name__)
     result.show(options.show, truncate=40)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.parsing import parse_day
 from curvewatch.sources.cases import CASE_COLUMNS, clean_columns, read_cases
 from curvewatch.sources.documents import parse_documents, read_document_lines
-from curvewatch.sources.measures import COUNTRY_MEASURE, has_open_end, read_measures
+from curvewatch.sources.measures import is_sound_interval, read_measures, typed_measure_columns
 from curvewatch.sources.mobility import AREA_DAY, area_level, mobility_rows, read_mobility
 from curvewatch.sources.quarantine import ScreenedTable
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
@@ -37,20 +36,12 @@ def load_response_measures(spark: SparkSession, data_dir: str, output_dir: str |
     ``open`` and ``closed`` intervals are accepted. ``bad_start``, ``bad_end`` and ``inverted`` ones go to
     the quarantine.
     """
-    start, end = parse_day(F.col("date_start")), parse_day(F.col("date_end"))
-    status = (
-        F.when(start.isNull(), "bad_start")
-        .when(has_open_end(), "open")
-        .when(end.isNull(), "bad_end")
-        .when(end < start, "inverted")
-        .otherwise("closed")
-    )
     table = ScreenedTable(spark, output_folder(spark, output_dir, "measures"))
     table.replace(
         read_measures(spark, data_dir),
-        typed=[*COUNTRY_MEASURE, start.alias("date_start"), end.alias("date_end"), status.alias("status")],
+        typed=typed_measure_columns(),
         raw=["date_start", "date_end"],
-        accept=F.col("status").isin("open", "closed"),
+        accept=is_sound_interval(),
     )
     return table.outcomes()
 

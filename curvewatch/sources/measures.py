@@ -32,6 +32,24 @@ def has_open_end() -> Column:
     return is_blank(F.col("date_end")) | (F.col("date_end") == "NA")
 
 
+def typed_measure_columns() -> list[Column]:
+    """A raw measure with real dates, null where open or unreadable, and a ``status`` that says which."""
+    start, end = parse_day(F.col("date_start")), parse_day(F.col("date_end"))
+    status = (
+        F.when(start.isNull(), "bad_start")
+        .when(has_open_end(), "open")
+        .when(end.isNull(), "bad_end")
+        .when(end < start, "inverted")
+        .otherwise("closed")
+    )
+    return [*map(F.col, COUNTRY_MEASURE), start.alias("date_start"), end.alias("date_end"), status.alias("status")]
+
+
+def is_sound_interval() -> Column:
+    """Whether a typed measure is ``open`` or ``closed``."""
+    return F.col("status").isin("open", "closed")
+
+
 def dated_measures(measures: DataFrame, open_end: Day = OPEN_END) -> DataFrame:
     """The measures with two real dates once open ends are filled in, repeated and inverted ones included."""
     dates = F.struct(

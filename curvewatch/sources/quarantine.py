@@ -31,6 +31,10 @@ class ScreenedTable:
         """The rejected rows, with their original text in the struct ``raw``."""
         return self._stored.read().where(F.col("destination") == "quarantine").drop("destination")
 
+    def all_rows(self) -> DataFrame:
+        """Every row, with the struct ``raw`` if it was rejected."""
+        return self._stored.read().drop("destination")
+
     def outcomes(self) -> DataFrame:
         """The typed columns of every row, accepted or not."""
-        return self._stored.read().drop("raw", "destination")
+        return self.all_rows().drop("raw")
