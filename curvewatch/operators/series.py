@@ -49,6 +49,17 @@ def forward_sum(value: str, entity: Sequence[str], days: int = 7, date: str = "d
     return F.sum(value).over(days_around(entity, 1, days, date))
 
 
+def interpolated(value: str, entity: Sequence[str], date: str = "date") -> Column:
+    """A value, or where it is null the point on the line between the nearest known ones; null beyond the ends."""
+    today = F.unix_date(F.col(date))
+    from_the_end = Window.partitionBy(*entity).orderBy(today.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    (since, first), (until, last) = (
+        [F.last(known, ignorenulls=True).over(side) for known in (F.when(F.isnotnull(value), today), value)]
+        for side in (so_far(entity, date), from_the_end)
+    )
+    return F.coalesce(value, first + F.try_divide((last - first) * (today - since), until - since))
+
+
 def with_streak(
     rows: DataFrame,
     entity: Sequence[str],

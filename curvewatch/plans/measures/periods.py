@@ -1,9 +1,9 @@
 """When and how widely each measure was in force."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvewatch.functions.dates import Day
+from curvewatch.functions.dates import Day, day
 from curvewatch.operators.day_sets import collapse_days
 from curvewatch.operators.intervals import (
     END,
@@ -24,10 +24,12 @@ from curvewatch.sources.cases import country_continents, read_cases
 from curvewatch.sources.measures import (
     COUNTRY_MEASURE,
     OPEN_END,
+    is_sound_interval,
     listed_days,
     measure_intervals,
     read_measures,
     read_notices,
+    typed_measure_columns,
 )
 from curvewatch.sources.workspace import checkpoint
 
@@ -94,3 +96,24 @@ def measure_overlap_days(
     return overlaps.groupBy("measure_a", "measure_b").agg(
         F.sum("shared_days").alias("country_days"), F.count_distinct("country").alias("n_countries")
     )
+
+
+def measure_duration_curves(spark: SparkSession, data_dir: str, cut_off: Day = OPEN_END) -> DataFrame:
+    """The share of each measure's intervals that is still in force after each duration (Kaplan-Meier).
+
+    An interval that is open, or ends after the ``cut_off``, has lasted at least until then. It counts as
+    running, where taking it as lifted would make every measure look shorter than it is.
+    """
+    typed = read_measures(spark, data_dir).select(typed_measure_columns())
+    intervals = typed.where(is_sound_interval() & (F.col(START) <= day(cut_off))).distinct()
+    lifted = F.coalesce(F.col(END) <= day(cut_off), F.lit(False))
+    duration = F.datediff(F.least(END, day(cut_off)), START) + 1
+    # One row per measure and number of days, so the calendar bounds each window.
+    steps = intervals.groupBy("measure", duration.alias("duration_days")).agg(
+        F.count_if(lifted).alias("n_lifted"), F.count_if(~lifted).alias("n_running")
+    )
+    curve = Window.partitionBy("measure")
+    at_risk = F.sum(F.col("n_lifted") + F.col("n_running")).over(curve.orderBy(F.desc("duration_days")))
+    share = F.product(1 - F.col("n_lifted") / F.col("n_at_risk")).over(curve.orderBy("duration_days"))
+    counted = steps.select("measure", "duration_days", at_risk.alias("n_at_risk"), "n_lifted", "n_running")
+    return counted.withColumn("share_in_force", share)

@@ -7,7 +7,7 @@ from curvewatch.functions.dates import month_start
 from curvewatch.operators.ordering import number_rows
 from curvewatch.operators.quantiles import histogram_summary
 from curvewatch.operators.reshape import aggregate_each
-from curvewatch.operators.series import streak_runs
+from curvewatch.operators.series import in_date_order, interpolated, streak_runs
 from curvewatch.sources.mobility import (
     AREA,
     AREA_DAY,
@@ -23,6 +23,8 @@ from curvewatch.sources.stored import store
 
 # Spark pads the numbers in file names to five digits, so only this many files sort by name.
 _MAX_ORDERED_FILES = 100_000
+# A line that crosses zero can miss it by a rounding error of this size.
+_NEARLY_ZERO = 1e-9
 
 
 def mobility_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,6 +39,26 @@ def mobility_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str |
     return store(numbered, output_dir, "mobility_monthly_trend")
 
 
+def fill_mobility_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's daily means from its first date to its last, with absent and unreadable values interpolated.
+
+    ``estimated`` lists a row's interpolated categories. Nothing is extrapolated, so a category stays null
+    before its first readable value and after its last.
+    """
+    means = [F.avg(category).alias(category) for category in CATEGORIES]
+    reported = mobility_rows(read_mobility(spark, data_dir)).groupBy(*AREA_DAY).agg(*means)
+    n_absent = F.coalesce(F.datediff(F.lead("date").over(in_date_order(AREA)), "date") - 1, F.lit(0))
+    repeated = reported.withColumn("gap", n_absent).withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
+    observed = [F.when(F.col("later") == 0, F.col(category)).alias(category) for category in CATEGORIES]
+    days = repeated.select(*AREA, F.date_add("date", "later").alias("date"), *observed)
+    days = days.withColumns({f"filled_{category}": interpolated(category, AREA) for category in CATEGORIES})
+
+    filled = {category: F.col(f"filled_{category}") for category in CATEGORIES}
+    values = [F.when(F.abs(value) <= _NEARLY_ZERO, 0.0).otherwise(value).alias(name) for name, value in filled.items()]
+    estimated = [F.when(F.isnull(name) & filled[name].isNotNull(), name) for name in sorted(CATEGORIES)]
+    return days.select(*AREA_DAY, *values, F.array_compact(F.array(*estimated)).alias("estimated"))
+
+
 def low_mobility_spells(
     spark: SparkSession, data_dir: str, category: str = "retail_and_recreation", at_most: int = -40, min_days: int = 14
 ) -> DataFrame:

@@ -16,6 +16,14 @@ LAZY_JOBS = [
     for name, job in JOBS.items()
     if job.__module__.startswith("curvewatch.plans") and "output_dir" not in inspect.signature(job).parameters
 ]
+# Each of these broadcasts one table whose size follows the calendar.
+BROADCASTS_CALENDAR = {
+    "daily_cases_in_peak",
+    "daily_cases_in_envelope",
+    "mobility_after_threshold",
+    "case_rollup_report",
+    "cases_per_capita",
+}
 # Plan as for large inputs, where nothing is small enough to be broadcast by chance.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -34,8 +42,15 @@ def plan_of(spark, sample_dir, capsys):
 def test_no_plan_pairs_all_rows_or_calls_python_per_row(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    broadcasts_days = name in ("daily_cases_in_peak", "daily_cases_in_envelope", "mobility_after_threshold")
-    assert plan.count("BroadcastExchange") == broadcasts_days
+    assert plan.count("BroadcastExchange") == (name in BROADCASTS_CALENDAR)
+
+
+def test_mobility_coverage_sorts_nothing(plan_of):
+    assert "Sort" not in plan_of("mobility_coverage")
+
+
+def test_locations_are_not_shuffled_by_continent_in_the_rollup(plan_of):
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of("case_rollup_report"))
 
 
 @pytest.mark.parametrize(
@@ -64,7 +79,9 @@ def test_filters_reach_the_scan(plan_of, name, filters):
         ("rolling_weekly_cases", 3, 1),
         ("positivity_between_test_reports", 4, 1),
         ("case_growth_rates", 3, 1),
+        ("reproduction_numbers", 3, 1),
         ("date_coverage", 2, 2),
+        ("fill_mobility_gaps", 10, 3),
         ("top_mobility_change", 10, 3),
     ],
 )
