@@ -134,7 +134,7 @@ def _rank(document: Column, epoch: Column, seed: int) -> Column:
 
 
 def _cutoffs(sized: DataFrame, seed: int) -> DataFrame:
-    """The rank of the last document in each leaf's prefix.
+    """The highest rank that belongs to each leaf's prefix.
 
     The n ranks of a leaf are cut into sqrt(n) buckets. Their totals show in which one the prefix ends, and
     only that one is put in order, so no task sorts more than about sqrt(n) rows.
@@ -149,12 +149,12 @@ def _cutoffs(sized: DataFrame, seed: int) -> DataFrame:
         .where(F.col("missing").between(1, tokens))
         .select("path", "bucket", "missing")
     )
+    first_beyond = F.when(F.col("midpoint") > F.col("missing"), F.col("rank"))
     return (
         ranked.join(last_buckets, ["path", "bucket"])
         .groupBy("path", "missing", "rank")
         .agg(F.sum(tokens).alias("tokens"))
         .withColumn("midpoint", F.sum(tokens).over(leaf.orderBy("rank")) - tokens / 2)
-        .where(F.col("midpoint") <= F.col("missing"))
         .groupBy("path")
-        .agg(F.max("rank").alias("cutoff"))
+        .agg(F.coalesce(F.min(first_beyond) - 1, F.max("rank")).alias("cutoff"))
     )

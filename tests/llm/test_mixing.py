@@ -33,16 +33,15 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
     assert {"/".join(row.path): row.budget for row in allocated.collect()} == expected
 
 
-def test_a_leaf_gives_whole_epochs_and_the_closest_prefix_of_the_next(spark):
-    docs = spark.range(900).selectExpr("id AS doc_id", "'' AS text", "'en' AS lang", "'a' AS source", "1 + id % 9 AS n")
-    chosen = mix_sources(docs, LEVELS, F.col("n"), budget=4_500 + 1_234, seed=5).select("doc_id", "epoch").collect()
-    prefix, total = [], 0
+def test_each_leaf_gives_whole_epochs_and_the_closest_prefix_of_the_next(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "'' AS text", "id div 100 AS source", "1 + id % 100 AS n")
+    chosen = mix_sources(docs, [Level("source")], F.col("n"), budget=30 * (5_050 + 1_234), seed=5)
+    expected, totals = [(number, 0) for number in range(3_000)], Counter()
     for row in docs.orderBy(mixing._rank(F.xxhash64("doc_id", "text"), F.lit(1).cast("long"), 5)).collect():
-        if total + row.n / 2 > 1_234:
-            break
-        prefix.append((row.doc_id, 1))
-        total += row.n
-    assert sorted(chosen) == sorted([*((number, 0) for number in range(900)), *prefix])
+        totals[row.source] += row.n
+        if totals[row.source] - row.n / 2 <= 1_234:
+            expected.append((row.doc_id, 1))
+    assert sorted(chosen.select("doc_id", "epoch").collect()) == sorted(expected)
 
 
 def test_the_mixture_meets_its_weights_and_depends_only_on_the_seed(spark, monkeypatch):
