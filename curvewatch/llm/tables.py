@@ -6,14 +6,16 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from curvewatch.sources.schemas import Dataset, schema_of
 
+# Every operator accepts nulls in any column, so no file is checked for leaving one out.
 DOCUMENTS = Dataset(
     "documents",
     schema_of(doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType(), n_chars=LongType()),
+    sparse=True,
 )
-LABELS = Dataset("labels", schema_of(doc_id=LongType(), quality=IntegerType()))
-PAGES = Dataset("pages", schema_of(page_id=LongType(), url=StringType()))
+LABELS = Dataset("labels", schema_of(doc_id=LongType(), quality=IntegerType()), sparse=True)
+PAGES = Dataset("pages", schema_of(page_id=LongType(), url=StringType()), sparse=True)
 CONVERSATIONS = Dataset(
-    "conversations", schema_of(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType())
+    "conversations", schema_of(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType()), sparse=True
 )
 
 HELD_OUT_FOLD = 2
