@@ -6,7 +6,7 @@ import itertools
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from curvewatch.jobs import Job, all_jobs, bind_arguments, defaults, summary
 from curvewatch.plans.loading.store import open_store
@@ -16,8 +16,14 @@ from curvewatch.sources.stored import store
 STORE_PREFIX = "store:"
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands ``list``, ``describe``, ``run`` and ``questions``."""
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """The commands ``list``, ``describe`` and ``run``, and ``questions`` if that is one of the jobs."""
+
+    def job(name: str) -> Job:
+        if name not in jobs:
+            raise argparse.ArgumentTypeError(f"there is no job {name!r}; see the command 'list'")
+        return jobs[name]
+
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder of the raw datasets, catalog:DATABASE or store:FOLDER")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -27,24 +33,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curvewatch", description="Epidemic analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("describe", help="show what a job does and its parameters").add_argument("job", type=_job)
+    commands.add_parser("describe", help="show what a job does and its parameters").add_argument("job", type=job)
     run = commands.add_parser("run", parents=[common], help="run one job")
-    run.add_argument("job", type=_job)
+    run.add_argument("job", type=job)
     run.add_argument("--output", help="folder to store the result in")
     run.add_argument("--param", metavar="NAME=VALUE", help="a parameter of the job, as JSON or plain text", **parameter)
+    if "run_all_questions" not in jobs:
+        return parser
     questions = commands.add_parser("questions", parents=[common], help="answer the thirteen standard questions")
     questions.add_argument("--output", required=True, help="folder for the answers; a rerun resumes there")
     questions.add_argument("--param", metavar="QUESTION.NAME=VALUE", help="a parameter of one question", **parameter)
-    questions.set_defaults(job=all_jobs()["run_all_questions"])
+    questions.set_defaults(job=jobs["run_all_questions"])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one command on the given jobs, by default all epidemic ones, and return its exit status."""
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     if options.command == "list":
-        _list_jobs()
+        _list_jobs(jobs)
         return 0
     if options.command == "describe":
         _describe(options.job)
@@ -77,12 +86,6 @@ def _run(options: argparse.Namespace, arguments: dict[str, object]) -> None:
     result.show(options.show, truncate=40)
 
 
-def _job(name: str) -> Job:
-    if name not in all_jobs():
-        raise argparse.ArgumentTypeError(f"there is no job {name!r}; see 'curvewatch list'")
-    return all_jobs()[name]
-
-
 def _assignment(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -101,10 +104,10 @@ def _question_arguments(assignments: Sequence[tuple[str, object]]) -> dict[str,
     return {"parameters": parameters}
 
 
-def _list_jobs() -> None:
-    for module, jobs in itertools.groupby(all_jobs().values(), key=lambda job: job.__module__):
+def _list_jobs(jobs: Mapping[str, Job]) -> None:
+    for module, members in itertools.groupby(jobs.values(), key=lambda job: job.__module__):
         print(module)
-        for job in jobs:
+        for job in members:
             print(f"  {job.__name__:<34}{summary(job)}")
 
 

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +20,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs |= {name: value for name, value in vars(module).items() if _is_job(value, found.name)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: value for name, value in vars(module).items() if _is_job(value, module.__name__)}
+
+
 def summary(job: Job) -> str:
     """The first line of a job's documentation."""
     return inspect.getdoc(job).splitlines()[0].replace("``", "`")

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from curvewatch import cli
 from curvewatch.crosscheck import crosscheck_sql
 from curvewatch.plans.cases.waves import enrich_case_series
