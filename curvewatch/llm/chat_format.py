@@ -110,7 +110,9 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int | None = None
+) -> DataFrame:
     """One row per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The result has ``conv_id``, the ``formatted`` text, the ``loss_spans`` (``start`` from 0 and ``length``,
@@ -119,23 +121,26 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
     null role or text is empty, rows without an id form one conversation, and other columns are ignored.
 
     Turns are escaped where they lie, and meet only to be joined: a conversation is one training example,
-    so it must fit into a row. The job fails rather than return a text that does not read back.
+    so it must fit into a row. With ``turns_per_part``, each run of that many turn numbers is an example of
+    its own, numbered in ``part``. The job fails rather than return a text that does not read back.
     """
     role, text, frame = F.col("role"), F.col("text"), F.col("frame")
     attempts = [template.render(role, text, escaping) for escaping in Escaping]
     source = F.array(_turn(role, text))
     faithful = [F.when(template.parse(F.concat(F.lit(template.begin), each)) == source, each) for each in attempts]
     rendered = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    rendered = rendered.withColumn("frame", F.coalesce(*faithful))
+    rendered, example = rendered.withColumn("frame", F.coalesce(*faithful)), ["conv_id"]
+    if turns_per_part:
+        rendered, example = rendered.withColumn("part", F.floor(F.col("turn") / turns_per_part)), ["conv_id", "part"]
 
     so_far = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy(example)
         .orderBy(F.asc_nulls_last("turn"), role, text)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     size = F.octet_length(frame)
     placed = rendered.withColumn("offset", _n_bytes(template.begin) + F.sum(size).over(so_far) - size)
-    joined = placed.groupBy("conv_id").agg(
+    joined = placed.groupBy(example).agg(
         F.sort_array(F.collect_list(F.struct("offset", frame, _turn(role, text).alias("source")))).alias("turns"),
         F.sort_array(F.collect_list(_loss_span(template, role, F.col("offset"), size))).alias("loss_spans"),
         F.count_if(frame != attempts[0]).alias("n_escaped"),
@@ -143,7 +148,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
     formatted = F.concat(F.lit(template.begin), F.array_join("turns.frame", ""))
     complaint = F.format_string("conversation %s does not read back under this template", "conv_id")
     proven = F.when(template.parse(formatted) == F.col("turns.source"), formatted).otherwise(F.raise_error(complaint))
-    return joined.select("conv_id", proven.alias("formatted"), "loss_spans", "n_escaped")
+    return joined.select(*example, proven.alias("formatted"), "loss_spans", "n_escaped")
 
 
 def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplate = INSTRUCT) -> Column:

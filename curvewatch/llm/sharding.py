@@ -100,9 +100,11 @@ def _receiving_part(serial: Column, partition_sizes: np.ndarray, part_sizes: np.
             parts = np.empty(len(serials), np.int32)
             for partition in np.unique(partitions):
                 if partition != drawn_for:
-                    drawn_for, ends = partition, matrix_row(partition, partition_sizes, part_sizes.ravel(), seed).cumsum()
+                    ends = matrix_row(partition, partition_sizes, part_sizes.ravel(), seed).cumsum()
+                    drawn_for = partition
                 here = partitions == partition
                 parts[here] = np.searchsorted(ends, positions[here], side="right")
-            yield pa.StructArray.from_arrays([parts // part_sizes.shape[1], first_slots[parts]], ["shard", "first_slot"])
+            shards = parts // part_sizes.shape[1]
+            yield pa.StructArray.from_arrays([shards, first_slots[parts]], ["shard", "first_slot"])
 
     return address(serial)

@@ -69,7 +69,7 @@ def group_near_duplicates(
     link like any others. Rows with a null id take part, and a group of only such rows has a null id.
     """
     marked = checkpoint(docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint")))
-    return _with_first_of_group(marked, "doc_id", max_distance, shard_size).toDF("doc_id", "fingerprint", "component_id")
+    return _with_first_of_group(marked, "doc_id", max_distance, shard_size).withColumnRenamed("first", "component_id")
 
 
 def drop_near_duplicates(

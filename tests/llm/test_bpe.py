@@ -54,6 +54,11 @@ def test_every_assigned_character_is_cut_as_in_the_library(vocabulary, library):
     assert ids_of(Encoder(vocabulary), text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_another_kind_of_tokenizer_is_refused():
+    with pytest.raises(ValueError, match="not a plain byte-level BPE"):
+        load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def test_special_tokens_can_be_ordinary_text(vocabulary):
     assert ids_of(Encoder(vocabulary), "<|endoftext|>") == [50_256]
     assert 50_256 not in ids_of(Encoder(vocabulary, match_special=False), "<|endoftext|>")

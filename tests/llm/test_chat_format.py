@@ -47,7 +47,7 @@ def test_hostile_turns_read_back(spark, template):
         return "".join(draw.choices(scraps, k=draw.randint(0, 6)))
 
     roles = ["user", "assistant", "system"]
-    talks = {number: [(draw.choice([*roles, noise()]), noise()) for _ in range(1 + number % 5)] for number in range(400)}
+    talks = {n: [(draw.choice([*roles, noise()]), noise()) for _ in range(1 + n % 5)] for n in range(400)}
     talks[-1] = [("assistant", text) for text in [*ODD_TEXTS[1:], "<[=" * 100_000]]
     rows = [(number, index, *turn) for number, turns in talks.items() for index, turn in enumerate(turns)]
     result = read_back(spark, draw.sample(rows, len(rows)), template)
@@ -64,6 +64,13 @@ def test_nulls_ties_and_repeats(spark):
     assert read_back(spark, []) == {}
 
 
+def test_a_long_conversation_can_be_divided_into_parts(spark):
+    turns = spark.range(5).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
+    parts = format_conversations(turns, turns_per_part=2)
+    learned = parts.select("part", text_under_loss(F.col("formatted"), F.col("loss_spans")))
+    assert sorted(learned.collect()) == [(0, "01"), (1, "23"), (2, "4")]
+
+
 def test_parsing_stops_where_the_grammar_breaks(spark):
     texts = ["<s>[INST]a[/INST]?[INST]b[/INST]", "[INST]a[/INST]", "<s>[INST]a</s>"]
     parsed = spark.range(1).select(*[INSTRUCT.parse(F.lit(text)) for text in texts]).first()
