@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the in
 last return their input's columns unchanged, whatever those are called. An empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from curvewatch.llm.quality_rules import keep_passing
 from curvewatch.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, standard_levels, standard_vocabulary
 from curvewatch.llm.simhash import drop_near_duplicates
 from curvewatch.llm.tables import DOCUMENTS
+from curvewatch.session import build_session
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.workspace import output_folder
 
@@ -73,3 +76,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    options = parser.parse_args()
+    tokens = run(build_session(options.local), options.input, options.output)
+    tokens.groupBy("lang").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens")).show()
