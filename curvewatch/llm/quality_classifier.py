@@ -80,7 +80,7 @@ class Discriminant:
     the diagonal of the overall variances, which keeps it invertible however few examples there are.
     """
 
-    def __init__(self, classes: dict[int, Moments], pooling: float = 0.1, shrinkage: float = 0.3):
+    def __init__(self, classes: dict[int, Moments], pooling: float = 0.25, shrinkage: float = 0.05):
         if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
             raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
         total = sum(each.count for each in classes.values())
