@@ -43,13 +43,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     counted = dict(permuted.groupBy(F.shiftright(serial, _POSITION_BITS)).count().collect())
     partition_sizes = np.array([counted.get(index, 0) for index in range(max(counted, default=0) + 1)])
 
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With as many receivers as senders, a task gets no more than a partition's worth, however the session is set.
+    n_tasks = max(len(partition_sizes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard_sizes = _split_evenly(partition_sizes.sum(), n_shards)
     part_sizes = _split_evenly(shard_sizes[:, None], math.ceil(PARTS_PER_TASK * n_tasks / n_shards))
     addressed = permuted.withColumn(part, _receiving_part(F.col(serial), partition_sizes, part_sizes, seed))
     received = Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("receive"), serial), serial)
     slot = F.col(part)["first_slot"] + F.row_number().over(received) - 1
-    return addressed.withColumns({"shard": F.col(part)["shard"], "slot": slot}).drop(serial, part)
+    exchanged = addressed.repartition(n_tasks, part)
+    return exchanged.withColumns({"shard": F.col(part)["shard"], "slot": slot}).drop(serial, part)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
