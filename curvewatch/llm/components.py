@@ -12,13 +12,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until
     every component is a star, which takes few rounds even for a long chain. A node's neighbours are only
-    aggregated and joined, never gathered, so one node may have any number of them.
+    aggregated and joined, never gathered, so one node may have any number of them. Aggregates are
+    checkpointed before a join, because Spark splits a hot key only where it shuffles both sides.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     links = checkpoint(ordered.where(node != root).distinct())
     while True:
-        smallest = links.groupBy("node").agg(F.min(root).alias("least")).toDF("root", "least")
+        smallest = checkpoint(links.groupBy("node").agg(F.min(root)).toDF("root", "least"))
         lifted = links.join(smallest, "root", "left").select(
             node, F.coalesce(least, root).alias("root"), least.isNotNull().alias("moved")
         )

@@ -45,7 +45,9 @@ def sample_signatures(
     if n_samples < 1:
         raise ValueError("n_samples must be positive")
     kept = F.struct(*[name for name in keep if name.lower() != "signature"])
-    listed = docs.select(kept.alias("row"), terms.alias("terms")).withColumn("content", F.xxhash64("terms"))
+    # Repeated rows are sampled as one, but only within a partition, so that no task has to restore them all.
+    content = F.xxhash64("terms", F.spark_partition_id())
+    listed = docs.select(kept.alias("row"), terms.alias("terms")).withColumn("content", content)
     exploded = listed.select("row", "content", F.posexplode_outer("terms").alias("index", "entry"))
     weight = F.col("entry.weight").cast("double")
     weighted = exploded.select(

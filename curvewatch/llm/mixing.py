@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from curvewatch.llm.columns import unused_name
 from curvewatch.sources.workspace import checkpoint
 
-# A table of leaves is broadcast up to this size, and joined by a shuffle beyond it.
+# A table of leaves is broadcast up to this size. Beyond it, only leaves with more than the given share of
+# the documents are, which bounds their number. All others are small enough to be joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
+HOT_SHARE = 1e-4
 _LEAF_OVERHEAD_BYTES = 128
 
 
@@ -68,24 +70,26 @@ def mix_sources(
     sized = checkpoint(docs.select(path.alias("path"), document.alias("document"), tokens.cast("long").alias("tokens")))
     sized = sized.where(F.col("tokens") > 0)
     supply = sized.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n_docs"))
-    leaves = allocate_budget(checkpoint(supply), levels, budget, max_epochs).select(
-        "path",
-        F.expr("budget div supply").alias("full_epochs"),
-        (F.col("budget") % F.col("supply")).alias("remainder"),
-        F.ceil(F.sqrt("n_docs")).alias("n_buckets"),
-    )
-    leaves = checkpoint(leaves)
-    leaf_bytes = leaves.agg(F.sum(F.octet_length(F.concat_ws("", "path")) + _LEAF_OVERHEAD_BYTES)).first()[0] or 0
-    join_hint = "broadcast" if leaf_bytes <= MAX_BROADCAST_BYTES else "merge"
-
+    leaves = checkpoint(allocate_budget(checkpoint(supply), levels, budget, max_epochs))
+    leaf_bytes = F.octet_length(F.concat_ws("", "path")) + _LEAF_OVERHEAD_BYTES
+    n_docs, n_bytes = (total or 0 for total in leaves.agg(F.sum("n_docs"), F.sum(leaf_bytes)).first())
     name = unused_name(docs, "leaf")
-    cutoffs = _cutoffs(sized.join(leaves.hint(join_hint), "path"), seed)
-    plans = checkpoint(leaves.join(cutoffs, "path", "left").select(F.struct("*").alias(name)))
     leaf = F.col(name)
+
+    def with_leaf(rows: DataFrame, own_path: Column, table: DataFrame) -> DataFrame:
+        table, same = table.select(F.struct("*").alias(name)), own_path == leaf["path"]
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), same)
+        hot = F.broadcast(table.where(leaf["n_docs"] > HOT_SHARE * n_docs))
+        return rows.join(hot, same).union(rows.join(hot, same, "left_anti").join(table, same))
+
+    leaves = leaves.withColumns({"full_epochs": F.expr("budget div supply"), "remainder": F.expr("budget % supply")})
+    cutoffs = _cutoffs(with_leaf(sized, F.col("path"), leaves).select("document", "tokens", f"{name}.*"), seed)
+    planned = with_leaf(docs, path, checkpoint(leaves.join(cutoffs, "path", "left")))
     in_prefix = _rank(document, leaf["full_epochs"], seed) <= leaf["cutoff"]
     uses = F.when(tokens > 0, leaf["full_epochs"] + F.when(in_prefix, 1).otherwise(0)).cast("int")
     epochs = F.transform(F.array_repeat(F.lit(0), uses), lambda _, index: index)
-    return docs.join(plans.hint(join_hint), path == leaf["path"]).withColumn(epoch, F.explode(epochs)).drop(name)
+    return planned.withColumn(epoch, F.explode(epochs)).drop(name)
 
 
 def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float) -> DataFrame:
@@ -140,7 +144,7 @@ def _cutoffs(sized: DataFrame, seed: int) -> DataFrame:
     only that one is put in order, so no task sorts more than about sqrt(n) rows.
     """
     ranked = sized.withColumn("rank", _rank(F.col("document"), F.col("full_epochs"), seed))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") / 2.0**63 * F.col("n_buckets")))
+    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") / 2.0**63 * F.ceil(F.sqrt("n_docs"))))
     tokens, leaf = F.col("tokens"), Window.partitionBy("path")
     last_buckets = (
         ranked.groupBy("path", "remainder", "bucket")

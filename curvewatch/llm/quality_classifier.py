@@ -112,7 +112,7 @@ class Discriminant:
 def class_moments(described: DataFrame, labels: DataFrame, width: int = len(STATISTICS)) -> dict[int, Moments]:
     """The moments of each class, from rows of ``doc_id`` and ``statistics`` and of ``doc_id`` and ``quality``.
 
-    A repeated label counts once. Labels other than 0 and 1, and those that contradict each other, are ignored.
+    A repeated row or label counts once. Labels other than 0 and 1, and contradictory ones, are ignored.
     """
     agreed = (
         labels.where(F.col("quality").isin(POOR, GOOD))
@@ -122,7 +122,7 @@ def class_moments(described: DataFrame, labels: DataFrame, width: int = len(STAT
     )
     values = [F.col("statistics")[index] for index in range(width)]
     products = [left * right for left, right in combinations_with_replacement(values, 2)]
-    examples = described.select("doc_id", "statistics").join(agreed, "doc_id")
+    examples = described.select("doc_id", "statistics").distinct().join(agreed, "doc_id")
     summary = examples.groupBy("label").agg(F.count("*"), F.array(*map(F.avg, values)), F.array(*map(F.avg, products)))
     classes = {}
     for label, count, means, mean_products in sorted(summary.collect()):

@@ -130,8 +130,9 @@ def _with_first_of_group(marked: DataFrame, key: str, max_distance: int, shard_s
     roots = connected_components(near_pairs(distinct, max_distance, shard_size, spanning=True))
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-    return marked.join(firsts, "fingerprint").select(key, "fingerprint", "first")
+    # The checkpoint lets Spark split the join where one group is very large.
+    firsts = checkpoint(rooted.groupBy("root").agg(F.min("first").alias("first")))
+    return marked.join(rooted.drop("first").join(firsts, "root"), "fingerprint").select(key, "fingerprint", "first")
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -58,6 +58,7 @@ def test_the_mixture_meets_its_weights_and_depends_only_on_the_seed(spark, monke
     assert words == pytest.approx({("en", 0): 3_000, ("en", 1): 3_000, ("de", 0): 1_000, ("de", 1): 1_000}, abs=3.5)
     assert mixed != drawn(docs, 2)
     monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(mixing, "HOT_SHARE", 0.25)
     assert mixed == drawn(docs.repartition(11), 1)
 
 
