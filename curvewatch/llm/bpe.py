@@ -6,6 +6,7 @@ not depend on the data.
 
 import heapq
 import json
+import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,15 @@ from curvewatch.sources.schemas import schema_of
 # The pieces into which byte-level tokenizers cut a text. No merge crosses from one to the next.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that came after Unicode 16. The ``tokenizers`` library takes them for symbols.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # A task remembers the ids of this many pieces of up to this many characters.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 32
@@ -151,6 +161,9 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary, match_special: bool = True):
         self._vocabulary, self._piece = vocabulary, regex.compile(PIECE)
+        newer = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
+        # Testing one wide range first lets the search pass quickly over ordinary text.
+        self._newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True) if match_special else []
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
 
@@ -167,9 +180,15 @@ class Encoder(dict):
         """The ids of a text as little-endian 32-bit integers."""
         parts = self._special.split(text) if self._special else [text]
         parts[1::2] = [struct.pack("<I", self._vocabulary.special_ids[token]) for token in parts[1::2]]
-        parts[::2] = [b"".join(map(self.__getitem__, self._piece.findall(plain))) for plain in parts[::2]]
+        parts[::2] = [b"".join(map(self.__getitem__, self._pieces(plain))) for plain in parts[::2]]
         return b"".join(parts)
 
+    def _pieces(self, text: str) -> list[str]:
+        as_symbols, n_newer = self._newer.subn("?", text)
+        if not n_newer:
+            return self._piece.findall(text)
+        return [text[piece.start() : piece.end()] for piece in self._piece.finditer(as_symbols)]
+
 
 class Decoder:
     """Joins the vocabulary's strings."""

@@ -2,8 +2,6 @@
 
 import os
 import random
-import sys
-import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -48,9 +46,9 @@ def test_awkward_texts_encode_as_in_the_library(vocabulary, library, monkeypatch
     assert len(encoder) <= 50
 
 
-def test_every_assigned_character_is_cut_as_in_the_library(vocabulary, library):
-    known = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) not in "Cn Co Cs"]
-    text = "".join(f"{character}'s" for character in known)
+def test_every_character_is_cut_as_in_the_library(vocabulary, library):
+    planes_in_use = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    text = "".join(f"{chr(code)}'s" for code in planes_in_use)
     assert ids_of(Encoder(vocabulary), text) == library.encode(text, add_special_tokens=False).ids
 
 
