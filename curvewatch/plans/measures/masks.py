@@ -46,7 +46,7 @@ def _read_mandates(spark: SparkSession, data_dir: str, measure: str) -> DataFram
 def continent_peaks(mandates: DataFrame, reports: DataFrame, continent: str, open_end: Day) -> DataFrame:
     """The periods in which the most raw intervals of one measure were in force in a continent's countries."""
     changes = net_changes(boundaries(measure_intervals(mandates, open_end), COUNTRY_MEASURE), COUNTRY_MEASURE)
-    return peak_periods(in_continent(changes, reports, continent), ["measure"]).drop("measure")
+    return peak_periods(in_continent(changes, reports, continent, few_per_country=True), ["measure"]).drop("measure")
 
 
 def daily_cases_in_periods(
@@ -65,7 +65,8 @@ def countries_with_measure(
 ) -> DataFrame:
     """The countries of the continent with any measure whose code contains the keyword, whatever its dates."""
     matching = read_measures(spark, data_dir).where(contains_keyword(F.col("measure"), keyword))
-    return in_continent(matching.select("country").distinct(), read_cases(spark, data_dir), continent)
+    countries = matching.select("country").distinct()
+    return in_continent(countries, read_cases(spark, data_dir), continent, few_per_country=True)
 
 
 def stage_mask_intervals(

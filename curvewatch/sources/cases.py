@@ -61,7 +61,12 @@ def country_continents(reports: DataFrame) -> DataFrame:
     return reports.where(has_continent()).select(F.col("location").alias("country"), "continent").distinct()
 
 
-def in_continent(rows: DataFrame, reports: DataFrame, continent: str) -> DataFrame:
-    """The rows whose ``country`` has a case report in the continent, each once however many it has."""
-    countries = reports.where(has_continent() & (F.col("continent") == continent)).select("location").distinct()
-    return rows.join(countries.toDF("country"), "country", "left_semi")
+def in_continent(rows: DataFrame, reports: DataFrame, continent: str, few_per_country: bool = False) -> DataFrame:
+    """The rows whose ``country`` has a case report in the continent, each once however many it has.
+
+    Spark splits a hot country only if the join shuffles both sides itself. Rows that are ``few_per_country``
+    do not need that, and save a shuffle.
+    """
+    placed = reports.where(has_continent() & (F.col("continent") == continent))
+    countries = placed.select("location").distinct().toDF("country") if few_per_country else country_continents(placed)
+    return rows.join(countries, "country", "left_semi")
