@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType
 
-from curvewatch.llm.columns import limit_arrow_batches, or_empty, with_fields
+from curvewatch.llm.batches import limit_arrow_batches
+from curvewatch.llm.columns import or_empty, with_fields
 from curvewatch.sources.schemas import schema_of
 
 # The pieces into which byte-level tokenizers cut a text. No merge crosses from one to the next.

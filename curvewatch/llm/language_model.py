@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from curvewatch.llm.automaton import END, BackoffAutomaton, Ngrams, index_ngrams
+from curvewatch.llm.batches import limit_arrow_batches
 from curvewatch.llm.bits import pack, unpack
-from curvewatch.llm.columns import limit_arrow_batches, or_empty
+from curvewatch.llm.columns import or_empty
 from curvewatch.sources.schemas import schema_of
 from curvewatch.sources.workspace import checkpoint
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from curvewatch.llm.columns import map_texts
+from curvewatch.llm.batches import map_texts
 from curvewatch.llm.text_profile import TextProfile
 
 POOR, GOOD = 0, 1

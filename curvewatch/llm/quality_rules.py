@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
-from curvewatch.llm.columns import map_texts, with_fields
+from curvewatch.llm.batches import map_texts
+from curvewatch.llm.columns import with_fields
 from curvewatch.llm.text_profile import TextProfile
 from curvewatch.sources.schemas import schema_of
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from curvewatch.llm.columns import map_texts, unused_name
+from curvewatch.llm.batches import map_texts
+from curvewatch.llm.columns import unused_name
 from curvewatch.llm.components import as_stars, connected_components
 from curvewatch.llm.vantage_tree import HammingIndex, VantageTree, depth_for
 from curvewatch.sources.workspace import checkpoint

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from curvewatch.sources.schemas import Dataset, schema_of
 
-# Every operator accepts nulls in any column, so no file is checked for leaving one out.
+# Every operator accepts nulls in any column, so a file may also leave one out.
 DOCUMENTS = Dataset(
     "documents",
     schema_of(doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType(), n_chars=LongType()),

@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -53,5 +55,7 @@ def test_written_shards_read_back_and_are_not_replaced(spark, output_dir):
     sharded = shuffle_into_shards(spark.range(100), 3)
     write_shards(sharded, output_dir)
     assert sorted(spark.read.parquet(output_dir).select(*sharded.columns).collect()) == sorted(sharded.collect())
+    files = [pq.read_table(path)["slot"].to_pylist() for path in Path(output_dir).rglob("*.parquet")]
+    assert all(slots == sorted(slots) for slots in files)
     with pytest.raises(AnalysisException):
         write_shards(sharded, output_dir)
