@@ -69,9 +69,11 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     A JSON document may leave out all fields but the required ones.
     """
     source, source_format = locate(spark, data_dir, dataset)
-    if source_format == "parquet":
+    if source_format == "parquet" and not dataset.sparse:
         return _read_parquet(spark, source, dataset)
-    if source_format == "frame":
+    if source_format == "parquet":
+        rows = spark.read.parquet(source, mergeSchema=True)
+    elif source_format == "frame":
         rows = data_dir[source]
     elif source_format == "table":
         rows = spark.table(source)
@@ -103,7 +105,7 @@ def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame
     stored = _stored_types(sample)
     as_declared = not stored or all(stored.get(field.name) == to_arrow_type(field.dataType) for field in dataset.schema)
     rows = (spark.read.schema(dataset.schema) if as_declared else spark.read).parquet(path)
-    if stored and not dataset.sparse and location.is_folder():
+    if stored and location.is_folder():
         # A partition column is in the names of folders, not in the files.
         in_files = [name for name in dataset.schema.names if f"/{name}=" not in str(sample).lower()]
         _check_every_file(spark, path, [field for field in rows.schema if field.name.lower() in in_files], dataset)

@@ -1,6 +1,7 @@
 """Reading raw datasets, and storing tables safely."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,6 +66,16 @@ def test_one_file_that_lacks_a_column_is_named(spark, tmp_path, name, column, fa
         read_dataset(spark, str(tmp_path), DATASETS[name])
 
 
+def test_some_files_of_a_sparse_dataset_may_lack_a_column_but_not_all(spark, tmp_path):
+    sparse, table = replace(CASE_REPORTS, sparse=True), as_table("case_reports", [report("A", "04-01", 3)])
+    (tmp_path / "case_reports.parquet").mkdir()
+    pq.write_table(table.drop_columns("new_cases"), tmp_path / "case_reports.parquet/a.parquet")
+    with pytest.raises(SchemaError, match="new_cases"):
+        read_dataset(spark, str(tmp_path), sparse)
+    pq.write_table(table, tmp_path / "case_reports.parquet/b.parquet")
+    assert rows_of(read_dataset(spark, str(tmp_path), sparse).select("new_cases")) == [(None,), (3,)]
+
+
 def test_json_with_other_field_names_is_refused(spark, tmp_path, output_dir):
     (tmp_path / "case_reports.json").write_text(json.dumps({"country": "A", "day": "2020-04-01"}))
     with pytest.raises(SchemaError, match="lacks the column.* location, date"):

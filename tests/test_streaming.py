@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from curvewatch.jobs import all_jobs
 from curvewatch.sources.schemas import CASE_REPORTS
-from curvewatch.sources.stored import StoredTable
+from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.streaming import cases, mobility, revisions
 from curvewatch.streaming.inputs import stream_dataset
 from tests.messy_data import messy_datasets
@@ -139,6 +139,18 @@ def test_either_side_of_a_match_may_come_first(after):
     assert matches == [("A", on(date), 20_001, -5, -5, -5) for date in ("04-01", "04-02")]
 
 
+def test_matches_are_found_with_adaptive_execution_so_that_hot_keys_split(after, monkeypatch):
+    apply, adaptive = MergingTable.apply, []
+
+    def watched_apply(table, changes, number):
+        adaptive.append(changes.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        apply(table, changes, number)
+
+    monkeypatch.setattr(MergingTable, "apply", watched_apply)
+    after(mobility.stream_mobility_above_threshold, mobility_reports=[], case_reports=[])
+    assert adaptive == ["true", "true"]
+
+
 def test_replaced_and_withdrawn_revisions_leave_no_trace(after):
     job = revisions.stream_revised_daily_cases
     first = [revision(1, "08-14 10:00", "A", "04-01", 5), revision(2, "08-14 10:00", "B", "04-02", 6)]
