@@ -12,6 +12,7 @@ from curvewatch.sources.readers import FILE_FORMATS, READ_OPTIONS, conform, loca
 from curvewatch.sources.schemas import Dataset
 
 DEFAULT_BATCHES = 3
+_MIN_ROWS_PER_FILE = 50_000
 # A long backlog takes more batches than asked for, so that a stop loses little work.
 _MAX_FILES_PER_CORE = 8
 
@@ -22,7 +23,7 @@ def stream_dataset(
     """Stream a dataset with its declared schema, working off the files present in about ``batches`` batches.
 
     A folder of files, even an empty one, and a catalog table are watched where they lie. A file stream can
-    neither watch nor divide a lone file, so that is first split into ``batches`` files below ``folder``.
+    neither watch nor divide a lone file, so that is first split into several files below ``folder``.
     """
     source, source_format = locate(spark, data_dir, dataset)
     if source_format not in FILE_FORMATS:
@@ -55,12 +56,15 @@ def _paced(spark: SparkSession, n_files: int, batches: int) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", min(math.ceil(n_files / batches), most) or most)
 
 
-def _split(rows: DataFrame, fingerprint: str, folder: StoragePath, n_files: int) -> None:
+def _split(rows: DataFrame, fingerprint: str, folder: StoragePath, batches: int) -> None:
     """Split a file's rows unless that state of it has been split. Splitting it twice only adds duplicates."""
     receipt = folder / f"_{hashlib.sha256(fingerprint.encode()).hexdigest()}"
-    if not receipt.exists():
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(str(folder), mode="append")
-        receipt.create_text(fingerprint)
+    if receipt.exists():
+        return
+    per_batch = math.ceil(rows.count() / batches)
+    files_per_batch = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, per_batch // _MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(str(folder), mode="append")
+    receipt.create_text(fingerprint)
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

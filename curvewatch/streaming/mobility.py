@@ -18,17 +18,18 @@ from curvewatch.streaming.live import LiveResult, accumulated
 
 
 def _readings(reports: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Country, date and typed values. A SHA-256 ``digest`` of the other columns as stored tells copies apart."""
+    """Country, date and typed values. The text of all other columns, ``as_stored``, tells copies apart."""
     as_stored = F.to_json(F.array(*[name for name in MOBILITY_REPORTS.schema.names if name not in COUNTRY_DAY]))
     values = [parse_percent(raw_value(category)).alias(category) for category in categories]
-    return reports.select(*COUNTRY_DAY, *values, F.unhex(F.sha2(as_stored, 256)).alias("digest"))
+    return reports.select(*COUNTRY_DAY, *values, as_stored.alias("as_stored"))
 
 
 def live_sliding_means(reports: DataFrame, path: str, category: str = "workplaces", days: int = 7) -> LiveResult:
     """A category's mean per country over every window of ``days`` days of a stream of raw mobility rows.
 
     A batch is summed per day before it is spread over its windows, so no row is handled ``days`` times.
-    The windows' counts and totals are then added to the stored ones.
+    The windows' counts and totals are then added to the stored ones. To know copies, the state keeps a
+    SHA-256 digest of each row in place of its names and texts.
     """
 
     def amounts(batch: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def live_sliding_means(reports: DataFrame, path: str, category: str = "workplace
     def means(windows: DataFrame) -> DataFrame:
         return windows.withColumn(category, F.col("total") / F.col("n_values")).drop("total")
 
-    new_rows = first_deliveries(_readings(reports.where(is_readable(category)), [category]))
-    return accumulated(new_rows.drop("digest"), path, ["country_region", "window_start"], amounts, means)
+    readings = _readings(reports.where(is_readable(category)), [category])
+    new_rows = first_deliveries(readings.withColumn("as_stored", F.unhex(F.sha2("as_stored", 256))))
+    return accumulated(new_rows.drop("as_stored"), path, ["country_region", "window_start"], amounts, means)
 
 
 def live_mobility_above_threshold(
@@ -55,18 +57,16 @@ def live_mobility_above_threshold(
     spark, key = mobility.sparkSession, list(COUNTRY_DAY)
     seen, matches = DatedHistory(spark, f"{path}/seen"), MergingTable(spark, f"{path}/matches")
 
-    def matched(days: DataFrame, readings: DataFrame) -> DataFrame:
-        totals = days.where(F.isnull("digest")).select(*key, "total_cases")
-        return totals.join(readings.where(F.isnotnull("digest")).select(*key, *EVERYDAY_CATEGORIES), key)
-
     def write(batch: DataFrame, number: int | None) -> None:
-        new = checkpoint(batch.distinct())
-        old = new.limit(0)
+        rows = checkpoint(batch.distinct()).withColumn("is_new", F.lit(True))
         if seen.table.exists():
-            old = checkpoint(seen.matching(new.select(*key).distinct()).select(*new.columns))
-            new = checkpoint(new.subtract(old))
-        matches.apply(concatenate(matched(concatenate(old, new), new), matched(new, old)), number)
-        seen.add(new, number)
+            earlier = seen.matching(rows.select(*key).distinct()).withColumn("is_new", F.lit(False))
+            merged = concatenate(rows, earlier).groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+            rows = checkpoint(merged)
+        totals = rows.where(F.isnull("as_stored")).select(*key, "total_cases", F.col("is_new").alias("new_total"))
+        readings = rows.where(F.isnotnull("as_stored")).select(*key, *EVERYDAY_CATEGORIES, "is_new")
+        matches.apply(totals.join(readings, key).where("new_total OR is_new").drop("new_total", "is_new"), number)
+        seen.add(rows.where("is_new").drop("is_new"), number)
 
     days_above = reports.where(F.col("total_cases") > above).withColumnRenamed("location", "country_region")
     national = _readings(mobility.where(is_national()), EVERYDAY_CATEGORIES)
