@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewatch.llm.lookups import look_up
 from curvewatch.sources.workspace import checkpoint
 
 
@@ -12,15 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until
     every component is a star, which takes few rounds even for a long chain. A node's neighbours are only
-    aggregated and joined, never gathered, so one node may have any number of them. Aggregates are
-    checkpointed before a join, because Spark splits a hot key only where it shuffles both sides.
+    aggregated and joined in slices, never gathered, so one node may have any number of them.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     links = checkpoint(ordered.where(node != root).distinct())
     while True:
-        smallest = checkpoint(links.groupBy("node").agg(F.min(root)).toDF("root", "least"))
-        lifted = links.join(smallest, "root", "left").select(
+        smallest = links.groupBy("node").agg(F.min(root)).toDF("root", "least")
+        lifted = look_up(links, smallest, "root").select(
             node, F.coalesce(least, root).alias("root"), least.isNotNull().alias("moved")
         )
         lifted = checkpoint(lifted)
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = checkpoint(lifted.groupBy("node").agg(F.min(root).alias("least"), unsettled.alias("unsettled")))
         if smallest.where("unsettled").isEmpty():
             return links
-        handed_over = lifted.join(smallest, "node").where(root != least).select(root, least)
+        handed_over = look_up(lifted, smallest, "node").where(root != least).select(root, least)
         links = checkpoint(smallest.select(node, least.alias("root")).union(handed_over).distinct())
 
 

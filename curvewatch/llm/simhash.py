@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 from curvewatch.llm.batches import map_texts
 from curvewatch.llm.columns import unused_name
 from curvewatch.llm.components import as_stars, connected_components
+from curvewatch.llm.lookups import look_up
 from curvewatch.llm.vantage_tree import HammingIndex, VantageTree, depth_for
 from curvewatch.sources.workspace import checkpoint
 
@@ -126,14 +127,18 @@ def near_pairs(
 
 
 def _with_first_of_group(marked: DataFrame, key: str, max_distance: int, shard_size: int) -> DataFrame:
-    """The ``key`` and ``fingerprint`` of each row, and the smallest key in its group as ``first``."""
-    distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min(key).alias("first")))
-    roots = connected_components(near_pairs(distinct, max_distance, shard_size, spanning=True))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    # The checkpoint lets Spark split the join where one group is very large.
-    firsts = checkpoint(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return marked.join(rooted.drop("first").join(firsts, "root"), "fingerprint").select(key, "fingerprint", "first")
+    """The ``key`` and ``fingerprint`` of each row, and the smallest key in its group as ``first``.
+
+    Most rows are alone in their group, so only fingerprints with copies or links are labelled.
+    """
+    distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("n_rows")))
+    stars = connected_components(near_pairs(distinct, max_distance, shard_size, spanning=True))
+    members = stars.union(stars.select("root").distinct().select("root", "root")).toDF("fingerprint", "root")
+    firsts = members.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    linked = look_up(members, firsts, "root").drop("root")
+    copied = distinct.where(F.col("n_rows") > 1).drop("n_rows")
+    labels = linked.unionByName(copied).groupBy("fingerprint").agg(F.min("first").alias("first"))
+    return look_up(marked, labels, "fingerprint").select(key, "fingerprint", F.coalesce("first", key).alias("first"))
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewatch.llm.columns import or_empty, unused_name
+from curvewatch.llm.lookups import look_up
 from curvewatch.operators.ordering import totals_before
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,15 +42,16 @@ def judge_urls(
     host = _lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
     if bare_hosts:
         host = F.regexp_replace(host, _USER_PORT_OR_FINAL_DOT, "")
-    located = pages.withColumns({"host": host, "path": F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)})
+    path = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
     address, winner = unused_name(pages, "address"), unused_name(pages, "winner")
-    addresses = located.select("host", "path").distinct()
-    winners = _winning_rules(addresses, _canonical(rules)).toDF(address, winner)
+    located = pages.withColumn(address, F.struct(host.alias("host"), path.alias("path")))
+    winners = _winning_rules(located.select(f"{address}.*").distinct(), _canonical(rules)).toDF(address, winner)
     blocks = F.col(winner)["blocks"]
     verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
     return (
-        located.join(winners, F.struct("host", "path") == F.col(address), "left")
+        look_up(located, winners, address)
+        .withColumns({"host": F.col(address)["host"], "path": F.col(address)["path"]})
         .withColumns({"rule": F.col(winner)["rule"], "verdict": verdict})
         .drop(address, winner)
     )

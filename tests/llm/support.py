@@ -11,6 +11,7 @@ DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_char
 CLASHING_NAMES = (
     *("row", "key", "path", "count", "rank", "first", "root", "terms", "weight", "batch", "tokens", "a.b"),
     *("_record", "_identity", "_copy", "_leaf", "_epoch", "_serial", "_range", "_part", "_address", "_winner"),
+    *("_digest", "_n_slices", "_slice"),
 )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from curvewatch.llm import vantage_tree
+from curvewatch.llm import lookups, vantage_tree
 from curvewatch.llm.components import as_stars, connected_components
 from curvewatch.llm.simhash import drop_near_duplicates, group_near_duplicates, near_pairs
 from curvewatch.llm.vantage_tree import HammingIndex, VantageTree
@@ -68,7 +68,8 @@ def test_the_tree_is_even_and_prunes():
     assert sum(len(leaves) for _, leaves in tree.reach(points, 2)) < 0.05 * len(points) * tree.n_leaves
 
 
-def test_components_of_a_long_chain_a_hub_and_scraps(spark):
+def test_components_of_a_long_chain_a_hub_and_scraps(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_SLICE", 100)
     draw = random.Random(5)
     links = [(node, node + 1) for node in range(-100, 100)] + [(9_000, node) for node in range(8_000, 8_300)]
     links += [(draw.randrange(200, 500), draw.randrange(200, 500)) for _ in range(200)] + [(777, 777)]
@@ -109,5 +110,12 @@ def test_groups_and_survivors_match_brute_force(spark, corpus):
     assert set(survivors) <= set(docs.collect())
 
 
+def test_slicing_large_groups_changes_nothing(spark, corpus, monkeypatch):
+    docs = documents(spark, [*corpus, *[(2_000 + index, corpus[0][1]) for index in range(50)]])
+    whole = Counter(group_near_duplicates(docs).collect())
+    monkeypatch.setattr(lookups, "ROWS_PER_SLICE", 2)
+    assert Counter(group_near_duplicates(docs).collect()) == whole
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
