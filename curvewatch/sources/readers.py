@@ -101,11 +101,12 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str, dataset: Dataset) ->
 def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """One footer tells the types, which spares Spark a job. In a folder, the executors then check all others."""
     location = StoragePath(spark, path)
-    sample = location.first_file()
+    is_folder = location.is_folder()
+    sample = location.first_file() if is_folder else location
     stored = _stored_types(sample)
     as_declared = not stored or all(stored.get(field.name) == to_arrow_type(field.dataType) for field in dataset.schema)
     rows = (spark.read.schema(dataset.schema) if as_declared else spark.read).parquet(path)
-    if stored and location.is_folder():
+    if stored and is_folder:
         # A partition column is in the names of folders, not in the files.
         in_files = [name for name in dataset.schema.names if f"/{name}=" not in str(sample).lower()]
         _check_every_file(spark, path, [field for field in rows.schema if field.name.lower() in in_files], dataset)
