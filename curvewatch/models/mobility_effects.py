@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day
-from curvewatch.operators.intervals import START, covers, cut_at_boundaries, merge_intervals, range_totals
+from curvewatch.operators.intervals import (
+    INTERVALS_PER_TASK,
+    START,
+    cut_at_boundaries,
+    join_covering,
+    merge_intervals,
+    range_totals,
+)
 from curvewatch.operators.least_squares import MAX_DENSE_UNKNOWNS, conjugate_gradients, gram_map
+from curvewatch.operators.skew import find_hot_keys
 from curvewatch.sources.measures import COUNTRY_MEASURE, OPEN_END, measure_intervals, read_measures
 from curvewatch.sources.mobility import AREA, AREA_DAY, daily_totals, is_national, read_mobility, readable_rows
 from curvewatch.sources.workspace import checkpoint
@@ -132,4 +140,5 @@ def _common_measures(periods: DataFrame, segments: DataFrame, min_rows: float) -
 def _with_measures(segments: DataFrame, periods: DataFrame) -> DataFrame:
     """The segments in which any of the periods is in force, with those measures as sparse ``entries``."""
     entries = F.collect_list(F.struct(F.col("measure").alias("unknown"), F.lit(1).alias("value"))).alias("entries")
-    return segments.join(periods, "country").where(covers("date")).groupBy(*segments.columns).agg(entries)
+    hot = find_hot_keys(periods, ["country"], INTERVALS_PER_TASK)
+    return join_covering(segments, periods, ["country"], hot=hot).groupBy(*segments.columns).agg(entries)

@@ -17,6 +17,8 @@ from curvewatch.operators.skew import salted_join
 
 START = "date_start"
 END = "date_end"
+# With a few years of days to try on each, this many intervals of one key are enough for a task.
+INTERVALS_PER_TASK = 20_000
 
 
 def length_in_days() -> Column:
@@ -101,9 +103,14 @@ def peak_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return expand_intervals(peak_periods(boundaries(intervals, keys), keys)).select(*keys, "date", "n_active")
 
 
-def covers(date: str) -> Column:
-    """Whether an interval holds a date, for use beside the equality of a range join."""
-    return F.col(date).between(F.col(START), F.col(END))
+def join_covering(
+    days: DataFrame, periods: DataFrame, keys: Sequence[str], date: str = "date", hot: DataFrame | None = None
+) -> DataFrame:
+    """Pair each of a key's ``days``, of which the calendar bounds the number, with every period that holds it.
+
+    The periods of the ``hot`` keys of ``find_hot_keys`` are shared out over several tasks.
+    """
+    return salted_join(periods, days, keys, hot).where(F.col(date).between(F.col(START), F.col(END)))
 
 
 def overlapping_pairs(

@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day
 from curvewatch.functions.parsing import parse_day
-from curvewatch.operators.intervals import END, START, boundaries, covers, merge_intervals, range_totals
+from curvewatch.operators.intervals import (
+    END,
+    INTERVALS_PER_TASK,
+    START,
+    boundaries,
+    join_covering,
+    merge_intervals,
+    range_totals,
+)
 from curvewatch.operators.reshape import concatenate, stack
 from curvewatch.operators.series import days_around, first_crossings, so_far
+from curvewatch.operators.skew import find_hot_keys
 from curvewatch.plans.cases.locations import D_DAY_CASES
 from curvewatch.plans.cases.waves import WAVE_COLUMNS, WaveRule
 from curvewatch.sources.cases import CASE_KEY, LOCATION, case_days, case_series, clean_columns, read_cases
@@ -15,6 +24,7 @@ from curvewatch.sources.measures import COUNTRY_MEASURE, OPEN_END, measure_inter
 from curvewatch.sources.mobility import COUNTRY_DAY, daily_totals, mobility_rows, national_rows, read_mobility
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
+from curvewatch.sources.workspace import checkpoint
 
 
 def cases_during_measures(spark: SparkSession, data_dir: str, open_end: Day = OPEN_END) -> DataFrame:
@@ -60,13 +70,19 @@ def cases_before_after_measures(spark: SparkSession, data_dir: str, days: int =
     )
 
 
-def rebounds_with_measures(spark: SparkSession, data_dir: str, open_end: Day = OPEN_END) -> DataFrame:
+def rebounds_with_measures(
+    spark: SparkSession, data_dir: str, open_end: Day = OPEN_END, intervals_per_task: int = INTERVALS_PER_TASK
+) -> DataFrame:
     """Each second wave, with the sorted list of measures that were in force on the last quiet day."""
-    rebounds = WaveRule().rebounds(case_series(read_cases(spark, data_dir), *WAVE_COLUMNS)).drop("run_start")
+    days = case_series(read_cases(spark, data_dir), *WAVE_COLUMNS)
+    rebounds = checkpoint(WaveRule().rebounds(days).drop("run_start"))
+    intervals = measure_intervals(read_measures(spark, data_dir), open_end).withColumnRenamed("country", "location")
     # Merged periods never overlap, so a rebound meets each measure once at most.
-    periods = merge_intervals(measure_intervals(read_measures(spark, data_dir), open_end), COUNTRY_MEASURE)
-    in_force = rebounds.join(periods, (F.col("location") == F.col("country")) & covers("run_end"), "left")
-    return in_force.groupBy(*rebounds.columns).agg(F.sort_array(F.collect_list("measure")).alias("measures"))
+    periods = merge_intervals(intervals, [*LOCATION, "measure"])
+    hot = find_hot_keys(intervals, LOCATION, intervals_per_task)
+    in_force = join_covering(rebounds, periods, LOCATION, "run_end", hot)
+    measures = F.sort_array(F.collect_list("measure")).alias("measures")
+    return concatenate(rebounds, in_force).groupBy(*rebounds.columns).agg(measures)
 
 
 def country_day_panel(

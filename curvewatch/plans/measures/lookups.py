@@ -9,15 +9,17 @@ from curvewatch.functions.dates import LAST_DAY, Day, day, utc_today
 from curvewatch.functions.parsing import parse_day
 from curvewatch.operators.intervals import (
     END,
+    INTERVALS_PER_TASK,
     START,
     as_periods,
-    covers,
     expand_intervals,
+    join_covering,
     length_in_days,
     merge_intervals,
     peak_days,
 )
 from curvewatch.operators.series import in_date_order
+from curvewatch.operators.skew import find_hot_keys
 from curvewatch.plans.measures.masks import EUROPE
 from curvewatch.sources.cases import case_days, in_continent, read_cases
 from curvewatch.sources.measures import (
@@ -153,10 +155,14 @@ def watch_windows_after_lifting(spark: SparkSession, data_dir: str, days: int =
     return lifted.select(*COUNTRY_MEASURE, *window)
 
 
-def corrections_under_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrections_under_measures(
+    spark: SparkSession, data_dir: str, intervals_per_task: int = INTERVALS_PER_TASK
+) -> DataFrame:
     """Each downward correction with the measures in force that day, whose case sums it lowers."""
     corrections = case_days(read_cases(spark, data_dir).where(F.col("new_cases") < 0), "new_cases")
-    matches = corrections.join(_periods(spark, data_dir), (F.col("location") == F.col("country")) & covers("date"))
+    corrections = corrections.withColumnRenamed("location", "country")
+    hot = find_hot_keys(read_measures(spark, data_dir), ["country"], intervals_per_task)
+    matches = join_covering(corrections, _periods(spark, data_dir), ["country"], hot=hot)
     return matches.select(*COUNTRY_MEASURE, "date", "new_cases")
 
 

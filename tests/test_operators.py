@@ -144,6 +144,15 @@ def test_overlapping_pairs_count_every_shared_day_once(span_rows, spans, rows_pe
     assert rows_of(shared) == sorted((*pair, n_days) for pair, n_days in expected.items())
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000, 5])
+def test_days_meet_every_period_that_holds_them(spark, span_rows, spans, rows_per_task):
+    days = sorted({(key, date) for key, _, *ends in spans[::3] for date in ends})
+    hot = find_hot_keys(span_rows, KEY, rows_per_task)
+    pairs = intervals.join_covering(spark.createDataFrame(days, ["key", "date"]), span_rows, KEY, hot=hot)
+    expected = [(*span, date) for span in spans for key, date in days if key == span[0] and span[2] <= date <= span[3]]
+    assert rows_of(pairs) == sorted(expected)
+
+
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     facts = spark.range(3_000).select("id", F.when(F.col("id") < 2_000, 0).otherwise(F.col("id")).alias("key"))
     names = spark.createDataFrame([(0, "hot"), (0, "also hot"), (2_500, "cold")], "key bigint, name string")

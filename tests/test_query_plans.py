@@ -122,7 +122,13 @@ def test_joins_that_keep_every_row_let_spark_split_a_hot_key(spark, datasets, ca
 
 
 @pytest.mark.parametrize(
-    ("name", "limit"), [("case_revision_history", "revisions_per_task"), ("measure_overlap_days", "intervals_per_task")]
+    ("name", "limit"),
+    [
+        ("case_revision_history", "revisions_per_task"),
+        ("measure_overlap_days", "intervals_per_task"),
+        ("corrections_under_measures", "intervals_per_task"),
+        ("rebounds_with_measures", "intervals_per_task"),
+    ],
 )
 def test_hot_keys_give_the_same_result(spark, datasets, name, limit):
     rows = messy_datasets(seed=9)
