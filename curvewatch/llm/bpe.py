@@ -8,6 +8,7 @@ import heapq
 import json
 import re
 import struct
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -134,16 +135,17 @@ def merge_symbols(data: bytes, vocabulary: Vocabulary) -> list[int]:
     """The ids of one piece: merge the adjacent pair of lowest rank, the leftmost first, until none is left.
 
     The symbols form a doubly linked list and the pairs wait in a heap, so n bytes take O(n log n) steps.
-    An entry is not removed when a merge changes its pair; it is found stale when it comes up.
+    An entry is one integer of rank and position, which keeps a piece of megabytes affordable. It is not
+    removed when a merge changes its pair; it is found stale when it comes up.
     """
-    rank_of = vocabulary.ranks.get
+    rank_of, size = vocabulary.ranks.get, len(data)
     # One more symbol stands both after the last and, at index -1, before the first.
     symbols = [*map(vocabulary.byte_ids.__getitem__, data), _NO_SYMBOL]
-    before, after = list(range(-1, len(data))), list(range(1, len(data) + 1))
-    queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+    queue = [rank * size + left for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
     heapq.heapify(queue)
     while queue:
-        rank, left = heapq.heappop(queue)
+        rank, left = divmod(heapq.heappop(queue), size)
         right = after[left]
         if rank_of((symbols[left], symbols[right])) != rank:
             continue
@@ -151,9 +153,9 @@ def merge_symbols(data: bytes, vocabulary: Vocabulary) -> list[int]:
         symbols[left], symbols[right] = merged, _NO_SYMBOL
         after[left], before[following] = following, left
         if (rank := rank_of((symbols[previous], merged))) is not None:
-            heapq.heappush(queue, (rank, previous))
+            heapq.heappush(queue, rank * size + previous)
         if (rank := rank_of((merged, symbols[following]))) is not None:
-            heapq.heappush(queue, (rank, left))
+            heapq.heappush(queue, rank * size + left)
     return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
