@@ -8,7 +8,7 @@ The model holds every n-gram of the training texts, so it grows with them and ne
 3. Each shard adds up the counts and answers every batch with the totals of the n-grams that it sent.
 4. Each batch builds the part of the automaton that its texts can reach, and reads them.
 
-N-grams are told apart by 63-bit hashes, and travel as packed arrays rather than as a row each.
+N-grams are told apart by 63-bit hashes, and travel as packed arrays (see ``ngram_exchange``).
 """
 
 import math
@@ -27,6 +27,7 @@ from curvewatch.llm.automaton import END, BackoffAutomaton, Ngrams, index_ngrams
 from curvewatch.llm.batches import limit_arrow_batches
 from curvewatch.llm.bits import pack, unpack
 from curvewatch.llm.columns import or_empty
+from curvewatch.llm.ngram_exchange import REQUESTS, Hop, answer_requests, plan_hops, totals_in
 from curvewatch.sources.schemas import schema_of
 from curvewatch.sources.workspace import checkpoint
 
@@ -37,8 +38,6 @@ NGRAMS_PER_SHARD = 1 << 20
 _SCORES = schema_of(
     n_tokens=LongType(), n_known=LongType(), train_tokens=LongType(), base_score=DoubleType(), score=DoubleType()
 )
-_REQUESTS = schema_of(shard=LongType(), batch=LongType(), key_gaps=BinaryType(), counts=BinaryType())
-_REPLIES = schema_of(shard=LongType(), batch=LongType(), totals=BinaryType(), n_distinct=LongType())
 
 
 def score_texts(
@@ -70,9 +69,9 @@ def score_texts(
     n_tokens, train_tokens = (total or 0 for total in batches.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
 
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(n_partitions, math.ceil(order * n_tokens / NGRAMS_PER_SHARD))
-    requests = batches.drop("rows").mapInArrow(partial(_request_totals, order, n_shards), _REQUESTS)
-    replies = checkpoint(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES))
+    first_hop, *later_hops = plan_hops(max(n_partitions, math.ceil(order * n_tokens / NGRAMS_PER_SHARD)))
+    requests = batches.drop("rows").mapInArrow(partial(_request_totals, order, first_hop), REQUESTS)
+    replies = checkpoint(answer_requests(requests, later_hops))
     n_distinct = replies.agg(F.sum("n_distinct")).first()[0] or 0
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -91,7 +90,7 @@ def score_texts(
         ]
         return pa.table([pc.list_flatten(batch["rows"]), *scores], names=["row", *_SCORES.names])
 
-    answered = batches.groupBy("batch").cogroup(replies.groupBy("batch"))
+    answered = batches.groupBy("batch").cogroup(replies.groupBy("sender"))
     return answered.applyInArrow(score, StructType([rows.schema["row"], *_SCORES])).select("row.*", *_SCORES.names)
 
 
@@ -154,47 +153,18 @@ def _index(batch: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, Ng
 
 
 def _sending_order(ngrams: Ngrams) -> np.ndarray:
-    """All nodes but the root, by key. Replies come in the same order, so they need not repeat the keys."""
+    """All nodes but the root, by key."""
     return np.argsort(ngrams.key[1:]) + 1
 
 
-def _request_totals(order: int, n_shards: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and shard. A shard is a range of keys, so the gaps between them pack well."""
+def _request_totals(order: int, hop: Hop, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (piece.slice(index, 1) for piece in pieces for index in range(len(piece))):
         _, ngrams = _index(batch, order)
         nodes = _sending_order(ngrams)
-        keys = ngrams.key[nodes]
-        shards, starts = np.unique((keys >> 32) * np.uint64(n_shards) >> 32, return_index=True)
-        yield pa.record_batch(
-            {
-                "shard": shards.astype(np.int64),
-                "batch": pa.repeat(batch["batch"][0], len(shards)),
-                "key_gaps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts[1:])],
-                "counts": [pack(part) for part in np.split(ngrams.count[nodes], starts[1:])],
-            }
-        )
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer the requests to one shard. Its first reply also tells its number of distinct training tokens."""
-    sent = [np.cumsum(unpack(gaps, np.uint64)) for gaps in requests["key_gaps"].to_pylist()]
-    keys, found = np.unique(np.concatenate(sent), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, found, np.concatenate([unpack(counts) for counts in requests["counts"].to_pylist()]))
-    answers = np.split(totals[found], np.cumsum([len(part) for part in sent])[:-1])
-    n_distinct = np.count_nonzero(totals[keys % 2 == 0])
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "batch": requests["batch"],
-            "totals": [pack(answer) for answer in answers],
-            "n_distinct": [n_distinct] + [0] * (len(answers) - 1),
-        }
-    )
+        yield hop.requests(batch["batch"][0].as_py(), ngrams.key[nodes], ngrams.count[nodes])
 
 
 def _corpus_counts(ngrams: Ngrams, replies: pa.Table) -> np.ndarray:
     counts = np.zeros(len(ngrams.key), np.int64)
-    answers = replies.sort_by("shard")["totals"].to_pylist()
-    counts[_sending_order(ngrams)] = np.concatenate([unpack(answer) for answer in answers])
+    counts[_sending_order(ngrams)] = totals_in(replies)
     return counts

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from curvewatch.llm import language_model
+from curvewatch.llm import language_model, ngram_exchange
 from curvewatch.llm.language_model import score_texts
 from curvewatch.llm.queries import language_model_scores
 from tests.llm.support import documents, lower_ascii, odd_documents, with_clashes, words_of
@@ -55,8 +55,9 @@ def test_hand_worked_scores(spark):
     assert scored[3] == pytest.approx((1, 1, 4, math.log10(2 / 8), math.log10(1 / 2 * 2 / 8)))
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_small_batches_and_shards_match_the_definition(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 100), (2, 100), (4, 100), (3, 7)])
+def test_small_batches_and_shards_match_the_definition(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(ngram_exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 5_000)
     rows = odd_documents()
     docs = with_clashes(documents(spark, rows).repartition(7), "score")
