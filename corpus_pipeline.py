@@ -32,8 +32,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     It learns from the raw documents, since the rules have already removed most of the poor examples.
     """
-    described = read_dataset(spark, sf_dir, DOCUMENTS).select("doc_id", text_statistics().alias("statistics"))
-    return docs.where(fit_quality_model(described, sf_dir).score(text_statistics()) >= MIN_QUALITY_SCORE)
+    model = fit_quality_model(read_dataset(spark, sf_dir, DOCUMENTS), text_statistics(), sf_dir)
+    return docs.where(model.score(text_statistics()) >= MIN_QUALITY_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from curvewatch.llm.batches import map_texts
 from curvewatch.llm.text_profile import TextProfile
 
 POOR, GOOD = 0, 1
+# The labelled ids are broadcast up to this number, at which their hash table takes about 50 MB.
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def _share(part: int, whole: int) -> float:
@@ -109,6 +111,17 @@ class Discriminant:
         return probability(statistics)
 
 
+def describe_examples(docs: DataFrame, statistics: Column, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``statistics`` of the labelled documents at least, for ``class_moments``.
+
+    If the labels are few enough to broadcast, other documents are skipped where they lie. Otherwise all are
+    described, so that their statistics and not their texts are shuffled to meet the labels.
+    """
+    if labels.count() <= MAX_BROADCAST_LABELS:
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    return docs.select("doc_id", statistics.alias("statistics"))
+
+
 def class_moments(described: DataFrame, labels: DataFrame, width: int = len(STATISTICS)) -> dict[int, Moments]:
     """The moments of each class, from rows of ``doc_id`` and ``statistics`` and of ``doc_id`` and ``quality``.
 

@@ -4,14 +4,14 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.llm.bpe import Vocabulary, encode_texts, load_vocabulary
 from curvewatch.llm.columns import count_words, or_empty
 from curvewatch.llm.language_model import score_texts
 from curvewatch.llm.mixing import Level, mix_sources
-from curvewatch.llm.quality_classifier import Discriminant, class_moments, text_statistics
+from curvewatch.llm.quality_classifier import Discriminant, class_moments, describe_examples, text_statistics
 from curvewatch.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, judge_texts
 from curvewatch.llm.sharding import shuffle_into_shards
 from curvewatch.llm.simhash import group_near_duplicates
@@ -55,10 +55,10 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return load_vocabulary(Path(folder, VOCABULARY_FILE))
 
 
-def fit_quality_model(described: DataFrame, data_dir: str) -> Discriminant:
-    """Fit the classifier to rows of ``doc_id`` and ``statistics``, by the labels that are not held out."""
-    labels = read_dataset(described.sparkSession, data_dir, LABELS)
-    return Discriminant(class_moments(described.where(~is_held_out("doc_id", QUALITY_FOLDS)), labels))
+def fit_quality_model(docs: DataFrame, statistics: Column, data_dir: str) -> Discriminant:
+    """Fit the classifier to the ``statistics`` of documents, by the labels that are not held out."""
+    labels = read_dataset(docs.sparkSession, data_dir, LABELS).where(~is_held_out("doc_id", QUALITY_FOLDS))
+    return Discriminant(class_moments(describe_examples(docs, statistics, labels), labels))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES) -> DataFrame:
@@ -89,7 +89,8 @@ def quality_scores(spark: SparkSession, data_dir: str, min_score: float = MIN_QU
     """The probability that each document is of good quality, judged by its text alone."""
     docs = read_dataset(spark, data_dir, DOCUMENTS)
     described = checkpoint(docs.select("doc_id", text_statistics().alias("statistics")))
-    score = fit_quality_model(described, data_dir).score(F.col("statistics"))
+    statistics = F.col("statistics")
+    score = fit_quality_model(described, statistics, data_dir).score(statistics)
     scored = described.select("doc_id", is_held_out("doc_id", QUALITY_FOLDS).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curvewatch.llm.quality_classifier import Discriminant, Moments, class_moments, text_statistics
+from curvewatch.llm import quality_classifier
+from curvewatch.llm.quality_classifier import Discriminant, Moments, class_moments, describe_examples, text_statistics
 from curvewatch.llm.queries import quality_scores
 from curvewatch.llm.tables import DOCUMENTS, LABELS, is_held_out
 from curvewatch.sources.readers import read_dataset
@@ -35,6 +37,26 @@ def test_scores_follow_the_formula(spark):
     assert scores == pytest.approx(densities[1] / sum(densities))
 
 
+def test_few_labels_spare_the_other_rows_and_many_give_the_same_moments(spark, monkeypatch):
+    n_described = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("array<double>")
+    def describe(ids: pa.Array) -> pa.Array:
+        n_described.add(len(ids))
+        return pa.array([[float(number)] for number in ids.to_pylist()], pa.list_(pa.float64()))
+
+    docs = spark.range(100, numPartitions=1).toDF("doc_id")
+    labels = spark.range(4, numPartitions=1).selectExpr("id AS doc_id", "id % 2 AS quality")
+
+    def means() -> dict:
+        described = describe_examples(docs, describe("doc_id"), labels)
+        return {label: each.mean.item() for label, each in class_moments(described, labels, width=1).items()}
+
+    assert means() == {0: 1, 1: 2} and n_described.value == 4
+    monkeypatch.setattr(quality_classifier, "MAX_BROADCAST_LABELS", 3)
+    assert means() == {0: 1, 1: 2}
+
+
 def test_classes_with_one_mean_are_told_apart_by_their_spread(spark):
     model = Discriminant({0: Moments(50, np.zeros(1), np.array([[100.0]])), 1: Moments(50, np.zeros(1), np.eye(1))})
     scores = spark.range(1).select(*[model.score(F.array(F.lit(value))) for value in (-1e6, 0.0, 30.0)]).first()
