@@ -31,6 +31,15 @@ class Ngrams:
     levels: list[slice]
 
 
+def count_ngrams(tokens: np.ndarray, order: int) -> int:
+    """The distinct runs of up to ``order`` tokens. They bound the nodes of the trie, and are far cheaper to find."""
+    total, runs = 0, np.zeros(len(tokens), np.uint64)
+    for _ in range(order):
+        runs = scramble(np.roll(runs, 1) + tokens.astype(np.uint64) + 1)
+        total += np.count_nonzero(np.diff(np.sort(runs))) + 1
+    return total
+
+
 def index_ngrams(tokens: np.ndarray, token_hashes: np.ndarray, counted: np.ndarray, order: int) -> Ngrams:
     """All n-grams of up to ``order`` tokens, each with the number of ``counted`` positions that it ends at."""
     width, levels = len(token_hashes), []

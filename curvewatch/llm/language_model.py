@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
-from curvewatch.llm.automaton import END, BackoffAutomaton, Ngrams, index_ngrams
+from curvewatch.llm.automaton import END, BackoffAutomaton, Ngrams, count_ngrams, index_ngrams
 from curvewatch.llm.batches import limit_arrow_batches
 from curvewatch.llm.bits import pack, unpack
 from curvewatch.llm.columns import or_empty
@@ -65,11 +65,11 @@ def score_texts(
     keep = [name for name in keep if name.lower() not in _SCORES.names]
     learns = F.coalesce(learn_from, F.lit(False))
     rows = docs.select(F.struct(*keep).alias("row"), or_empty(text).alias("text"), learns.alias("learns"))
-    batches = _tokenized(rows)
-    n_tokens, train_tokens = (total or 0 for total in batches.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
+    batches = _tokenized(rows, order)
+    n_ngrams, train_tokens = (total or 0 for total in batches.agg(F.sum("n_ngrams"), F.sum("train_tokens")).first())
 
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first_hop, *later_hops = plan_hops(max(n_partitions, math.ceil(order * n_tokens / NGRAMS_PER_SHARD)))
+    first_hop, *later_hops = plan_hops(max(n_partitions, math.ceil(n_ngrams / NGRAMS_PER_SHARD)))
     requests = batches.drop("rows").mapInArrow(partial(_request_totals, order, first_hop), REQUESTS)
     replies = checkpoint(answer_requests(requests, later_hops))
     n_distinct = replies.agg(F.sum("n_distinct")).first()[0] or 0
@@ -94,7 +94,7 @@ def score_texts(
     return answered.applyInArrow(score, StructType([rows.schema["row"], *_SCORES])).select("row.*", *_SCORES.names)
 
 
-def _tokenized(rows: DataFrame) -> DataFrame:
+def _tokenized(rows: DataFrame, order: int) -> DataFrame:
     """One row per batch. The checkpoint fixes which texts a batch holds, whatever is recomputed later."""
     limit_arrow_batches(rows.sparkSession)
     schema = schema_of(
@@ -102,10 +102,10 @@ def _tokenized(rows: DataFrame) -> DataFrame:
         learns=BinaryType(),
         tokens=BinaryType(),
         token_hashes=BinaryType(),
-        n_tokens=LongType(),
+        n_ngrams=LongType(),
         train_tokens=LongType(),
     )
-    batches = rows.mapInArrow(lambda pieces: map(_tokenize, _gather(pieces)), schema)
+    batches = rows.mapInArrow(lambda pieces: map(partial(_tokenize, order), _gather(pieces)), schema)
     return checkpoint(batches.withColumn("batch", F.monotonically_increasing_id()))
 
 
@@ -120,7 +120,7 @@ def _gather(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _tokenize(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _tokenize(order: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(rows["text"]))
     is_word = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(is_word).dictionary_encode()
@@ -135,7 +135,7 @@ def _tokenize(rows: pa.RecordBatch) -> pa.RecordBatch:
             "learns": [pack(learns)],
             "tokens": [pack(tokens)],
             "token_hashes": [pack(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64))],
-            "n_tokens": [len(tokens)],
+            "n_ngrams": [count_ngrams(tokens, order)],
             "train_tokens": [(n_words + 1)[learns].sum()],
         }
     )

@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvewatch.llm import language_model, ngram_exchange
+from curvewatch.llm import automaton, language_model, ngram_exchange
 from curvewatch.llm.language_model import score_texts
 from curvewatch.llm.queries import language_model_scores
 from tests.llm.support import documents, lower_ascii, odd_documents, with_clashes, words_of
@@ -69,6 +70,19 @@ def test_small_batches_and_shards_match_the_definition(spark, monkeypatch, order
         assert mine == "mine" and scores == pytest.approx(model.scores(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_shards_are_planned_for_no_fewer_ngrams_than_a_batch_sends(order):
+    tokens = np.append(np.random.default_rng(0).integers(0, 40, 5_000), automaton.END)
+    ngrams = automaton.index_ngrams(tokens, np.arange(40, dtype=np.uint64), np.full(len(tokens), True), order)
+    n_sent = len(ngrams.key) - 1
+    assert n_sent <= automaton.count_ngrams(tokens, order) <= 1.1 * n_sent
+
+
+def test_texts_without_any_word(spark):
+    scored = score_texts(documents(spark, [(1, None), (2, " \n")]), F.lit(True)).collect()
+    assert [row[1:5] for row in scored] == [pytest.approx((1, 1, 2, math.log10(3 / 4)))] * 2
+
+
 def test_the_definition_gives_a_distribution():
     model = PlainModel(["a b a c", "b b", ""], order=3, smoothing=0.7)
     for history in [(), (END,), ("a",), (END, "b"), ("b", "a"), ("c", "c"), ("a", "unseen")]:
