@@ -12,7 +12,7 @@ from curvewatch.llm.bits import scramble
 END = 0
 ROOT = 0
 # The automaton reads this many tokens in a row, in as many places of a batch at once as it takes to cover it.
-LANE_TOKENS = 256
+LANE_TOKENS = 64
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,10 @@ def index_ngrams(tokens: np.ndarray, token_hashes: np.ndarray, counted: np.ndarr
     ending_here = ending_before = np.full(len(tokens), ROOT)
     for length in range(1, order + 1):
         inside = ending_before >= 0
-        codes, found = np.unique(ending_before[inside] * width + tokens[inside], return_inverse=True)
+        if length == 1:
+            codes, found = np.arange(width), tokens
+        else:
+            codes, found = np.unique(ending_before[inside] * width + tokens[inside], return_inverse=True)
         history, token = np.divmod(codes, width)
         suffix = np.empty(len(codes), np.int32)
         suffix[found] = ending_here[inside]
@@ -99,15 +102,16 @@ class BackoffAutomaton:
         lead = self._order - 1
         padded = np.pad(tokens, (lead, -len(tokens) % LANE_TOKENS), constant_values=END)
         lanes = np.lib.stride_tricks.sliding_window_view(padded, lead + LANE_TOKENS)[::LANE_TOKENS]
-        states, weights = np.full(len(lanes), ROOT), np.empty(lanes.shape)
-        for position in range(lanes.shape[1]):
-            weights[:, position] = self._advance(states, lanes[:, position])
-        return weights[:, lead:].ravel()[: len(tokens)]
+        states = np.full(len(lanes), ROOT)
+        weights = [self._advance(states, abreast) for abreast in np.ascontiguousarray(lanes.T)]
+        return np.transpose(weights[lead:]).ravel()[: len(tokens)]
 
     def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Move each state along failure arcs until it can take its token. Returns the weights of those paths."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            # Searches in ascending order stay close to each other in memory.
+            waiting = waiting[np.argsort(states[waiting] * self._width + tokens[waiting])]
             here = states[waiting]
             code = here * self._width + tokens[waiting]
             arc = np.searchsorted(self._arc_code, code, side="right") - 1
