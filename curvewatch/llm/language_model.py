@@ -125,9 +125,11 @@ def _tokenize(order: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     is_word = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(is_word).dictionary_encode()
     n_words = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(rows))
-    tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(n_words), END)
+    # Frequent words get small numbers, which pack best.
+    by_frequency = np.argsort(-np.bincount(words.indices.to_numpy()), kind="stable")
+    tokens = np.insert(np.argsort(by_frequency)[words.indices.to_numpy()] + 1, np.cumsum(n_words), END)
     # The end token is hashed as the empty word, which no text can hold.
-    spellings = [b"", *words.dictionary.cast(pa.large_binary()).to_pylist()]
+    spellings = [b"", *words.dictionary.take(by_frequency).cast(pa.large_binary()).to_pylist()]
     learns = rows["learns"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
