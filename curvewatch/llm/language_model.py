@@ -27,13 +27,14 @@ from curvewatch.llm.automaton import END, BackoffAutomaton, Ngrams, count_ngrams
 from curvewatch.llm.batches import limit_arrow_batches
 from curvewatch.llm.bits import pack, unpack
 from curvewatch.llm.columns import or_empty
-from curvewatch.llm.ngram_exchange import REQUESTS, Hop, answer_requests, plan_hops, totals_in
+from curvewatch.llm.ngram_exchange import REQUESTS, Hop, answer_requests, grouped, plan_hops, totals_in
 from curvewatch.sources.schemas import schema_of
 from curvewatch.sources.workspace import checkpoint
 
-# These two bound the memory of a task. Neither changes a score.
+# These bound what a task holds and what it reads. None changes a score.
 BATCH_BYTES = 8 << 20
 NGRAMS_PER_SHARD = 1 << 20
+SHARDS_PER_TASK = 16
 
 _SCORES = schema_of(
     n_tokens=LongType(), n_known=LongType(), train_tokens=LongType(), base_score=DoubleType(), score=DoubleType()
@@ -69,9 +70,11 @@ def score_texts(
     n_ngrams, train_tokens = (total or 0 for total in batches.agg(F.sum("n_ngrams"), F.sum("train_tokens")).first())
 
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first_hop, *later_hops = plan_hops(max(n_partitions, math.ceil(n_ngrams / NGRAMS_PER_SHARD)))
+    n_shards = max(n_partitions, math.ceil(n_ngrams / NGRAMS_PER_SHARD))
+    n_tasks = max(n_partitions, n_shards // SHARDS_PER_TASK)
+    first_hop, *later_hops = plan_hops(n_shards)
     requests = batches.drop("rows").mapInArrow(partial(_request_totals, order, first_hop), REQUESTS)
-    replies = checkpoint(answer_requests(requests, later_hops))
+    replies = checkpoint(answer_requests(requests, later_hops, n_tasks))
     n_distinct = replies.agg(F.sum("n_distinct")).first()[0] or 0
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -90,7 +93,7 @@ def score_texts(
         ]
         return pa.table([pc.list_flatten(batch["rows"]), *scores], names=["row", *_SCORES.names])
 
-    answered = batches.groupBy("batch").cogroup(replies.groupBy("sender"))
+    answered = grouped(batches, "batch", n_tasks).cogroup(grouped(replies, "sender", n_tasks))
     return answered.applyInArrow(score, StructType([rows.schema["row"], *_SCORES])).select("row.*", *_SCORES.names)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import BinaryType, LongType
 
 from curvewatch.llm.bits import pack, scramble, unpack
@@ -53,9 +53,9 @@ def plan_hops(n_receivers: int) -> list[Hop]:
     return [Hop(fan_out**hop, fan_out ** (n_hops - hop)) for hop in range(1, n_hops + 1)]
 
 
-def answer_requests(requests: DataFrame, later_hops: Sequence[Hop]) -> DataFrame:
+def answer_requests(requests: DataFrame, later_hops: Sequence[Hop], n_tasks: int) -> DataFrame:
     """One reply to each request of a hop. Their ``n_distinct`` add up to the number of distinct counted tokens."""
-    received = requests.groupBy("receiver")
+    received = grouped(requests, "receiver", n_tasks)
     if not later_hops:
         return received.applyInArrow(_add_up, _REPLIES)
 
@@ -66,8 +66,13 @@ def answer_requests(requests: DataFrame, later_hops: Sequence[Hop]) -> DataFrame
     def pass_back(inbox: pa.Table, replies: pa.Table) -> pa.Table:
         return _Pool(inbox).replies(totals_in(replies), pc.sum(replies["n_distinct"]).as_py())
 
-    answered = answer_requests(received.applyInArrow(send_on, REQUESTS), later_hops[1:])
-    return received.cogroup(answered.groupBy("sender")).applyInArrow(pass_back, _REPLIES)
+    answered = answer_requests(received.applyInArrow(send_on, REQUESTS), later_hops[1:], n_tasks)
+    return received.cogroup(grouped(answered, "sender", n_tasks)).applyInArrow(pass_back, _REPLIES)
+
+
+def grouped(rows: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    """Rows grouped in the given number of tasks, which can follow the data rather than the session's setting."""
+    return rows.repartition(n_tasks, key).groupBy(key)
 
 
 def totals_in(replies: pa.Table) -> np.ndarray:

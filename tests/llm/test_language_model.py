@@ -1,6 +1,7 @@
 """The sharded automaton against the recursive definition of the model."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,14 @@ def test_shards_are_planned_for_no_fewer_ngrams_than_a_batch_sends(order):
     assert n_sent <= automaton.count_ngrams(tokens, order) <= 1.1 * n_sent
 
 
+def test_a_larger_corpus_gets_more_tasks_and_no_more_shuffles(spark, monkeypatch, capsys):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 500)
+    scored = score_texts(documents(spark, odd_documents()), F.lit(True))
+    scored.explain()
+    n_tasks = [int(found) for found in re.findall(r"hashpartitioning\(\S+, (\d+)\)", capsys.readouterr().out)]
+    assert len(n_tasks) == 2 and n_tasks[0] == n_tasks[1] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_texts_without_any_word(spark):
     scored = score_texts(documents(spark, [(1, None), (2, " \n")]), F.lit(True)).collect()
     assert [row[1:5] for row in scored] == [pytest.approx((1, 1, 2, math.log10(3 / 4)))] * 2

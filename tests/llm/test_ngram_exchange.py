@@ -28,7 +28,7 @@ def test_every_sender_learns_the_totals_of_its_keys(spark, monkeypatch, capsys,
         for sender in (each for batch in batches for each in batch["id"].to_pylist()):
             yield first_hop.requests(sender, *sent[sender])
 
-    answered = answer_requests(spark.range(30, numPartitions=2).mapInArrow(send, REQUESTS), later_hops)
+    answered = answer_requests(spark.range(30, numPartitions=2).mapInArrow(send, REQUESTS), later_hops, 6)
     replies = answered.toArrow()
     for sender, (keys, _) in sent.items():
         own = replies.filter(pc.field("sender") == sender)
