@@ -5,6 +5,7 @@ last return their input's columns unchanged, whatever those are called. An empty
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from curvewatch.llm.quality_classifier import text_statistics
 from curvewatch.llm.quality_rules import keep_passing
 from curvewatch.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, standard_levels, standard_vocabulary
 from curvewatch.llm.simhash import drop_near_duplicates
-from curvewatch.llm.tables import DOCUMENTS
+from curvewatch.llm.tables import DOCUMENTS, LABELS
 from curvewatch.session import build_session
-from curvewatch.sources.readers import read_dataset
-from curvewatch.sources.workspace import output_folder
+from curvewatch.sources.readers import dataset_fingerprint, read_dataset
+from curvewatch.sources.stored import StoredTable
+from curvewatch.sources.workspace import output_folder, output_root
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,22 +69,41 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents, and return the result of the last.
 
     Each stage is written as Parquet below ``output_dir``, by default a fresh folder in the shared one, and
-    read from there by the next. A folder that is already there is never replaced.
+    read from there by the next. A run into the same folder goes on after the last stage that was finished,
+    or starts over if the documents or labels have changed since. After a change to a stage's code or to the
+    vocabulary, use a new folder. Nothing is ever deleted.
     """
-    folder = output_folder(spark, output_dir, "corpus")
+    root = output_root(spark, output_dir)
     docs = read_dataset(spark, sf_dir, DOCUMENTS)
+    origin = " ".join(dataset_fingerprint(spark, sf_dir, dataset) for dataset in (DOCUMENTS, LABELS))
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        table = stage_table(spark, root, name)
+        if table.manifest().origin != origin:
+            table.replace(stage(spark, docs, sf_dir), origin=origin)
+        docs, [origin] = table.read(), table.manifest().folders
     return docs
 
 
+def stage_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
+    """Where ``run`` keeps the result of the named stage."""
+    return StoredTable(spark, output_folder(spark, output_dir, f"corpus/{name}"))
+
+
+def rows_per_stage(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For each language and source, the rows that a finished run had left after each stage."""
+    names = [name for name, _ in STAGES]
+    kept = [stage_table(spark, output_dir, name).read().select("lang", "source", F.lit(name)) for name in names]
+    rows = reduce(DataFrame.union, kept).toDF("lang", "source", "stage")
+    return rows.groupBy("lang", "source").pivot("stage", names).count().fillna(0)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder of the documents and their labels")
-    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage; a stopped run resumes")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     options = parser.parse_args()
-    tokens = run(build_session(options.local), options.input, options.output)
+    session = build_session(options.local)
+    tokens = run(session, options.input, options.output)
+    rows_per_stage(session, options.output).orderBy(F.desc(STAGES[0][0])).show()
     tokens.groupBy("lang").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens")).show()

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, junk, odd_documents, prose, with_clashes, words_of
@@ -27,7 +27,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 def test_each_stage_removes_what_it_is_for(spark, corpus_dir, output_dir):
     tokens = corpus_pipeline.run(spark, corpus_dir, output_dir).collect()
     rules, classified, distinct, mixed = (
-        sorted(spark.read.parquet(f"{output_dir}/corpus/{name}").collect()) for name, _ in corpus_pipeline.STAGES[:-1]
+        sorted(corpus_pipeline.stage_table(spark, output_dir, name).read().collect())
+        for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert rules == CLEAN + SPAM + COPIES
     assert classified == CLEAN + COPIES
@@ -36,8 +37,39 @@ def test_each_stage_removes_what_it_is_for(spark, corpus_dir, output_dir):
     assert set(uses) < set(CLEAN) and {uses[row] for row in CLEAN if row[2:4] == ("de", "src1")} == {2}
     assert sorted(row.doc_id for row in tokens) == [row.doc_id for row in mixed]
     assert all(row.reads_back and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        corpus_pipeline.run(spark, corpus_dir, output_dir)
+    totals = corpus_pipeline.rows_per_stage(spark, output_dir).groupBy().sum().first()
+    assert list(totals) == list(map(len, (rules, classified, distinct, mixed, tokens)))
+
+    assert sorted(corpus_pipeline.run(spark, corpus_dir, output_dir).collect()) == sorted(tokens)
+    tables = [corpus_pipeline.stage_table(spark, output_dir, name) for name, _ in corpus_pipeline.STAGES]
+    assert {table.manifest().version for table in tables} == {1}
+
+
+def test_a_stopped_run_resumes_and_a_grown_input_starts_over(spark, tmp_path, output_dir, monkeypatch):
+    folder, started = str(tmp_path), []
+    documents(spark, CLEAN[:9]).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(last_condition):
+        stages = [keeping("even", F.col("doc_id") % 2 == 0), keeping("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, output_dir).collect())
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run(F.isnull(F.assert_true(F.col("doc_id") != 8, "stopped while writing")))
+    assert run(F.col("doc_id") > 2) == [4, 6, 8]
+    assert started == ["even", "last", "last"]
+
+    documents(spark, CLEAN[9:11]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run(F.col("doc_id") > 2) == [4, 6, 8, 10]
+    assert started[3:] == ["even", "last"]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
