@@ -124,12 +124,19 @@ def format_conversations(
     so it must fit into a row. With ``turns_per_part``, each run of that many turn numbers is an example of
     its own, numbered in ``part``. The job fails rather than return a text that does not read back.
     """
-    role, text, frame = F.col("role"), F.col("text"), F.col("frame")
-    attempts = [template.render(role, text, escaping) for escaping in Escaping]
-    source = F.array(_turn(role, text))
-    faithful = [F.when(template.parse(F.concat(F.lit(template.begin), each)) == source, each) for each in attempts]
+    role, text, escaped = F.col("role"), F.col("text"), F.col("escaped")
+
+    def reads_back(rendered: Column) -> Column:
+        return template.parse(F.concat(F.lit(template.begin), rendered)) == F.array(_turn(role, text))
+
+    def frame(source: Column, escaped: Column) -> Column:
+        return F.coalesce(escaped, template.render(source["role"], source["text"], Escaping.NOTHING))
+
+    # Only a turn that needs escaping travels with its rendering. Any other gets its markers on arrival.
+    plain, *stricter = (template.render(role, text, escaping) for escaping in Escaping)
+    mildest = F.coalesce(*[F.when(reads_back(each), each) for each in stricter])
     rendered = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    rendered, example = rendered.withColumn("frame", F.coalesce(*faithful)), ["conv_id"]
+    rendered, example = rendered.withColumn("escaped", F.when(~reads_back(plain), mildest)), ["conv_id"]
     if turns_per_part:
         rendered, example = rendered.withColumn("part", F.floor(F.col("turn") / turns_per_part)), ["conv_id", "part"]
 
@@ -138,14 +145,16 @@ def format_conversations(
         .orderBy(F.asc_nulls_last("turn"), role, text)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    size = F.octet_length(frame)
+    size = F.octet_length(frame(_turn(role, text), escaped))
     placed = rendered.withColumn("offset", _n_bytes(template.begin) + F.sum(size).over(so_far) - size)
     joined = placed.groupBy(example).agg(
-        F.sort_array(F.collect_list(F.struct("offset", frame, _turn(role, text).alias("source")))).alias("turns"),
+        F.sort_array(F.collect_list(F.struct("offset", escaped, _turn(role, text).alias("source")))).alias("turns"),
         F.sort_array(F.collect_list(_loss_span(template, role, F.col("offset"), size))).alias("loss_spans"),
-        F.count_if(frame != attempts[0]).alias("n_escaped"),
+        F.count(escaped).alias("n_escaped"),
     )
-    formatted = F.concat(F.lit(template.begin), F.array_join("turns.frame", ""))
+    frames = F.transform("turns", lambda turn: frame(turn["source"], turn["escaped"]))
+    joined = joined.withColumn("formatted", F.concat(F.lit(template.begin), F.array_join(frames, "")))
+    formatted = F.col("formatted")
     complaint = F.format_string("conversation %s does not read back under this template", "conv_id")
     proven = F.when(template.parse(formatted) == F.col("turns.source"), formatted).otherwise(F.raise_error(complaint))
     return joined.select(*example, proven.alias("formatted"), "loss_spans", "n_escaped")
