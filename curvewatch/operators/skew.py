@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 10_000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """The keys with more than ``rows_per_task`` rows and the ``n_slices`` each needs; None if there are none."""
+def largest_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys with more than ``rows_per_task`` rows, and the ``n_slices`` each needs."""
     counts = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task)
     largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = largest.select(*keys, F.ceil(F.col("count") / rows_per_task).cast("int").alias("n_slices"))
+    return largest.select(*keys, F.ceil(F.col("count") / rows_per_task).cast("int").alias("n_slices"))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The ``largest_keys``, computed once and ready to broadcast; None if there are none."""
+    hot = largest_keys(rows, keys, rows_per_task)
     found = hot.toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
 
