@@ -4,7 +4,7 @@ Rows are range-partitioned and checkpointed, so that a lost executor cannot redr
 is numbered on its own and shifted by the size of the ranges before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,18 +21,21 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.withColumn("_range", F.shiftright("_serial", _POSITION_BITS).cast("int"))
 
 
-def _total_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
-    """Collects one number per shuffle partition."""
-    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_range")
+def _totals_of_earlier_ranges(ranged: DataFrame, *amounts: Column) -> Iterator[Column]:
+    """Collects one row per shuffle partition, in one pass for all amounts."""
+    totals = dict(ranged.groupBy("_range").agg(F.array(*map(F.sum, amounts))).collect())
+    in_order = [totals.get(index, [0] * len(amounts)) for index in range(max(totals, default=0))]
+    for position in range(len(amounts)):
+        offsets = accumulate((sums[position] for sums in in_order), initial=0)
+        yield F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The result's partitions, and the rows in each, are in that order."""
     ranged = _in_ranges(rows, order)
     position = F.col("_serial").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return ranged.select(*rows.columns, (_total_of_earlier_ranges(ranged, F.lit(1)) + position + 1).alias(name))
+    [n_earlier] = _totals_of_earlier_ranges(ranged, F.lit(1))
+    return ranged.select(*rows.columns, (n_earlier + position + 1).alias(name))
 
 
 def totals_before(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
@@ -40,8 +43,8 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], amounts: Mappi
     ranged = _in_ranges(rows, order)
     in_range = Window.partitionBy("_range").orderBy("_serial")
     totals = [
-        (_total_of_earlier_ranges(ranged, amount) + F.sum(amount).over(in_range) - amount).alias(name)
-        for name, amount in amounts.items()
+        (earlier + F.sum(amount).over(in_range) - amount).alias(name)
+        for (name, amount), earlier in zip(amounts.items(), _totals_of_earlier_ranges(ranged, *amounts.values()))
     ]
     return ranged.select(*rows.columns, *totals)
 
