@@ -1,6 +1,7 @@
 """Fitted models against direct solutions, planted effects and held-out data."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from curvewatch.models.mobility_effects import adjusted_mobility_index, measure_
 from curvewatch.models.mobility_profiles import mobility_profile_clusters
 from curvewatch.models.phases import wave_phase_labels
 from curvewatch.models.rebound_risk import rebound_risk_model
+from curvewatch.operators import least_squares
 from curvewatch.sources.mobility import AREA
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import StoredTable
@@ -69,6 +71,22 @@ def test_the_index_centres_each_linked_set_of_areas_on_its_own(spark, datasets,
     assert adjusted == pytest.approx([0, 2, 5, 75, 76, 7], abs=1e-6)
 
 
+def test_the_index_of_four_years_takes_few_passes(spark, datasets, monkeypatch):
+    draw = random.Random(4)
+    levels = [draw.randint(-30, 30) for _ in range(1_461)]
+    rows = [
+        movement(f"area {effect}", on("01-01", plus=day), workplaces=level + effect)
+        for effect in range(-10, 11)
+        for day, level in enumerate(levels)
+        if effect == 0 or (day >= 50 * abs(effect) and draw.random() < 0.7)
+    ]
+    one_pass = Mock(wraps=least_squares.sum_over_batches)
+    monkeypatch.setattr(least_squares, "sum_over_batches", one_pass)
+    adjusted = [row[3] for row in rows_of(adjusted_mobility_index(spark, datasets(mobility_reports=rows)))]
+    assert adjusted == pytest.approx(levels, abs=1e-6)
+    assert 1 < one_pass.call_count <= 25
+
+
 @pytest.mark.parametrize("source", ["sample", "messy"])
 def test_measure_effects_equal_a_direct_ridge_fit(spark, datasets, sample_dir, source):
     data = sample_dir if source == "sample" else datasets(**messy_datasets(seed=7))
