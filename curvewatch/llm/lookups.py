@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewatch.llm.columns import unused_name
-from curvewatch.operators.skew import find_hot_keys
+from curvewatch.operators.skew import largest_keys
+from curvewatch.sources.workspace import checkpoint
 
 # A key with more rows is joined in slices of about this size. That changes no result.
 ROWS_PER_SLICE = 100_000
@@ -18,12 +19,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     its task is retried. Hot keys are broadcast as hashes, which bounds their size whatever the keys hold.
     """
     digest, count, piece = (unused_name(rows, stem) for stem in ("digest", "n_slices", "slice"))
-    hot = find_hot_keys(rows.select(F.xxhash64(key).alias(digest)), [digest], ROWS_PER_SLICE)
-    if hot is None:
+    hot = checkpoint(largest_keys(rows.select(F.xxhash64(key).alias(digest)), [digest], ROWS_PER_SLICE))
+    if hot.isEmpty():
         return rows.join(table, key, "left")
 
     def sliced(side: DataFrame, slices: Column) -> DataFrame:
-        marked = side.join(hot.toDF(digest, count), F.xxhash64(key) == F.col(digest), "left")
+        marked = side.join(F.broadcast(hot.toDF(digest, count)), F.xxhash64(key) == F.col(digest), "left")
         return marked.withColumn(piece, slices).drop(digest, count)
 
     n_slices = F.coalesce(count, F.lit(1))
