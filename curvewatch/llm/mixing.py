@@ -6,6 +6,7 @@ one more, in an order drawn from the seed. That comes down to one cut-off per le
 where they lie and no leaf is ever sorted as a whole.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -34,7 +35,7 @@ class Level:
     default: float = 1.0
 
     def __post_init__(self):
-        if not all(0 <= weight < float("inf") for weight in [self.default, *self.weights.values()]):
+        if not all(0 <= weight < math.inf for weight in [self.default, *self.weights.values()]):
             raise ValueError("weights must be finite and not negative")
 
     def name(self) -> Column:
@@ -92,10 +93,25 @@ def mix_sources(
     return planned.withColumn(epoch, F.explode(epochs)).drop(name)
 
 
+def plan_mixture(
+    docs: DataFrame, levels: Sequence[Level], tokens: Column, budget: int | None = None, max_epochs: float = 2.0
+) -> DataFrame:
+    """What ``mix_sources`` would ask of each leaf, to see before a run where the weights cannot be met.
+
+    A leaf's ``path`` comes with its ``supply`` of tokens, the ``target`` that the weights alone give it, its
+    ``budget`` once shortages have been passed on, and the ``epochs`` that this takes.
+    """
+    sized = docs.select(F.array(*[level.name() for level in levels]).alias("path"), tokens.cast("long").alias("tokens"))
+    supply = checkpoint(sized.where(F.col("tokens") > 0).groupBy("path").agg(F.sum("tokens").alias("supply")))
+    targets = checkpoint(allocate_budget(supply, levels, budget, math.inf).withColumnRenamed("budget", "target"))
+    planned = targets.join(allocate_budget(supply, levels, budget, max_epochs), ["path", "supply"])
+    return planned.withColumn("epochs", F.col("budget") / F.col("supply"))
+
+
 def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float) -> DataFrame:
     """Add the ``budget`` to leaves given as a ``path`` of names and a ``supply`` of tokens.
 
-    Leaves below a node of weight 0 are dropped.
+    Leaves below a node of weight 0 are dropped. With infinite ``max_epochs``, every weight is met.
     """
     if not levels or max_epochs <= 0 or (budget is not None and budget < 0):
         raise ValueError("mixing needs a level, a positive max_epochs and a budget that is not negative")
@@ -107,7 +123,7 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int | No
     parents = None
     for depth, level in enumerate(levels):
         nodes = leaves.groupBy(F.slice(path, 1, depth + 1).alias("path")).agg(
-            (F.sum("supply") * float(max_epochs)).alias("capacity")
+            F.least(F.sum("supply") * float(max_epochs), F.lit(float(wanted))).alias("capacity")
         )
         nodes = nodes.withColumns({"parent": F.slice(path, 1, depth), "weight": level.weight(path[depth])})
         if parents is None:

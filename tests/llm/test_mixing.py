@@ -73,6 +73,17 @@ def test_no_documents_or_no_budget(spark, rows, budget):
     assert mix_sources(documents(spark, rows), LEVELS, count_words("text"), budget).collect() == []
 
 
+@pytest.mark.parametrize("max_epochs, scarce_budget", [(2, 20), (1e30, 50), (float("inf"), 50)])
+def test_the_plan_shows_where_a_target_is_missed(spark, max_epochs, scarce_budget):
+    docs = documents(spark, [(n, "word " * 10, "en" if n else "de", "src0") for n in range(10)] + [(10, None, "fr")])
+    mixture = with_clashes(docs, "supply"), [Level("lang"), Level("source")], count_words("text"), None, max_epochs
+    assert sorted(mixing.plan_mixture(*mixture).collect()) == [
+        (["de", "src0"], 10, 50, scarce_budget, scarce_budget / 10),
+        (["en", "src0"], 90, 50, 100 - scarce_budget, (100 - scarce_budget) / 90),
+    ]
+    assert mix_sources(*mixture).where("lang = 'de'").count() == scarce_budget / 10
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         Level("lang", {"en": -1})
