@@ -1,7 +1,9 @@
 """Hand texts to Python in Arrow batches of a bounded size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,3 +32,10 @@ def map_texts(function: Callable[[bytes], object], text: str, result_type: DataT
         return pa.array([function(data) for data in texts.to_pylist()], arrow_type)
 
     return per_text(or_empty(text).cast("binary"))
+
+
+def in_slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, so that the ``sizes`` of a slice without its last row stay under a limit."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // limit, prepend=-1))
+    for start, stop in pairwise([*starts, len(batch)]):
+        yield batch.slice(start, stop - start)
