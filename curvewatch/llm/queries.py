@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from curvewatch.llm.bpe import Vocabulary, encode_texts, load_vocabulary
 from curvewatch.llm.columns import count_words, or_empty
+from curvewatch.llm.digests import EMPTY_SHA256, digest_sorted_ids
 from curvewatch.llm.language_model import score_texts
+from curvewatch.llm.minhash import group_resembling_texts
 from curvewatch.llm.mixing import Level, mix_sources
+from curvewatch.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from curvewatch.llm.quality_classifier import Discriminant, class_moments, describe_examples, text_statistics
 from curvewatch.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, judge_texts
+from curvewatch.llm.resemblance import Resemblance
 from curvewatch.llm.sharding import shuffle_into_shards
 from curvewatch.llm.simhash import group_near_duplicates
-from curvewatch.llm.tables import DOCUMENTS, LABELS, PAGES, is_held_out
+from curvewatch.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, is_held_out
+from curvewatch.llm.token_alignment import TOTALS, TokenAlignment
+from curvewatch.llm.tokenizing import load_tokenizer
 from curvewatch.llm.url_filter import ALLOW, BLOCK, judge_urls
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.workspace import checkpoint
@@ -39,6 +45,7 @@ MIN_QUALITY_SCORE = 0.7
 QUALITY_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 VOCABULARY_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 
 def standard_levels() -> list[Level]:
@@ -47,12 +54,17 @@ def standard_levels() -> list[Level]:
     return [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")]
 
 
-def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
-    return load_vocabulary(Path(folder, VOCABULARY_FILE))
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
+
+
+def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary in a folder of tokenizers."""
+    return load_vocabulary(tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
 
 
 def fit_quality_model(docs: DataFrame, statistics: Column, data_dir: str) -> Discriminant:
@@ -140,3 +152,36 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
     judged = judge_texts(read_dataset(spark, data_dir, DOCUMENTS), report=counts)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+
+
+def summarize_trie(trie: PrefixTrie) -> DataFrame:
+    """Each node's counts, and as ``ends_sha256`` a checksum of the conversations that end at it."""
+    ends = digest_sorted_ids(trie.endings, "node", "conv_id", "ends_sha256")
+    return trie.nodes.join(ends, "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"),
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, with the bytes saved below it if shared turns are read once."""
+    return summarize_trie(build_prefix_trie(read_dataset(spark, data_dir, CONVERSATIONS)))
+
+
+def tokenizer_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    a: str = VOCABULARY_FILE,
+    b: str = SENTENCEPIECE_FILE,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Per document, how often two tokenizers cut at the same byte, and how usual the linked pairs of ids are."""
+    tokenizers = [load_tokenizer(tokenizer_file(name, tokenizer_dir)) for name in (a, b)]
+    aligned = TokenAlignment(read_dataset(spark, data_dir, DOCUMENTS), *tokenizers).documents(["groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", *TOTALS, digest.alias("groups_sha256"))
+
+
+def resembling_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.8) -> DataFrame:
+    """The smallest id that each document reaches through texts with mostly the same shingles; only that is kept."""
+    return group_resembling_texts(read_dataset(spark, data_dir, DOCUMENTS), Resemblance(shingle_words, threshold))
