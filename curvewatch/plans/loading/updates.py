@@ -1,11 +1,14 @@
 """Keep the stored case and mobility tables current as corrections and new releases come in."""
 
 import datetime
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import SECONDS_PER_DAY, day, is_one_of_days, time_slot
+from curvewatch.functions.digests import rows_digest
+from curvewatch.operators.ranking import latest_per_key
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns, read_cases
 from curvewatch.sources.mobility import AREA_DAY, read_mobility, typed_mobility
 from curvewatch.sources.readers import dataset_fingerprint
@@ -24,7 +27,8 @@ class RevisedCases:
 
     Corrections are scattered over all locations and dates, so rewriting the files that they touch would
     rewrite the table. A batch therefore stores only its own winning revisions. Withdrawals are kept as
-    tombstones, so that an older revision which arrives later cannot revive a row.
+    tombstones, so that an older revision which arrives later cannot revive a row. A revision that is applied again
+    with other values takes the place of its earlier self.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,6 +42,7 @@ class RevisedCases:
             "issued_at": F.lit(None).cast("timestamp"),
             "revision_id": F.lit(None).cast("bigint"),
             "withdrawn": F.lit(False),
+            "delivery": F.lit(0),
         }
         rows = reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised)
         if self.table.exists():
@@ -47,7 +52,7 @@ class RevisedCases:
     def apply(self, revisions: DataFrame, label: str | None = None) -> None:
         """Insert, replace or delete rows as raw revisions say. Order and repetition of batches do not matter."""
         typed = winning_revisions(revisions).select(clean_columns(*CASE_COLUMNS, *PRECEDENCE, "withdrawn"))
-        self.table.apply(typed, label)
+        self.table.apply(typed.withColumn("delivery", F.lit(self.table.manifest().version + 1)), label)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``revision_id`` that set it, or null if it was never revised."""
@@ -58,7 +63,7 @@ class RevisedCases:
         revised = rows.where(F.col("revision_id").isNotNull())
         base = rows.where(F.col("revision_id").isNull())
         untouched = base.join(revised.select(*CASE_KEY), list(CASE_KEY), "left_anti")
-        return winning_revisions(revised).unionByName(untouched)
+        return latest_per_key(revised, CASE_KEY, [*PRECEDENCE, "delivery"]).unionByName(untouched)
 
 
 class ReleasedMobility:
@@ -80,8 +85,11 @@ class ReleasedMobility:
         # Date order lets Parquet's statistics skip the days that a merge does not touch.
         self.table.replace(rows.sortWithinPartitions("date"), origin=fingerprint)
 
-    def merge(self, lines: DataFrame, label: str | None = None) -> None:
-        """Merge the sound records among CSV lines. Order and repetition of releases do not matter."""
+    def merge(self, lines: DataFrame, label: str | None = None, is_reissue: bool = False) -> None:
+        """Merge the sound records among CSV lines. Order and repetition of releases do not matter.
+
+        In a reissue of a whole release, what it now says of an area's day replaces what it said before.
+        """
         if self.table.holds(label):
             return
         sound = parse_release_lines(lines).where(F.col("status") == "ok")
@@ -90,8 +98,10 @@ class ReleasedMobility:
         if not days:
             return
         touched = is_one_of_days("date", days)
-        candidates = self.table.read().where(touched).unionByName(records)
-        self.table.append(_of_newest_release(candidates), label, replacing=touched)
+        stored = self.table.read().where(touched)
+        if is_reissue:
+            stored = _join_on_all(stored, records.select(*AREA_DAY, "release_date").distinct(), "left_anti")
+        self.table.append(_of_newest_release(stored.unionByName(records)), label, replacing=touched)
         if len(self.table.live_folders()) > _MAX_MERGED_RELEASES:
             self.table.compact()
 
@@ -102,17 +112,26 @@ class ReleasedMobility:
 
 def _of_newest_release(rows: DataFrame) -> DataFrame:
     newest = rows.groupBy(*AREA_DAY).agg(F.max("release_date").alias("release_date"))
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in newest.columns]
-    return rows.distinct().alias("rows").join(newest.alias("newest"), same, "left_semi")
+    return _join_on_all(rows.distinct(), newest, "left_semi")
+
+
+def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)
 
 
-def _batch_labels(rows: DataFrame, batch: Column, *content: str) -> dict[int | datetime.date, str]:
-    """Each period of ``batch``, in order, with a label that changes if the batch gains or loses rows.
+def _pending_batches(
+    table: StoredTable, rows: DataFrame, batch: Column, content: Sequence[str]
+) -> Iterator[tuple[int | datetime.date, str, bool]]:
+    """Each period of ``batch`` whose rows differ from those last applied, a label for it, and whether it is known.
 
     A batch is a day or a run of days, so the calendar bounds what is collected.
     """
-    digests = rows.groupBy(batch).agg(F.count("*"), F.bit_xor(F.xxhash64(*content)))
-    return {key: f"{key}:{n_rows}:{digest}" for key, n_rows, digest in sorted(digests.collect())}
+    labels = table.manifest().labels
+    for key, digest in sorted(rows.groupBy(batch).agg(rows_digest(*content)).collect()):
+        applied = [label for label in labels if label.startswith(f"{key}:")]
+        if not applied or not applied[-1].endswith(f":{digest}"):
+            yield key, f"{key}:{len(applied)}:{digest}", bool(applied)
 
 
 def upsert_case_revisions(
@@ -124,10 +143,11 @@ def upsert_case_revisions(
     skips the batches that it finds applied, and stores the base anew only if its files have changed.
     """
     cases = RevisedCases(spark, output_folder(spark, output_dir, "current_cases"))
+    origin = dataset_fingerprint(spark, data_dir, CASE_REPORTS)
     reports, revisions = read_cases(spark, data_dir), read_revisions(spark, data_dir)
-    cases.load(reports, dataset_fingerprint(spark, data_dir, CASE_REPORTS))
+    cases.load(reports, origin)
     issued_at, seconds = F.col("issued_at"), batch_days * SECONDS_PER_DAY
-    for slot, label in _batch_labels(revisions, time_slot(issued_at, seconds), "revision_id").items():
+    for slot, label, _ in _pending_batches(cases.table, revisions, time_slot(issued_at, seconds), revisions.columns):
         since, until = (F.timestamp_seconds(F.lit(edge * seconds)) for edge in (slot, slot + 1))
         cases.apply(revisions.where((issued_at >= since) & (issued_at < until)), label)
     return cases.read()
@@ -140,8 +160,9 @@ def merge_mobility_releases(spark: SparkSession, data_dir: str, output_dir: str
     if its files have changed.
     """
     mobility = ReleasedMobility(spark, output_folder(spark, output_dir, "current_mobility"))
+    origin = dataset_fingerprint(spark, data_dir, MOBILITY_REPORTS)
     reports, lines = read_mobility(spark, data_dir), read_release_lines(spark, data_dir)
-    mobility.load(reports, dataset_fingerprint(spark, data_dir, MOBILITY_REPORTS))
-    for release_date, label in _batch_labels(lines, F.col("release_date"), "body").items():
-        mobility.merge(lines.where(F.col("release_date") == day(release_date)), label)
+    mobility.load(reports, origin)
+    for release_date, label, is_known in _pending_batches(mobility.table, lines, F.col("release_date"), ["body"]):
+        mobility.merge(lines.where(F.col("release_date") == day(release_date)), label, is_reissue=is_known)
     return mobility.read()

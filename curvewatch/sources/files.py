@@ -65,12 +65,6 @@ class StoragePath:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or replaced here."""
-        summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.absolute()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
-
     def read_bytes(self, last: int | None = None) -> bytes:
         """The content of a small file, or only the ``last`` bytes of any file."""
         stream = self._fs.open(self._path)

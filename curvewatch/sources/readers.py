@@ -19,9 +19,11 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from curvewatch.functions.parsing import text_to_type
 from curvewatch.sources.files import StoragePath
+from curvewatch.sources.inventory import fingerprint, list_files, table_files
 from curvewatch.sources.schemas import Dataset
 
 CATALOG_PREFIX = "catalog:"
+VERIFY_SETTING = "spark.curvewatch.verifyInputs"
 # Without ``enforceSchema``, every CSV file's header must agree with the columns that are read.
 READ_OPTIONS = {
     "parquet": {},
@@ -72,7 +74,9 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     if source_format == "parquet" and not dataset.sparse:
         return _read_parquet(spark, source, dataset)
     if source_format == "parquet":
-        rows = spark.read.parquet(source, mergeSchema=True)
+        rows = read_as_stored(spark, source, source_format)
+        if StoragePath(spark, source).is_folder():
+            _check_essential(rows, source, dataset)
     elif source_format == "frame":
         rows = data_dir[source]
     elif source_format == "table":
@@ -82,20 +86,30 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     else:
         rows = spark.read.json(source, dataset.schema, **READ_OPTIONS["json"])
         _raise_if_absent(rows, {name: F.isnull(name) for name in dataset.required})
-    return conform(rows, dataset.schema, source)
+        _raise_if_never_given(rows, dataset.essential)
+    present = {name.lower() for name in rows.columns}
+    absent = {name: F.lit(None) for name in dataset.optional if name not in present}
+    return conform(rows.withColumns(absent) if absent else rows, dataset.schema, source)
+
+
+def read_as_stored(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
+    """The rows of Parquet files with whatever columns they have, or the lines of text files."""
+    return spark.read.load(path, "parquet" if file_format == "parquet" else "text", mergeSchema=True, **options)
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
     """A text that changes when a dataset's files do, to tell whether a stored result is still current.
 
-    A DataFrame, a view or a table that is not held in files can change unseen. Its fingerprint is new every time.
+    It covers the path, size and time of every file. Where files are replaced without a trace in those, set
+    ``VERIFY_SETTING`` to ``true``: it then covers the rows themselves, at the cost of a scan. A DataFrame, a view
+    or a table that is not held in files can change unseen. Its fingerprint is new every time.
     """
     source, source_format = locate(spark, data_dir, dataset)
+    verify = spark.conf.get(VERIFY_SETTING, "false").lower() == "true"
     if source_format in FILE_FORMATS:
-        return StoragePath(spark, source).fingerprint()
-    is_stored = source_format == "table" and spark.catalog.getTable(source).tableType in ("MANAGED", "EXTERNAL")
-    files = "\n".join(sorted(spark.table(source).inputFiles())) if is_stored else ""
-    return f"{source}:{uuid.uuid5(uuid.NAMESPACE_URL, files) if files else uuid.uuid4()}"
+        return fingerprint(read_as_stored(spark, source, source_format) if verify else list_files(spark, source))
+    files = table_files(spark, source) if source_format == "table" else None
+    return uuid.uuid4().hex if files is None else fingerprint(spark.table(source) if verify else files)
 
 
 def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -121,29 +135,53 @@ def _stored_types(file: StoragePath | None) -> dict[str, pa.DataType]:
     return {field.name.lower(): field.type for field in pq.read_schema(pa.BufferReader(footer))}
 
 
-def _check_every_file(spark: SparkSession, path: str, fields: Sequence[StructField], dataset: Dataset) -> None:
-    """Search for the rows of a file that lacks a column: it is null if required, else given a default.
+def absence_signs(fields: Sequence[StructField], dataset: Dataset) -> tuple[StructType, dict[str, Column]]:
+    """A schema to read Parquet with, and per column the condition that a row meets if its file lacks that column.
 
-    The statistics in its footer rule out a sound file, so its rows are not read.
+    An absent column is null if it is required, and else given a default that no real row has.
     """
     schema, signs = StructType(), {}
     for field in fields:
-        if field.name.lower() in dataset.required:
-            schema.add(field)
-            signs[field.name] = F.isnull(field.name)
-        elif stand_in := _STAND_INS.get(field.dataType.simpleString()):
-            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": stand_in})
-            signs[field.name] = F.col(field.name) == F.expr(stand_in)
-    _raise_if_absent(spark.read.schema(schema).parquet(path), signs)
+        is_required, stand_in = field.name.lower() in dataset.required, _STAND_INS.get(field.dataType.simpleString())
+        has_default = stand_in and not is_required
+        schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": stand_in} if has_default else None)
+        if has_default or is_required:
+            signs[field.name] = F.col(field.name) == F.expr(stand_in) if has_default else F.isnull(field.name)
+    return schema, signs
 
 
-def _raise_if_absent(rows: DataFrame, signs: Mapping[str, Column]) -> None:
-    """``signs`` holds, for each column to check, the condition on a row that shows it to be absent."""
+def absence_report(file: Column, signs: Mapping[str, Column]) -> Column:
+    """The message that names a row's file and the columns whose signs the row shows."""
     names = F.concat_ws(", ", *[F.when(sign, name) for name, sign in signs.items()])
+    return F.concat(file, F.lit(" lacks the column(s) "), names, F.lit(", in some or all of its rows"))
+
+
+def _check_every_file(spark: SparkSession, path: str, fields: Sequence[StructField], dataset: Dataset) -> None:
+    """The statistics in its footer rule out a sound file, so its rows are not read."""
+    schema, signs = absence_signs(fields, dataset)
+    if signs:
+        _raise_if_absent(spark.read.schema(schema).parquet(path), signs)
+
+
+def _check_essential(rows: DataFrame, path: str, dataset: Dataset) -> None:
+    """Footers may lack the range of long texts, but they count nulls. Where there are none, no column is absent."""
+    essential = [field for field in rows.schema if field.name.lower() in dataset.essential]
+    if essential and not rows.where(reduce(or_, [F.isnull(field.name) for field in essential])).isEmpty():
+        _check_every_file(rows.sparkSession, path, essential, dataset)
+
+
+def _raise_if_never_given(rows: DataFrame, names: Sequence[str]) -> None:
+    """JSON files declare nothing, so a file lacks a field if none of its documents gives a value for it."""
+    if names:
+        files = rows.groupBy("_metadata.file_path").agg(*[F.count(name).alias(name) for name in names])
+        _raise_if_absent(files, {name: F.col(name) == 0 for name in names}, "file_path")
+
+
+def _raise_if_absent(rows: DataFrame, signs: Mapping[str, Column], file: str = "_metadata.file_path") -> None:
+    """``signs`` holds, for each column to check, the condition on a row that shows it to be absent."""
     faults = rows.where(reduce(or_, signs.values(), F.lit(False)))
-    fault = faults.agg(F.min(F.concat("_metadata.file_path", F.lit(" lacks the column(s) "), names))).first()[0]
-    if fault:
-        raise SchemaError(f"{fault}, in some or all of its rows")
+    if fault := faults.agg(F.min(absence_report(F.col(file), signs))).first()[0]:
+        raise SchemaError(fault)
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:

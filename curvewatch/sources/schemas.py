@@ -32,13 +32,16 @@ CATEGORY_SUFFIX = "_percent_change_from_baseline"
 class Dataset:
     """A raw input: the name it is stored under, its declared schema and the columns that are never null.
 
-    Single files of a ``sparse`` dataset may leave a column out, which then is null in their rows.
+    Single files of a ``sparse`` dataset may leave a column out, which then is null in their rows, unless it is
+    ``essential``. An ``optional`` column may be absent from the dataset altogether.
     """
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
     sparse: bool = False
+    essential: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -93,3 +96,17 @@ POPULATION_ESTIMATES = Dataset(
     schema_of(estimate_id=LongType(), location=StringType(), year=IntegerType(), population=LongType()),
     required=("estimate_id", "location"),
 )
+
+DATASETS = {
+    dataset.name: dataset
+    for dataset in (
+        CASE_REPORTS,
+        CASE_DOCUMENTS,
+        CASE_REVISIONS,
+        RESPONSE_MEASURES,
+        MEASURE_NOTICES,
+        MOBILITY_REPORTS,
+        MOBILITY_LINES,
+        POPULATION_ESTIMATES,
+    )
+}

@@ -2,16 +2,30 @@
 
 import hashlib
 import math
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.readers import FILE_FORMATS, READ_OPTIONS, conform, locate, read_dataset
+from curvewatch.sources.inventory import fingerprint, list_files, table_files
+from curvewatch.sources.readers import (
+    FILE_FORMATS,
+    READ_OPTIONS,
+    absence_report,
+    absence_signs,
+    conform,
+    locate,
+    read_dataset,
+)
 from curvewatch.sources.schemas import Dataset
 
 DEFAULT_BATCHES = 3
+# What a task puts before its message when it meets a file that lacks a column.
+SCHEMA_FAULT = "Unsound input: "
 _MIN_ROWS_PER_FILE = 50_000
 # A long backlog takes more batches than asked for, so that a stop loses little work.
 _MAX_FILES_PER_CORE = 8
@@ -23,7 +37,8 @@ def stream_dataset(
     """Stream a dataset with its declared schema, working off the files present in about ``batches`` batches.
 
     A folder of files, even an empty one, and a catalog table are watched where they lie. A file stream can
-    neither watch nor divide a lone file, so that is first split into several files below ``folder``.
+    neither watch nor divide a lone file, so that is first split into several files below ``folder``. A file that
+    arrives in a folder without one of the columns stops the stream before its batch is stored.
     """
     source, source_format = locate(spark, data_dir, dataset)
     if source_format not in FILE_FORMATS:
@@ -32,19 +47,32 @@ def stream_dataset(
             return rows
         if source_format == "frame" or spark.catalog.getTable(source).tableType not in ("MANAGED", "EXTERNAL"):
             raise ValueError(f"{source} is neither a stream nor a stored table, so nothing can arrive in it")
-        return conform(_paced(spark, len(rows.inputFiles()), batches).table(source), dataset.schema, source)
-
-    location, schema = StoragePath(spark, source), dataset.schema
-    if not location.is_folder():
-        lone, location, source_format = location, StoragePath(spark, f"{folder}/split/{dataset.name}"), "parquet"
-        _split(read_dataset(spark, data_dir, dataset), lone.fingerprint(), location, batches)
-    elif location.first_file() and source_format != "json":
-        # The files present are checked, and show the types and the order in which the columns are stored.
-        read_dataset(spark, data_dir, dataset)
-        schema = spark.read.load(source, source_format, **READ_OPTIONS[source_format]).schema
+        files = table_files(spark, source)
+        reader = _paced(spark, 0 if files is None else files.count(), batches)
+        return conform(reader.table(source), dataset.schema, source)
+
+    location, schema, signs = StoragePath(spark, source), dataset.schema, {}
+    if location.is_folder():
+        if location.first_file():
+            # The files present are checked, and show the types and the order in which the columns are stored.
+            read_dataset(spark, data_dir, dataset)
+            if source_format != "json":
+                schema = spark.read.load(source, source_format, **READ_OPTIONS[source_format]).schema
+        marked, signs = absence_signs(schema, dataset)
+        schema, checked = (marked, dataset.schema.names) if source_format == "parquet" else (schema, dataset.required)
+        signs = {name: sign for name, sign in signs.items() if name.lower() in checked}
+    else:
+        location, source_format = StoragePath(spark, f"{folder}/split/{dataset.name}"), "parquet"
+        _split(read_dataset(spark, data_dir, dataset), fingerprint(list_files(spark, source)), location, batches)
     reader = _paced(spark, location.count_files(at_most=batches * _most_files(spark)), batches)
     arriving = reader.load(str(location), source_format, schema, **READ_OPTIONS[source_format])
-    return conform(arriving, dataset.schema, source)
+    return conform(_guarded(arriving, signs) if signs else arriving, dataset.schema, source)
+
+
+def _guarded(rows: DataFrame, signs: Mapping[str, Column]) -> DataFrame:
+    """Fail on a row that shows a sign. Spark moves no filter below ``input_file_name``, so it sees every row."""
+    fault = F.raise_error(F.concat(F.lit(SCHEMA_FAULT), absence_report(F.input_file_name(), signs)))
+    return rows.where(F.when(reduce(or_, signs.values()), fault).otherwise(True))
 
 
 def _most_files(spark: SparkSession) -> int:

@@ -1,16 +1,20 @@
 """Run a stream into a stored table, exactly once."""
 
+import re
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.session import temporary_settings
+from curvewatch.sources.readers import SchemaError
 from curvewatch.sources.stored import MergingTable, StoredTable
+from curvewatch.streaming.inputs import SCHEMA_FAULT
 
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,6 +65,10 @@ class LiveResult:
         query = self.start()
         try:
             query.awaitTermination()
+        except StreamingQueryException as error:
+            if fault := re.search(f"{SCHEMA_FAULT}(.*?)(?: SQLSTATE|$)", str(error), re.MULTILINE):
+                raise SchemaError(fault[1]) from error
+            raise
         finally:
             query.stop()
         if not self.table.exists():

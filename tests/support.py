@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curvewatch.crosscheck import crosscheck_sql
 from curvewatch.sources import schemas
 
-DATASETS = {value.name: value for value in vars(schemas).values() if isinstance(value, schemas.Dataset)}
+DATASETS = schemas.DATASETS
 
 
 def on(text: str, plus: int = 0) -> datetime.date:
@@ -108,6 +108,23 @@ def assert_matches_sql(spark, job, data_dir: str, **arguments) -> None:
     assert_same_rows(job(spark, data_dir, **arguments), duck(data_dir, crosscheck_sql(job.__name__)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(collected: DataFrame) -> int:
+    """What the shuffles of a result that has been collected have written, by the metrics of its plan."""
+    total, waiting = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.metrics().contains("shuffleBytesWritten"):
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [c.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
