@@ -5,10 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from curvewatch.functions.dates import Day, day, utc_today
 from curvewatch.functions.parsing import parse_day
-from curvewatch.sources.measures import COUNTRY_MEASURE, read_measures
+from curvewatch.functions.patterns import quote_regex
+from curvewatch.operators.rule_join import join_rules
+from curvewatch.sources.measures import COUNTRY_MEASURE, read_measures, read_notices
+from curvewatch.sources.readers import read_dataset
+from curvewatch.sources.schemas import Dataset, schema_of
+from curvewatch.sources.workspace import checkpoint
 
 
 class WatchRule(NamedTuple):
@@ -25,6 +31,11 @@ WATCHLIST = (
     WatchRule("closures", "Closure", "2020-04-01", "2020-04-20"),
     WatchRule("gatherings", "Cap[0-9]+"),
 )
+WATCH_RULES = Dataset(
+    "watch_rules",
+    schema_of(rule=StringType(), pattern=StringType(), start=DateType(), end=DateType()),
+    required=("rule",),
+)
 
 
 def _verdict(rule: WatchRule) -> Column:
@@ -36,26 +47,60 @@ def _verdict(rule: WatchRule) -> Column:
     )
 
 
-def watchlisted_measures(spark: SparkSession, data_dir: str, rules: Sequence[WatchRule] = WATCHLIST) -> DataFrame:
+def _dated_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_measures(spark, data_dir).select(*COUNTRY_MEASURE, parse_day(F.col("date_start")).alias("date_start"))
+
+
+def watchlisted_measures(
+    spark: SparkSession, data_dir: str, rules: Sequence[WatchRule] = WATCHLIST, rules_dir: str | None = None
+) -> DataFrame:
     """One row per measure and rule that it fires, saying whether by name, by date or both.
 
-    The rules share no key with the measures, so instead of being joined they are compiled into the scan.
+    The rules share no key with the measures. A few are compiled into the scan. Any number of them can be
+    given instead as the dataset ``watch_rules`` in ``rules_dir``, which is then indexed and joined.
     """
+    measures = _dated_starts(spark, data_dir)
+    if rules_dir is not None:
+        fired = join_rules(measures, read_dataset(spark, rules_dir, WATCH_RULES), "measure", "date_start")
+        return fired.drop("pattern", "start", "end")
     if not rules:
         raise ValueError("The watchlist needs at least one rule")
-    measures = read_measures(spark, data_dir).withColumn("date_start", parse_day(F.col("date_start")))
     verdicts = F.array(*[_verdict(WatchRule(*rule)) for rule in rules])
     judged = measures.select(*COUNTRY_MEASURE, "date_start", F.inline(verdicts))
     return judged.where(F.col("by_name") | F.col("by_date"))
 
 
-def measure_watchlist_matches(spark: SparkSession, data_dir: str, rules: Sequence[WatchRule] = WATCHLIST) -> DataFrame:
+def measure_watchlist_matches(
+    spark: SparkSession, data_dir: str, rules: Sequence[WatchRule] = WATCHLIST, rules_dir: str | None = None
+) -> DataFrame:
     """Per rule and country, how many measures fire the rule and how many of them do so by name."""
-    matches = watchlisted_measures(spark, data_dir, rules)
+    matches = watchlisted_measures(spark, data_dir, rules, rules_dir)
     counts = [F.count("*").alias("n_rows"), F.count_if("by_name").alias("n_by_name")]
     return matches.groupBy("rule", "country").agg(*counts)
 
 
+def measures_like_notices(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """For each notice, how many measures worldwide are of its kind or began in the ``days`` up to its first day.
+
+    A measure is of its kind if its code contains the notice's, in any case of A-Z. ``n_both`` tells a notice that
+    follows a wave of such measures from one that stands alone. Repeated measures each count.
+    """
+    first_day = F.array_min("datevar")
+    notices = read_notices(spark, data_dir).select(
+        "notice_id",
+        F.concat(F.lit("(?i)"), quote_regex(F.col("measure"))).alias("pattern"),
+        F.date_sub(first_day, days - 1).alias("start"),
+        first_day.alias("end"),
+    )
+    # Notices that ask the same question share one rule, and measures that give the same answer one row.
+    notices = checkpoint(notices.withColumn("rule", F.struct("pattern", "end")))
+    starts = checkpoint(_dated_starts(spark, data_dir).groupBy("measure", "date_start").count())
+    fired = join_rules(starts, notices.drop("notice_id").distinct(), "measure", "date_start")
+    tests = {"n_related": "true", "n_by_name": "by_name", "n_by_date": "by_date", "n_both": "by_name AND by_date"}
+    counts = fired.groupBy("rule").agg(*[F.expr(f"sum(if({test}, count, 0))").alias(n) for n, test in tests.items()])
+    return notices.join(checkpoint(counts), "rule", "left").select("notice_id", *tests).fillna(0, list(tests))
+
+
 def future_dated_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures that start after the current UTC day, which usually means a mistyped year."""
     start = parse_day(F.col("date_start")).alias("date_start")
