@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.intervals import END, START
+from curvewatch.plans.cases.bucketed import case_buckets, fill_case_buckets
 from curvewatch.plans.loading.datasets import load_response_measures
 from curvewatch.plans.loading.updates import RevisedCases, merge_mobility_releases, upsert_case_revisions
+from curvewatch.sources.cases import read_cases
 from curvewatch.sources.quarantine import ScreenedTable
 from curvewatch.sources.schemas import CASE_REPORTS, CATEGORIES, CATEGORY_SUFFIX, MOBILITY_REPORTS, RESPONSE_MEASURES
 from curvewatch.sources.stored import StoredTable
@@ -28,13 +30,32 @@ def open_store(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The tables that loaders and updates have left in a folder, as a ``data_dir`` for any job.
 
     Typed values take the place of the raw text, so mobility rows that differ only in unreadable text count once.
+    The cases come from the copy that ``bucket_stored_cases`` made, for as long as that is current.
     """
-    return {dataset: _as_input(table) for dataset, table in _stored_tables(spark, store_dir).items()}
+    tables, buckets = _stored_tables(spark, store_dir), case_buckets(spark, store_dir)
+    inputs, cases = {dataset: _as_input(table) for dataset, table in tables.items()}, tables.get(CASE_REPORTS.name)
+    if buckets.stored.exists() and (cases is None or buckets.stored.manifest().origin == _version_of(cases)):
+        inputs[CASE_REPORTS.name] = buckets.read()
+    return inputs
+
+
+def bucket_stored_cases(spark: SparkSession, store_dir: str, n_buckets: int | None = None) -> None:
+    """Copy the store's current cases into buckets by location, so that jobs on their series need no shuffle."""
+    cases = _stored_tables(spark, store_dir).get(CASE_REPORTS.name)
+    if cases is None:
+        raise FileNotFoundError(f"{store_dir} holds no table of cases")
+    origin, reports = _version_of(cases), read_cases(spark, {CASE_REPORTS.name: _as_input(cases)})
+    fill_case_buckets(case_buckets(spark, store_dir), reports, origin, n_buckets)
 
 
 def store_fingerprints(spark: SparkSession, store_dir: str) -> list[str]:
     """Texts that change with every write to the tables of ``open_store``."""
-    return [folder for table in _stored_tables(spark, store_dir).values() for folder in table.live_folders()]
+    tables = {CASE_REPORTS.name: case_buckets(spark, store_dir).stored} | _stored_tables(spark, store_dir)
+    return [folder for table in tables.values() for folder in table.live_folders()]
+
+
+def _version_of(table: StoredTable) -> str:
+    return " ".join(table.live_folders())
 
 
 def _stored_tables(spark: SparkSession, store_dir: str) -> dict[str, StoredTable]:

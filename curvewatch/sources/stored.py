@@ -115,9 +115,9 @@ class StoredTable:
         """The name of an unused folder for the next write."""
         return f"{_folder_prefix(self.manifest().version + 1)}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, folder: str, schema: StructType) -> None:
+    def publish(self, folder: str, schema: StructType, origin: str | None = None) -> None:
         """Make a completely written folder the whole content of the table."""
-        self._commit(self.manifest(), {folder: None}, schema, None)
+        self._commit(replace(self.manifest(), origin=origin), {folder: None}, schema, None)
 
     def live_folders(self) -> list[str]:
         """The paths that hold the current version."""
