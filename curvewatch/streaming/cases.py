@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from curvewatch.operators.series import gather_series
 from curvewatch.plans.cases.locations import D_DAY_CASES
-from curvewatch.plans.cases.waves import WAVE_COLUMNS, WaveRule
+from curvewatch.plans.cases.waves import OUTBREAK_CASES, QUIET_DAYS, WAVE_COLUMNS, WaveRule
 from curvewatch.sources.cases import CASE_KEY, LOCATION, clean_columns, has_continent
 from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.sources.workspace import checkpoint, output_folder
 from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
 from curvewatch.streaming.live import LiveResult, accumulated, upserted
+from curvewatch.streaming.runs import live_runs
 
 
 def live_monthly_cases(reports: DataFrame, path: str) -> LiveResult:
@@ -83,3 +84,22 @@ def stream_second_waves(
     """Bring the stored second-wave alerts up to date, withdrawing those that late reports undo."""
     path = output_folder(spark, output_dir, "live_second_waves")
     return live_second_waves(stream_dataset(spark, data_dir, CASE_REPORTS, path, batches), path).catch_up()
+
+
+def stream_quiet_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    min_total: int = OUTBREAK_CASES,
+    min_streak: int = QUIET_DAYS,
+    break_on_gap: bool = False,
+) -> DataFrame:
+    """Bring the stored runs of reports without new cases up to date; late reports lengthen, merge or split them.
+
+    These are the runs by which a curve counts as flattened: reports under ``min_total`` cases are left out,
+    a missing count ends a run, and an absent day does so only with ``break_on_gap``.
+    """
+    path = output_folder(spark, output_dir, "live_quiet_runs")
+    established = stream_dataset(spark, data_dir, CASE_REPORTS, path, batches).where(F.col("total_cases") >= min_total)
+    return live_runs(established, path, "location", F.col("new_cases") == 0, min_streak, break_on_gap).catch_up()
