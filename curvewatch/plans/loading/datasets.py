@@ -1,24 +1,32 @@
-"""Load each raw dataset into a typed stored table. Every loader returns the rows as they were stored."""
+"""Load each raw dataset into a typed stored table. Every loader returns the rows as they were stored.
+
+Beside its table, a loader stores how the missing values of each column were spelt, as counted during the write.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewatch.functions.parsing import parse_percent
+from curvewatch.operators.reshape import concatenate
 from curvewatch.sources.cases import CASE_COLUMNS, clean_columns, read_cases
 from curvewatch.sources.documents import parse_documents, read_document_lines
 from curvewatch.sources.measures import is_sound_interval, read_measures, typed_measure_columns
-from curvewatch.sources.mobility import AREA_DAY, area_level, mobility_rows, read_mobility
+from curvewatch.sources.missing_values import SPELLINGS, MissingValueMeter, spellings
+from curvewatch.sources.mobility import AREA_DAY, area_columns, area_level, raw_value, read_mobility
 from curvewatch.sources.quarantine import ScreenedTable
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
-from curvewatch.sources.workspace import output_folder
+from curvewatch.sources.workspace import output_root
 
 
 def load_case_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table ``cases``: one typed row per location and date, with null for every kind of missing."""
-    return store(read_cases(spark, data_dir).distinct().select(clean_columns(*CASE_COLUMNS)), output_dir, "cases")
+    texts = spellings({name: F.col(name) for name in CASE_COLUMNS})
+    rows = read_cases(spark, data_dir).distinct().select(*clean_columns(*CASE_COLUMNS), texts)
+    return _store_all(rows, output_dir, "cases")
 
 
 def load_mobility_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,8 +34,12 @@ def load_mobility_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
     It is partitioned by level because most questions read the national rows only.
     """
-    rows = mobility_rows(read_mobility(spark, data_dir)).select(*AREA_DAY, area_level().alias("level"), *CATEGORIES)
-    return store(rows, output_dir, "mobility", partition_by=["level"])
+    values = {category: raw_value(category) for category in CATEGORIES}
+    typed = [parse_percent(text).alias(category) for category, text in values.items()]
+    texts = spellings({name: F.col(name) for name in AREA_DAY} | values)
+    distinct = read_mobility(spark, data_dir).distinct()
+    rows = distinct.select(*area_columns(), "date", area_level().alias("level"), *typed, texts)
+    return _store_all(rows, output_dir, "mobility", partition_by=["level"])
 
 
 def load_response_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,14 +48,10 @@ def load_response_measures(spark: SparkSession, data_dir: str, output_dir: str |
     ``open`` and ``closed`` intervals are accepted. ``bad_start``, ``bad_end`` and ``inverted`` ones go to
     the quarantine.
     """
-    table = ScreenedTable(spark, output_folder(spark, output_dir, "measures"))
-    table.replace(
-        read_measures(spark, data_dir),
-        typed=typed_measure_columns(),
-        raw=["date_start", "date_end"],
-        accept=is_sound_interval(),
-    )
-    return table.outcomes()
+    measures = read_measures(spark, data_dir)
+    texts = spellings({name: F.col(name) for name in measures.columns})
+    rows = measures.select(*typed_measure_columns(), F.struct("date_start", "date_end").alias("raw"), texts)
+    return _store_screened(rows, is_sound_interval(), output_dir, "measures")
 
 
 def load_case_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +60,7 @@ def load_case_documents(spark: SparkSession, data_dir: str, output_dir: str | No
     Lines that are not one JSON object, or lack a location or a real instant, go to the quarantine.
     """
     parsed = parse_documents(read_document_lines(spark, data_dir))
-    return _store_lines(parsed, ["line_id"], CASE_COLUMNS, output_folder(spark, output_dir, "case_documents"))
+    return _store_lines(parsed, ["line_id"], CASE_COLUMNS, output_dir, "case_documents")
 
 
 def load_mobility_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,13 +69,46 @@ def load_mobility_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Lines that are not ten well-formed fields, or lack a country or a real date, go to the quarantine.
     """
     parsed = parse_release_lines(read_release_lines(spark, data_dir))
-    path = output_folder(spark, output_dir, "mobility_releases")
-    return _store_lines(parsed, ["line_id", "release_date"], list(RECORD_SCHEMA), path)
+    return _store_lines(parsed, ["line_id", "release_date"], list(RECORD_SCHEMA), output_dir, "mobility_releases")
+
 
+def load_with_missing_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all five loaders, and return how the missing values in each column of their tables were spelt.
 
-def _store_lines(parsed: DataFrame, origin: Sequence[str], fields: Sequence[str], path: str) -> DataFrame:
-    sound = F.col("status") == "ok"
-    typed = [*origin, "status", *[F.when(sound, F.col(name)).alias(name) for name in fields]]
-    table = ScreenedTable(parsed.sparkSession, path)
-    table.replace(parsed, typed, raw=["body"], accept=sound)
+    Rejected rows count too, a malformed line as all nulls, and copies as often as the table keeps them. A rise
+    in ``n_unreadable`` is the usual sign that a publisher has changed a format.
+    """
+    root = output_root(spark, output_dir)
+    loaders = {
+        "cases": load_case_reports,
+        "measures": load_response_measures,
+        "mobility": load_mobility_reports,
+        "case_documents": load_case_documents,
+        "mobility_releases": load_mobility_csv,
+    }
+    for load in loaders.values():
+        load(spark, data_dir, root)
+    return concatenate(*[MissingValueMeter(spark, root, table).read() for table in loaders])
+
+
+def _store_all(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    root = output_root(rows.sparkSession, output_dir)
+    with MissingValueMeter(rows.sparkSession, root, name).watching(rows) as watched:
+        return store(watched, root, name, partition_by=partition_by)
+
+
+def _store_screened(
+    rows: DataFrame, accept: Column, output_dir: str | None, name: str, only_if_accepted: Sequence[str] = ()
+) -> DataFrame:
+    root = output_root(rows.sparkSession, output_dir)
+    table = ScreenedTable(rows.sparkSession, f"{root}/{name}")
+    with MissingValueMeter(rows.sparkSession, root, name).watching(rows) as watched:
+        table.replace(watched.withColumns({field: F.when(accept, F.col(field)) for field in only_if_accepted}), accept)
     return table.outcomes()
+
+
+def _store_lines(
+    parsed: DataFrame, origin: Sequence[str], fields: Sequence[str], output_dir: str | None, name: str
+) -> DataFrame:
+    rows = parsed.select(*origin, "status", *fields, F.struct("body").alias("raw"), SPELLINGS)
+    return _store_screened(rows, F.col("status") == "ok", output_dir, name, only_if_accepted=fields)

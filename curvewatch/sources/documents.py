@@ -1,6 +1,6 @@
 """The JSON-lines export of the case counts, as a document database writes it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -9,6 +9,7 @@ from curvewatch.functions.dates import parse_instant, utc_day
 from curvewatch.functions.json_records import json_string, json_whole_number, parse_json_line
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY
+from curvewatch.sources.missing_values import spellings
 from curvewatch.sources.readers import locate, read_dataset
 from curvewatch.sources.schemas import CASE_DOCUMENTS, schema_of
 from curvewatch.sources.text_lines import read_numbered_lines
@@ -35,13 +36,17 @@ def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_documents(lines: DataFrame, fields: tuple[str, ...] = CASE_COLUMNS) -> DataFrame:
-    """Add the typed ``fields`` and a ``status``: ``malformed``, ``no_location``, ``no_date`` or ``ok``."""
+    """Add the typed ``fields``, their ``spellings``, and the ``status`` ``ok`` or the reason for a rejection.
+
+    That is ``malformed``, ``no_location`` or ``no_date``.
+    """
     parsed = lines.withColumn("document", evaluate_once(parse_json_line(F.col("body"), DOCUMENT_SCHEMA)))
     document = F.col("document")
     decoded = F.struct(
         document.isNull().alias("malformed"), *[_DECODERS[name](document[name]).alias(name) for name in fields]
     )
-    typed = parsed.withColumn("decoded", evaluate_once(decoded)).select(*lines.columns, "decoded.*")
+    texts = spellings({name: _spelling(document[name]) for name in fields})
+    typed = parsed.withColumn("decoded", evaluate_once(decoded)).select(*lines.columns, "decoded.*", texts)
     status = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("location").isNull(), "no_location")
@@ -51,6 +56,10 @@ def parse_documents(lines: DataFrame, fields: tuple[str, ...] = CASE_COLUMNS) ->
     return typed.withColumn("status", status).drop("malformed")
 
 
+def _spelling(value: Column) -> Column:
+    return F.coalesce(F.try_variant_get(value, "$['$numberDouble']", "string"), value.cast("string"))
+
+
 def current_documents(lines: DataFrame, *columns: str) -> DataFrame:
     """Location, date and ``columns`` of the sound document written last for each location and date."""
     fields = (*CASE_KEY, *columns)

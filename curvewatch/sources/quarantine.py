@@ -1,7 +1,5 @@
 """A typed table together with the quarantine for the rows that it rejected."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,10 @@ class ScreenedTable:
     def __init__(self, spark: SparkSession, path: str):
         self._stored = StoredTable(spark, path, partition_by=["destination"])
 
-    def replace(self, rows: DataFrame, typed: Sequence[Column | str], raw: Sequence[str], accept: Column) -> None:
-        """Store the ``typed`` columns of all rows; those that fail ``accept`` also keep their ``raw`` text."""
-        both = rows.select(*typed, F.struct(*raw).alias("raw"))
+    def replace(self, rows: DataFrame, accept: Column) -> None:
+        """Store typed rows. Only those that fail ``accept`` keep their original text, which is the struct ``raw``."""
         destination = F.when(accept, "table").otherwise("quarantine")
-        self._stored.replace(both.withColumns({"raw": F.when(~accept, F.col("raw")), "destination": destination}))
+        self._stored.replace(rows.withColumns({"raw": F.when(~accept, F.col("raw")), "destination": destination}))
 
     def accepted(self) -> DataFrame:
         """The typed table."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curvewatch.functions.arrays import evaluate_once
 from curvewatch.functions.csv_records import split_csv_line, unquote
 from curvewatch.functions.parsing import blank_to_null, parse_day, parse_percent
+from curvewatch.sources.missing_values import spellings
 from curvewatch.sources.mobility import AREA
 from curvewatch.sources.readers import locate, read_dataset
 from curvewatch.sources.schemas import CATEGORIES, MOBILITY_LINES
@@ -38,20 +39,20 @@ def read_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_release_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields and a ``status``: ``malformed``, ``no_country``, ``bad_date`` or ``ok``.
+    """Add the typed fields, their ``spellings`` and a ``status``: ``malformed``, ``no_country``, ``bad_date`` or ``ok``.
 
     Empty lines and headers are skipped. An unreadable percentage becomes null and rejects nothing.
     """
     body = F.col("body")
     records = lines.where((body != "") & ~body.rlike(_HEADER_PATTERN))
     split = records.withColumn("fields", evaluate_once(split_csv_line(body)))
-    typed = split.withColumns(
-        {name: parse(unquote(F.get("fields", index))) for index, (name, parse) in enumerate(RECORD_SCHEMA.items())}
-    )
+    is_whole = F.size("fields").eqNullSafe(len(RECORD_SCHEMA))
+    texts = {name: F.when(is_whole, unquote(F.get("fields", index))) for index, name in enumerate(RECORD_SCHEMA)}
+    typed = split.withColumns({name: parse(texts[name]) for name, parse in RECORD_SCHEMA.items()})
     status = (
-        F.when(~F.size("fields").eqNullSafe(len(RECORD_SCHEMA)), "malformed")
+        F.when(~is_whole, "malformed")
         .when(F.col("country_region").isNull(), "no_country")
         .when(F.col("date").isNull(), "bad_date")
         .otherwise("ok")
     )
-    return typed.withColumn("status", status).drop("fields")
+    return typed.select("*", spellings(texts), status.alias("status")).drop("fields")
