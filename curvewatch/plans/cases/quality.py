@@ -1,5 +1,7 @@
 """How complete and how consistent each location's case series is."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,24 +84,40 @@ def continent_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(F.col("n_days") < F.col("usual_n_days")).drop("usual_n_days")
 
 
+@dataclass(frozen=True)
+class SpikeRule:
+    """A spike exceeds ``above`` and ``factor`` times the median of enough neighbours within ``days`` either way."""
+
+    days: int = 7
+    min_neighbours: int = 7
+    above: int = 50
+    factor: float = 5
+
+    def judge(self, series: DataFrame) -> DataFrame:
+        """Add ``is_spike`` to a series of known counts, and where a day could be one, ``usual`` and ``n_neighbours``."""
+        cases, around = F.col("new_cases"), F.col("around")
+        listed = series.withColumn("around", F.collect_list(cases).over(days_around(LOCATION, -self.days, self.days)))
+        is_candidate = (cases > self.above) & (F.size(around) > self.min_neighbours)
+        ranked = listed.withColumn("around", evaluate_once(F.when(is_candidate, F.sort_array(around))))
+        own = F.array_position(around, cases).cast("int")
+        neighbours = F.concat(F.slice(around, 1, own - 1), F.slice(around, own + 1, F.size(around)))
+        judged = ranked.withColumn("around", evaluate_once(neighbours)).select(
+            *series.columns, sorted_median(around).alias("usual"), F.size(around).alias("n_neighbours")
+        )
+        return judged.withColumn("is_spike", (cases > self.factor * F.col("usual")).eqNullSafe(True))
+
+
 def case_spikes(
-    spark: SparkSession, data_dir: str, days: int = 7, min_neighbours: int = 7, above: int = 50, factor: float = 5
+    spark: SparkSession,
+    data_dir: str,
+    days: int = SpikeRule.days,
+    min_neighbours: int = SpikeRule.min_neighbours,
+    above: int = SpikeRule.above,
+    factor: float = SpikeRule.factor,
 ) -> DataFrame:
     """The days whose count exceeds ``above`` and ``factor`` times the median of the ``days`` on either side.
 
     Such a day is usually a backlog reported all at once. The median keeps one spike from hiding another.
     """
     series = case_series(known_case_counts(read_cases(spark, data_dir)), "new_cases")
-    around = series.withColumn("around", F.collect_list("new_cases").over(days_around(LOCATION, -days, days)))
-    candidates = around.where((F.col("new_cases") > above) & (F.size("around") > min_neighbours))
-    ranked = candidates.withColumn("around", evaluate_once(F.sort_array("around")))
-    own = F.array_position("around", F.col("new_cases")).cast("int")
-    neighbours = F.concat(F.slice("around", 1, own - 1), F.slice("around", own + 1, F.size("around")))
-    judged = ranked.withColumn("neighbours", evaluate_once(neighbours)).select(
-        "location",
-        "date",
-        "new_cases",
-        sorted_median(F.col("neighbours")).alias("usual"),
-        F.size("neighbours").alias("n_neighbours"),
-    )
-    return judged.where(F.col("new_cases") > factor * F.col("usual"))
+    return SpikeRule(days, min_neighbours, above, factor).judge(series).where("is_spike").drop("is_spike")

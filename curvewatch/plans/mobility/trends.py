@@ -7,6 +7,7 @@ from curvewatch.functions.dates import month_start
 from curvewatch.operators.ordering import number_rows
 from curvewatch.operators.quantiles import histogram_summary
 from curvewatch.operators.reshape import aggregate_each
+from curvewatch.operators.seasonality import decompose_weekly
 from curvewatch.operators.series import in_date_order, interpolated, streak_runs
 from curvewatch.sources.mobility import (
     AREA,
@@ -59,6 +60,18 @@ def fill_mobility_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*AREA_DAY, *values, F.array_compact(F.array(*estimated)).alias("estimated"))
 
 
+def decompose_mobility_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each area's daily mean in each category into a trend, a weekly rhythm and a remainder.
+
+    Visits swing widely between weekdays and weekends, and that swing is easily taken for a change of trend.
+    Nothing is interpolated, so a trend needs all seven days around it.
+    """
+    means = [F.avg(category).alias(category) for category in CATEGORIES]
+    days = mobility_rows(read_mobility(spark, data_dir)).groupBy(*AREA_DAY).agg(*means)
+    parts = decompose_weekly(days, AREA, CATEGORIES, "category")
+    return parts.select(*AREA, "category", "date", "observed", "trend", "weekday_effect", "remainder")
+
+
 def low_mobility_spells(
     spark: SparkSession, data_dir: str, category: str = "retail_and_recreation", at_most: int = -40, min_days: int = 14
 ) -> DataFrame:

@@ -24,6 +24,8 @@ BROADCASTS_CALENDAR = {
     "case_rollup_report",
     "cases_per_capita",
 }
+# Each of these broadcasts keys that it has measured, or else a Bloom filter of a bounded size.
+BROADCASTS_MEASURED = {"superseded_case_reports", "superseded_mobility_rows"}
 # Plan as for large inputs, where nothing is small enough to be broadcast by chance.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -42,7 +44,7 @@ def plan_of(spark, sample_dir, capsys):
 def test_no_plan_pairs_all_rows_or_calls_python_per_row(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert plan.count("BroadcastExchange") == (name in BROADCASTS_CALENDAR)
+    assert plan.count("BroadcastExchange") == (name in BROADCASTS_CALENDAR | BROADCASTS_MEASURED)
 
 
 def test_mobility_coverage_sorts_nothing(plan_of):
@@ -81,7 +83,9 @@ def test_filters_reach_the_scan(plan_of, name, filters):
         ("case_growth_rates", 3, 1),
         ("reproduction_numbers", 3, 1),
         ("date_coverage", 2, 2),
+        ("case_spikes", 3, 1),
         ("fill_mobility_gaps", 10, 3),
+        ("decompose_mobility_series", 10, 3),
         ("top_mobility_change", 10, 3),
     ],
 )
