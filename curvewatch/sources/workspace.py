@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,3 +40,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """A ``checkpoint``, and the value of an aggregate over its rows, which is gathered as they are written."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
