@@ -1,62 +1,89 @@
 """Published tokenizers of two families behind one interface, so that they can be set against each other."""
 
-from collections.abc import Callable, Sequence
+import os
+import re
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from sentencepiece import SentencePieceProcessor
 
-from curvewatch.llm.bpe import Encoder, load_vocabulary
+from curvewatch.llm.bpe import load_vocabulary
 
-Encode = Callable[[list[str]], pa.ListArray]
+# A task forgets the ids of the words that it has seen once those words have this many characters.
+REMEMBERED_CHARACTERS = 6_000_000
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The bytes that each id stands for, and how a task starts a function that turns texts into lists of ids.
+    """The bytes that each id stands for, and how a task gets the function that turns texts into their ids.
 
-    The ids spell a space and then the text, so that its first word is treated like any other. The string of
-    a special token is plain text.
+    The ids spell a space and then the text, so that its first word is treated like any other. The string of a
+    special token is plain text. If no token runs on from a word into the next space, it works ``by_words``.
     """
 
     strings: Sequence[bytes]
-    start: Callable[[], Encode]
+    open_model: Callable[[], Callable[[list[str]], Iterable[list[int]]]]
+    by_words: bool = False
 
 
-def load_tokenizer(path: str | Path) -> Tokenizer:
-    """Read a SentencePiece ``.model`` that adds the leading space itself, or else a byte-level BPE in JSON."""
-    return _sentencepiece(Path(path).read_bytes()) if Path(path).suffix == ".model" else _byte_level(path)
+class TextEncoder:
+    """Encodes texts inside a task. If the tokenizer works by words, only words that are new go to its model."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        self._model, self._by_words = tokenizer.open_model(), tokenizer.by_words
+        self._known, self._n_characters = {}, 0
 
-def _byte_level(path: str | Path) -> Tokenizer:
-    vocabulary = load_vocabulary(path)
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        if self._n_characters > REMEMBERED_CHARACTERS:
+            self._known, self._n_characters = {}, 0
+        parts = [_BETWEEN_WORDS.split(text) if self._by_words else [text] for text in texts]
+        if new := list(set(filterfalse(self._known.__contains__, chain.from_iterable(parts)))):
+            self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._model(new))))
+            self._n_characters += sum(map(len, new))
+        packed = [b"".join(map(self._known.__getitem__, words)) for words in parts]
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
-    def start() -> Encode:
-        encoder = Encoder(vocabulary, match_special=False)
 
-        def encode(texts: list[str]) -> pa.ListArray:
-            packed = [encoder.encode(" " + text) for text in texts]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+def load_tokenizer(path: str | Path) -> Tokenizer:
+    """Read a SentencePiece ``.model`` that adds the leading space itself, or else a byte-level BPE in JSON."""
+    return _sentencepiece(Path(path).read_bytes()) if Path(path).suffix == ".model" else _byte_level(Path(path))
 
-        return encode
 
-    return Tokenizer(vocabulary.strings, start)
+def _byte_level(path: Path) -> Tokenizer:
+    settings = path.read_text("utf-8")
 
+    def open_model() -> Callable[[list[str]], Iterable[list[int]]]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        model = tokenizers.Tokenizer.from_str(settings)
+        model.encode_special_tokens = True
+        encode = partial(model.encode_batch_fast, add_special_tokens=False)
+        return lambda texts: (each.ids for each in encode([" " + text for text in texts]))
+
+    return Tokenizer(load_vocabulary(path).strings, open_model, by_words=True)
 
-def _sentencepiece(model: bytes) -> Tokenizer:
-    def start() -> Encode:
-        processor = SentencePieceProcessor(model_proto=model)
-        return lambda texts: pa.array(map(processor.encode, texts), pa.list_(pa.int32()), size=len(texts))
 
+def _sentencepiece(model: bytes) -> Tokenizer:
     pieces, strings = SentencePieceProcessor(model_proto=model), []
     for number in range(len(pieces)):
         piece = pieces.id_to_piece(number)
         is_byte = pieces.is_byte(number)
         strings.append(bytes([int(piece.strip("<>"), 16)]) if is_byte else piece.replace(_SPACE_MARK, " ").encode())
-    return Tokenizer(strings, start)
+    return Tokenizer(
+        strings,
+        lambda: partial(SentencePieceProcessor(model_proto=model).encode, num_threads=1),
+        by_words=not any(re.search(b"[^ ] ", string) for string in strings),
+    )

@@ -2,17 +2,18 @@
 
 import hashlib
 from collections import Counter
+from dataclasses import replace
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
 
-from curvewatch.llm import queries
+from curvewatch.llm import queries, tokenizing
 from curvewatch.llm.token_alignment import DETAILS, TOTALS, TokenAlignment
-from curvewatch.llm.tokenizing import load_tokenizer
+from curvewatch.llm.tokenizing import TextEncoder, load_tokenizer
 from tests.llm.support import documents, odd_documents, with_clashes
 from tests.support import rows_of
 
@@ -66,6 +67,14 @@ def pair():
     return [load_tokenizer(queries.tokenizer_file(name)) for name in (A_FILE, B_FILE)]
 
 
+def test_encoding_word_by_word_changes_no_id(pair, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_CHARACTERS", 2_000)
+    texts = ["".join(parts) for parts in product([" ", "\n", "\xa0", "\x1c", "a", "'s", "1", "."], repeat=5)]
+    for tokenizer in pair:
+        by_words, whole = TextEncoder(tokenizer), TextEncoder(replace(tokenizer, by_words=False))
+        assert tokenizer.by_words and all(by_words.encode(some) == whole.encode(some) for some in batched(texts, 100))
+
+
 def test_the_job_on_sample_data(spark, sample_root):
     table = pq.read_table(sample_root / "sf0.001/documents.parquet")
     rows = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
