@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewatch.llm.lookups import look_up
-from curvewatch.sources.workspace import checkpoint
+from curvewatch.sources.workspace import checkpoint, measured_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    links = checkpoint(ordered.where(node != root).distinct())
+    links, n_links = measured_checkpoint(ordered.where(node != root).distinct(), F.count("*"))
     while True:
         smallest = links.groupBy("node").agg(F.min(root)).toDF("root", "least")
-        lifted = look_up(links, smallest, "root").select(
+        lifted = look_up(links, smallest, "root", n_links).select(
             node, F.coalesce(least, root).alias("root"), least.isNotNull().alias("moved")
         )
         lifted = checkpoint(lifted)
         unsettled = F.bool_or("moved") | (F.count("*") > 1)
-        smallest = checkpoint(lifted.groupBy("node").agg(F.min(root).alias("least"), unsettled.alias("unsettled")))
-        if smallest.where("unsettled").isEmpty():
+        smallest = lifted.groupBy("node").agg(F.min(root).alias("least"), unsettled.alias("unsettled"))
+        smallest, goes_on = measured_checkpoint(smallest, F.bool_or("unsettled"))
+        if not goes_on:
             return links
-        handed_over = look_up(lifted, smallest, "node").where(root != least).select(root, least)
-        links = checkpoint(smallest.select(node, least.alias("root")).union(handed_over).distinct())
+        handed_over = look_up(lifted, smallest, "node", n_links).where(root != least).select(root, least)
+        shortened = smallest.select(node, least.alias("root")).union(handed_over).distinct()
+        links, n_links = measured_checkpoint(shortened, F.count("*"))
 
 
 def as_stars(links: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Bring what was worked out once per key back to all rows of that key, however many they are."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from curvewatch.sources.workspace import checkpoint
 ROWS_PER_SLICE = 100_000
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, most_rows: float = math.inf) -> DataFrame:
     """Add to every row the columns of the one row in ``table`` with its ``key``, or nulls if there is none.
 
     A hot key's rows are sliced by the partition that they come from, which also spreads rows that are equal
     in all columns. Every slice gets the key's row of the table, so it does not matter where a row goes when
     its task is retried. Hot keys are broadcast as hashes, which bounds their size whatever the keys hold.
+    A caller that knows ``most_rows``, a bound on the rows of any one key, may spare the search for them.
     """
+    if most_rows <= ROWS_PER_SLICE:
+        return rows.join(table, key, "left")
     digest, count, piece = (unused_name(rows, stem) for stem in ("digest", "n_slices", "slice"))
     hot = checkpoint(largest_keys(rows.select(F.xxhash64(key).alias(digest)), [digest], ROWS_PER_SLICE))
     if hot.isEmpty():

@@ -5,7 +5,7 @@
    A text that shares too few lists with any others is finished here, as most are.
 3. The rest order their lists from short to long. Two texts with enough matches meet in the prefixes of those
    orders, so the long lists of common phrases bring no texts together.
-4. Texts that meet are packed into blocks of bounded size. A block counts collisions in ``InvertedLists`` and
+4. Texts that meet are packed into blocks of bounded size. A block counts collisions in inverted lists and
    confirms them on the full sets. A text visits any other block that holds one of its possible partners.
 
 Texts that are already connected are never compared. A crowd of near copies is therefore first joined up through
@@ -14,10 +14,8 @@ blocks that overlap, at a cost in proportion to its size, and step 4 is left wit
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import batched, count, groupby
-from operator import attrgetter
-from typing import NamedTuple
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +26,20 @@ from pyspark.sql.types import BinaryType, LongType
 from curvewatch.llm.batches import map_texts
 from curvewatch.llm.columns import or_empty
 from curvewatch.llm.components import connected_components
-from curvewatch.llm.inverted_lists import InvertedLists
 from curvewatch.llm.lookups import look_up
+from curvewatch.llm.minhash_blocks import link_blocks
 from curvewatch.llm.resemblance import Resemblance
 from curvewatch.operators.membership import KeySet
 from curvewatch.operators.ordering import totals_before
 from curvewatch.operators.skew import find_hot_keys, salted_join
 from curvewatch.sources.schemas import schema_of
-from curvewatch.sources.workspace import checkpoint
+from curvewatch.sources.workspace import checkpoint, measured_checkpoint
 
 # The texts and signatures that live in one block take about this many bytes. That changes no result.
 BLOCK_BYTES = 2 << 20
 
 _OVERLAP = 1 / 8
 _VISITORS_PER_TASK = 10_000
-_LINKS_AT_ONCE = 10_000
 
 
 def group_resembling_texts(
@@ -71,17 +68,25 @@ def group_resembling_texts(
     )
     signed = checkpoint(signed)
     worded = signed.where(F.col("n_shingles") > 0)
-    copies = checkpoint(_copy_links(worded))
+    copies = _with_first(worded.select("node", "set_key"), "set_key", "node").where(F.col("node") != F.col("first"))
+    copies = checkpoint(copies.drop("set_key"))
     shared = _shared_keys(KeySet(copies.select("node")).anti_join(worded), resemblance.min_matches)
     probes = checkpoint(shared.join(worded.select("node", "n_bytes", "text_key"), "node"))
     links = _BlockJoin(probes, texts.drop("doc_id"), resemblance, block_bytes).spanning_links()
-    return _label(signed.select("node", "doc_id", "n_shingles"), connected_components(copies.union(links)))
+    rows = signed.select("node", "doc_id", "n_shingles").join(copies, "node", "left")
+    rows = rows.withColumn("node", F.coalesce("first", "node")).join(connected_components(links), "node", "left")
+    rooted = checkpoint(rows.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")))
+    first = F.coalesce("first", "doc_id")
+    return _with_first(rooted, "root", "doc_id").select(
+        "doc_id", "n_shingles", first.alias("component_id"), first.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
 
 
-def _copy_links(signed: DataFrame) -> DataFrame:
-    sets = signed.groupBy("set_key").agg(F.min("node").alias("first"), F.count("*").alias("n_rows"))
-    marked = look_up(signed.select("node", "set_key"), sets.where(F.col("n_rows") > 1), "set_key")
-    return marked.where(F.col("node") != F.col("first")).select("node", "first")
+def _with_first(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Add the least ``member`` among the rows with the same key as ``first``, unless a row is alone."""
+    groups = rows.groupBy(key).agg(F.min(member).alias("first"), F.count("*").alias("n_rows"))
+    groups, most_rows = measured_checkpoint(groups.where(F.col("n_rows") > 1), F.max("n_rows"))
+    return look_up(rows, groups.drop("n_rows"), key, most_rows or 1)
 
 
 def _shared_keys(signed: DataFrame, min_matches: int) -> DataFrame:
@@ -92,8 +97,9 @@ def _shared_keys(signed: DataFrame, min_matches: int) -> DataFrame:
     postings = signed.select("node", "signature").mapInArrow(_post, "key long, node long, n_in_batch int")
     in_batch, length = F.col("n_in_batch"), F.col("length")
     firsts = postings.where(in_batch > 0).withColumn("length", F.sum(in_batch).over(Window.partitionBy("key")))
-    firsts, others = checkpoint(firsts.where(length > 1)), checkpoint(postings.where(in_batch == 0))
-    others = look_up(others, firsts.where(in_batch > 1).select("key", length).distinct(), "key")
+    firsts, longest = measured_checkpoint(firsts.where(length > 1), F.max(length))
+    lengths = checkpoint(firsts.where(in_batch > 1).select("key", length).distinct())
+    others = look_up(checkpoint(postings.where(in_batch == 0)), lengths, "key", longest or 1)
     keys = F.sort_array(F.collect_list(F.struct(length, "key")))["key"]
     return firsts.unionByName(others).groupBy("node").agg(keys.alias("keys")).where(F.size("keys") >= min_matches)
 
@@ -109,15 +115,6 @@ def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "node": nodes, "n_in_batch": n_in_batch})
 
 
-def _label(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    rooted = checkpoint(rows.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    groups = rooted.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
-    first = F.coalesce("first", "doc_id")
-    return look_up(rooted, groups.where(F.col("n_rows") > 1), "root").select(
-        "doc_id", "n_shingles", first.alias("component_id"), first.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-
-
 class _BlockJoin:
     """Brings together the nodes that share a list in their prefixes and are not yet known to be connected.
 
@@ -125,33 +122,38 @@ class _BlockJoin:
     """
 
     def __init__(self, probes: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int):
-        self._probes, self._texts, self._resemblance, self._block_bytes = probes, texts, resemblance, block_bytes
+        self._probes, self._resemblance, self._block_bytes = probes, resemblance, block_bytes
+        needed = KeySet(probes.select("text_key")).semi_join(texts).dropDuplicates(["text_key"])
+        contents = probes.join(needed.hint("merge"), "text_key").select("node", "keys", F.col("text").cast("binary"))
+        self._contents = checkpoint(contents)
 
     def spanning_links(self) -> DataFrame:
         """Confirmed links that connect whatever all confirmable pairs would."""
         stars, n_before = self._probes.select("node", F.col("node").alias("root")).limit(0), math.inf
+        is_crowded = F.col("stray_bytes") > self._block_bytes
         for attempt in count():
-            postings = checkpoint(self._mixed_lists(stars))
-            crowded = postings.where(F.col("stray_bytes") > self._block_bytes)
-            n_strays = crowded.where(_is_stray()).count()
+            postings, n_strays = measured_checkpoint(self._mixed_lists(stars), F.count_if(is_crowded & _is_stray()))
             if not 0 < 2 * n_strays <= n_before:
                 return stars.union(self._search(self._all_meetings(postings)))
-            links = self._search(self._overlapping_blocks(crowded, attempt))
+            links = self._search(self._overlapping_blocks(postings.where(is_crowded), attempt))
             stars, n_before = connected_components(stars.union(links)), n_strays
 
     def _mixed_lists(self, stars: DataFrame) -> DataFrame:
         """The prefix postings of the lists that hold more than one group. A list's ``pivot`` names its neighbourhood."""
         prefix = F.slice("keys", 1, F.size("keys") - self._resemblance.min_matches + 1)
         nodes = self._probes.select("node", "n_bytes", prefix.alias("prefix")).join(stars, "node", "left")
-        nodes = checkpoint(nodes.withColumn("root", F.coalesce("root", "node")))
-        postings = nodes.withColumn("key", F.explode("prefix")).drop("prefix")
-        groups = postings.groupBy("key", "root").agg(F.sum("n_bytes").alias("n_bytes"))
+        root = F.coalesce("root", "node").alias("root")
+        postings = nodes.select("node", "n_bytes", root, F.explode("prefix").alias("key"))
+        groups = postings.groupBy("key", "root").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("length"))
         lists = groups.groupBy("key").agg(
-            F.max(F.struct("n_bytes", "root"))["root"].alias("leader"),
+            F.max_by("root", "n_bytes").alias("leader"),
             (F.sum("n_bytes") - F.max("n_bytes")).alias("stray_bytes"),
             F.min("root").alias("pivot"),
+            F.sum("length").alias("length"),
         )
-        return look_up(postings, lists.where(F.col("stray_bytes") > 0), "key").where(F.isnotnull("leader"))
+        lists, longest = measured_checkpoint(lists, F.max("length"))
+        mixed = lists.where(F.col("stray_bytes") > 0).drop("length")
+        return look_up(postings, mixed, "key", longest or 1).where(F.isnotnull("leader"))
 
     def _pack(self, postings: DataFrame, within_home: Column) -> DataFrame:
         """Give each node the ``block`` in which it lives, beside the others with its lowest pivot."""
@@ -180,15 +182,12 @@ class _BlockJoin:
         return _stays(packed, paired.where((block != own_block) & (F.col("has_leader") | has_other_stray)))
 
     def _search(self, stays: DataFrame) -> DataFrame:
-        """Fetch the texts of the nodes that stay in any block, and link them there."""
-        stays = checkpoint(stays.join(self._probes.select("node", "text_key"), "node"))
-        texts = KeySet(stays.select("text_key")).semi_join(self._texts).dropDuplicates(["text_key"])
-        arrivals = stays.join(self._probes.select("text_key", "keys"), "text_key").join(texts.hint("merge"), "text_key")
-        arrivals = arrivals.withColumn("text", F.col("text").cast("binary")).drop("text_key")
+        """Send each node's keys and text to the blocks in which it stays, and link them there."""
+        arrivals = stays.join(self._contents.hint("merge"), "node")
         # Rows are small next to the work that they cause, so Spark must not merge the partitions by size.
         n_partitions = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = arrivals.repartition(n_partitions, "block").sortWithinPartitions("block", "visits", "node")
-        return blocks.mapInArrow(partial(_link_blocks, self._resemblance), "one long, other long")
+        return blocks.mapInArrow(partial(link_blocks, self._resemblance), "one long, other long")
 
 
 def _is_stray() -> Column:
@@ -198,66 +197,3 @@ def _is_stray() -> Column:
 def _stays(homes: DataFrame, visits: DataFrame) -> DataFrame:
     columns = ("node", "root", "block")
     return homes.select(*columns, F.lit(False).alias("visits")).union(visits.select(*columns, F.lit(True)).distinct())
-
-
-class _Arrival(NamedTuple):
-    block: int
-    visits: bool
-    node: int
-    root: int
-    text: bytes
-    keys: np.ndarray
-
-
-class _Block:
-    """The nodes that live in one block, with the groups that they are known to form so far."""
-
-    def __init__(self, residents: list[_Arrival], resemblance: Resemblance):
-        self._residents, self._resemblance = residents, resemblance
-        self._lists = InvertedLists([resident.keys for resident in residents])
-        self._groups = np.array([resident.root for resident in residents])
-        self._member_of = {resident.root: place for place, resident in enumerate(residents)}
-        self._shingles = cache(lambda place: resemblance.shingles(residents[place].text))
-
-    def inner_links(self) -> Iterator[tuple[int, int]]:
-        for place, resident in enumerate(self._residents):
-            yield from self.links_of(resident, place)
-
-    def links_of(self, probe: _Arrival, own_place: int | None = None) -> Iterator[tuple[int, int]]:
-        """One link to each other group with a text that resembles the probe's. A resident looks only backwards."""
-        groups, shingles = self._groups, None
-        own = groups[self._member_of[probe.root]] if probe.root in self._member_of else probe.root
-        limit = len(groups) if own_place is None else own_place
-
-        def is_wanted(places: np.ndarray) -> np.ndarray:
-            return (places < limit) & (groups[places] != own)
-
-        for place in self._lists.matches(probe.keys, self._resemblance.min_matches, is_wanted):
-            if groups[place] == own:
-                continue
-            if shingles is None:
-                shingles = self._resemblance.shingles(probe.text) if own_place is None else self._shingles(own_place)
-            if self._resemblance.holds(shingles, self._shingles(place)):
-                groups[groups == groups[place]] = own
-                yield probe.node, self._residents[place].node
-
-
-def _link_blocks(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's own nodes come first and are indexed. Its visitors stream past, however many they are."""
-
-    def arrivals() -> Iterator[_Arrival]:
-        for batch in batches:
-            keys = np.split(batch["keys"].flatten().to_numpy(), np.cumsum(batch["keys"].value_lengths())[:-1])
-            yield from map(_Arrival, *[batch[name].to_pylist() for name in _Arrival._fields[:-1]], keys)
-
-    def links() -> Iterator[tuple[int, int]]:
-        indexed_number, block = None, None
-        for (number, visits), members in groupby(arrivals(), attrgetter("block", "visits")):
-            if not visits:
-                indexed_number, block = number, _Block(list(members), resemblance)
-                yield from block.inner_links()
-            elif number == indexed_number:
-                yield from (link for visitor in members for link in block.links_of(visitor))
-
-    for found in batched(links(), _LINKS_AT_ONCE):
-        yield pa.record_batch(list(np.array(found, np.int64).T), names=["one", "other"])

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, islice
 
 import numpy as np
@@ -12,7 +12,7 @@ import xxhash
 from curvewatch.llm.bits import scramble
 
 _COORDINATE_BITS = 8
-_SHINGLES_AT_ONCE = 256
+_SHINGLES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -48,32 +48,32 @@ class Resemblance:
         shifted = (islice(words, start, None) for start in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
-    def holds(self, one: set[bytes], other: set[bytes]) -> bool:
-        """Whether two sets, neither empty, resemble each other. Whole numbers decide, so a tie counts."""
+    def holds(self, n_common: int, n_one: int, n_other: int) -> bool:
+        """Whether two sets of these sizes resemble each other. Whole numbers decide, so a tie counts."""
         part, whole = self._ratio
-        if whole * min(len(one), len(other)) < part * max(len(one), len(other)):
-            return False
-        n_common = len(one & other)
-        return whole * n_common >= part * (len(one) + len(other) - n_common)
+        return whole * n_common >= part * (n_one + n_other - n_common)
 
     def sign(self, data: bytes) -> tuple[int, bytes | None, bytes | None]:
         """The size of a text's set, a digest of that set, and its signature; an empty set has only a size.
 
-        The signature is one 64-bit key per coordinate, made of the coordinate and its least hash value.
+        The signature is one 64-bit key per coordinate, made of the coordinate and the hash that comes first in it.
         """
         hashes = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, self.shingles(data)), np.uint64))
         if not len(hashes):
             return 0, None, None
         chunks = (hashes[start : start + _SHINGLES_AT_ONCE] for start in range(0, len(hashes), _SHINGLES_AT_ONCE))
-        least = np.minimum.reduce([np.multiply.outer(chunk, self._multipliers).min(axis=0) for chunk in chunks])
-        keys = least << _COORDINATE_BITS | np.arange(self.n_coordinates, dtype=np.uint64)
+        firsts = reduce(lambda best, chunk: self._firsts(np.concatenate([np.sort(best), chunk])), chunks, hashes[:0])
+        keys = firsts << _COORDINATE_BITS | np.arange(self.n_coordinates, dtype=np.uint64)
         return len(hashes), xxhash.xxh3_128_digest(hashes), keys.astype("<u8").tobytes()
 
+    def _firsts(self, hashes: np.ndarray) -> np.ndarray:
+        """Each coordinate permutes the hashes' lower halves by an odd multiplier. Ties go to the smaller hash."""
+        return hashes[np.multiply.outer(self._multipliers, hashes.astype(np.uint32)).argmin(axis=1)]
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        """Multiplying by an odd number permutes the 64-bit hashes."""
         first = np.uint64(xxhash.xxh3_64_intdigest(str(self.seed).encode()))
-        return scramble(first + np.arange(self.n_coordinates, dtype=np.uint64)) | np.uint64(1)
+        return scramble(first + np.arange(self.n_coordinates, dtype=np.uint64)).astype(np.uint32) | 1
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:
