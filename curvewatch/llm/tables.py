@@ -1,21 +1,35 @@
 """The text datasets, and the split of documents into a training and a held-out part."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
 from curvewatch.sources.schemas import Dataset, schema_of
 
-# Every operator accepts nulls in any column, so a file may also leave one out.
-DOCUMENTS = Dataset(
+
+def _nullable_dataset(name: str, optional: tuple[str, ...] = (), **columns: DataType) -> Dataset:
+    """Any value may be null. But a file without a column that matters would pass for rows that are all empty."""
+    essential = tuple(column for column in columns if column not in optional)
+    return Dataset(name, schema_of(**columns), sparse=True, essential=essential, optional=optional)
+
+
+DOCUMENTS = _nullable_dataset(
     "documents",
-    schema_of(doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType(), n_chars=LongType()),
-    sparse=True,
+    optional=("lang", "source", "n_chars"),
+    doc_id=LongType(),
+    text=StringType(),
+    lang=StringType(),
+    source=StringType(),
+    n_chars=LongType(),
 )
-LABELS = Dataset("labels", schema_of(doc_id=LongType(), quality=IntegerType()), sparse=True)
-PAGES = Dataset("pages", schema_of(page_id=LongType(), url=StringType()), sparse=True)
-CONVERSATIONS = Dataset(
-    "conversations", schema_of(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType()), sparse=True
+# To be mixed, at least some of the files must say where their documents come from.
+SOURCED_DOCUMENTS = replace(DOCUMENTS, optional=("n_chars",))
+LABELS = _nullable_dataset("labels", doc_id=LongType(), quality=IntegerType())
+PAGES = _nullable_dataset("pages", page_id=LongType(), url=StringType())
+CONVERSATIONS = _nullable_dataset(
+    "conversations", conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType()
 )
 
 HELD_OUT_FOLD = 2
