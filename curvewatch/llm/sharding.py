@@ -3,8 +3,8 @@
 Under a uniform permutation, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric law. Drawing that matrix first (Gustedt, 2003) leaves three simple steps: every
 partition permutes its rows and cuts them by its row of the matrix, the rows are exchanged, and every
-receiver permutes what it got. A shard is received in several parts, so that few shards still keep many
-tasks busy.
+shard permutes what it got. So that few shards still keep many tasks busy, a shard does that by dealing its rows
+to parts at random, permuting each part and putting the parts in a row.
 """
 
 import math
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvewatch.llm.bits import pack, unpack
 from curvewatch.llm.columns import unused_name
 from curvewatch.sources.workspace import checkpoint
 
@@ -32,7 +33,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("n_shards must be positive, and the seed must not be negative")
-    serial, part = unused_name(rows, "serial"), unused_name(rows, "part")
+    serial, part, first_slot = (unused_name(rows, stem) for stem in ("serial", "part", "first_slot"))
     permuted = (
         rows.withColumn(serial, F.monotonically_increasing_id())
         .sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit("send"), serial))
@@ -45,13 +46,18 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     # With as many receivers as senders, a task gets no more than a partition's worth, however the session is set.
     n_tasks = max(len(partition_sizes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shard_sizes = _split_evenly(partition_sizes.sum(), n_shards)
-    part_sizes = _split_evenly(shard_sizes[:, None], math.ceil(PARTS_PER_TASK * n_tasks / n_shards))
-    addressed = permuted.withColumn(part, _receiving_part(F.col(serial), partition_sizes, part_sizes, seed))
+    n_rows, n_parts = partition_sizes.sum(), math.ceil(PARTS_PER_TASK * n_tasks / n_shards)
+    shard_sizes = n_rows // n_shards + (np.arange(n_shards) < n_rows % n_shards)
+    shard = _receiving_shard(F.col(serial), partition_sizes, shard_sizes, seed).alias("shard")
+    number = F.pmod(F.xxhash64(F.lit(seed), F.lit("deal"), serial), F.lit(n_parts)).alias("number")
+    addressed = permuted.withColumn(part, F.struct(shard, number))
+    n_before = F.sum("count").over(Window.partitionBy(F.col(part)["shard"]).orderBy(part)) - F.col("count")
+    parts = checkpoint(addressed.groupBy(part).count().select(part, n_before.alias(first_slot)))
+
+    exchanged = addressed.repartition(n_tasks, part).join(parts.hint("shuffle_hash"), part, "left")
     received = Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("receive"), serial), serial)
-    slot = F.col(part)["first_slot"] + F.row_number().over(received) - 1
-    exchanged = addressed.repartition(n_tasks, part)
-    return exchanged.withColumns({"shard": F.col(part)["shard"], "slot": slot}).drop(serial, part)
+    slot = F.col(first_slot) + F.row_number().over(received) - 1
+    return exchanged.withColumns({"shard": F.col(part)["shard"], "slot": slot}).drop(serial, part, first_slot)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -86,27 +92,21 @@ def draw_without_replacement(supplies: np.ndarray, n_draws: int, seed: list[int]
     return drawn
 
 
-def _split_evenly(total: np.ndarray, n_pieces: int) -> np.ndarray:
-    return total // n_pieces + (np.arange(n_pieces) < total % n_pieces)
+def _receiving_shard(serial: Column, partition_sizes: np.ndarray, shard_sizes: np.ndarray, seed: int) -> Column:
+    """Only a row's serial number goes to Python. A task needs the margins of the matrix, two bytes or so for each."""
+    packed_sizes = pack(partition_sizes)
 
-
-def _receiving_part(serial: Column, partition_sizes: np.ndarray, part_sizes: np.ndarray, seed: int) -> Column:
-    """The ``shard`` and ``first_slot`` of the part to which a row is sent. Only its serial number goes to Python."""
-    first_slots = (np.cumsum(part_sizes, axis=1) - part_sizes).ravel()
-
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("int")
     def address(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         drawn_for, ends = None, None
         for serials in batches:
             partitions, positions = np.divmod(serials.to_numpy(), 1 << _POSITION_BITS)
-            parts = np.empty(len(serials), np.int32)
+            shards = np.empty(len(serials), np.int32)
             for partition in np.unique(partitions):
                 if partition != drawn_for:
-                    ends = matrix_row(partition, partition_sizes, part_sizes.ravel(), seed).cumsum()
-                    drawn_for = partition
+                    drawn_for, ends = partition, matrix_row(partition, unpack(packed_sizes), shard_sizes, seed).cumsum()
                 here = partitions == partition
-                parts[here] = np.searchsorted(ends, positions[here], side="right")
-            shards = parts // part_sizes.shape[1]
-            yield pa.StructArray.from_arrays([shards, first_slots[parts]], ["shard", "first_slot"])
+                shards[here] = np.searchsorted(ends, positions[here], side="right")
+            yield pa.array(shards)
 
     return address(serial)

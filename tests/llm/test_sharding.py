@@ -1,7 +1,9 @@
 """Shards must be exact, whole and uniformly shuffled."""
 
 import math
+import time
 from collections import Counter
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +45,24 @@ def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
     assert (matrix >= 0).all() and (matrix.sum(axis=1) == partitions).all() and (matrix.sum(axis=0) == receivers).all()
 
 
+def test_matrices_are_as_frequent_as_among_all_permutations():
+    partitions, shards, n_trials = np.array([2, 1, 3]), np.array([3, 2, 1]), 4_000
+    senders, places = (np.repeat(range(3), sizes) for sizes in (partitions, shards))
+    exact = Counter(tuple(np.bincount(3 * senders + order, minlength=9)) for order in permutations(places))
+    rows = ([matrix_row(index, partitions, shards, seed) for index in range(3)] for seed in range(n_trials))
+    drawn = Counter(tuple(np.concatenate(matrix)) for matrix in rows)
+    assert set(drawn) == set(exact)
+    for matrix, count in exact.items():
+        expected = count / exact.total() * n_trials
+        assert abs(drawn[matrix] - expected) < 4 * math.sqrt(expected)
+
+
+def test_a_task_draws_its_row_quickly_among_800_000_partitions():
+    partitions, started = np.full(800_000, 64_000), time.process_time()
+    assert matrix_row(654_321, partitions, np.full(1_024, 50_000_000), seed=0).sum() == 64_000
+    assert time.process_time() - started < 1
+
+
 def test_draws_follow_the_hypergeometric_law():
     supplies, n_trials = np.array([2, 3, 5]), 6_000
     seen = Counter(tuple(draw_without_replacement(supplies, 4, [seed])) for seed in range(n_trials))
