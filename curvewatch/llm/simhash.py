@@ -22,6 +22,7 @@ from curvewatch.llm.columns import unused_name
 from curvewatch.llm.components import as_stars, connected_components
 from curvewatch.llm.lookups import look_up
 from curvewatch.llm.vantage_tree import HammingIndex, VantageTree, depth_for
+from curvewatch.operators.membership import KeySet
 from curvewatch.sources.workspace import checkpoint
 
 HASH_SEED = 42
@@ -84,19 +85,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``group_near_duplicates``: that with the smallest id.
 
-    A null id comes last. Hashes of their content decide between rows with the same id.
+    A null id comes last. Hashes of their content decide between rows with the same id. The rows to go are found
+    without their texts and then removed by a ``KeySet``, so that the others are not shuffled.
     """
     name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
     identity = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     identified = docs.withColumn(name, identity)
     marked = checkpoint(identified.select(name, simhash(text, shingle_words).alias("fingerprint")))
     grouped = _with_first_of_group(marked, name, max_distance, shard_size)
-    keepers = grouped.where(F.col(name) == F.col("first")).select(name).distinct()
-    # Spark applies this limit before the shuffle as well, so a much-repeated row does not pile up in one task.
+    counted = grouped.groupBy(name, (F.col(name) == F.col("first")).alias("stays")).count()
+    flagged = checkpoint(counted.where(~F.col("stays") | (F.col("count") > 1)))
+    unique, repeated = KeySet(flagged.select(name)).anti_join(identified).drop(name), flagged.where("stays")
+    if repeated.isEmpty():
+        return unique
     other_columns = F.struct("*").dropFields(f"`{text}`").cast("string")
-    numbered = identified.withColumn(copy, F.xxhash64(other_columns))
+    numbered = KeySet(repeated.select(name)).semi_join(identified).withColumn(copy, F.xxhash64(other_columns))
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(copy)))
-    return numbered.where(F.col(copy) == 1).join(keepers, name, "left_semi").drop(name, copy)
+    # Spark applies this limit before the shuffle as well, so a much-repeated row does not pile up in one task.
+    return unique.union(numbered.where(F.col(copy) == 1).drop(name, copy))
 
 
 def near_pairs(
