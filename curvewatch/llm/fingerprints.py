@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewatch.llm.columns import WORD, bind, or_empty
+from curvewatch.sources.workspace import checkpoint
 
 N_SAMPLES = 32
 
@@ -61,6 +62,33 @@ def sample_signatures(
     return sampled.select("row.*", F.explode(F.array_repeat("signature", "n_copies")).alias("signature"))
 
 
+def sign_versions(
+    versions: DataFrame,
+    keep: Sequence[str],
+    key: str = "key",
+    text: str = "text",
+    edited: str = "edited",
+    other_key: str = "other_key",
+) -> DataFrame:
+    """The signatures with which to judge an edit: is the edited text closer to its original than another text is?
+
+    Each row has a ``text`` that its ``key`` stands for, an ``edited`` version, and the ``other_key`` of a text to
+    compare with. It gives one row of the ``keep`` columns, ``signature``, ``edited_signature`` and
+    ``other_signature``. A null text is empty. The signature of a key that is null, or that no row has, is null.
+    """
+    results = ("signature", "edited_signature", "other_signature")
+    kept = F.struct(*[name for name in keep if name.lower() not in results]).alias("kept")
+    original = F.struct(F.lit(None).alias("edit"), or_empty(text).alias("text"))
+    changed = F.struct(F.struct(kept, F.col(other_key).alias("other")).alias("edit"), or_empty(edited).alias("text"))
+    texts = versions.select(F.col(key).alias("own"), F.inline(F.array(original, changed)))
+
+    signed = checkpoint(sample_signatures(texts, word_counts(), keep=["own", "edit"]))
+    originals = signed.where(F.isnull("edit")).drop("edit").dropDuplicates(["own"])
+    edits = signed.where(F.isnotnull("edit")).select("own", "edit.*", F.col("signature").alias("edited_signature"))
+    paired = edits.join(originals, "own", "left").join(originals.toDF("other", "other_signature"), "other", "left")
+    return paired.select("kept.*", *results)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of positions in which two signatures agree: an unbiased estimate of their similarity."""
     return F.size(F.array_remove(F.zip_with(one, other, lambda left, right: left == right), False)) / F.size(one)

@@ -6,6 +6,7 @@ one more, in an order drawn from the seed. That comes down to one cut-off per le
 where they lie and no leaf is ever sorted as a whole.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewatch.llm.columns import unused_name
+from curvewatch.operators.ordering import number_within
+from curvewatch.operators.skew import find_hot_keys
 from curvewatch.sources.workspace import checkpoint
 
 # A table of leaves is broadcast up to this size. Beyond it, only leaves with more than the given share of
@@ -21,6 +24,11 @@ from curvewatch.sources.workspace import checkpoint
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_SHARE = 1e-4
 _LEAF_OVERHEAD_BYTES = 128
+_COPIES_PER_TASK = 100_000
+# A warning is logged if more than this share of the tokens cannot come from where the weights say.
+TOLERATED_SHORTAGE = 0.01
+
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,81 @@ class Level:
         return F.coalesce(F.create_map(*listed).cast("map<string, double>")[name], F.lit(float(self.default)))
 
 
+class Mixture:
+    """A draw of documents to the weights of some ``levels``.
+
+    ``budget`` is the number of ``tokens`` wanted, by default as many as the corpus has. No document is used
+    more than ``max_epochs`` times, rounded up, so a budget beyond that is not met. Documents stay whole:
+    a leaf takes the prefix that comes closest to its budget. Documents without tokens are left out.
+
+    The order depends on the seed and the ``identity`` columns alone, not on how the input is laid out. Rows of a
+    leaf that agree in those columns each count and follow each other, and a prefix may end among them.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        levels: Sequence[Level],
+        tokens: Column,
+        budget: int | None = None,
+        max_epochs: float = 2.0,
+        seed: int = 0,
+        identity: Sequence[str] = ("doc_id", "text"),
+    ):
+        self._docs, self._tokens, self._seed, self._leaf = docs, tokens.cast("long"), seed, unused_name(docs, "leaf")
+        self._path, self._document = F.array(*[level.name() for level in levels]), F.xxhash64(*identity)
+        sized = checkpoint(docs.select(self._path, self._document, self._tokens).toDF("path", "document", "tokens"))
+        sized = sized.where(F.col("tokens") > 0)
+        supply = sized.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n_docs"))
+        leaves = checkpoint(allocate_budget(checkpoint(supply), levels, budget, max_epochs))
+        leaf_bytes = F.octet_length(F.concat_ws("", "path")) + _LEAF_OVERHEAD_BYTES
+        lacking = F.try_divide(F.sum(F.greatest(F.col("target") - F.col("budget"), F.lit(0))), F.sum("target"))
+        totals = leaves.agg(F.sum("n_docs"), F.sum(leaf_bytes), lacking).first()
+        self._n_docs, self._n_bytes, shortage = (total or 0 for total in totals)
+        if shortage > TOLERATED_SHORTAGE:
+            _LOG.warning("%.1f%% of the tokens cannot be had by weight in %g epochs", 100 * shortage, max_epochs)
+
+        whole = {"full_epochs": F.expr("budget div supply"), "remainder": F.expr("budget % supply")}
+        leaves = leaves.withColumns(whole)
+        placed = self._with_leaf(sized, F.col("path"), leaves).select("document", "tokens", f"{self._leaf}.*")
+        achieved = F.col("budget") + F.coalesce("excess", F.lit(0))
+        self._leaves = checkpoint(leaves.join(_cutoffs(placed, seed), "path", "left").withColumn("achieved", achieved))
+
+    def report(self) -> DataFrame:
+        """Per leaf, in tokens: its ``supply``, its ``target`` by weight, its ``budget``, and what it ``achieved``."""
+        return self._leaves.select("path", "supply", "target", "budget", "achieved")
+
+    def rows(self, epoch: str = "epoch", reported: Sequence[str] = ()) -> DataFrame:
+        """One row per use of a document, with all its columns and the number of that use, from 0, as ``epoch``.
+
+        Each of the ``reported`` columns of its leaf is added as ``leaf_<name>``.
+        """
+        planned, leaf = self._with_leaf(self._docs, self._path, self._leaves), F.col(self._leaf)
+        rank = _rank(self._document, leaf["full_epochs"], self._seed)
+        in_prefix = (rank < leaf["cutoff"]) | ((rank == leaf["cutoff"]) & (leaf["n_taken"] == leaf["n_tied"]))
+        uses = F.when(self._tokens > 0, leaf["full_epochs"] + F.when(in_prefix, 1).otherwise(0)).cast("int")
+        used = planned.withColumn(epoch, F.explode(F.transform(F.array_repeat(F.lit(0), uses), lambda _, index: index)))
+        if not self._leaves.where(F.col("n_taken").between(1, F.col("n_tied") - 1)).isEmpty():
+            tied = planned.where((rank == leaf["cutoff"]) & (leaf["n_taken"] < leaf["n_tied"]) & (self._tokens > 0))
+            used = used.union(self._some_copies(tied).withColumn(epoch, leaf["full_epochs"].cast("int")))
+        return used.withColumns({f"leaf_{name}": leaf[name] for name in reported}).drop(self._leaf)
+
+    def _with_leaf(self, rows: DataFrame, own_path: Column, leaves: DataFrame) -> DataFrame:
+        leaf = F.col(self._leaf)
+        table, same = leaves.select(F.struct("*").alias(self._leaf)), own_path == leaf["path"]
+        if self._n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), same)
+        hot = F.broadcast(table.where(leaf["n_docs"] > HOT_SHARE * self._n_docs))
+        return rows.join(hot, same).union(rows.join(hot, same, "left_anti").join(table, same))
+
+    def _some_copies(self, tied: DataFrame) -> DataFrame:
+        """As many of the rows among which a leaf's prefix ends as that leaf takes."""
+        path, serial = F.col(self._leaf)["path"], F.monotonically_increasing_id()
+        rows = checkpoint(tied.select(F.struct("*"), path, serial).toDF("row", "path", "serial"))
+        numbered = number_within(rows, ["path"], ["serial"], "copy", {}, find_hot_keys(rows, ["path"], _COPIES_PER_TASK))
+        return numbered.where(F.col("copy") <= F.col("row")[self._leaf]["n_taken"]).select("row.*")
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Sequence[Level],
@@ -58,39 +141,8 @@ def mix_sources(
     identity: Sequence[str] = ("doc_id", "text"),
     epoch: str = "epoch",
 ) -> DataFrame:
-    """One row per use of a document, with all its columns and the number of that use, from 0, as ``epoch``.
-
-    ``budget`` is the number of ``tokens`` wanted, by default as many as the corpus has. No document is used
-    more than ``max_epochs`` times, rounded up, so a budget beyond that is not met. Documents stay whole:
-    a leaf takes the prefix that comes closest to its budget. Documents without tokens are left out.
-
-    The order depends on the seed and the ``identity`` columns alone, not on how the input is laid out.
-    Rows of a leaf that agree in those columns each count, and are taken or left together.
-    """
-    path, document = F.array(*[level.name() for level in levels]), F.xxhash64(*identity)
-    sized = checkpoint(docs.select(path.alias("path"), document.alias("document"), tokens.cast("long").alias("tokens")))
-    sized = sized.where(F.col("tokens") > 0)
-    supply = sized.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n_docs"))
-    leaves = checkpoint(allocate_budget(checkpoint(supply), levels, budget, max_epochs))
-    leaf_bytes = F.octet_length(F.concat_ws("", "path")) + _LEAF_OVERHEAD_BYTES
-    n_docs, n_bytes = (total or 0 for total in leaves.agg(F.sum("n_docs"), F.sum(leaf_bytes)).first())
-    name = unused_name(docs, "leaf")
-    leaf = F.col(name)
-
-    def with_leaf(rows: DataFrame, own_path: Column, table: DataFrame) -> DataFrame:
-        table, same = table.select(F.struct("*").alias(name)), own_path == leaf["path"]
-        if n_bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), same)
-        hot = F.broadcast(table.where(leaf["n_docs"] > HOT_SHARE * n_docs))
-        return rows.join(hot, same).union(rows.join(hot, same, "left_anti").join(table, same))
-
-    leaves = leaves.withColumns({"full_epochs": F.expr("budget div supply"), "remainder": F.expr("budget % supply")})
-    cutoffs = _cutoffs(with_leaf(sized, F.col("path"), leaves).select("document", "tokens", f"{name}.*"), seed)
-    planned = with_leaf(docs, path, checkpoint(leaves.join(cutoffs, "path", "left")))
-    in_prefix = _rank(document, leaf["full_epochs"], seed) <= leaf["cutoff"]
-    uses = F.when(tokens > 0, leaf["full_epochs"] + F.when(in_prefix, 1).otherwise(0)).cast("int")
-    epochs = F.transform(F.array_repeat(F.lit(0), uses), lambda _, index: index)
-    return planned.withColumn(epoch, F.explode(epochs)).drop(name)
+    """The rows of a ``Mixture``, for callers that do not need its report."""
+    return Mixture(docs, levels, tokens, budget, max_epochs, seed, identity).rows(epoch)
 
 
 def plan_mixture(
@@ -103,13 +155,11 @@ def plan_mixture(
     """
     sized = docs.select(F.array(*[level.name() for level in levels]).alias("path"), tokens.cast("long").alias("tokens"))
     supply = checkpoint(sized.where(F.col("tokens") > 0).groupBy("path").agg(F.sum("tokens").alias("supply")))
-    targets = checkpoint(allocate_budget(supply, levels, budget, math.inf).withColumnRenamed("budget", "target"))
-    planned = targets.join(allocate_budget(supply, levels, budget, max_epochs), ["path", "supply"])
-    return planned.withColumn("epochs", F.col("budget") / F.col("supply"))
+    return allocate_budget(supply, levels, budget, max_epochs).withColumn("epochs", F.col("budget") / F.col("supply"))
 
 
 def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float) -> DataFrame:
-    """Add the ``budget`` to leaves given as a ``path`` of names and a ``supply`` of tokens.
+    """Add the ``target`` and the ``budget`` to leaves given as a ``path`` of names and a ``supply`` of tokens.
 
     Leaves below a node of weight 0 are dropped. With infinite ``max_epochs``, every weight is met.
     """
@@ -127,11 +177,11 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int | No
         )
         nodes = nodes.withColumns({"parent": F.slice(path, 1, depth), "weight": level.weight(path[depth])})
         if parents is None:
-            nodes = nodes.withColumn("shared", F.lit(float(wanted)))
+            nodes = nodes.withColumns(dict.fromkeys(("wanted", "shared"), F.lit(float(wanted))))
         else:
-            nodes = nodes.join(parents.toDF("parent", "shared"), "parent")
+            nodes = nodes.join(parents.toDF("parent", "wanted", "shared"), "parent")
         parents = _share_among_siblings(nodes)
-    return leaves.join(parents, "path").withColumn("budget", F.round("budget").cast("long"))
+    return leaves.join(parents, "path").withColumns({name: F.round(name).cast("long") for name in ("target", "budget")})
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
@@ -145,7 +195,11 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     richest_first = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
     left_over = F.col("shared") - F.sum("capacity").over(driest_first) + F.col("capacity")
     bounded = nodes.withColumn("rate", left_over / F.sum("weight").over(richest_first))
-    return bounded.select("path", F.least("capacity", F.col("weight") * F.max("rate").over(siblings)).alias("budget"))
+    return bounded.select(
+        "path",
+        (F.col("wanted") * F.col("weight") / F.sum("weight").over(siblings)).alias("target"),
+        F.least("capacity", F.col("weight") * F.max("rate").over(siblings)).alias("budget"),
+    )
 
 
 def _rank(document: Column, epoch: Column, seed: int) -> Column:
@@ -154,7 +208,7 @@ def _rank(document: Column, epoch: Column, seed: int) -> Column:
 
 
 def _cutoffs(sized: DataFrame, seed: int) -> DataFrame:
-    """The highest rank that belongs to each leaf's prefix.
+    """The rank at which each leaf's prefix ends, how many of the rows tied there it takes, and its ``excess`` tokens.
 
     The n ranks of a leaf are cut into sqrt(n) buckets. Their totals show in which one the prefix ends, and
     only that one is put in order, so no task sorts more than about sqrt(n) rows.
@@ -169,12 +223,14 @@ def _cutoffs(sized: DataFrame, seed: int) -> DataFrame:
         .where(F.col("missing").between(1, tokens))
         .select("path", "bucket", "missing")
     )
-    first_beyond = F.when(F.col("midpoint") > F.col("missing"), F.col("rank"))
+    missing, n_tied = F.col("missing"), F.col("n_tied")
+    n_taken = F.round(missing / tokens * n_tied).cast("long")
     return (
         ranked.join(last_buckets, ["path", "bucket"])
         .groupBy("path", "missing", "rank")
-        .agg(F.sum(tokens).alias("tokens"))
-        .withColumn("midpoint", F.sum(tokens).over(leaf.orderBy("rank")) - tokens / 2)
-        .groupBy("path")
-        .agg(F.coalesce(F.min(first_beyond) - 1, F.max("rank")).alias("cutoff"))
+        .agg(F.sum(tokens).alias("tokens"), F.count("*").alias("n_tied"))
+        .withColumn("missing", missing - F.sum(tokens).over(leaf.orderBy("rank")) + tokens)
+        .where(missing.between(1, tokens))
+        .select("path", "rank", n_tied, n_taken, F.round(tokens / n_tied * n_taken).cast("long") - missing)
+        .toDF("path", "cutoff", "n_tied", "n_taken", "excess")
     )

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.llm.bpe import Vocabulary, encode_texts, load_vocabulary
+from curvewatch.llm.chat_format import INSTRUCT, format_conversations, text_under_loss
 from curvewatch.llm.columns import count_words, or_empty
 from curvewatch.llm.digests import EMPTY_SHA256, digest_sorted_ids
+from curvewatch.llm.fingerprints import as_hex, likeness, sample_signatures, sign_versions, word_counts
 from curvewatch.llm.language_model import score_texts
 from curvewatch.llm.minhash import group_resembling_texts
-from curvewatch.llm.mixing import Level, mix_sources
+from curvewatch.llm.mixing import Level, Mixture
 from curvewatch.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from curvewatch.llm.quality_classifier import Discriminant, class_moments, describe_examples, text_statistics
 from curvewatch.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, judge_texts
 from curvewatch.llm.resemblance import Resemblance
 from curvewatch.llm.sharding import shuffle_into_shards
 from curvewatch.llm.simhash import group_near_duplicates
-from curvewatch.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, is_held_out
+from curvewatch.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, SOURCED_DOCUMENTS, is_held_out
 from curvewatch.llm.token_alignment import TOTALS, TokenAlignment
 from curvewatch.llm.tokenizing import load_tokenizer
 from curvewatch.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -88,13 +90,43 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) ->
     return score_texts(docs, learn_from=~F.col("held_out"), keep=["doc_id", "held_out"], order=order)
 
 
+def read_back_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give checksums of the turns and of the trained text as parsed from the output."""
+    formatted = F.col("formatted")
+    read_back = format_conversations(turns).withColumns(
+        {"turns": INSTRUCT.parse(formatted), "loss": text_under_loss(formatted, F.col("loss_spans"))}
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "n_escaped",
+    )
+
+
+def chat_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each formatted conversation, to hold against those of its source."""
+    return read_back_chats(read_dataset(spark, data_dir, CONVERSATIONS))
+
+
 def mixed_documents(
     spark: SparkSession, data_dir: str, budget: int | None = None, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """One row per use of a document in the standard mixture, whose budget is counted in words."""
-    levels, words = standard_levels(), count_words("text")
-    mixed = mix_sources(read_dataset(spark, data_dir, DOCUMENTS), levels, words, budget, max_epochs, seed)
-    return mixed.select("doc_id", levels[0].name().alias("domain"), "lang", "source", "epoch", words.alias("n_tokens"))
+    """One row per use of a document in the standard mixture, whose budget is counted in words.
+
+    Each row also gives the words that the weights wanted of its language and source (``leaf_target``), what was
+    asked of it once shortages had been passed on (``leaf_budget``), and what it gave (``leaf_achieved``).
+    """
+    levels, words, reported = standard_levels(), count_words("text"), ("target", "budget", "achieved")
+    mixture = Mixture(read_dataset(spark, data_dir, SOURCED_DOCUMENTS), levels, words, budget, max_epochs, seed)
+    return mixture.rows(reported=reported).select(
+        *("doc_id", levels[0].name().alias("domain"), "lang", "source", "epoch", words.alias("n_tokens")),
+        *[f"leaf_{name}" for name in reported],
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
@@ -154,6 +186,26 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint: samples of its words, on which two documents agree as far as their counts do."""
+    signed = sample_signatures(read_dataset(spark, data_dir, DOCUMENTS), word_counts())
+    return signed.select("doc_id", as_hex(F.col("signature")).alias("fingerprint"))
+
+
+def edit_likeness(versions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """From the input of ``sign_versions``, both fingerprints and how alike the first is to the other two."""
+    described = versions.withColumn("edited_sha256", F.sha2(or_empty("edited"), 256))
+    own, edited = F.col("signature"), F.col("edited_signature")
+    return sign_versions(described, [*keep, "edited_sha256"]).select(
+        *keep,
+        "edited_sha256",
+        as_hex(own).alias("fingerprint"),
+        as_hex(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, F.col("other_signature")).alias("near_other"),
+    )
+
+
 def summarize_trie(trie: PrefixTrie) -> DataFrame:
     """Each node's counts, and as ``ends_sha256`` a checksum of the conversations that end at it."""
     ends = digest_sorted_ids(trie.endings, "node", "conv_id", "ends_sha256")

@@ -1,18 +1,47 @@
 """Budgets worked out by hand, and the documents chosen to fill them."""
 
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from functools import reduce
+from operator import or_
 
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from curvewatch.llm import mixing
+from curvewatch.llm import mixing, queries
 from curvewatch.llm.columns import count_words
-from curvewatch.llm.mixing import Level, allocate_budget, mix_sources
+from curvewatch.llm.mixing import Level, Mixture, allocate_budget, mix_sources
 from tests.llm.support import documents, odd_documents, with_clashes, words_of
 
 LEVELS = [Level("lang", {"en": 3, "de": 1, "xx": 0}), Level("source")]
 
 
+def plain_rank(number: int, text: str, epoch: int, seed: int) -> int:
+    def chained(*values: bytes) -> int:
+        return reduce(lambda state, value: xxhash.xxh64_intdigest(value, state), values, 42)
+
+    document = chained(struct.pack("<q", number), text.encode())
+    return chained(struct.pack("<i", seed), struct.pack("<q", epoch), struct.pack("<Q", document))
+
+
+def plain_budgets(supply: dict[tuple, int], levels: list[Level], amount: float, epochs: float, depth: int = 0) -> dict:
+    """Share by weight, fix whoever cannot take their share at what they have, and share the rest again."""
+    if depth == len(levels):
+        return dict.fromkeys(supply, int(amount + 0.5))
+    children = defaultdict(dict)
+    for path, tokens in supply.items():
+        children[path[depth]][path] = tokens
+    weights = {name: levels[depth].weights.get(name, levels[depth].default) for name in children}
+    shares, capacity = {}, {name: epochs * sum(own.values()) for name, own in children.items()}
+    while weights:
+        offers = {name: (amount - sum(shares.values())) * own / sum(weights.values()) for name, own in weights.items()}
+        shares |= {name: capacity[name] for name in offers if capacity[name] < offers[name]} or offers
+        weights = {name: own for name, own in weights.items() if name not in shares}
+    return reduce(or_, [plain_budgets(own, levels, shares[name], epochs, depth + 1) for name, own in children.items()])
+
+
 @pytest.mark.parametrize(
     "budget, expected",
     [
@@ -37,13 +66,43 @@ def test_each_leaf_gives_whole_epochs_and_the_closest_prefix_of_the_next(spark):
     docs = spark.range(3_000).selectExpr("id AS doc_id", "'' AS text", "id div 100 AS source", "1 + id % 100 AS n")
     chosen = mix_sources(docs, [Level("source")], F.col("n"), budget=30 * (5_050 + 1_234), seed=5)
     expected, totals = [(number, 0) for number in range(3_000)], Counter()
-    for row in docs.orderBy(mixing._rank(F.xxhash64("doc_id", "text"), F.lit(1).cast("long"), 5)).collect():
+    for row in sorted(docs.collect(), key=lambda row: plain_rank(row.doc_id, row.text, epoch=1, seed=5)):
         totals[row.source] += row.n
         if totals[row.source] - row.n / 2 <= 1_234:
             expected.append((row.doc_id, 1))
     assert sorted(chosen.select("doc_id", "epoch").collect()) == sorted(expected)
 
 
+def test_the_standard_mixture_is_that_of_a_plain_mixer(spark, sample_dir):
+    leaves, levels = defaultdict(list), queries.standard_levels()
+    for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        if n_words := len(words_of(row["text"])):
+            path = "crawl" if row["source"] in queries.CRAWL_SOURCES else "curated", row["lang"], row["source"]
+            leaves[path].append((row["doc_id"], row["text"], n_words))
+    supply, expected = {path: sum(doc[2] for doc in docs) for path, docs in leaves.items()}, []
+    targets, budgets = (plain_budgets(supply, levels, sum(supply.values()), epochs) for epochs in (float("inf"), 2))
+    for path, docs in leaves.items():
+        taken, total = [], 0
+        for epoch, _, number, n_words in sorted((e, plain_rank(*d[:2], e, 0), d[0], d[2]) for e in (0, 1) for d in docs):
+            if total + n_words / 2 > budgets[path]:
+                break
+            taken.append((number, *path, epoch, n_words))
+            total += n_words
+        expected += [(*use, targets[path], budgets[path], total) for use in taken]
+    assert sorted(queries.mixed_documents(spark, sample_dir).collect()) == sorted(expected) and targets != budgets
+
+
+@pytest.mark.parametrize(("budget", "copies_per_task"), [(800, 100_000), (2_801, 100)])
+def test_identical_rows_fill_their_budget_to_within_one_document(spark, monkeypatch, budget, copies_per_task):
+    monkeypatch.setattr(mixing, "_COPIES_PER_TASK", copies_per_task)
+    rows = [(0, "two words", "en", "copies")] * 1_000 + [(n, "two words", "en", "distinct") for n in range(1_000)]
+    mixture = Mixture(with_clashes(documents(spark, rows)), LEVELS, count_words("text"), 2 * budget)
+    n_uses = (budget + 1) // 2
+    expected = Counter((source, use // 1_000) for source in ("copies", "distinct") for use in range(n_uses))
+    assert Counter((row.source, row.epoch) for row in mixture.rows().collect()) == expected
+    assert [row[1:] for row in mixture.report().collect()] == [(2_000, budget, budget, 2 * n_uses)] * 2
+
+
 def test_the_mixture_meets_its_weights_and_depends_only_on_the_seed(spark, monkeypatch):
     docs = spark.range(3_000).selectExpr(
         "id AS doc_id", "repeat('w ', 1 + id % 7) AS text", "if(id % 3 = 0, 'en', 'de') AS lang", "id % 2 AS source"
@@ -74,7 +133,7 @@ def test_no_documents_or_no_budget(spark, rows, budget):
 
 
 @pytest.mark.parametrize("max_epochs, scarce_budget", [(2, 20), (1e30, 50), (float("inf"), 50)])
-def test_the_plan_shows_where_a_target_is_missed(spark, max_epochs, scarce_budget):
+def test_the_plan_shows_where_a_target_is_missed(spark, caplog, max_epochs, scarce_budget):
     docs = documents(spark, [(n, "word " * 10, "en" if n else "de", "src0") for n in range(10)] + [(10, None, "fr")])
     mixture = with_clashes(docs, "supply"), [Level("lang"), Level("source")], count_words("text"), None, max_epochs
     assert sorted(mixing.plan_mixture(*mixture).collect()) == [
@@ -82,6 +141,7 @@ def test_the_plan_shows_where_a_target_is_missed(spark, max_epochs, scarce_budge
         (["en", "src0"], 90, 50, 100 - scarce_budget, (100 - scarce_budget) / 90),
     ]
     assert mix_sources(*mixture).where("lang = 'de'").count() == scarce_budget / 10
+    assert ("30.0% of the tokens cannot be had" in caplog.text) == (scarce_budget == 20)
 
 
 def test_a_negative_weight_is_refused():
