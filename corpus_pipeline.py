@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from curvewatch.llm.bpe import encode_texts
 from curvewatch.llm.columns import count_words, or_empty, unused_name
-from curvewatch.llm.mixing import mix_sources
+from curvewatch.llm.mixing import Mixture
 from curvewatch.llm.quality_classifier import text_statistics
 from curvewatch.llm.quality_rules import keep_passing
 from curvewatch.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, standard_levels, standard_vocabulary
 from curvewatch.llm.simhash import drop_near_duplicates
-from curvewatch.llm.tables import DOCUMENTS, LABELS
+from curvewatch.llm.tables import DOCUMENTS, LABELS, SOURCED_DOCUMENTS
 from curvewatch.session import build_session
 from curvewatch.sources.readers import dataset_fingerprint, read_dataset
 from curvewatch.sources.stored import StoredTable
@@ -32,7 +32,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier scores too low. If no label marks a poor one, all stay.
 
-    It learns from the raw documents, since the rules have already removed most of the poor examples.
+    It learns from the raw documents, since the rules have already removed most of the poor examples. A null
+    text is scored as the empty one, whose statistics are all 0, and repeated rows stay or go together.
     """
     model = fit_quality_model(read_dataset(spark, sf_dir, DOCUMENTS), text_statistics(), sf_dir)
     return docs.where(model.score(text_statistics()) >= MIN_QUALITY_SCORE)
@@ -44,9 +45,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture. A document of a scarce source comes twice; a null source is one of its own."""
+    """Draw the standard mixture. A document of a scarce source comes twice, and one without words not at all.
+
+    A null language or source is one of its own, and repeated rows each count. A warning is logged if the supply
+    cannot meet the weights; ``mixture_report`` then shows where.
+    """
     epoch = unused_name(docs, "epoch")
-    return mix_sources(docs, standard_levels(), count_words("text"), epoch=epoch).drop(epoch)
+    return _standard_mixture(docs).rows(epoch).drop(epoch)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +79,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     vocabulary, use a new folder. Nothing is ever deleted.
     """
     root = output_root(spark, output_dir)
-    docs = read_dataset(spark, sf_dir, DOCUMENTS)
     origin = " ".join(dataset_fingerprint(spark, sf_dir, dataset) for dataset in (DOCUMENTS, LABELS))
+    docs = read_dataset(spark, sf_dir, SOURCED_DOCUMENTS)
     for name, stage in STAGES:
         table = stage_table(spark, root, name)
         if table.manifest().origin != origin:
@@ -97,6 +102,15 @@ def rows_per_stage(spark: SparkSession, output_dir: str) -> DataFrame:
     return rows.groupBy("lang", "source").pivot("stage", names).count().fillna(0)
 
 
+def mixture_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For each domain, language and source of a finished run, the words wanted by weight and those achieved."""
+    return _standard_mixture(stage_table(spark, output_dir, "simhash_near_dedup").read()).report()
+
+
+def _standard_mixture(docs: DataFrame) -> Mixture:
+    return Mixture(docs, standard_levels(), count_words("text"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder of the documents and their labels")
@@ -106,4 +120,5 @@ if __name__ == "__main__":
     session = build_session(options.local)
     tokens = run(session, options.input, options.output)
     rows_per_stage(session, options.output).orderBy(F.desc(STAGES[0][0])).show()
+    mixture_report(session, options.output).orderBy(F.col("achieved") - F.col("target")).show(truncate=False)
     tokens.groupBy("lang").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens")).show()
