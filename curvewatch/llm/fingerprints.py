@@ -78,9 +78,9 @@ def sign_versions(
     """
     results = ("signature", "edited_signature", "other_signature")
     kept = F.struct(*[name for name in keep if name.lower() not in results]).alias("kept")
-    original = F.struct(F.lit(None).alias("edit"), or_empty(text).alias("text"))
-    changed = F.struct(F.struct(kept, F.col(other_key).alias("other")).alias("edit"), or_empty(edited).alias("text"))
-    texts = versions.select(F.col(key).alias("own"), F.inline(F.array(original, changed)))
+    rows = versions.select(key, or_empty(text), or_empty(edited), F.struct(kept, F.col(other_key).alias("other")))
+    both = rows.toDF("own", "text", "edited", "edit").select("own", "edit", F.posexplode(F.array("text", "edited")))
+    texts = both.select("own", F.when(F.col("pos") == 1, F.col("edit")).alias("edit"), F.col("col").alias("text"))
 
     signed = checkpoint(sample_signatures(texts, word_counts(), keep=["own", "edit"]))
     originals = signed.where(F.isnull("edit")).drop("edit").dropDuplicates(["own"])
