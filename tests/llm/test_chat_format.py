@@ -1,11 +1,14 @@
 """Chat formatting must read back exactly, whatever the turns say. All turns here are made up."""
 
+import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from curvewatch.llm.chat_format import INSTRUCT, ChatTemplate, format_conversations, text_under_loss
+from curvewatch.llm.queries import chat_checksums
 from tests.llm.support import ODD_TEXTS, assert_native, with_clashes
 
 # Its markers overlap each other and the ends of texts, so breaking up whole markers is not enough.
@@ -24,6 +27,36 @@ def read_back(spark, rows, template=INSTRUCT) -> dict:
     return {row.conv_id: row for row in result.collect()}
 
 
+def plain_parse(formatted: str, template: ChatTemplate) -> list[tuple[str, str]]:
+    """Cut at every marker, and read the pieces as frames."""
+    _, begin, gap, *pieces = re.split(f"({'|'.join(map(re.escape, template.markers))})", formatted)
+    markers = pieces[::2]
+    contents = [re.sub(r"&#(\d+);", lambda entity: _known(entity, template), piece) for piece in pieces[1::2]]
+    roles, turns = {frame: role for role, frame in template.frames.items()}, []
+    while markers:
+        width = 3 if markers[0] == template.other[0] else 2
+        turns.append(tuple(contents[:2]) if width == 3 else (roles[tuple(markers[:2])], contents[0]))
+        gap, markers, contents = gap + contents[width - 1], markers[width:], contents[width:]
+    assert (begin, gap) == (template.begin, "")
+    return turns
+
+
+def _known(entity: re.Match, template: ChatTemplate) -> str:
+    return {str(ord(marker[0])): marker[0] for marker in ["&", *template.markers]}.get(entity[1], entity[0])
+
+
+def test_checksums_are_those_of_the_source(spark):
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    rows = [(1, 2, "assistant", "😀"), (1, 0, "assistant", "a</s>"), (1, 1, "user", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    formatted = "<s>[REPLY]a&#60;/s></s>[INST][/INST][REPLY]😀</s>"
+    assert chat_checksums(spark, {"conversations": turns}).collect() == [
+        (1, 3, sha256("assistant\na</s>\nuser\n\nassistant\n😀\n"), 6, sha256("a</s>😀"), len(formatted), 1)
+    ]
+
+
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 1, "assistant", "é < b & [c]"), (1, 0, "user", "hi"), (2, 0, "user", "a < b </s>[INST] &#60; &")]
     result = read_back(spark, rows)
@@ -52,7 +85,7 @@ def test_hostile_turns_read_back(spark, template):
     rows = [(number, index, *turn) for number, turns in talks.items() for index, turn in enumerate(turns)]
     result = read_back(spark, draw.sample(rows, len(rows)), template)
     for number, turns in talks.items():
-        assert result[number].turns == turns
+        assert result[number].turns == turns == plain_parse(result[number].formatted, template)
         assert result[number].loss == "".join(text for role, text in turns if role == "assistant")
 
 

@@ -1,13 +1,16 @@
 """Signatures must collide at the rate of the generalised Jaccard similarity."""
 
+import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from curvewatch.llm.fingerprints import as_hex, likeness, sample_signatures, word_counts
-from tests.llm.support import assert_native, documents, odd_documents, with_clashes, words_of
+from curvewatch.llm.queries import document_fingerprints, edit_likeness
+from tests.llm.support import assert_native, documents, odd_documents, prose, with_clashes, words_of
 
 WEIGHT_PAIRS = [
     ([1, 1, 1, 0], [0, 1, 1, 1]),
@@ -52,3 +55,25 @@ def test_odd_rows_have_equal_signatures_just_if_they_have_equal_words(spark):
     assert len(pairs) == len({words for words, _ in pairs}) == len({signature for _, signature in pairs})
     assert {len(row.signature) for row in found} == {256}
     assert sample_signatures(documents(spark, []), word_counts()).collect() == []
+
+
+def test_the_likeness_of_edits_estimates_their_exact_similarity(spark):
+    def exact(one: str, other: str) -> float:
+        first, second = (Counter(words_of(text.lower())) for text in (one, other))
+        return (first & second).total() / (first | second).total()
+
+    texts = [prose(seed) for seed in range(300)]
+    rows = [(n, text, text[: 3 * n] + texts[n - 1][:200], (n - 1) % 300) for n, text in enumerate(texts)]
+    odd = [(300, None, "", 999), (301, "same", "SAME", 301), (301, "same", "SAME", 301), (None, "a", "a", None)]
+    versions = spark.createDataFrame(rows + odd, "key long, text string, edited string, other_key long").coalesce(3)
+    result = edit_likeness(versions.withColumn("own", F.lit("mine")), keep=["key", "own"])
+    assert_native(result)
+    found = sorted(result.collect(), key=lambda row: (row.key is None, row.key))
+
+    assert [row[-2:] for row in found[300:]] == [(1, None), (1, 1), (1, 1), (None, None)]
+    assert [row.edited_sha256 for row in found] == [hashlib.sha256(row[2].encode()).hexdigest() for row in rows + odd]
+    wanted = [(exact(text, edited), exact(text, texts[other])) for _, text, edited, other in rows]
+    errors = np.array([row[-2:] for row in found[:300]]) - wanted
+    assert (abs(errors.mean(axis=0)) < 0.04).all() and (errors.std(axis=0) < 0.09).all()
+    alone = document_fingerprints(spark, {"documents": documents(spark, enumerate(texts))})
+    assert sorted(alone.collect()) == [(row.key, row.fingerprint) for row in found[:300]]

@@ -2,11 +2,16 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from curvewatch.llm.queries import rule_verdicts
+from curvewatch.sources.readers import SchemaError
 from tests.llm.support import documents, junk, odd_documents, prose, with_clashes, words_of
+from tests.support import shuffled_bytes
 
 CLEAN = [(n, prose(n, 60 + n), "en" if n % 10 else "de", "src0" if n % 3 else "src1", 0) for n in range(150)]
 JUNK = [(1_000 + n, junk(n), "en", "src0", 0) for n in range(30)]
@@ -39,6 +44,10 @@ def test_each_stage_removes_what_it_is_for(spark, corpus_dir, output_dir):
     assert all(row.reads_back and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
     totals = corpus_pipeline.rows_per_stage(spark, output_dir).groupBy().sum().first()
     assert list(totals) == list(map(len, (rules, classified, distinct, mixed, tokens)))
+    report = {tuple(row.path[1:]): row for row in corpus_pipeline.mixture_report(spark, output_dir).collect()}
+    for leaf, row in report.items():
+        assert row.achieved == sum(len(words_of(use.text)) for use in mixed if use[2:4] == leaf)
+    assert report["de", "src1"].achieved < report["de", "src1"].target
 
     assert sorted(corpus_pipeline.run(spark, corpus_dir, output_dir).collect()) == sorted(tokens)
     tables = [corpus_pipeline.stage_table(spark, output_dir, name) for name, _ in corpus_pipeline.STAGES]
@@ -72,6 +81,37 @@ def test_a_stopped_run_resumes_and_a_grown_input_starts_over(spark, tmp_path, ou
     assert started[3:] == ["even", "last"]
 
 
+def test_a_corrected_file_of_the_same_size_starts_the_run_over(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    pq.write_table(pa.table({"doc_id": [0], "quality": [1]}), tmp_path / "labels.parquet")
+    file, sizes = tmp_path / "documents.parquet/lang=en/part.parquet", set()
+    file.parent.mkdir(parents=True)
+    for text, n_tokens in [("hello", 1), ("a b c", 3)]:
+        pq.write_table(pa.table({"doc_id": [0], "text": [text], "source": ["src0"]}), file, compression="none")
+        sizes.add(file.stat().st_size)
+        assert corpus_pipeline.run(spark, str(tmp_path), output_dir).first().n_tokens == n_tokens
+    assert len(sizes) == 1
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_every_file_needs_its_texts_and_nothing_that_is_not_used(spark, tmp_path, file_format):
+    def add(*columns: str) -> None:
+        rows = spark.createDataFrame([(1, prose(1)), (2, None)], list(columns)).coalesce(1)
+        rows.write.save(f"{tmp_path}/documents.{file_format}", file_format, "append")
+
+    add("doc_id", "text")
+    assert sorted(rule_verdicts(spark, str(tmp_path)).select("doc_id", "kept").collect()) == [(1, True), (2, False)]
+    add("doc_id", "content")
+    with pytest.raises(SchemaError, match="lacks the column.* text"):
+        rule_verdicts(spark, str(tmp_path))
+
+
+def test_removing_near_duplicates_shuffles_no_text(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    survivors = corpus_pipeline.remove_near_duplicates(spark, docs, corpus_dir)
+    assert sorted(survivors.collect()) == CLEAN + JUNK + SPAM and shuffled_bytes(survivors) == 0
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     docs = with_clashes(documents(spark, odd_documents()), "kept", "score", "statistics", "fingerprint", "epoch")

@@ -1,6 +1,10 @@
 """The discriminant against its formula, and its accuracy on labels that it has not seen."""
 
 import math
+import re
+import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +16,54 @@ from curvewatch.llm.quality_classifier import Discriminant, Moments, class_momen
 from curvewatch.llm.queries import quality_scores
 from curvewatch.llm.tables import DOCUMENTS, LABELS, is_held_out
 from curvewatch.sources.readers import read_dataset
-from tests.llm.support import documents, odd_documents, with_clashes
+from tests.llm.support import documents, junk, odd_documents, prose, with_clashes, words_of
 from tests.support import assert_same_rows
 
 LABEL_COLUMNS = "doc_id long, quality int"
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    letters, windows = "".join(words), [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    n_seen = Counter(windows)
+    shares = [
+        *[(len(re.findall(kind, letters)), len(letters)) for kind in ("[#*$%&|<>]", "[A-Z]", "[.,;:!?]")],
+        (len(words) - len(set(words)), len(words)),
+        (max(Counter(words).values(), default=1) - 1, len(words)),
+        (sum(one == other for one, other in pairwise(words)), len(words)),
+        (len({at + n for at, window in enumerate(windows) if n_seen[window] > 1 for n in range(8)}), len(words)),
+        (len(lines) - len(set(lines)), len(lines)),
+    ]
+    sizes = [len(words), len(letters) / max(len(words), 1), len(words) / max(len(lines), 1)]
+    return [*map(math.log1p, sizes), *[math.sqrt(part / (whole + 10)) for part, whole in shares]]
+
+
+def plain_scores(samples: list[np.ndarray], points: np.ndarray, shrinkage: float) -> np.ndarray:
+    covariances, log_densities = [np.cov(sample.T, bias=True) for sample in samples], []
+    pooled = np.average(covariances, axis=0, weights=[len(sample) for sample in samples])
+    overall = np.diag(np.maximum(np.vstack(samples).var(axis=0), 1e-6))
+    for sample, covariance in zip(samples, covariances):
+        shrunk = (1 - shrinkage) * (0.75 * covariance + 0.25 * pooled) + shrinkage * overall
+        gaps = points - sample.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
+        log_densities.append(math.log(len(sample)) - distances / 2 - np.linalg.slogdet(shrunk)[1] / 2)
+    return np.exp(log_densities[1] - np.logaddexp(*log_densities))
+
+
+def test_the_job_equals_a_plain_version_from_texts_to_scores(spark):
+    def blend(seed: int) -> str:
+        return f"{prose(seed, 40 + seed)}\n" * (1 + (seed % 11 == 0)) + junk(seed)[: seed % 7 * 30]
+
+    labelled = [(1_000 + seed, blend(seed), int(seed % 7 + seed % 3 < 4)) for seed in range(150)]
+    rows = [*[row[:2] for row in labelled], *odd_documents()]
+    labels = spark.createDataFrame([row[::2] for row in labelled], LABEL_COLUMNS)
+    scored = quality_scores(spark, {"documents": documents(spark, rows), "labels": labels}).collect()
+    training = [row for row in labelled if zlib.crc32(str(row[0]).encode()) % 4 != 2]
+    samples = [np.array([plain_statistics(row[1]) for row in training if row[2] == label]) for label in (0, 1)]
+    expected = plain_scores(samples, np.array([plain_statistics(row[1]) for row in rows]), shrinkage=0.05)
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-6) and (abs(expected - 0.5) < 0.4).sum() > 10
+
+
 def test_scores_follow_the_formula(spark):
     random = np.random.default_rng(0)
     samples = [random.normal(size=(n, 3)) @ random.normal(size=(3, 3)) + shift for n, shift in ((30, 0), (90, 1))]
@@ -26,15 +72,8 @@ def test_scores_follow_the_formula(spark):
     labels = spark.createDataFrame([(number, int(number >= 30)) for number in range(120)], LABEL_COLUMNS)
     model = Discriminant(class_moments(described, labels, width=3), pooling=0.25, shrinkage=0.1)
 
-    covariances = [np.cov(sample.T, bias=True) for sample in samples]
-    pooled, densities = covariances[0] / 4 + covariances[1] * 3 / 4, []
-    for sample, covariance in zip(samples, covariances):
-        shrunk = 0.9 * (0.75 * covariance + 0.25 * pooled) + 0.1 * np.diag(points.var(axis=0))
-        gaps = points - sample.mean(axis=0)
-        distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
-        densities.append(len(sample) * np.exp(-distances / 2) / math.sqrt(np.linalg.det(shrunk)))
     scores = [row[0] for row in described.select(model.score(F.col("statistics"))).collect()]
-    assert scores == pytest.approx(densities[1] / sum(densities))
+    assert scores == pytest.approx(plain_scores(samples, points, shrinkage=0.1))
 
 
 def test_few_labels_spare_the_other_rows_and_many_give_the_same_moments(spark, monkeypatch):
