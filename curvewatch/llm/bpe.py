@@ -97,7 +97,8 @@ def encode_texts(
 
     The ids are an array, or if ``packed`` the little-endian 32-bit integers that training loaders map
     into memory. The string of a special token becomes its id, unless ``match_special`` is off. With
-    ``read_back`` the ids are decoded again in the same pass, as ``decoded``.
+    ``read_back`` the ids are decoded again in the same pass, as ``decoded``. Repeated rows are each encoded,
+    an empty table stays empty, and the new columns replace any of their names.
     """
     limit_arrow_batches(docs.sparkSession)
     fields = schema_of(token_ids=BinaryType() if packed else ArrayType(IntegerType()), n_tokens=LongType())

@@ -59,7 +59,8 @@ def score_texts(
     - ``base_score``, the sum of log10((c + 1) / (N + V + 1)) for a token seen c times among V distinct ones;
     - ``score``, the log10 probability under n-grams of ``order`` tokens that back off to that base.
 
-    More ``smoothing`` trusts longer histories less. Without training rows both scores are 0.
+    More ``smoothing`` trusts longer histories less. Without training rows both scores are 0. Repeated rows each
+    count and are each scored, an empty table gives no rows, and a result replaces a kept column of its name.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")

@@ -139,7 +139,7 @@ class _BlockJoin:
             stars, n_before = connected_components(stars.union(links)), n_strays
 
     def _mixed_lists(self, stars: DataFrame) -> DataFrame:
-        """The prefix postings of the lists that hold more than one group. A list's ``pivot`` names its neighbourhood."""
+        """The prefix postings of the lists that hold more than one group. A list's ``pivot`` is its least root."""
         prefix = F.slice("keys", 1, F.size("keys") - self._resemblance.min_matches + 1)
         nodes = self._probes.select("node", "n_bytes", prefix.alias("prefix")).join(stars, "node", "left")
         root = F.coalesce("root", "node").alias("root")

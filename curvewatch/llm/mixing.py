@@ -127,7 +127,8 @@ class Mixture:
         """As many of the rows among which a leaf's prefix ends as that leaf takes."""
         path, serial = F.col(self._leaf)["path"], F.monotonically_increasing_id()
         rows = checkpoint(tied.select(F.struct("*"), path, serial).toDF("row", "path", "serial"))
-        numbered = number_within(rows, ["path"], ["serial"], "copy", {}, find_hot_keys(rows, ["path"], _COPIES_PER_TASK))
+        hot = find_hot_keys(rows, ["path"], _COPIES_PER_TASK)
+        numbered = number_within(rows, ["path"], ["serial"], "copy", {}, hot)
         return numbered.where(F.col("copy") <= F.col("row")[self._leaf]["n_taken"]).select("row.*")
 
 

@@ -50,7 +50,8 @@ def judge_texts(
     """Add ``kept``, and as ``rejected_by`` the first rule of the cascade that objects, or null.
 
     ``report`` names counts of ``TextProfile`` to add as well, for kept and rejected texts alike. The
-    standard rules reject an empty or null text as too short.
+    standard rules reject an empty or null text as too short. Repeated rows are each judged, an empty table
+    stays empty, and the new columns replace any of their names.
     """
     return with_fields(docs, run_cascade(plan_cascade(docs, rules, text, sample_size), text, report))
 

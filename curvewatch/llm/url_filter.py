@@ -35,7 +35,8 @@ def judge_urls(
 
     The host is all that stands between ``://`` and the path, with A-Z in lower case; ``bare_hosts`` also
     strips a user, a port and a final dot. A URL that is null or lacks ``://`` has an empty host and path,
-    and like any URL that no rule fits it gets the ``default``.
+    and like any URL that no rule fits it gets the ``default``. Repeated rows each get their verdict, an empty
+    table stays empty, and the four new columns replace any of their names.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}, not {default!r}")

@@ -82,8 +82,9 @@ def test_the_standard_mixture_is_that_of_a_plain_mixer(spark, sample_dir):
     supply, expected = {path: sum(doc[2] for doc in docs) for path, docs in leaves.items()}, []
     targets, budgets = (plain_budgets(supply, levels, sum(supply.values()), epochs) for epochs in (float("inf"), 2))
     for path, docs in leaves.items():
+        uses = [(epoch, plain_rank(number, text, epoch, 0), number, n) for epoch in (0, 1) for number, text, n in docs]
         taken, total = [], 0
-        for epoch, _, number, n_words in sorted((e, plain_rank(*d[:2], e, 0), d[0], d[2]) for e in (0, 1) for d in docs):
+        for epoch, _, number, n_words in sorted(uses):
             if total + n_words / 2 > budgets[path]:
                 break
             taken.append((number, *path, epoch, n_words))
