@@ -33,15 +33,16 @@ _KIND = ("is_preliminary", "size")
 
 
 def count_versions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per location and date, the ``series`` of its counts as they stood at the end of each day on which they changed."""
-    issued = latest_per_key(revisions.withColumn("since", utc_day(F.col("issued_at"))), [*CASE_KEY, "since"], PRECEDENCE)
+    """Per location and date, the ``series`` of its counts at the end of each day on which it was revised."""
+    dated = revisions.withColumn("since", utc_day(F.col("issued_at")))
+    issued = latest_per_key(dated, [*CASE_KEY, "since"], PRECEDENCE)
     [cases] = clean_columns("new_cases")
     revised = issued.select(*CASE_KEY, "since", F.when(~F.col("withdrawn"), cases).alias("new_cases"))
     return gather_series(revised.union(reports.select(*CASE_KEY, day(FIRST_DAY), cases)), CASE_KEY)
 
 
 def delay_triangle(versions: DataFrame, max_delay: int) -> DataFrame:
-    """Per kind, date and ``delay``: the counts known both then and a day later, their ``exposure`` and their ``gain``."""
+    """Per kind, date and ``delay``: the counts known then and a day later, their ``exposure`` and ``gain``."""
     delays = versions.withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(max_delay))))
     seen_on = F.date_add("date", "delay")
     steps = delays.withColumns({"before": _count_on(seen_on), "after": _count_on(F.date_add(seen_on, 1))})
@@ -55,7 +56,7 @@ def delay_triangle(versions: DataFrame, max_delay: int) -> DataFrame:
 
 
 def chain_ladder(triangle: DataFrame, as_of: Column, history_days: int) -> DataFrame:
-    """For each day in the array ``as_of``, kind and delay, the ``growth`` still to come, from steps taken by that day."""
+    """Per day in the array ``as_of``, kind and delay, the ``growth`` still to come, by the steps seen until then."""
     age, n_counts = F.datediff("as_of", "date"), F.sum("n_counts")
     known = triangle.withColumn("as_of", F.explode(as_of)).where((F.col("delay") < age) & (age <= history_days))
     factor = 1 + F.sum("gain") / F.sum("exposure") * n_counts / (n_counts + _CREDIBLE_COUNTS)

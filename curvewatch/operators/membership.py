@@ -92,7 +92,8 @@ class KeySet:
             return F.xxhash64(*[F.col(name).cast(kind) for name, kind in zip(names, types)])
 
         n_bytes = min(self.n_keys * BITS_PER_KEY // 8, self._max_bytes)
-        return BloomFilter(self._keys, digest(self._keys.columns), self.n_keys, n_bytes).split(rows, digest(self._names))
+        bloom = BloomFilter(self._keys, digest(self._keys.columns), self.n_keys, n_bytes)
+        return bloom.split(rows, digest(self._names))
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """The keys are distinct, so this repeats no row. Catalyst would move a true semi join below the filter."""

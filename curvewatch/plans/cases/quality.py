@@ -94,7 +94,7 @@ class SpikeRule:
     factor: float = 5
 
     def judge(self, series: DataFrame) -> DataFrame:
-        """Add ``is_spike`` to a series of known counts, and where a day could be one, ``usual`` and ``n_neighbours``."""
+        """Add ``is_spike`` to a series of known counts, and ``usual`` and ``n_neighbours`` to its high days."""
         cases, around = F.col("new_cases"), F.col("around")
         listed = series.withColumn("around", F.collect_list(cases).over(days_around(LOCATION, -self.days, self.days)))
         is_candidate = (cases > self.above) & (F.size(around) > self.min_neighbours)

@@ -61,7 +61,7 @@ def _compare(spark: SparkSession, data_dir: str, dataset: Dataset, last: DataFra
 
     is_read = F.isnotnull("n_bytes") & (F.lit(verify) | ~F.col("looks_same"))
     since = compared.where(is_read).agg(F.min(F.unix_seconds("modified_at"))).first()[0]
-    contents = last.limit(0).select("path", *_CONTENT) if since is None else _contents(spark, source, file_format, since)
+    contents = last.limit(0) if since is None else _contents(spark, source, file_format, since)
     digest = F.when(is_read, F.coalesce("digest", F.lit("0"))).otherwise(F.col("before.digest"))
     status = (
         F.when(F.isnull("before"), "added")
@@ -70,7 +70,7 @@ def _compare(spark: SparkSession, data_dir: str, dataset: Dataset, last: DataFra
         .when(F.col("looks_same"), "unchanged")
         .otherwise("rewritten")
     )
-    return compared.join(contents, "path", "left").select(
+    return compared.join(contents.select("path", *_CONTENT), "path", "left").select(
         F.lit(dataset.name).alias("dataset"),
         F.regexp_extract("path", rf".*/({dataset.name}\.{file_format}(?:/.*)?)\z", 1).alias("file"),
         status.alias("status"),

@@ -36,7 +36,8 @@ WITH categories(names) AS (
     'mobility_releases',
     texts,
     list_transform(texts[:3], lambda t: nullif(t, ''))
-      || [if(regexp_full_match(texts[4], '\d{4}-\d\d-\d\d') AND texts[4] >= '0001', try_cast(texts[4] AS DATE), NULL)::TEXT]
+      || [if(regexp_full_match(texts[4], '\d{4}-\d\d-\d\d') AND texts[4] >= '0001',
+             try_cast(texts[4] AS DATE), NULL)::TEXT]
       || list_transform(texts[5:], lambda t: if(regexp_full_match(t, '-?[0-9]{1,9}'), t, NULL))
   FROM (
     SELECT list_transform(

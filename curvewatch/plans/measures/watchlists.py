@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StringType
 
 from curvewatch.functions.dates import Day, day, utc_today
 from curvewatch.functions.parsing import parse_day
-from curvewatch.functions.patterns import quote_regex
+from curvewatch.functions.patterns import quote_regex, wildcards_to_regex
 from curvewatch.operators.rule_join import join_rules
 from curvewatch.sources.measures import COUNTRY_MEASURE, read_measures, read_notices
 from curvewatch.sources.readers import read_dataset
@@ -33,8 +33,11 @@ WATCHLIST = (
 )
 WATCH_RULES = Dataset(
     "watch_rules",
-    schema_of(rule=StringType(), pattern=StringType(), start=DateType(), end=DateType()),
+    schema_of(rule=StringType(), pattern=StringType(), start=DateType(), end=DateType(), syntax=StringType()),
     required=("rule",),
+    sparse=True,
+    essential=("rule",),
+    optional=("start", "end", "syntax"),
 )
 
 
@@ -57,12 +60,14 @@ def watchlisted_measures(
     """One row per measure and rule that it fires, saying whether by name, by date or both.
 
     The rules share no key with the measures. A few are compiled into the scan. Any number of them can be
-    given instead as the dataset ``watch_rules`` in ``rules_dir``, which is then indexed and joined.
+    given instead as the dataset ``watch_rules`` in ``rules_dir``, which is then indexed and joined. There a
+    rule whose ``syntax`` is ``like`` has an SQL wildcard pattern in place of a regular expression.
     """
     measures = _dated_starts(spark, data_dir)
     if rules_dir is not None:
-        fired = join_rules(measures, read_dataset(spark, rules_dir, WATCH_RULES), "measure", "date_start")
-        return fired.drop("pattern", "start", "end")
+        as_regex = F.when(F.col("syntax") == "like", wildcards_to_regex(F.col("pattern"))).otherwise(F.col("pattern"))
+        table = read_dataset(spark, rules_dir, WATCH_RULES).withColumn("pattern", as_regex).drop("syntax")
+        return join_rules(measures, table, "measure", "date_start").drop("pattern", "start", "end")
     if not rules:
         raise ValueError("The watchlist needs at least one rule")
     verdicts = F.array(*[_verdict(WatchRule(*rule)) for rule in rules])

@@ -16,7 +16,7 @@ def file_state() -> list[Column]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``FILE_STATE`` of every data file at or below a path. Hidden and empty files hold no data and are left out."""
+    """The ``FILE_STATE`` of every file at or below a path, except hidden and empty ones, which hold no data."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_state())
     # Spark plans tasks by the size of the files, though none of them is opened.
     return files.coalesce(spark.sparkContext.defaultParallelism)

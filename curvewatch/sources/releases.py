@@ -39,9 +39,10 @@ def read_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_release_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields, their ``spellings`` and a ``status``: ``malformed``, ``no_country``, ``bad_date`` or ``ok``.
+    """Add the typed fields, their ``spellings`` and a ``status``: ``ok``, or why the line is rejected.
 
-    Empty lines and headers are skipped. An unreadable percentage becomes null and rejects nothing.
+    That is ``malformed``, ``no_country`` or ``bad_date``. Empty lines and headers are skipped. An unreadable
+    percentage becomes null and rejects nothing.
     """
     body = F.col("body")
     records = lines.where((body != "") & ~body.rlike(_HEADER_PATTERN))

@@ -35,7 +35,7 @@ def test_backlogs_and_corrections_go_to_the_earlier_days(spark, datasets, output
 
 def test_a_line_plus_a_rhythm_comes_apart_again(spark, datasets):
     rhythm = [3, 2, 1, 0, 4, -4, -6]
-    rows = [movement("A", on("04-06", n), parks=2 * n + rhythm[n % 7], workplaces=7 if n < 8 else "") for n in range(15)]
+    rows = [movement("A", on("04-06", n), parks=2 * n + rhythm[n % 7], workplaces="7" * (n < 8)) for n in range(15)]
     rows += [rows[0], movement("A", "04-06", "", workplaces=21)]
     parts = [row[3:] for row in rows_of(decompose_mobility_series(spark, datasets(mobility_reports=rows)))]
     for n, (category, date, *amounts) in enumerate(parts[:15]):
@@ -68,7 +68,8 @@ def test_sequences_too_many_to_broadcast_equal_the_enumerated_ones(spark):
             spans[tuple(item for _, item in chosen)].append(chosen[-1][0] - chosen[0][0])
     rows = [(entity, item, on("01-01", n)) for entity, history in enumerate(histories) for n, item in history]
     firsts = spark.createDataFrame(rows, "entity int, item int, date date").coalesce(2)
-    found = {tuple(row[0]): row[1:] for row in frequent_sequences(firsts, "entity", "item", 3, max_broadcast=0).collect()}
+    sequences = frequent_sequences(firsts, "entity", "item", 3, max_broadcast=0)
+    found = {tuple(row[0]): row[1:] for row in sequences.collect()}
     assert found == {
         items: pytest.approx((len(own), len(own) / len(spans[items[:-1]]), np.mean(own)))
         for items, own in spans.items()

@@ -68,7 +68,8 @@ def test_a_shape_is_as_valid_as_its_line_and_has_its_structure(spark):
 def test_a_loader_counts_each_spelling_without_reading_twice(spark, output_dir):
     tests = [None, "", "", "NA", "NaN", "12 (est.)", "12.5", "7"]
     rows = [report("NA", on("04-01", n), float("nan") if n else 1, tests=text) for n, text in enumerate(tests)]
-    delivered, n_read = spark.createDataFrame(as_table("case_reports", rows + rows[:2])), spark.sparkContext.accumulator(0)
+    delivered = spark.createDataFrame(as_table("case_reports", rows + rows[:2]))
+    n_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:

@@ -72,7 +72,8 @@ def test_the_index_misses_nothing_that_java_would_match(spark):
 def test_wildcards_match_as_like_does(spark):
     pairs = product(["Mask", "a.b", "axb", "a\nb", "[x]", ""], ["%ask%", "_ask", "a.b", "a_b", "[x]", "%", "", "M"])
     rows = table(spark, pairs, "text string, pattern string")
-    assert rows.where(F.regexp_like("text", wildcards_to_regex(F.col("pattern"))) != F.like("text", "pattern")).isEmpty()
+    as_regex = F.regexp_like("text", wildcards_to_regex(F.col("pattern")))
+    assert rows.where(as_regex != F.like("text", "pattern")).isEmpty()
 
 
 @pytest.mark.parametrize("rows_per_task", [1, 1_000])
@@ -94,7 +95,7 @@ def test_a_rule_fires_by_name_by_date_by_both_or_not_at_all(spark, rows_per_task
 
 def test_a_hundred_thousand_rules_need_no_nested_loop(spark, capsys):
     draw, kinds = random.Random(0), ["Closure", "Curfew", "Masks", "Cap"]
-    rows = [(f"{draw.choice(kinds)}{draw.randrange(10**5)}", on("1900-01-01", draw.randrange(10**5))) for _ in range(200)]
+    rows = [(f"{draw.choice(kinds)}{n}", on("1900-01-01", n)) for n in draw.sample(range(10**5), 200)]
     rules = []
     for number in range(100_000):
         shape = draw.choice(["{kind}{n}", "^[A-Z][a-z]+{n}$", "(?i)(MASKS|cap){n}|Ban{n}x?", "{kind}.*{n}"])
@@ -132,6 +133,14 @@ def test_a_watchlist_fires_alike_as_a_list_and_as_a_table(spark, datasets, tmp_p
     assert counts == [("closures", "A", 1, 1), ("gatherings", "B", 2, 2), ("masks", "A", 2, 1)]
 
 
+def test_a_table_of_rules_may_use_wildcards_and_omit_periods(spark, datasets):
+    data = datasets(response_measures=[("A", code, None, None) for code in ("Facemask", "Masks", "Cap%")])
+    rules = [("wild", "%_ask", "like"), ("plain", "p%", None)]
+    rules_dir = {"watch_rules": table(spark, rules, "rule string, pattern string, syntax string")}
+    fired = watchlists.watchlisted_measures(spark, data, rules_dir=rules_dir)
+    assert rows_of(fired.select("measure", "rule")) == [("Cap%", "plain"), ("Facemask", "wild")]
+
+
 def test_measures_like_notices(spark, datasets):
     data = datasets(
         response_measures=[

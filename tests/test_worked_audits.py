@@ -70,7 +70,7 @@ def test_a_country_document_holds_its_sorted_rows_after_any_number_of_runs(spark
     data = datasets(
         case_reports=series("A", [1, None], tests="5.0")[::-1] * 2,
         response_measures=[("A", "M", "2020-04-01", "NA")] * 2 + [("A", "M", "soon", ""), ("a", "M", "soon", "")],
-        mobility_reports=[movement("A", "04-01", every=-3), movement("A", "04-01", "North"), movement("Z", "04-01", "X")],
+        mobility_reports=[movement("A", "04-01", every=-3), *[movement(name, "04-01", "North") for name in "AZ"]],
     )
     cases = [(on("04-01"), "Europe", 1, 100, 5), (on("04-02"), "Europe", None, 100, 5)]
     undated, still_open = ("M", None, None, "bad_start"), ("M", on("04-01"), None, "open")
@@ -109,8 +109,9 @@ def test_a_rebound_lists_the_measures_in_force_on_the_last_quiet_day(spark, data
         "later": ("2020-04-15", ""),
         "unreadable": ("2020-04-01", "soon"),
     }
+    second_days = {"A": 21, "B": 21, "C": 20}
     data = datasets(
-        case_reports=[row for name, n in {"A": 21, "B": 21, "C": 20}.items() for row in series(name, [0] * 14 + [30, n])],
+        case_reports=[row for name, n in second_days.items() for row in series(name, [0] * 14 + [30, n])],
         response_measures=[("A", code, *period) for code, period in periods.items()] * 2,
     )
     assert rows_of(rebounds_with_measures(spark, data)) == [
