@@ -27,7 +27,7 @@ class InvertedLists:
     def matches(self, keys: np.ndarray, needed: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[int]:
         """The wanted signatures that share at least ``needed`` of the keys, the likeliest first.
 
-        ``is_wanted`` is asked again between rounds of growing size. So a caller that loses interest in a whole
+        ``is_wanted`` is asked again between ever larger portions. So a caller that loses interest in a whole
         group of near copies after its first match does not pay for counting the others.
         """
         places = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -90,6 +91,13 @@ def test_any_layout_gives_the_plain_trie(spark, layout):
         assert not row.depth or nodes[row.parent][2:4] == (row.parent_conv_id, row.depth - 1)
 
 
+def test_the_job_on_sample_data(spark, sample_root):
+    talks = defaultdict(list)
+    for number, _, role, text in rows_of(pq.read_table(sample_root / "sf0.001/conversations.parquet")):
+        talks[number].append((role or "", text or ""))
+    assert rows_of(shared_prefixes(spark, str(sample_root / "sf0.001"))) == plain_trie(talks)
+
+
 def test_nulls_repeats_ties_and_clashing_names(spark):
     rows = [(1, None, None, "x"), (1, 0, "user", None), (1, 0, "user", None), (None, 0, "user", "lost")]
     rows += [(2, 5, "", "x"), (2, 6, "user", ""), (2, 7, "user", "")]
