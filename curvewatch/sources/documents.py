@@ -36,7 +36,7 @@ def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_documents(lines: DataFrame, fields: tuple[str, ...] = CASE_COLUMNS) -> DataFrame:
-    """Add the typed ``fields``, their ``spellings``, and the ``status`` ``ok`` or the reason for a rejection.
+    """Add the typed ``fields``, the ``spellings`` of the missing ones, and a ``status``: ``ok``, or why not.
 
     That is ``malformed``, ``no_location`` or ``no_date``.
     """
@@ -45,7 +45,7 @@ def parse_documents(lines: DataFrame, fields: tuple[str, ...] = CASE_COLUMNS) ->
     decoded = F.struct(
         document.isNull().alias("malformed"), *[_DECODERS[name](document[name]).alias(name) for name in fields]
     )
-    texts = spellings({name: _spelling(document[name]) for name in fields})
+    texts = spellings({name: F.when(F.col("decoded")[name].isNull(), _spelling(document[name])) for name in fields})
     typed = parsed.withColumn("decoded", evaluate_once(decoded)).select(*lines.columns, "decoded.*", texts)
     status = (
         F.when(F.col("malformed"), "malformed")

@@ -10,13 +10,13 @@ from curvewatch.operators.reshape import stack
 from curvewatch.sources.stored import StoredTable
 
 _TOKENS = {"n_empty": "", "n_na": "NA", "n_nan": "NaN"}
-_COUNTS = ("n_rows", "n_null", *_TOKENS, "n_unreadable")
+_KINDS = ("n_null", *_TOKENS, "n_unreadable")
 
 SPELLINGS = "spellings"
 
 
 def spellings(texts: Mapping[str, Column]) -> Column:
-    """The column ``SPELLINGS``: for the name of each typed column, the raw value that it is read from."""
+    """The column ``SPELLINGS``: for each typed column, its raw value at least where it is null."""
     return F.struct(*[text.cast("string").alias(name) for name, text in texts.items()]).alias(SPELLINGS)
 
 
@@ -37,10 +37,16 @@ class MissingValueMeter:
         Watch after the last shuffle: Spark counts a task of the final stage once, however often it is retried.
         """
         names, observation = rows.schema[SPELLINGS].dataType.names, Observation()
-        metrics = [count.alias(f"{name} {label}") for name in names for label, count in _counts(name).items()]
-        yield rows.observe(observation, *metrics).drop(SPELLINGS)
-        seen = observation.get
-        records = {name: {label: F.lit(seen[f"{name} {label}"]).cast("long") for label in _COUNTS} for name in names}
+        coded = rows.withColumn(SPELLINGS, F.array(*map(_kind_of_missing, names)))
+        metrics = [
+            F.count(F.when(F.col(SPELLINGS)[place] == code, True)).alias(f"{name} {kind}")
+            for place, name in enumerate(names)
+            for code, kind in enumerate(_KINDS)
+        ]
+        yield coded.observe(observation, F.count("*").alias("n_rows"), *metrics).drop(SPELLINGS)
+        seen = {metric: F.lit(count).cast("long") for metric, count in observation.get.items()}
+        n_rows = {"n_rows": seen["n_rows"]}
+        records = {name: n_rows | {kind: seen[f"{name} {kind}"] for kind in _KINDS} for name in names}
         table = self._stored.spark.range(1, numPartitions=1).withColumn("table_name", F.lit(self._table))
         self._stored.replace(stack(table, ["table_name"], "column_name", records))
 
@@ -49,7 +55,10 @@ class MissingValueMeter:
         return self._stored.read()
 
 
-def _counts(name: str) -> dict[str, Column]:
+def _kind_of_missing(name: str) -> Column:
+    """The place in ``_KINDS``, or -1 for a value that is there. This leaves the many metrics only numbers to test."""
     text = F.col(SPELLINGS)[name]
-    spelt = [text.isNull(), *[text == token for token in _TOKENS.values()], ~text.isin(*_TOKENS.values())]
-    return dict(zip(_COUNTS, [F.count("*"), *[F.count_if(F.isnull(name) & test) for test in spelt]]))
+    kind = F.when(F.isnotnull(name), -1).when(text.isNull(), _KINDS.index("n_null"))
+    for label, token in _TOKENS.items():
+        kind = kind.when(text == token, _KINDS.index(label))
+    return kind.otherwise(_KINDS.index("n_unreadable"))

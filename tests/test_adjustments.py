@@ -95,8 +95,9 @@ def test_a_planted_pattern_of_delays_is_learned(spark, datasets):
     assert [rows["0", n][2] for n in range(14, 21)] == pytest.approx([199] * 7, abs=1.5)
 
 
-def test_on_held_out_days_the_nowcast_halves_both_errors(spark, sample_root, output_dir):
-    data = str(sample_root / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_on_held_out_days_the_nowcast_halves_both_errors(spark, sample_root, output_dir, scale):
+    data = str(sample_root / scale)
     result = nowcast_case_counts(spark, data, output_dir).toArrow().to_pandas()
     current = duck(data, crosscheck_sql("upsert_case_revisions")).to_pandas()
     assert result.merge(current, "left", ["location", "date"])["new_cases"].equals(result["actual"])
