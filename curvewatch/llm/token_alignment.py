@@ -99,14 +99,14 @@ def _align_partition(
     tokenizers: Sequence[Tokenizer], block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The blocks of a partition as they are finished, and then its counts of pairs."""
-    encoders = [TextEncoder(tokenizer) for tokenizer in tokenizers]
+    encoder = TextEncoder(tokenizers)
     strings = [pa.array(tokenizer.strings, pa.binary()) for tokenizer in tokenizers]
     schema = pa.schema({"block": pa.binary(), "a_id": pa.int32(), "b_id": pa.int32(), "count": pa.int64()})
     counts = schema.remove(0).empty_table()
     for batch in batches:
         for rows in in_slices(batch, pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             texts = [data.decode(errors="replace") for data in rows["text"].to_pylist()]
-            ids = _where_faithful(rows["text"], [encoder.encode(texts) for encoder in encoders], strings)
+            ids = _where_faithful(rows["text"], encoder.encode(texts), strings)
             a_ends, b_ends = map(token_ends, ids, strings, _SIDES)
             links = a_ends.join(b_ends, ["document", "end"], join_type="inner", use_threads=False)
             counts = _per_pair(pa.concat_tables([counts, _per_pair(links, [], "count_all")]), "count", "sum")

@@ -1,20 +1,21 @@
 """Published tokenizers of two families behind one interface, so that they can be set against each other."""
 
-import os
 import re
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, filterfalse
+from itertools import chain, count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from curvewatch.llm.bpe import load_vocabulary
+from curvewatch.llm.bpe import PIECE, Encoder, load_vocabulary
+
+Model = Callable[[list[str]], list[list[int]]]
 
 # A task forgets the ids of the words that it has seen once those words have this many characters.
 REMEMBERED_CHARACTERS = 6_000_000
@@ -22,6 +23,9 @@ REMEMBERED_CHARACTERS = 6_000_000
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
+# The matcher of ``tiktoken`` overflows on a million spaces, so longer words go to the slower ``Encoder``.
+_LONGEST_FAST_WORD = 100_000
+_IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -33,28 +37,33 @@ class Tokenizer:
     """
 
     strings: Sequence[bytes]
-    open_model: Callable[[], Callable[[list[str]], Iterable[list[int]]]]
+    open_model: Callable[[], Model]
     by_words: bool = False
 
 
 class TextEncoder:
-    """Encodes texts inside a task. If the tokenizer works by words, only words that are new go to its model."""
+    """Encodes texts with several tokenizers inside a task. If all work by words, only new words go to the models."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._model, self._by_words = tokenizer.open_model(), tokenizer.by_words
-        self._known, self._n_characters = {}, 0
+    def __init__(self, tokenizers: Sequence[Tokenizer]):
+        self._models = [tokenizer.open_model() for tokenizer in tokenizers]
+        self._by_words = all(tokenizer.by_words for tokenizer in tokenizers)
+        self._forget()
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: Sequence[str]) -> list[pa.ListArray]:
+        """For each tokenizer, the ids of each text."""
         if self._n_characters > REMEMBERED_CHARACTERS:
-            self._known, self._n_characters = {}, 0
+            self._forget()
         parts = [_BETWEEN_WORDS.split(text) if self._by_words else [text] for text in texts]
-        if new := list(set(filterfalse(self._known.__contains__, chain.from_iterable(parts)))):
-            self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._model(new))))
-            self._n_characters += sum(map(len, new))
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in parts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(parts)), np.int64)
+        new = list(islice(reversed(self._numbers), len(self._numbers) - len(self._ids[0])))[::-1]
+        self._ids = [pa.concat_arrays([ids, pa.array(model(new), _IDS)]) for ids, model in zip(self._ids, self._models)]
+        self._n_characters += sum(map(len, new))
+        first_words, per_word = np.cumsum([0, *map(len, parts)]), [ids.take(numbers) for ids in self._ids]
+        return [pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values) for ids in per_word]
+
+    def _forget(self) -> None:
+        self._numbers, self._n_characters = defaultdict(count().__next__), 0
+        self._ids = [pa.array([], _IDS) for _ in self._models]
 
 
 def load_tokenizer(path: str | Path) -> Tokenizer:
@@ -63,17 +72,20 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 
 
 def _byte_level(path: Path) -> Tokenizer:
-    settings = path.read_text("utf-8")
-
-    def open_model() -> Callable[[list[str]], Iterable[list[int]]]:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model = tokenizers.Tokenizer.from_str(settings)
-        model.encode_special_tokens = True
-        encode = partial(model.encode_batch_fast, add_special_tokens=False)
-        return lambda texts: (each.ids for each in encode([" " + text for text in texts]))
-
-    return Tokenizer(load_vocabulary(path).strings, open_model, by_words=True)
+    vocabulary = load_vocabulary(path)
+    if any(earlier >= later for earlier, later in pairwise(vocabulary.merged_ids)):
+        raise ValueError(f"The ids of {path} are not in the order of its merges")
+
+    def open_model() -> Model:
+        ranks = {vocabulary.strings[number]: number for number in (*vocabulary.byte_ids, *vocabulary.merged_ids)}
+        fast = tiktoken.Encoding(path.stem, pat_str=PIECE, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        slow = Encoder(vocabulary, match_special=False).encode
+        return lambda texts: [
+            fast(" " + text) if len(text) <= _LONGEST_FAST_WORD else np.frombuffer(slow(" " + text), "<i4").tolist()
+            for text in texts
+        ]
+
+    return Tokenizer(vocabulary.strings, open_model, by_words=True)
 
 
 def _sentencepiece(model: bytes) -> Tokenizer:

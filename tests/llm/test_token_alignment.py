@@ -2,7 +2,6 @@
 
 import hashlib
 from collections import Counter
-from dataclasses import replace
 from functools import cache
 from itertools import accumulate, batched, pairwise, product
 
@@ -70,9 +69,13 @@ def pair():
 def test_encoding_word_by_word_changes_no_id(pair, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_CHARACTERS", 2_000)
     texts = ["".join(parts) for parts in product([" ", "\n", "\xa0", "\x1c", "a", "'s", "1", "."], repeat=5)]
-    for tokenizer in pair:
-        by_words, whole = TextEncoder(tokenizer), TextEncoder(replace(tokenizer, by_words=False))
-        assert tokenizer.by_words and all(by_words.encode(some) == whole.encode(some) for some in batched(texts, 100))
+    texts += ["".join(f"a{chr(code)}1 " for code in range(0, 0x34000, 7) if not 0xD800 <= code < 0xE000)]
+    texts += [" " * 1_100_000 + "a", "a"]
+    encoder, (a, b) = TextEncoder(pair), libraries()
+    for some in map(list, batched(texts, 100)):
+        expected = [[a.encode(f" {text}", add_special_tokens=False).ids for text in some], b.encode(some)]
+        assert [ids.to_pylist() for ids in encoder.encode(some)] == expected
+    assert all(tokenizer.by_words for tokenizer in pair) and encoder.encode(["a"]) == encoder.encode(["a"])
 
 
 def test_the_job_on_sample_data(spark, sample_root):
