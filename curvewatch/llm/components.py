@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links with its ``root``, the smallest node that it can reach.
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until
-    every component is a star, which takes few rounds even for a long chain. A node's neighbours are only
+    every component is a star, which takes few passes even for a long chain. A node's neighbours are only
     aggregated and joined in slices, never gathered, so one node may have any number of them.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")

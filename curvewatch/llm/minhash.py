@@ -92,14 +92,17 @@ def _with_first(rows: DataFrame, key: str, member: str) -> DataFrame:
 def _shared_keys(signed: DataFrame, min_matches: int) -> DataFrame:
     """For each node that shares enough keys with others, those ``keys`` from the rarest to the most frequent.
 
-    Of the postings of a key in one batch only the first is sent to be counted, so no task receives a long list.
+    Of the postings of a key in one batch only the first goes to be counted, and the others fetch that count
+    afterwards. So no task receives a long list.
     """
     postings = signed.select("node", "signature").mapInArrow(_post, "key long, node long, n_in_batch int")
     in_batch, length = F.col("n_in_batch"), F.col("length")
-    firsts = postings.where(in_batch > 0).withColumn("length", F.sum(in_batch).over(Window.partitionBy("key")))
-    firsts, longest = measured_checkpoint(firsts.where(length > 1), F.max(length))
+    counted = postings.withColumn("aside", F.when(in_batch == 0, F.col("node")))
+    counted = counted.withColumn("length", F.sum(in_batch).over(Window.partitionBy("key", "aside"))).drop("aside")
+    counted, longest = measured_checkpoint(counted.where(length != 1), F.max(length))
+    firsts = counted.where(in_batch > 0)
     lengths = checkpoint(firsts.where(in_batch > 1).select("key", length).distinct())
-    others = look_up(checkpoint(postings.where(in_batch == 0)), lengths, "key", longest or 1)
+    others = look_up(counted.where(in_batch == 0).drop("length"), lengths, "key", longest or 1)
     keys = F.sort_array(F.collect_list(F.struct(length, "key")))["key"]
     return firsts.unionByName(others).groupBy("node").agg(keys.alias("keys")).where(F.size("keys") >= min_matches)
 
