@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import SECONDS_PER_DAY, day, is_one_of_days, time_slot
 from curvewatch.functions.digests import rows_digest
+from curvewatch.operators.membership import KeySet
 from curvewatch.operators.ranking import latest_per_key
-from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns, read_cases
-from curvewatch.sources.mobility import AREA_DAY, read_mobility, typed_mobility
-from curvewatch.sources.readers import dataset_fingerprint
+from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns
+from curvewatch.sources.mobility import AREA_DAY, typed_mobility
+from curvewatch.sources.readers import dataset_fingerprint, read_added_rows, read_dataset
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_revisions
-from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS
+from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS, Dataset
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import checkpoint, output_folder
 
@@ -35,20 +36,19 @@ class RevisedCases:
         self.table = MergingTable(spark, path, self._merge)
 
     def load(self, reports: DataFrame, fingerprint: str | None = None) -> None:
-        """Make the raw reports the base, unless it has their fingerprint. Applied revisions stay in force."""
-        if fingerprint and fingerprint == self.table.manifest().origin:
-            return
-        unrevised = {
-            "issued_at": F.lit(None).cast("timestamp"),
-            "revision_id": F.lit(None).cast("bigint"),
-            "withdrawn": F.lit(False),
-            "delivery": F.lit(0),
-        }
-        rows = reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(unrevised)
+        """Make the raw reports the base, and note their fingerprint. Applied revisions stay in force."""
+        rows = self._unrevised(reports)
         if self.table.exists():
             rows = rows.unionByName(self.table.read(lambda stored: stored.where(F.col("revision_id").isNotNull())))
         self.table.replace(rows, origin=fingerprint)
 
+    def extend(self, reports: DataFrame, fingerprint: str | None = None) -> None:
+        """Add further raw reports to the base. The stored rows are searched for copies, but not written again."""
+        rows = checkpoint(self._unrevised(reports))
+        base = self.table.read(lambda stored: stored.where(F.col("revision_id").isNull())).select(*CASE_KEY)
+        copies = KeySet(rows.select(*CASE_KEY)).semi_join(base)
+        self.table.apply(rows.join(copies, list(CASE_KEY), "left_anti"), origin=fingerprint)
+
     def apply(self, revisions: DataFrame, label: str | None = None) -> None:
         """Insert, replace or delete rows as raw revisions say. Order and repetition of batches do not matter."""
         typed = winning_revisions(revisions).select(clean_columns(*CASE_COLUMNS, *PRECEDENCE, "withdrawn"))
@@ -58,6 +58,16 @@ class RevisedCases:
         """The current rows, each with the ``revision_id`` that set it, or null if it was never revised."""
         return self.table.read().where(~F.col("withdrawn")).select(*CASE_COLUMNS, "revision_id")
 
+    @staticmethod
+    def _unrevised(reports: DataFrame) -> DataFrame:
+        no_revision = {
+            "issued_at": F.lit(None).cast("timestamp"),
+            "revision_id": F.lit(None).cast("bigint"),
+            "withdrawn": F.lit(False),
+            "delivery": F.lit(0),
+        }
+        return reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(no_revision)
+
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
         revised = rows.where(F.col("revision_id").isNotNull())
@@ -76,15 +86,17 @@ class ReleasedMobility:
         self.table = StoredTable(spark, path)
 
     def load(self, reports: DataFrame, fingerprint: str | None = None) -> None:
-        """Make the raw report the oldest release, unless that has its fingerprint. Merged releases stay in force."""
-        if fingerprint and fingerprint == self.table.manifest().origin:
-            return
-        rows = typed_mobility(reports).distinct().withColumn("release_date", F.lit(None).cast("date"))
+        """Make the raw report the oldest release, and note its fingerprint. Merged releases stay in force."""
+        rows = _unreleased(reports)
         if self.table.exists():
             rows = _of_newest_release(rows.unionByName(self.read().where(F.col("release_date").isNotNull())))
         # Date order lets Parquet's statistics skip the days that a merge does not touch.
         self.table.replace(rows.sortWithinPartitions("date"), origin=fingerprint)
 
+    def extend(self, reports: DataFrame, fingerprint: str | None = None) -> None:
+        """Add further raw rows to the oldest release, rewriting only their days."""
+        self._merge_records(_unreleased(reports), origin=fingerprint)
+
     def merge(self, lines: DataFrame, label: str | None = None, is_reissue: bool = False) -> None:
         """Merge the sound records among CSV lines. Order and repetition of releases do not matter.
 
@@ -93,7 +105,16 @@ class ReleasedMobility:
         if self.table.holds(label):
             return
         sound = parse_release_lines(lines).where(F.col("status") == "ok")
-        records = checkpoint(sound.select(*RECORD_SCHEMA, "release_date"))
+        self._merge_records(sound.select(*RECORD_SCHEMA, "release_date"), label, is_reissue)
+
+    def read(self) -> DataFrame:
+        """The current rows, each with its ``release_date``, or null if it is from the base."""
+        return self.table.read()
+
+    def _merge_records(
+        self, records: DataFrame, label: str | None = None, is_reissue: bool = False, origin: str | None = None
+    ) -> None:
+        records = checkpoint(records)
         days = records.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
         if not days:
             return
@@ -101,13 +122,25 @@ class ReleasedMobility:
         stored = self.table.read().where(touched)
         if is_reissue:
             stored = _join_on_all(stored, records.select(*AREA_DAY, "release_date").distinct(), "left_anti")
-        self.table.append(_of_newest_release(stored.unionByName(records)), label, replacing=touched)
+        self.table.append(_of_newest_release(stored.unionByName(records)), label, touched, origin)
         if len(self.table.live_folders()) > _MAX_MERGED_RELEASES:
             self.table.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows, each with its ``release_date``, or null if it is from the base."""
-        return self.table.read()
+
+def _unreleased(reports: DataFrame) -> DataFrame:
+    return typed_mobility(reports).distinct().withColumn("release_date", F.lit(None).cast("date"))
+
+
+def _refresh_base(current: RevisedCases | ReleasedMobility, data_dir: str, dataset: Dataset) -> None:
+    """Load nothing if the files are as they were, only the new ones if there are just more, and else all."""
+    spark, loaded = current.table.spark, current.table.manifest().origin
+    fingerprint = dataset_fingerprint(spark, data_dir, dataset)
+    if fingerprint == loaded:
+        return
+    if (added := read_added_rows(spark, data_dir, dataset, loaded)) is None:
+        current.load(read_dataset(spark, data_dir, dataset), fingerprint)
+    else:
+        current.extend(added, fingerprint)
 
 
 def _of_newest_release(rows: DataFrame) -> DataFrame:
@@ -140,12 +173,12 @@ def upsert_case_revisions(
     """Apply corrections, new days and withdrawals to the stored table ``current_cases`` and return it.
 
     Revisions are applied in batches of ``batch_days`` days of issue. A later run on the same output
-    skips the batches that it finds applied, and stores the base anew only if its files have changed.
+    skips the batches that it finds applied and adds new files of reports. Only a replaced or removed file makes
+    it store the base anew.
     """
     cases = RevisedCases(spark, output_folder(spark, output_dir, "current_cases"))
-    origin = dataset_fingerprint(spark, data_dir, CASE_REPORTS)
-    reports, revisions = read_cases(spark, data_dir), read_revisions(spark, data_dir)
-    cases.load(reports, origin)
+    revisions = read_revisions(spark, data_dir)
+    _refresh_base(cases, data_dir, CASE_REPORTS)
     issued_at, seconds = F.col("issued_at"), batch_days * SECONDS_PER_DAY
     for slot, label, _ in _pending_batches(cases.table, revisions, time_slot(issued_at, seconds), revisions.columns):
         since, until = (F.timestamp_seconds(F.lit(edge * seconds)) for edge in (slot, slot + 1))
@@ -156,13 +189,12 @@ def upsert_case_revisions(
 def merge_mobility_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each CSV release in turn into the stored table ``current_mobility`` and return it.
 
-    A later run on the same output skips the releases that it finds merged, and stores the base anew only
-    if its files have changed.
+    A later run on the same output skips the releases that it finds merged and adds new files of the report.
+    Only a replaced or removed file makes it store the base anew.
     """
     mobility = ReleasedMobility(spark, output_folder(spark, output_dir, "current_mobility"))
-    origin = dataset_fingerprint(spark, data_dir, MOBILITY_REPORTS)
-    reports, lines = read_mobility(spark, data_dir), read_release_lines(spark, data_dir)
-    mobility.load(reports, origin)
+    lines = read_release_lines(spark, data_dir)
+    _refresh_base(mobility, data_dir, MOBILITY_REPORTS)
     for release_date, label, is_known in _pending_batches(mobility.table, lines, F.col("release_date"), ["body"]):
         mobility.merge(lines.where(F.col("release_date") == day(release_date)), label, is_reissue=is_known)
     return mobility.read()

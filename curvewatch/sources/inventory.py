@@ -35,4 +35,22 @@ def table_files(spark: SparkSession, table: str) -> DataFrame | None:
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes if any row is added, removed, repeated or altered, but not with their order."""
-    return rows.agg(rows_digest(*rows.columns)).first()[0]
+    return rows.agg(rows_digest(*[f"`{name}`" for name in rows.columns])).first()[0]
+
+
+def files_fingerprint(files: DataFrame) -> str:
+    """The ``fingerprint`` of some files, and after an ``@`` the time of the newest in microseconds."""
+    return files.agg(F.concat_ws("@", rows_digest(*FILE_STATE), F.unix_micros(F.max("modified_at")))).first()[0]
+
+
+def is_from_added_file(files: DataFrame, earlier: str) -> Column | None:
+    """The condition on scanned rows that selects the files which an ``earlier`` fingerprint did not cover.
+
+    None unless those are all newer than the covered files, and the covered ones are all still as they were.
+    """
+    _, _, micros = earlier.partition("@")
+    if not micros:
+        return None
+    newest = F.timestamp_micros(F.lit(int(micros)))
+    is_intact = files_fingerprint(files.where(F.col("modified_at") <= newest)) == earlier
+    return F.col("_metadata.file_modification_time") > newest if is_intact else None

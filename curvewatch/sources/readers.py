@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from curvewatch.functions.parsing import text_to_type
 from curvewatch.sources.files import StoragePath
-from curvewatch.sources.inventory import fingerprint, list_files, table_files
+from curvewatch.sources.inventory import files_fingerprint, fingerprint, is_from_added_file, list_files, table_files
 from curvewatch.sources.schemas import Dataset
 
 CATALOG_PREFIX = "catalog:"
@@ -105,13 +105,28 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str, dataset: Dataset) ->
     or a table that is not held in files can change unseen. Its fingerprint is new every time.
     """
     source, source_format = locate(spark, data_dir, dataset)
-    verify = spark.conf.get(VERIFY_SETTING, "false").lower() == "true"
+    verify = _verifies(spark)
+    if source_format in FILE_FORMATS and verify:
+        return fingerprint(read_as_stored(spark, source, source_format))
     if source_format in FILE_FORMATS:
-        return fingerprint(read_as_stored(spark, source, source_format) if verify else list_files(spark, source))
+        return files_fingerprint(list_files(spark, source))
     files = table_files(spark, source) if source_format == "table" else None
     return uuid.uuid4().hex if files is None else fingerprint(spark.table(source) if verify else files)
 
 
+def read_added_rows(spark: SparkSession, data_dir: str, dataset: Dataset, since: str | None) -> DataFrame | None:
+    """The rows of the files that came after a ``dataset_fingerprint``, or None if anything else may have changed."""
+    source, source_format = locate(spark, data_dir, dataset)
+    if not since or source_format not in FILE_FORMATS or _verifies(spark):
+        return None
+    is_added = is_from_added_file(list_files(spark, source), since)
+    return None if is_added is None else read_dataset(spark, data_dir, dataset).where(is_added)
+
+
+def _verifies(spark: SparkSession) -> bool:
+    return spark.conf.get(VERIFY_SETTING, "false").lower() == "true"
+
+
 def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """One footer tells the types, which spares Spark a job. In a folder, the executors then check all others."""
     location = StoragePath(spark, path)

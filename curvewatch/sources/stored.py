@@ -39,7 +39,7 @@ class Manifest:
 
     ``folders`` maps each live folder to the SQL condition on the older rows that it replaces, if any.
     ``labels`` holds the named batches applied so far. Numbered ones come in order, so ``last_number``
-    stands for them all. ``origin`` is the fingerprint of the input from which the table was last rebuilt.
+    stands for them all. ``origin`` is the fingerprint of the input that the table was last loaded from.
     """
 
     version: int = 0
@@ -97,14 +97,17 @@ class StoredTable:
         if not current.holds(label):
             self._commit(replace(current, origin=origin), {self._write(rows): None}, rows.schema, label)
 
-    def append(self, rows: DataFrame, label: Label = None, replacing: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, label: Label = None, replacing: str | None = None, origin: str | None = None
+    ) -> None:
         """Add rows, matching columns by name. They take the place of stored rows that meet ``replacing``."""
         current = self.manifest()
         if current.holds(label):
             return
         if current.schema:
             rows = rows.to(StructType.fromJson(current.schema))
-        self._commit(current, current.folders | {self._write(rows): replacing}, rows.schema, label)
+        folders = current.folders | {self._write(rows): replacing}
+        self._commit(replace(current, origin=origin or current.origin), folders, rows.schema, label)
 
     def compact(self) -> None:
         """Rewrite the table as one folder that holds exactly its current rows."""
@@ -188,9 +191,9 @@ class MergingTable(StoredTable):
         rows = super().read()
         return self._merge(select_keys(rows) if select_keys else rows)
 
-    def apply(self, changes: DataFrame, label: Label = None) -> None:
+    def apply(self, changes: DataFrame, label: Label = None, origin: str | None = None) -> None:
         """Apply one batch of changes, all or nothing."""
-        self.append(changes, label)
+        self.append(changes, label, origin=origin)
         current = self.manifest()
         base, *pending = current.folders
         if len(pending) <= self._max_pending:

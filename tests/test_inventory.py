@@ -12,8 +12,9 @@ from curvewatch.plans.questions import read_answer, run_all_questions
 from curvewatch.plans.stored_questions import answer_questions_from_store
 from curvewatch.session import temporary_settings
 from curvewatch.sources.inventory import fingerprint
-from curvewatch.sources.readers import VERIFY_SETTING, dataset_fingerprint
+from curvewatch.sources.readers import VERIFY_SETTING, dataset_fingerprint, read_added_rows
 from curvewatch.sources.schemas import CASE_REPORTS
+from curvewatch.sources.stored import StoredTable
 from tests.support import DATASETS, as_table, movement, on, report, revision, rows_of
 
 
@@ -81,6 +82,28 @@ def test_corrected_reports_and_doubled_lines_reach_the_mobility_table(spark, tmp
         assert rows_of(current.select("country_region", "parks")) == [*released.items(), ("Z", value)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "table", "row"),
+    [
+        (upsert_case_revisions, "case_reports", "current_cases", report),
+        (merge_mobility_releases, "mobility_reports", "current_mobility", movement),
+    ],
+)
+def test_a_new_file_is_added_without_rewriting_the_base(spark, tmp_path, put, output_dir, job, name, table, row):
+    def after(file: str, modified: int, *days: str) -> tuple[list[int], list[str]]:
+        os.utime(put(name, *[row("A", day) for day in days], file=file), (modified, modified))
+        stored = rows_of(job(spark, str(tmp_path), output_dir).select("date"))
+        return [date.day for [date] in stored], StoredTable(spark, f"{output_dir}/{table}").live_folders()
+
+    _, [base] = after("first", 2_000, "04-01", "04-02")
+    loaded = dataset_fingerprint(spark, str(tmp_path), DATASETS[name])
+    days, folders = after("second", 3_000, "04-02", "04-03")
+    assert days == [1, 2, 3] and folders[:-1] == [base]
+    assert read_added_rows(spark, str(tmp_path), DATASETS[name], loaded).count() == 2
+    days, folders = after("backdated", 1_000, "04-04")
+    assert days == [1, 2, 3, 4] and base not in folders
+
+
 @pytest.mark.parametrize("job", [run_all_questions, answer_questions_from_store])
 def test_a_renamed_location_reaches_the_answers(spark, tmp_path, put, output_dir, job):
     for name in "XY":
@@ -89,6 +112,16 @@ def test_a_renamed_location_reaches_the_answers(spark, tmp_path, put, output_dir
         assert rows_of(read_answer(spark, output_dir, "q01_locations_in_continent")) == [(name,)]
 
 
+def test_added_csv_files_are_read_alone(spark, tmp_path):
+    (tmp_path / "case_reports.csv").mkdir()
+    for modified, location in enumerate("AB", 1_000):
+        earlier = dataset_fingerprint(spark, str(tmp_path), CASE_REPORTS)
+        file = tmp_path / "case_reports.csv" / location
+        file.write_text(f"{','.join(CASE_REPORTS.schema.names)}\n{location},Europe,2020-04-01,0,100,")
+        os.utime(file, (modified, modified))
+    assert rows_of(read_added_rows(spark, str(tmp_path), CASE_REPORTS, earlier)) == [report("B", "04-01")]
+
+
 def test_the_inventory_tells_what_became_of_each_file(spark, tmp_path, put, output_dir):
     def statuses(**options) -> dict[str, tuple]:
         found = take_file_inventory(spark, str(tmp_path), output_dir, ["case_reports"], **options).collect()
