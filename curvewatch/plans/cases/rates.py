@@ -12,6 +12,7 @@ from curvewatch.operators.ordering import totals_before
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.operators.reshape import concatenate
 from curvewatch.operators.series import days_around, in_date_order
+from curvewatch.operators.skew import find_hot_keys, salted_join
 from curvewatch.sources.cases import CASE_KEY, LOCATION, case_series, known_case_counts, read_cases
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.schemas import POPULATION_ESTIMATES
@@ -23,11 +24,14 @@ INFECTIOUSNESS = tuple(lag**3 * math.exp(-0.8 * lag) for lag in range(1, 15))
 PRIOR_SHAPE, PRIOR_RATE = 1, 0.2
 
 
-def cases_per_capita(spark: SparkSession, data_dir: str, last_year: int = 2020) -> DataFrame:
+def cases_per_capita(
+    spark: SparkSession, data_dir: str, last_year: int = 2020, locations_per_task: int = 1_000_000
+) -> DataFrame:
     """Weekly new cases per 100,000 people, and each location's rank among those with all seven days known.
 
     The population is the latest positive estimate up to ``last_year``. Equal rates share a rank. Ranks come
-    from running totals over the distinct rates, since a window would sort a whole week in one task.
+    from running totals over the distinct rates, since a window would sort a whole week in one task. A rate
+    that more than ``locations_per_task`` share, usually 0, gets its rank in several tasks.
     """
     estimates = read_dataset(spark, data_dir, POPULATION_ESTIMATES)
     usable = estimates.where((F.col("population") > 0) & (F.col("year") <= last_year))
@@ -45,7 +49,8 @@ def cases_per_capita(spark: SparkSession, data_dir: str, last_year: int = 2020)
     # One row per week, so the calendar bounds this broadcast.
     firsts = F.broadcast(placed.groupBy("week_start").agg(F.min("ahead").alias("in_earlier_weeks")))
     rank = (F.col("ahead") - F.col("in_earlier_weeks") + 1).cast("int").alias("rank")
-    ranked = weeks.where(is_ranked).join(placed.join(firsts, "week_start").select(*rate, rank), rate)
+    hot = find_hot_keys(weeks.where(is_ranked), rate, locations_per_task)
+    ranked = salted_join(weeks.where(is_ranked), placed.join(firsts, "week_start").select(*rate, rank), rate, hot)
     return concatenate(weeks.where(~is_ranked), ranked)
 
 

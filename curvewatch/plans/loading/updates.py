@@ -12,10 +12,10 @@ from curvewatch.operators.membership import KeySet
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns
 from curvewatch.sources.mobility import AREA_DAY, typed_mobility
-from curvewatch.sources.readers import dataset_fingerprint, read_added_rows, read_dataset
+from curvewatch.sources.readers import dataset_fingerprint, locate, read_added_rows, read_dataset
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_revisions
-from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS, Dataset
+from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_LINES, MOBILITY_REPORTS, Dataset
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.sources.workspace import checkpoint, output_folder
 
@@ -154,17 +154,19 @@ def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _pending_batches(
-    table: StoredTable, rows: DataFrame, batch: Column, content: Sequence[str]
+    table: StoredTable, rows: DataFrame, batch: Column, content: Sequence[str], source: str | None = None
 ) -> Iterator[tuple[int | datetime.date, str, bool]]:
-    """Each period of ``batch`` whose rows differ from those last applied, a label for it, and whether it is known.
+    """Each period of ``batch`` whose rows differ from those last applied, its label, and whether it is a reissue.
 
-    A batch is a day or a run of days, so the calendar bounds what is collected.
+    It is one if the same ``source`` has given that period before. A batch is a day or a run of days, so the
+    calendar bounds what is collected.
     """
     labels = table.manifest().labels
     for key, digest in sorted(rows.groupBy(batch).agg(rows_digest(*content)).collect()):
         applied = [label for label in labels if label.startswith(f"{key}:")]
         if not applied or not applied[-1].endswith(f":{digest}"):
-            yield key, f"{key}:{len(applied)}:{digest}", bool(applied)
+            is_reissue = source is not None and any(f":{source}:" in label for label in applied)
+            yield key, f"{key}:{len(applied)}:{source}:{digest}", is_reissue
 
 
 def upsert_case_revisions(
@@ -190,11 +192,14 @@ def merge_mobility_releases(spark: SparkSession, data_dir: str, output_dir: str
     """Merge each CSV release in turn into the stored table ``current_mobility`` and return it.
 
     A later run on the same output skips the releases that it finds merged and adds new files of the report.
-    Only a replaced or removed file makes it store the base anew.
+    Only a replaced or removed file makes it store the base anew. A release that has changed where it lies
+    corrects its earlier rows, while lines of it that come from elsewhere are added to them.
     """
     mobility = ReleasedMobility(spark, output_folder(spark, output_dir, "current_mobility"))
     lines = read_release_lines(spark, data_dir)
     _refresh_base(mobility, data_dir, MOBILITY_REPORTS)
-    for release_date, label, is_known in _pending_batches(mobility.table, lines, F.col("release_date"), ["body"]):
-        mobility.merge(lines.where(F.col("release_date") == day(release_date)), label, is_reissue=is_known)
+    source, source_format = locate(spark, data_dir, MOBILITY_LINES)
+    released, source = F.col("release_date"), None if source_format == "frame" else source
+    for release_date, label, is_reissue in _pending_batches(mobility.table, lines, released, ["body"], source):
+        mobility.merge(lines.where(released == day(release_date)), label, is_reissue)
     return mobility.read()

@@ -82,6 +82,13 @@ def test_corrected_reports_and_doubled_lines_reach_the_mobility_table(spark, tmp
         assert rows_of(current.select("country_region", "parks")) == [*released.items(), ("Z", value)]
 
 
+def test_parts_of_a_release_from_different_folders_add_up(spark, datasets, output_dir):
+    for value in (1, 2):
+        part = datasets(mobility_lines=[(value, on("08-17"), f"A,,,2020-08-10,,,{value},,,")])
+        current = merge_mobility_releases(spark, part, output_dir)
+    assert rows_of(current.select("parks")) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize(
     ("job", "name", "table", "row"),
     [

@@ -139,3 +139,7 @@ def test_hot_keys_give_the_same_result(spark, datasets, name, limit):
     rows["case_revisions"] += [revision(1_000 + n, f"08-14 1{n % 3}:00", "Zed", on("04-01")) for n in range(300)]
     with temporary_settings(spark, AT_SCALE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_sql(spark, JOBS[name], datasets(**rows), **{limit: 4})
+
+
+def test_a_rate_that_many_locations_share_is_ranked_in_slices(spark, sample_dir):
+    assert_matches_sql(spark, JOBS["cases_per_capita"], sample_dir, locations_per_task=4)
