@@ -1,8 +1,8 @@
 """Learn which quiet runs end in a second wave."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import Day, day
@@ -51,13 +51,13 @@ def rebound_risk_model(
     rule = WaveRule()
     examples = checkpoint(run_examples(read_cases(spark, data_dir), rule))
     label = F.col("rebounded").cast("double")
-    examples = examples.withColumns({"features": array_to_vector("features"), "label": label})
+    examples = examples.withColumns({"vector": array_to_vector("features"), "label": label})
     training = examples.where(F.date_add("run_end", rule.days) < day(score_from))
     scoring = examples.where(F.col("run_end").between(day(score_from), day(score_to)))
     n_runs, n_rebounds = training.agg(F.count("*"), F.count_if("rebounded")).first()
     if 0 < n_rebounds < n_runs:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(scoring).withColumn("risk", vector_to_array("probability")[1])
+        model = LogisticRegression(featuresCol="vector", regParam=0.01, tol=1e-4).fit(training)
+        scored = scoring.withColumn("risk", _probability(model))
     else:
         model, scored = None, scoring.withColumn("risk", F.lit((n_rebounds + 1) / (n_runs + 2)))
     share = F.try_divide(F.lit(n_rebounds), F.lit(n_runs))
@@ -69,3 +69,9 @@ def rebound_risk_model(
     )
     store_model(model, metrics, output_folder(spark, output_dir, "rebound_risk"))
     return scored.select("location", "run_end", "rebounded", "risk")
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """``transform`` would send the session to the tasks, which Spark 4.1 cannot once that has observed metrics."""
+    terms = [F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

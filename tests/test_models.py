@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 
 from curvewatch.crosscheck import crosscheck_sql
@@ -16,8 +17,11 @@ from curvewatch.models.forecast import next_week_case_forecast
 from curvewatch.models.mobility_effects import adjusted_mobility_index, measure_mobility_effects
 from curvewatch.models.mobility_profiles import mobility_profile_clusters
 from curvewatch.models.phases import wave_phase_labels
-from curvewatch.models.rebound_risk import rebound_risk_model
+from curvewatch.models.rebound_risk import rebound_risk_model, run_examples
 from curvewatch.operators import least_squares
+from curvewatch.plans.cases.waves import WaveRule
+from curvewatch.plans.loading.datasets import load_response_measures
+from curvewatch.sources.cases import read_cases
 from curvewatch.sources.mobility import AREA
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import StoredTable
@@ -157,6 +161,16 @@ def test_rebound_risk_beats_the_plain_share(spark, large_sample, output_dir):
     assert LogisticRegressionModel.load(report.model_path).numClasses == 2
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, sample_dir, output_dir):
+    load_response_measures(spark, sample_dir)
+    assert next_week_case_forecast(spark, sample_dir).where("forecast >= 0").count() > 0
+    scored = rebound_risk_model(spark, sample_dir, output_dir).drop("rebounded")
+    saved = LogisticRegressionModel.load(stored_report(spark, f"{output_dir}/rebound_risk").model_path)
+    runs = run_examples(read_cases(spark, sample_dir), WaveRule()).join(scored, ["location", "run_end"], "left_semi")
+    risks = saved.transform(runs.withColumn("vector", array_to_vector("features")))
+    assert_same_rows(scored, risks.select("location", "run_end", vector_to_array("probability")[1].alias("risk")))
+
+
 def test_rebound_risk_ignores_what_follows_a_run(spark, datasets):
     def history(name, before, afterwards, start):
         return series(name, [before] * 7 + [0] * 14 + [afterwards], start)
