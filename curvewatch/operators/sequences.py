@@ -1,19 +1,21 @@
 """The orders in which many entities first met some items: frequent sequential patterns, with their durations.
 
-Sequences grow by one item per pass, as in PrefixSpan. A row stands for one entity that follows one frequent
-sequence, and carries the entity's later items. It is extended where it lies; only counts are shuffled.
+Sequences grow by one item per pass, as in PrefixSpan. An entity's history is one row. A pass walks it through the
+frequent sequences found so far, in a chain of joins that runs where the row lies, and only counts are shuffled.
 MLlib's PrefixSpan would also enumerate every set of simultaneous items, and gives no durations.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewatch.operators.membership import MAX_BROADCAST_BYTES
 from curvewatch.sources.workspace import checkpoint
 
-# Up to this many sequences of one length are broadcast, as three numbers each.
-MAX_BROADCAST_SEQUENCES = 500_000
+# A row of a few numbers takes about this much in a broadcast.
+_ROW_BYTES = 64
+_FOLLOWER = ("history", "sequence", "first_day", "last_day")
 
 
 def frequent_sequences(
@@ -22,7 +24,7 @@ def frequent_sequences(
     item: str,
     min_entities: int,
     date: str = "date",
-    max_broadcast: int = MAX_BROADCAST_SEQUENCES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The lists of two or more ``items`` that at least ``min_entities`` met in strictly rising order of date.
 
@@ -32,16 +34,20 @@ def frequent_sequences(
     """
     counted = firsts.groupBy(item).agg(F.count("*").alias("n_entities")).where(F.col("n_entities") >= min_entities)
     items = checkpoint(counted.withColumn("code", F.monotonically_increasing_id()))
-    events = F.collect_list(F.struct(F.unix_date(date).alias("day"), "code"))
-    histories = firsts.join(items, item).groupBy(entity).agg(F.sort_array(events).alias("later"))
-    followers = _advance(histories.select("later", F.explode("later").alias("next")), F.col("next.code"), "next.day")
+    item_bytes = items.agg(F.sum(F.octet_length(F.col(item).cast("string")) + _ROW_BYTES)).first()[0] or 0
+    coded = firsts.join(F.broadcast(items) if item_bytes <= max_broadcast_bytes else items, item)
+    # A history is tiny next to the work that it causes, so Spark must not merge the partitions by size.
+    n_partitions = int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = F.collect_list(F.struct("code", F.unix_date(date).alias("day"))).alias("history")
+    histories = checkpoint(coded.repartition(n_partitions, entity).groupBy(entity).agg(events).drop(entity))
+    followers = histories.select("history", F.inline("history")).select("*", "day").toDF(*_FOLLOWER)
 
     sequences = items.select(F.col("code").alias("sequence"), F.array(item).alias("items"), "n_entities")
     found = []
     while True:
-        extended = checkpoint(followers).select("*", F.explode("later").alias("next"))
-        longer = extended.groupBy("sequence", "next.code").agg(
-            F.count("*").alias("n_longer"), F.avg(F.col("next.day") - F.col("first_day")).alias("mean_days")
+        extended = followers.select("*", F.inline("history")).where(F.col("day") > F.col("last_day"))
+        longer = extended.groupBy("sequence", "code").agg(
+            F.count("*").alias("n_longer"), F.avg(F.col("day") - F.col("first_day")).alias("mean_days")
         )
         longer = longer.where(F.col("n_longer") >= min_entities).withColumn("longer", F.monotonically_increasing_id())
         longer = checkpoint(longer)
@@ -49,17 +55,11 @@ def frequent_sequences(
         found.append(sequences.drop("sequence"))
         if not (n_longer := longer.count()):
             return reduce(DataFrame.union, found)
-        links = longer.select("sequence", "code", "longer")
-        kept = extended.withColumn("code", F.col("next.code")).join(
-            F.broadcast(links) if n_longer <= max_broadcast else links, ["sequence", "code"]
-        )
-        followers = _advance(kept, F.col("longer"), "first_day")
-
-
-def _advance(extended: DataFrame, sequence: Column, first_day: str) -> DataFrame:
-    later = F.filter("later", lambda event: event["day"] > F.col("next.day"))
-    moving = extended.where(F.element_at("later", -1)["day"] > F.col("next.day"))
-    return moving.select(sequence.alias("sequence"), F.col(first_day).alias("first_day"), later.alias("later"))
+        links, fits = longer.select("sequence", "code", "longer"), n_longer * _ROW_BYTES <= max_broadcast_bytes
+        kept = extended.join(F.broadcast(links) if fits else links, ["sequence", "code"])
+        followers = kept.select("history", "longer", "first_day", "day").toDF(*_FOLLOWER)
+        if not fits:
+            followers = checkpoint(followers)
 
 
 def _named(longer: DataFrame, shorter: DataFrame, items: DataFrame) -> DataFrame:

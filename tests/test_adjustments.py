@@ -68,7 +68,7 @@ def test_sequences_too_many_to_broadcast_equal_the_enumerated_ones(spark):
             spans[tuple(item for _, item in chosen)].append(chosen[-1][0] - chosen[0][0])
     rows = [(entity, item, on("01-01", n)) for entity, history in enumerate(histories) for n, item in history]
     firsts = spark.createDataFrame(rows, "entity int, item int, date date").coalesce(2)
-    sequences = frequent_sequences(firsts, "entity", "item", 3, max_broadcast=0)
+    sequences = frequent_sequences(firsts, "entity", "item", 3, max_broadcast_bytes=0)
     found = {tuple(row[0]): row[1:] for row in sequences.collect()}
     assert found == {
         items: pytest.approx((len(own), len(own) / len(spans[items[:-1]]), np.mean(own)))

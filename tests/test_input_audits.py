@@ -16,7 +16,7 @@ from curvewatch.sources.readers import SchemaError
 from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.streaming.cases import live_monthly_cases, stream_monthly_cases
 from curvewatch.streaming.inputs import stream_dataset
-from tests.support import as_table, deliver, on, report, rows_of, series
+from tests.support import as_table, deliver, movement, on, report, rows_of, series
 
 
 def test_the_census_names_misspelt_retyped_and_nested_fields(spark, datasets):
@@ -82,6 +82,29 @@ def test_a_loader_counts_each_spelling_without_reading_twice(spark, output_dir):
     assert counts["location"] == (8, 0, 0, 0, 0, 0) and n_read.value == 10
 
 
+def test_all_five_loaders_store_their_counts(spark, datasets):
+    document = {"location": "A", "continent": "", "date": "soon", "new_cases": {"$numberDouble": "NaN"}}
+    data = datasets(
+        response_measures=[("A", "M", "2020-06-31", "NA")] * 2,
+        mobility_reports=[movement("A", "04-01", "", "Town", every=1, parks="<5")] * 2,
+        case_documents=[(1, json.dumps(document | {"total_cases": 3}))],
+        mobility_lines=[(1, on("08-17"), 'A,B,C,2020-08-10,1,1,"",1,NA,1'), (2, on("08-17"), "country_region,date")],
+    )
+    counts = rows_of(loaders.load_with_missing_counts(spark, data))
+    assert [row for row in counts if any(row[3:])] == [
+        ("case_documents", "continent", 1, 0, 1, 0, 0, 0),
+        ("case_documents", "date", 1, 0, 0, 0, 0, 1),
+        ("case_documents", "new_cases", 1, 0, 0, 0, 1, 0),
+        ("case_documents", "total_tests", 1, 1, 0, 0, 0, 0),
+        ("measures", "date_end", 2, 0, 0, 2, 0, 0),
+        ("measures", "date_start", 2, 0, 0, 0, 0, 2),
+        ("mobility", "parks", 1, 0, 0, 0, 0, 1),
+        ("mobility", "sub_region_1", 1, 0, 1, 0, 0, 0),
+        ("mobility_releases", "parks", 1, 0, 1, 0, 0, 0),
+        ("mobility_releases", "workplaces", 1, 0, 0, 1, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("column", ["new_cases", "continent", "date"])
 def test_a_stream_refuses_a_later_file_that_lacks_a_column(spark, tmp_path, output_dir, column):
     deliver(tmp_path, "case_reports", series("A", [1]))
