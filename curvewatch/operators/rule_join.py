@@ -104,7 +104,9 @@ def covering_periods(
 
 
 def _join(many: DataFrame, few: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    return salted_join(many, few, [key], find_hot_keys(many, [key], rows_per_task))
+    """Rows are dealt out by their content, so their partition is made part of it: then copies spread too."""
+    hot = find_hot_keys(many, [key], rows_per_task)
+    return salted_join(many.withColumn("_partition", F.spark_partition_id()), few, [key], hot).drop("_partition")
 
 
 def _cheapest(parts: DataFrame, whole: list[str], choice: str) -> DataFrame:
