@@ -5,10 +5,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from curvewatch.session import build_session
 from tests.support import write_datasets
 
+# Spark shares the cores, so how long an example takes says nothing.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
