@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from curvewatch.operators.partitioning import distinct_by, tasks_for
+
 
 def gather_series(rows: DataFrame, entity: Sequence[str], ordered: bool = True) -> DataFrame:
     """One row per entity with its distinct rows in the array ``series``, sorted by the other columns.
@@ -24,8 +26,10 @@ def distinct_by_entity(rows: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Drop copies and partition by entity in one shuffle, which later windows and groupings reuse.
 
     ``distinct`` before a window would shuffle twice, and ``repartition`` before ``distinct`` would send
-    every copy of a row to one task.
+    every copy of a row to one task. Large input gets as many tasks as its size calls for.
     """
+    if tasks_for(rows):
+        return distinct_by(rows.select(*entity, *rows.drop(*entity).columns), entity)
     return gather_series(rows, entity, ordered=False).select(*entity, F.inline("series"))
 
 
