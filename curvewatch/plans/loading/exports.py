@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.ordering import number_rows
+from curvewatch.operators.partitioning import spread
 from curvewatch.operators.reshape import concatenate
 from curvewatch.plans.loading.audits import country_name_audit
 from curvewatch.sources.cases import case_days, read_cases
@@ -64,14 +65,15 @@ def build_place_database(spark: SparkSession, data_dir: str, output_dir: str | N
     linked = ids.withColumn("parent", _parent(F.col("place"))).join(parents, "parent", "left")
     places = store(linked.select("place.*", "place_id", "parent_id"), folder, "places")
 
+    # The calendar bounds a place's days but not its measures, so their join is left for Spark to split.
     facts = {
-        "case": case_days(reports, *_CASE_VALUES),
-        "measure": measures.select(typed_measure_columns()),
-        "mobility": mobility_rows(mobility),
+        "case": spread(_with_spelling(case_days(reports, *_CASE_VALUES)), ["spelling"]),
+        "measure": _with_spelling(measures.select(typed_measure_columns())),
+        "mobility": spread(_with_spelling(mobility_rows(mobility)), ["spelling"]),
     }
     id_of_spelling = checkpoint(spellings.join(ids, "place").drop("place"))
     for kind, rows in facts.items():
-        placed = id_of_spelling.join(_with_spelling(rows), "spelling", "right").drop("spelling")
+        placed = id_of_spelling.join(rows, "spelling", "right").drop("spelling")
         counts = checkpoint(store(placed, folder, f"{kind}_facts").groupBy("place_id").count())
         if not counts.join(places, "place_id", "left_anti").isEmpty():
             raise ValueError(f"{folder}/{kind}_facts refers to a place that is not stored")

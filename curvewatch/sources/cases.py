@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curvewatch.functions.parsing import blank_to_null, parse_test_count, whole_count
 from curvewatch.operators.day_sets import distinct_daily_values
+from curvewatch.operators.partitioning import distinct_by
 from curvewatch.operators.series import distinct_by_entity
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.schemas import CASE_REPORTS
@@ -37,7 +38,7 @@ def clean_columns(*names: str) -> list[Column]:
 
 def case_days(reports: DataFrame, *columns: str) -> DataFrame:
     """One typed row per location and date, for lookups and for joins on both."""
-    return reports.select(clean_columns(*CASE_KEY, *columns)).distinct()
+    return distinct_by(reports.select(clean_columns(*CASE_KEY, *columns)), LOCATION)
 
 
 def continent_case_days(reports: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.parsing import PERCENT_PATTERN, blank_to_null, is_blank, parse_percent
+from curvewatch.operators.partitioning import distinct_by
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.schemas import CATEGORIES, CATEGORY_SUFFIX, MOBILITY_REPORTS
 
@@ -52,15 +53,25 @@ def area_columns() -> list[Column]:
     return [F.col("country_region"), *[blank_to_null(F.col(name)).alias(name) for name in SUB_REGIONS]]
 
 
+def typed_values(categories: Sequence[str] = CATEGORIES) -> list[Column]:
+    """One int column per category of a raw row, null where unreadable."""
+    return [parse_percent(raw_value(category)).alias(category) for category in categories]
+
+
 def typed_mobility(reports: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Area, date and one int column per category, null where unreadable. Copies stay."""
-    values = [parse_percent(raw_value(category)).alias(category) for category in categories]
-    return reports.select(*area_columns(), "date", *values)
+    return reports.select(*area_columns(), "date", *typed_values(categories))
+
+
+def area_reports(reports: DataFrame) -> DataFrame:
+    """Area, date and raw values. With ``<sub-region>_was_empty``, only rows identical as stored are equal."""
+    were_empty = [F.col(name).eqNullSafe("").alias(f"{name}_was_empty") for name in SUB_REGIONS]
+    return reports.select(*area_columns(), "date", *map(raw_value, CATEGORIES), *were_empty)
 
 
-def mobility_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The typed rows, with copies counted once."""
-    return typed_mobility(reports.distinct(), categories)
+def mobility_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = AREA) -> DataFrame:
+    """The typed rows, with copies counted once. A large report is left partitioned ``by`` those columns."""
+    return distinct_by(area_reports(reports), by).select(*AREA_DAY, *typed_values(categories))
 
 
 def national_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:

@@ -76,3 +76,7 @@ def test_copies_collapse_before_the_shuffle(spark, datasets):
 
 def test_redistribute_case_backlogs_scales(assert_scales):
     assert_scales("redistribute_case_backlogs", CASES)
+
+
+def test_build_place_database_scales(assert_scales):
+    assert_scales("build_place_database", MOBILITY)
