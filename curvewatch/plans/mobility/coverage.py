@@ -1,8 +1,9 @@
 """Which areas report, on which days and in which categories."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewatch.operators.partitioning import brought_together
 from curvewatch.operators.reshape import aggregate_each
 from curvewatch.operators.series import in_date_order, so_far
 from curvewatch.sources.mobility import (
@@ -17,6 +18,9 @@ from curvewatch.sources.mobility import (
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
 
+# Stands for the reading of a day with differing values. A readable value has nine digits at most.
+_DIFFERING = 10**9
+
 
 def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: its span, the days it reported, the days with conflicting rows and the categories it never reports."""
@@ -42,23 +46,40 @@ def stuck_mobility_series(
     """The stretches of at least ``min_span_days`` days in which a series never changes: probably a dead feed.
 
     A stretch needs a readable value on ``min_readings`` days. A day without one does not end it, but a
-    day with differing values does.
+    day with differing values does. The categories are followed side by side, so an area's days are sorted once.
     """
-    extremes = {category: {"low": F.min(category), "high": F.max(category)} for category in CATEGORIES}
-    days = aggregate_each(typed_mobility(read_mobility(spark, data_dir)), AREA_DAY, "category", extremes)
-    value = F.when(F.col("low") == F.col("high"), F.col("low")).alias("stuck_at")
-    series = [*AREA, "category"]
-    readings = days.where(F.col("low").isNotNull()).select(*series, "date", value)
-    moved = ~F.col("stuck_at").eqNullSafe(F.lag("stuck_at").over(in_date_order(series)))
-    stretches = (
-        readings.withColumn("moved", moved)
-        .withColumn("stretch", F.count_if("moved").over(so_far(series)))
-        .where(F.col("stuck_at").isNotNull())
-        .groupBy(*series, "stretch", "stuck_at")
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_readings"))
-    )
-    is_long = F.datediff("last_date", "first_date") + 1 >= min_span_days
-    return stretches.where(is_long & (F.col("n_readings") >= min_readings)).drop("stretch")
+    ordered, until_today = in_date_order(AREA), so_far(AREA)
+
+    def reading(category: str) -> Column:
+        low, high = F.min(category), F.max(category)
+        return F.when(low != high, _DIFFERING).otherwise(low).alias(category)
+
+    def differs_from(neighbour: str, category: str) -> Column:
+        nearest = F.expr(f"{neighbour}({category}) IGNORE NULLS").over(ordered)
+        return F.isnotnull(category) & ~F.col(category).eqNullSafe(nearest)
+
+    def opening(category: str) -> Column:
+        start = F.struct("date", F.count(category).over(until_today).alias("number"))
+        return F.when(differs_from("lag", category), start)
+
+    def finished_stretch(category: str) -> Column:
+        start = F.last(f"opening_{category}", ignorenulls=True).over(until_today)
+        n_readings = F.count(category).over(until_today) - start["number"] + 1
+        is_long = (F.datediff("date", start["date"]) + 1 >= min_span_days) & (n_readings >= min_readings)
+        stretch = F.struct(
+            F.lit(category).alias("category"),
+            F.col(category).alias("stuck_at"),
+            start["date"].alias("first_date"),
+            F.col("date").alias("last_date"),
+            n_readings.alias("n_readings"),
+        )
+        return F.when(is_long & differs_from("lead", category) & (F.col(category) != _DIFFERING), stretch)
+
+    rows = brought_together(typed_mobility(read_mobility(spark, data_dir)), AREA)
+    days = rows.groupBy(*AREA_DAY).agg(*map(reading, CATEGORIES))
+    opened = days.withColumns({f"opening_{category}": opening(category) for category in CATEGORIES})
+    finished = opened.select(*AREA, F.array(*map(finished_stretch, CATEGORIES)).alias("stretches"))
+    return finished.select(*AREA, F.inline("stretches")).where(F.isnotnull("category"))
 
 
 def daily_area_sketches(reports: DataFrame, precision: int) -> DataFrame:

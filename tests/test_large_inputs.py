@@ -11,7 +11,7 @@ from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import case_series, read_cases
 from curvewatch.sources.mobility import read_mobility
 from tests.messy_data import messy_datasets
-from tests.support import assert_same_rows, movement, series, shuffled_bytes, write_datasets
+from tests.support import assert_same_rows, movement, on, plan_of, rows_of, series, shuffled_bytes, write_datasets
 
 JOBS = all_jobs()
 CASES, MOBILITY = "case_reports", "mobility_reports"
@@ -80,3 +80,20 @@ def test_redistribute_case_backlogs_scales(assert_scales):
 
 def test_build_place_database_scales(assert_scales):
     assert_scales("build_place_database", MOBILITY)
+
+
+def test_stuck_mobility_series_scales(assert_scales):
+    assert_scales("stuck_mobility_series", MOBILITY, min_span_days=1, min_readings=1)
+
+
+def test_stuck_stretches_are_found_in_one_shuffle(spark, datasets):
+    values = [[5], ["NA"], [5, "05"], [5], [5, 6], [5, 7], [5, 8], [5], [5], [7], [7], [7], [None]]
+    rows = [movement("A", on("04-01", later), parks=value) for later, day in enumerate(values) for value in day]
+    data = datasets(mobility_reports=rows)
+    with as_if_large(spark, data, MOBILITY):
+        stuck = JOBS["stuck_mobility_series"](spark, data, min_span_days=3, min_readings=3)
+        assert plan_of(stuck).count("Exchange") == 1
+        assert rows_of(stuck) == [
+            ("A", None, None, "parks", 5, on("04-01"), on("04-04"), 3),
+            ("A", None, None, "parks", 7, on("04-10"), on("04-12"), 3),
+        ]
