@@ -97,3 +97,12 @@ def test_stuck_stretches_are_found_in_one_shuffle(spark, datasets):
             ("A", None, None, "parks", 5, on("04-01"), on("04-04"), 3),
             ("A", None, None, "parks", 7, on("04-10"), on("04-12"), 3),
         ]
+
+
+def test_decompose_mobility_series_scales(assert_scales):
+    assert_scales("decompose_mobility_series", MOBILITY)
+
+
+def test_decompose_mobility_series_shuffles_once(spark, messy_dir):
+    with as_if_large(spark, messy_dir, MOBILITY):
+        assert plan_of(JOBS["decompose_mobility_series"](spark, messy_dir)).count("Exchange") == 1
