@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.intervals import END, START
+from curvewatch.operators.partitioning import tasks_for
 from curvewatch.plans.cases.bucketed import case_buckets, fill_case_buckets
 from curvewatch.plans.loading.datasets import load_response_measures
 from curvewatch.plans.loading.updates import RevisedCases, merge_mobility_releases, upsert_case_revisions
@@ -30,15 +31,25 @@ def open_store(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The tables that loaders and updates have left in a folder, as a ``data_dir`` for any job.
 
     Typed values take the place of the raw text, so mobility rows that differ only in unreadable text count once.
-    The cases come from the copy that ``bucket_stored_cases`` made, for as long as that is current.
+    The cases come from a copy that ``bucket_stored_cases`` or ``settle_stored_cases`` made, while that is current.
     """
     tables, buckets = _stored_tables(spark, store_dir), case_buckets(spark, store_dir)
     inputs, cases = {dataset: _as_input(table) for dataset, table in tables.items()}, tables.get(CASE_REPORTS.name)
     if buckets.stored.exists() and (cases is None or buckets.stored.manifest().origin == _version_of(cases)):
         inputs[CASE_REPORTS.name] = buckets.read()
+    elif cases and (settled := _settled_cases(spark, store_dir)).manifest().origin == _version_of(cases):
+        inputs[CASE_REPORTS.name] = settled.read()
     return inputs
 
 
+def settle_stored_cases(spark: SparkSession, store_dir: str) -> None:
+    """Copy a large table of cases with its revisions applied, so that its readers need not each join the two."""
+    cases, settled = RevisedCases(spark, f"{store_dir}/current_cases"), _settled_cases(spark, store_dir)
+    version, copies = _version_of(cases.table), (settled, case_buckets(spark, store_dir).stored)
+    if cases.table.exists() and all(copy.manifest().origin != version for copy in copies) and tasks_for(cases.read()):
+        settled.replace(cases.read(), origin=version)
+
+
 def bucket_stored_cases(spark: SparkSession, store_dir: str, n_buckets: int | None = None) -> None:
     """Copy the store's current cases into buckets by location, so that jobs on their series need no shuffle."""
     cases = _stored_tables(spark, store_dir).get(CASE_REPORTS.name)
@@ -58,6 +69,10 @@ def _version_of(table: StoredTable) -> str:
     return " ".join(table.live_folders())
 
 
+def _settled_cases(spark: SparkSession, store_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{store_dir}/settled_cases")
+
+
 def _stored_tables(spark: SparkSession, store_dir: str) -> dict[str, StoredTable]:
     tables = {}
     for dataset, names in _TABLES.items():

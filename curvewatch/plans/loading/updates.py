@@ -3,15 +3,16 @@
 import datetime
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import SECONDS_PER_DAY, day, is_one_of_days, time_slot
 from curvewatch.functions.digests import rows_digest
 from curvewatch.operators.membership import KeySet
+from curvewatch.operators.partitioning import distinct_by
 from curvewatch.operators.ranking import latest_per_key
-from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, clean_columns
-from curvewatch.sources.mobility import AREA_DAY, typed_mobility
+from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, LOCATION, clean_columns
+from curvewatch.sources.mobility import AREA, AREA_DAY, typed_mobility
 from curvewatch.sources.readers import dataset_fingerprint, locate, read_added_rows, read_dataset
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_revisions
@@ -66,7 +67,7 @@ class RevisedCases:
             "withdrawn": F.lit(False),
             "delivery": F.lit(0),
         }
-        return reports.distinct().select(clean_columns(*CASE_COLUMNS)).withColumns(no_revision)
+        return distinct_by(reports, LOCATION).select(clean_columns(*CASE_COLUMNS)).withColumns(no_revision)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ class ReleasedMobility:
 
 
 def _unreleased(reports: DataFrame) -> DataFrame:
-    return typed_mobility(reports).distinct().withColumn("release_date", F.lit(None).cast("date"))
+    return distinct_by(typed_mobility(reports), AREA).withColumn("release_date", F.lit(None).cast("date"))
 
 
 def _refresh_base(current: RevisedCases | ReleasedMobility, data_dir: str, dataset: Dataset) -> None:
@@ -144,8 +145,8 @@ def _refresh_base(current: RevisedCases | ReleasedMobility, data_dir: str, datas
 
 
 def _of_newest_release(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy(*AREA_DAY).agg(F.max("release_date").alias("release_date"))
-    return _join_on_all(rows.distinct(), newest, "left_semi")
+    is_newest = F.col("release_date").eqNullSafe(F.max("release_date").over(Window.partitionBy(*AREA_DAY)))
+    return distinct_by(rows, AREA).withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
 
 
 def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

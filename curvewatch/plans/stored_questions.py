@@ -8,7 +8,7 @@ from curvewatch.operators.intervals import END, START
 from curvewatch.operators.reshape import concatenate
 from curvewatch.plans.cases import waves
 from curvewatch.plans.cases.trends import COMPARED_CONTINENTS
-from curvewatch.plans.loading.store import open_store, store_fingerprints, update_store
+from curvewatch.plans.loading.store import open_store, settle_stored_cases, store_fingerprints, update_store
 from curvewatch.plans.measures.masks import daily_cases_in_periods, stage_mask_days
 from curvewatch.plans.questions import INPUTS, QUESTIONS, Parameters, QuestionRun, checked_arguments, read_answer
 from curvewatch.sources.cases import read_cases
@@ -31,6 +31,7 @@ def refresh_answers(spark: SparkSession, store_dir: str, parameters: Parameters
 
     Nothing else is read. An answer is computed again if any of the tables has been written since.
     """
+    settle_stored_cases(spark, store_dir)
     fingerprints, tables = store_fingerprints(spark, store_dir), open_store(spark, store_dir)
     inputs = {dataset.name: read_dataset(spark, tables, dataset) for dataset in INPUTS}
     return QuestionRun(spark, inputs, fingerprints, store_dir, checked_arguments(parameters)).finish_all()

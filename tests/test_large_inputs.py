@@ -7,11 +7,22 @@ import pytest
 
 from curvewatch.jobs import all_jobs
 from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING, STORED_BYTES_PER_ROW, distinct_by, tasks_for
+from curvewatch.plans.loading.store import open_store, settle_stored_cases
 from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import case_series, read_cases
 from curvewatch.sources.mobility import read_mobility
 from tests.messy_data import messy_datasets
-from tests.support import assert_same_rows, movement, on, plan_of, rows_of, series, shuffled_bytes, write_datasets
+from tests.support import (
+    assert_same_rows,
+    movement,
+    on,
+    plan_of,
+    revision,
+    rows_of,
+    series,
+    shuffled_bytes,
+    write_datasets,
+)
 
 JOBS = all_jobs()
 CASES, MOBILITY = "case_reports", "mobility_reports"
@@ -106,3 +117,20 @@ def test_decompose_mobility_series_scales(assert_scales):
 def test_decompose_mobility_series_shuffles_once(spark, messy_dir):
     with as_if_large(spark, messy_dir, MOBILITY):
         assert plan_of(JOBS["decompose_mobility_series"](spark, messy_dir)).count("Exchange") == 1
+
+
+def test_answer_questions_from_store_scales(assert_scales):
+    assert_scales("answer_questions_from_store", MOBILITY)
+
+
+def test_settled_cases_are_read_without_a_join_until_they_are_revised_again(spark, datasets, output_dir):
+    revisions = [revision(number, f"08-14 1{number}:00", "A", "04-01", new) for number, new in enumerate([5, 9])]
+    earlier, later = (datasets(case_reports=series("A", [1, 2]), case_revisions=revisions[:n]) for n in (1, 2))
+    JOBS["upsert_case_revisions"](spark, earlier, output_dir)
+    with as_if_large(spark, earlier, CASES):
+        settle_stored_cases(spark, output_dir)
+    settled = open_store(spark, output_dir)[CASES]
+    assert "Join" not in plan_of(settled)
+    assert rows_of(settled.select("new_cases")) == [(2,), (5,)]
+    JOBS["upsert_case_revisions"](spark, later, output_dir)
+    assert rows_of(open_store(spark, output_dir)[CASES].select("new_cases")) == [(2,), (9,)]
