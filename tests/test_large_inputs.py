@@ -134,3 +134,12 @@ def test_settled_cases_are_read_without_a_join_until_they_are_revised_again(spar
     assert rows_of(settled.select("new_cases")) == [(2,), (5,)]
     JOBS["upsert_case_revisions"](spark, later, output_dir)
     assert rows_of(open_store(spark, output_dir)[CASES].select("new_cases")) == [(2,), (9,)]
+
+
+def test_fill_mobility_gaps_scales(assert_scales):
+    assert_scales("fill_mobility_gaps", MOBILITY)
+
+
+def test_fill_mobility_gaps_shuffles_once(spark, messy_dir):
+    with as_if_large(spark, messy_dir, MOBILITY):
+        assert plan_of(JOBS["fill_mobility_gaps"](spark, messy_dir)).count("Exchange") == 1
