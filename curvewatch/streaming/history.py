@@ -1,11 +1,13 @@
 """What a stream has seen so far, stored so that a batch reads only the days that it concerns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import is_one_of_days, month_start
+from curvewatch.operators.membership import BITS_PER_KEY, MAX_BROADCAST_BYTES, BloomFilter
+from curvewatch.operators.partitioning import brought_together
 from curvewatch.sources.stored import MergingTable
 
 
@@ -27,11 +29,34 @@ class DatedHistory:
         """The current rows that agree with a row of ``keys``, one of whose columns is ``date``."""
         # One value per day, so the calendar bounds what is collected.
         days = keys.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
-        months = {text[:-2] + "01" for text in days}
-        on_those_days = f"{is_one_of_days('month', months)} AND {is_one_of_days('date', days)}"
-        found = self.table.read(lambda rows: rows.where(on_those_days).join(keys, keys.columns, "left_semi"))
+        found = self.table.read(lambda rows: rows.where(_is_on(days)).join(keys, keys.columns, "left_semi"))
         return found.drop("month")
 
+    def add_unseen(self, rows: DataFrame, entity: Sequence[str], number: int | None) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch has brought. A replay gets the same ones."""
+        batch = F.lit(number).cast("bigint")
+        if not self.table.holds(number):
+            self.add(self._unseen(rows, entity).withColumn("batch_id", batch), number)
+        return self.table.read(lambda stored: stored.where(F.col("batch_id").eqNullSafe(batch))).select(*rows.columns)
+
+    def _unseen(self, rows: DataFrame, entity: Sequence[str]) -> DataFrame:
+        """A Bloom filter of the batch keeps most of the history out of the shuffle. What passes is compared whole."""
+        n_rows, days = rows.agg(F.count("*"), F.collect_set("date").cast("array<string>")).first()
+        both = rows.withColumn("_is_new", F.lit(True))
+        if self.table.exists():
+            digest = F.xxhash64(*entity, "date")
+            arrived = BloomFilter(rows, digest, n_rows, min(n_rows * BITS_PER_KEY // 8, MAX_BROADCAST_BYTES))
+            earlier = self.table.read(lambda stored: stored.where(F.expr(_is_on(days)) | F.isnull("month")))
+            doubtful, _ = arrived.split(earlier, digest)
+            both = both.union(doubtful.select(*rows.columns, F.lit(False)))
+        versions = brought_together(both, entity, n_rows).groupBy(*rows.columns)
+        return versions.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _is_on(days: Sequence[str]) -> str:
+    months = {text[:-2] + "01" for text in days}
+    return f"{is_one_of_days('month', months)} AND {is_one_of_days('date', days)}"
+
 
 def _in_date_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("month", "date")

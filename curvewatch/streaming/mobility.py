@@ -1,35 +1,45 @@
 """Mobility results kept current as mobility rows arrive, some late or twice."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.parsing import parse_percent
+from curvewatch.operators.partitioning import joined_texts
 from curvewatch.operators.reshape import concatenate
 from curvewatch.plans.cases.locations import D_DAY_CASES
-from curvewatch.sources.mobility import COUNTRY_DAY, EVERYDAY_CATEGORIES, is_national, is_readable, raw_value
-from curvewatch.sources.schemas import CASE_REPORTS, MOBILITY_REPORTS
+from curvewatch.sources.mobility import (
+    AREA,
+    COUNTRY_DAY,
+    EVERYDAY_CATEGORIES,
+    SUB_REGIONS,
+    area_columns,
+    is_national,
+    is_readable,
+    raw_value,
+    typed_values,
+)
+from curvewatch.sources.schemas import CASE_REPORTS, CATEGORIES, MOBILITY_REPORTS
 from curvewatch.sources.stored import MergingTable
 from curvewatch.sources.workspace import checkpoint, output_folder
 from curvewatch.streaming.history import DatedHistory
-from curvewatch.streaming.inputs import DEFAULT_BATCHES, first_deliveries, stream_dataset
+from curvewatch.streaming.inputs import DEFAULT_BATCHES, stream_dataset
 from curvewatch.streaming.live import LiveResult, accumulated
 
 
 def _readings(reports: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Country, date and typed values. The text of all other columns, ``as_stored``, tells copies apart."""
     as_stored = F.to_json(F.array(*[name for name in MOBILITY_REPORTS.schema.names if name not in COUNTRY_DAY]))
-    values = [parse_percent(raw_value(category)).alias(category) for category in categories]
-    return reports.select(*COUNTRY_DAY, *values, as_stored.alias("as_stored"))
+    return reports.select(*COUNTRY_DAY, *typed_values(categories), as_stored.alias("as_stored"))
 
 
 def live_sliding_means(reports: DataFrame, path: str, category: str = "workplaces", days: int = 7) -> LiveResult:
     """A category's mean per country over every window of ``days`` days of a stream of raw mobility rows.
 
     A batch is summed per day before it is spread over its windows, so no row is handled ``days`` times.
-    The windows' counts and totals are then added to the stored ones. To know copies, the state keeps a
-    SHA-256 digest of each row in place of its names and texts.
+    The windows' counts and totals are then added to the stored ones. Copies are known from a stored
+    history of the rows, which a batch meets in bulk: stream state would cost a lookup and a write for each.
     """
 
     def amounts(batch: DataFrame) -> DataFrame:
@@ -40,9 +50,15 @@ def live_sliding_means(reports: DataFrame, path: str, category: str = "workplace
     def means(windows: DataFrame) -> DataFrame:
         return windows.withColumn(category, F.col("total") / F.col("n_values")).drop("total")
 
-    readings = _readings(reports.where(is_readable(category)), [category])
-    new_rows = first_deliveries(readings.withColumn("as_stored", F.unhex(F.sha2("as_stored", 256))))
-    return accumulated(new_rows.drop("as_stored"), path, ["country_region", "window_start"], amounts, means)
+    blanks = [F.when(F.col(name) == "", "") for name in SUB_REGIONS]
+    as_stored = joined_texts(*blanks, *map(raw_value, CATEGORIES)).alias("as_stored")
+    readable = reports.where(is_readable(category))
+    readings = readable.select(*area_columns(), "date", *typed_values([category]), as_stored)
+    sums = accumulated(readings, path, ["country_region", "window_start"], amounts, means)
+    seen = DatedHistory(reports.sparkSession, f"{path}/seen")
+    if sums.table.exists() and not seen.table.exists():
+        raise ValueError(f"{path} holds means but no history to know copies by. Start in a new folder")
+    return replace(sums, write=lambda batch, number: sums.write(seen.add_unseen(batch, AREA, number), number))
 
 
 def live_mobility_above_threshold(

@@ -13,6 +13,7 @@ from curvewatch.sources.cases import case_series, read_cases
 from curvewatch.sources.mobility import read_mobility
 from tests.messy_data import messy_datasets
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     movement,
     on,
@@ -143,3 +144,11 @@ def test_fill_mobility_gaps_scales(assert_scales):
 def test_fill_mobility_gaps_shuffles_once(spark, messy_dir):
     with as_if_large(spark, messy_dir, MOBILITY):
         assert plan_of(JOBS["fill_mobility_gaps"](spark, messy_dir)).count("Exchange") == 1
+
+
+def test_sliding_means_know_copies_in_other_batches_without_stream_state(spark, datasets, output_dir):
+    rows = messy_datasets(seed=1)[MOBILITY]
+    data = datasets(mobility_reports=rows + rows[::-2])
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: str(len(rows) // (2 * N_TASKS))}):
+        assert_matches_sql(spark, JOBS["stream_sliding_mobility"], data, output_dir=output_dir)
+    assert list(Path(output_dir).rglob("_checkpoint/state")) == []
