@@ -152,3 +152,7 @@ def test_sliding_means_know_copies_in_other_batches_without_stream_state(spark,
     with temporary_settings(spark, {ROWS_PER_TASK_SETTING: str(len(rows) // (2 * N_TASKS))}):
         assert_matches_sql(spark, JOBS["stream_sliding_mobility"], data, output_dir=output_dir)
     assert list(Path(output_dir).rglob("_checkpoint/state")) == []
+
+
+def test_top_areas_per_country_scales(assert_scales):
+    assert_scales("top_areas_per_country", MOBILITY)
