@@ -14,6 +14,7 @@ from curvewatch.operators.intervals import (
     merge_intervals,
     range_totals,
 )
+from curvewatch.operators.partitioning import brought_together
 from curvewatch.operators.reshape import concatenate, stack
 from curvewatch.operators.series import days_around, first_crossings, so_far
 from curvewatch.operators.skew import find_hot_keys
@@ -98,15 +99,14 @@ def country_day_panel(
     periods = merge_intervals(measure_intervals(read_measures(spark, data_dir), open_end), COUNTRY_MEASURE)
     changes = boundaries(periods, ["country"]).withColumnRenamed("country", "location")
     mobility = national_rows(read_mobility(spark, data_dir)).withColumnRenamed("country_region", "location")
-    days = (
-        concatenate(reports, changes, mobility)
-        .groupBy(*CASE_KEY)
-        .agg(
-            *[F.max(name).alias(name) for name in ("reported", *counts)],
-            F.sum("change").alias("change"),
-            *[F.avg(category).alias(category) for category in CATEGORIES],
-        )
+    # Changes and mobility are reduced to one row per day first, since equal rows of theirs are no copies.
+    stacked = concatenate(
+        reports,
+        changes.groupBy(*CASE_KEY).agg(F.sum("change").alias("change")),
+        mobility.groupBy(*CASE_KEY).agg(*[F.avg(category).alias(category) for category in CATEGORIES]),
     )
+    values = [F.max(name).alias(name) for name in stacked.columns if name not in CASE_KEY]
+    days = brought_together(stacked, LOCATION).groupBy(*CASE_KEY).agg(*values)
     n_measures = F.coalesce(F.sum("change").over(so_far(LOCATION)), F.lit(0)).cast("int")
     panel = days.withColumn("n_measures", n_measures).where("reported")
     return store(panel.select(*CASE_KEY, *counts, "n_measures", *CATEGORIES), output_dir, "country_day_panel")

@@ -76,7 +76,7 @@ def mobility_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES, by
 
 def national_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """The typed national rows, with copies counted once."""
-    return mobility_rows(reports.where(is_national()), categories)
+    return mobility_rows(reports.where(is_national()), categories, by=["country_region"])
 
 
 def readable_rows(reports: DataFrame, category: str) -> DataFrame:

@@ -156,3 +156,7 @@ def test_sliding_means_know_copies_in_other_batches_without_stream_state(spark,
 
 def test_top_areas_per_country_scales(assert_scales):
     assert_scales("top_areas_per_country", MOBILITY)
+
+
+def test_country_day_panel_scales(assert_scales):
+    assert_scales("country_day_panel", MOBILITY)
