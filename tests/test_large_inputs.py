@@ -160,3 +160,7 @@ def test_top_areas_per_country_scales(assert_scales):
 
 def test_country_day_panel_scales(assert_scales):
     assert_scales("country_day_panel", MOBILITY)
+
+
+def test_mobility_monthly_trend_scales(assert_scales):
+    assert_scales("mobility_monthly_trend", MOBILITY)
