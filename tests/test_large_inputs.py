@@ -164,3 +164,7 @@ def test_country_day_panel_scales(assert_scales):
 
 def test_mobility_monthly_trend_scales(assert_scales):
     assert_scales("mobility_monthly_trend", MOBILITY)
+
+
+def test_answer_questions_from_work_tables_scales(assert_scales):
+    assert_scales("answer_questions_from_work_tables", CASES)
