@@ -168,3 +168,7 @@ def test_mobility_monthly_trend_scales(assert_scales):
 
 def test_answer_questions_from_work_tables_scales(assert_scales):
     assert_scales("answer_questions_from_work_tables", CASES)
+
+
+def test_enrich_case_series_scales(assert_scales):
+    assert_scales("enrich_case_series", CASES)
