@@ -172,3 +172,7 @@ def test_answer_questions_from_work_tables_scales(assert_scales):
 
 def test_enrich_case_series_scales(assert_scales):
     assert_scales("enrich_case_series", CASES)
+
+
+def test_mobility_profile_clusters_scales(assert_scales):
+    assert_scales("mobility_profile_clusters", MOBILITY)
