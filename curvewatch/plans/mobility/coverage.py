@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.operators.partitioning import brought_together
+from curvewatch.operators.partitioning import brought_together, distinct_by
 from curvewatch.operators.reshape import aggregate_each
 from curvewatch.operators.series import in_date_order, so_far
 from curvewatch.sources.mobility import (
@@ -24,7 +24,8 @@ _DIFFERING = 10**9
 
 def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: its span, the days it reported, the days with conflicting rows and the categories it never reports."""
-    versions = read_mobility(spark, data_dir).select(*area_columns(), "date", *map(raw_value, CATEGORIES)).distinct()
+    rows = read_mobility(spark, data_dir).select(*area_columns(), "date", *map(raw_value, CATEGORIES))
+    versions = distinct_by(rows, AREA)
     days = versions.groupBy(*AREA_DAY).agg(
         (F.count("*") > 1).alias("conflict"),
         *[F.bool_or(is_readable(category)).alias(category) for category in CATEGORIES],

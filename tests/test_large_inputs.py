@@ -176,3 +176,12 @@ def test_enrich_case_series_scales(assert_scales):
 
 def test_mobility_profile_clusters_scales(assert_scales):
     assert_scales("mobility_profile_clusters", MOBILITY)
+
+
+def test_mobility_coverage_scales(assert_scales):
+    assert_scales("mobility_coverage", MOBILITY)
+
+
+def test_mobility_coverage_shuffles_once(spark, messy_dir):
+    with as_if_large(spark, messy_dir, MOBILITY):
+        assert plan_of(JOBS["mobility_coverage"](spark, messy_dir)).count("Exchange") == 1
