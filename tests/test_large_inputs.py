@@ -185,3 +185,7 @@ def test_mobility_coverage_scales(assert_scales):
 def test_mobility_coverage_shuffles_once(spark, messy_dir):
     with as_if_large(spark, messy_dir, MOBILITY):
         assert plan_of(JOBS["mobility_coverage"](spark, messy_dir)).count("Exchange") == 1
+
+
+def test_adjusted_mobility_index_scales(assert_scales):
+    assert_scales("adjusted_mobility_index", MOBILITY)
