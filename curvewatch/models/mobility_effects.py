@@ -17,7 +17,14 @@ from curvewatch.operators.intervals import (
 from curvewatch.operators.least_squares import MAX_DENSE_UNKNOWNS, conjugate_gradients, gram_map
 from curvewatch.operators.skew import find_hot_keys
 from curvewatch.sources.measures import COUNTRY_MEASURE, OPEN_END, measure_intervals, read_measures
-from curvewatch.sources.mobility import AREA, AREA_DAY, daily_totals, is_national, read_mobility, readable_rows
+from curvewatch.sources.mobility import (
+    AREA,
+    AREA_DAY,
+    daily_totals,
+    read_mobility,
+    readable_national_rows,
+    readable_rows,
+)
 from curvewatch.sources.workspace import checkpoint
 
 # An equation is solved once its residual is this small in relation to the sums that it is made of.
@@ -91,7 +98,7 @@ def measure_mobility_effects(
     """
     intervals = measure_intervals(read_measures(spark, data_dir), open_end)
     periods = checkpoint(merge_intervals(intervals, COUNTRY_MEASURE).drop("n_intervals"))
-    national = readable_rows(read_mobility(spark, data_dir).where(is_national()), category)
+    national = readable_national_rows(read_mobility(spark, data_dir), category)
     segments = checkpoint(_observed_segments(periods, national))
     columns = "measure string, n_active bigint, coefficient double"
     n_rows, total = segments.agg(F.sum("weight"), F.sum("total")).first()

@@ -84,6 +84,11 @@ def readable_rows(reports: DataFrame, category: str) -> DataFrame:
     return mobility_rows(reports.where(is_readable(category)), [category]).withColumnRenamed(category, "value")
 
 
+def readable_national_rows(reports: DataFrame, category: str) -> DataFrame:
+    """The national ones among the ``readable_rows``."""
+    return national_rows(reports.where(is_readable(category)), [category]).withColumnRenamed(category, "value")
+
+
 def daily_totals(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Reduce typed rows to one per country and date: ``n_rows``, each category's sum and its ``n_<category>``."""
     return rows.groupBy(*COUNTRY_DAY).agg(

@@ -189,3 +189,7 @@ def test_mobility_coverage_shuffles_once(spark, messy_dir):
 
 def test_adjusted_mobility_index_scales(assert_scales):
     assert_scales("adjusted_mobility_index", MOBILITY)
+
+
+def test_measure_mobility_effects_scales(assert_scales):
+    assert_scales("measure_mobility_effects", MOBILITY)
