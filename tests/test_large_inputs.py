@@ -193,3 +193,7 @@ def test_adjusted_mobility_index_scales(assert_scales):
 
 def test_measure_mobility_effects_scales(assert_scales):
     assert_scales("measure_mobility_effects", MOBILITY)
+
+
+def test_merge_mobility_releases_scales(assert_scales):
+    assert_scales("merge_mobility_releases", MOBILITY)
