@@ -197,3 +197,7 @@ def test_measure_mobility_effects_scales(assert_scales):
 
 def test_merge_mobility_releases_scales(assert_scales):
     assert_scales("merge_mobility_releases", MOBILITY)
+
+
+def test_mobility_during_measures_scales(assert_scales):
+    assert_scales("mobility_during_measures", MOBILITY)
