@@ -8,13 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvewatch.functions.parsing import parse_percent
+from curvewatch.operators.partitioning import distinct_by
 from curvewatch.operators.reshape import concatenate
-from curvewatch.sources.cases import CASE_COLUMNS, clean_columns, read_cases
+from curvewatch.sources.cases import CASE_COLUMNS, LOCATION, clean_columns, read_cases
 from curvewatch.sources.documents import parse_documents, read_document_lines
 from curvewatch.sources.measures import is_sound_interval, read_measures, typed_measure_columns
 from curvewatch.sources.missing_values import SPELLINGS, MissingValueMeter, spellings
-from curvewatch.sources.mobility import AREA_DAY, area_columns, area_level, raw_value, read_mobility
+from curvewatch.sources.mobility import (
+    AREA,
+    AREA_DAY,
+    SUB_REGIONS,
+    area_level,
+    area_reports,
+    raw_value,
+    read_mobility,
+    typed_values,
+)
 from curvewatch.sources.quarantine import ScreenedTable
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.schemas import CATEGORIES
@@ -25,7 +34,7 @@ from curvewatch.sources.workspace import output_root
 def load_case_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table ``cases``: one typed row per location and date, with null for every kind of missing."""
     texts = spellings({name: F.col(name) for name in CASE_COLUMNS})
-    rows = read_cases(spark, data_dir).distinct().select(*clean_columns(*CASE_COLUMNS), texts)
+    rows = distinct_by(read_cases(spark, data_dir), LOCATION).select(*clean_columns(*CASE_COLUMNS), texts)
     return _store_all(rows, output_dir, "cases")
 
 
@@ -35,10 +44,10 @@ def load_mobility_reports(spark: SparkSession, data_dir: str, output_dir: str |
     It is partitioned by level because most questions read the national rows only.
     """
     values = {category: raw_value(category) for category in CATEGORIES}
-    typed = [parse_percent(text).alias(category) for category, text in values.items()]
-    texts = spellings({name: F.col(name) for name in AREA_DAY} | values)
-    distinct = read_mobility(spark, data_dir).distinct()
-    rows = distinct.select(*area_columns(), "date", area_level().alias("level"), *typed, texts)
+    blanks = {name: F.when(F.col(f"{name}_was_empty"), "") for name in SUB_REGIONS}
+    texts = spellings({name: F.col(name) for name in AREA_DAY} | blanks | values)
+    distinct = distinct_by(area_reports(read_mobility(spark, data_dir)), AREA)
+    rows = distinct.select(*AREA_DAY, area_level().alias("level"), *typed_values(), texts)
     return _store_all(rows, output_dir, "mobility", partition_by=["level"])
 
 

@@ -201,3 +201,7 @@ def test_merge_mobility_releases_scales(assert_scales):
 
 def test_mobility_during_measures_scales(assert_scales):
     assert_scales("mobility_during_measures", MOBILITY)
+
+
+def test_load_with_missing_counts_scales(assert_scales):
+    assert_scales("load_with_missing_counts", MOBILITY)
