@@ -205,3 +205,7 @@ def test_mobility_during_measures_scales(assert_scales):
 
 def test_load_with_missing_counts_scales(assert_scales):
     assert_scales("load_with_missing_counts", MOBILITY)
+
+
+def test_load_mobility_reports_scales(assert_scales):
+    assert_scales("load_mobility_reports", MOBILITY)
