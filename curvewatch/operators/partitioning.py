@@ -6,13 +6,16 @@ bucketed tables, which were divided when they were stored.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+Encoder = Callable[[pa.Table], pa.Table]
 
 ROWS_PER_TASK_SETTING = "spark.curvewatch.rowsPerTask"
 ROWS_PER_TASK = 400_000
@@ -61,6 +64,12 @@ def distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _packed_shuffle(rows, keys, n_tasks, distinct=True) if n_tasks else rows.distinct()
 
 
+def distinct_encoded(rows: DataFrame, keys: Sequence[str], n_tasks: int, encode: Encoder) -> DataFrame:
+    """``distinct_by`` for large input, of the smaller rows that ``encode`` makes of each batch before it is packed."""
+    encoded = from_arrow_schema(encode(to_arrow_schema(rows.schema).empty_table()).schema)
+    return _shuffle_in_arrays(rows, keys, n_tasks, encoded, encode).distinct()
+
+
 def joined_texts(*texts: Column | str) -> Column:
     """One text from which all can be told again: commas divide them, and a lone ``%`` stands for null."""
     escaped = [F.replace(F.replace(text, F.lit("%"), F.lit("%p")), F.lit(","), F.lit("%c")) for text in texts]
@@ -70,18 +79,25 @@ def joined_texts(*texts: Column | str) -> Column:
 def _packed_shuffle(rows: DataFrame, keys: Sequence[str], n_tasks: int, distinct: bool) -> DataFrame:
     texts = [field.name for field in rows.schema if field.name not in keys and field.dataType == StringType()]
     narrow = rows.withColumn(_TEXTS, joined_texts(*texts)).drop(*texts) if len(texts) > 1 else rows
-    values = [name for name in narrow.columns if name not in keys]
-    schema = narrow.select(*keys, *[F.array(name).alias(name) for name in values]).schema.toNullable()
-    packed = narrow.mapInArrow(partial(_pack, keys=list(keys), values=values), schema)
-    arrived = packed.repartition(n_tasks, *keys).select(*keys, F.inline(F.arrays_zip(*values)))
+    arrived = _shuffle_in_arrays(narrow, keys, n_tasks, narrow.schema)
     if distinct:
         arrived = arrived.distinct()
-    if _TEXTS in values:
+    if _TEXTS in narrow.columns:
         parts = {name: _unescaped(F.col(_TEXTS)[place]) for place, name in enumerate(texts)}
         arrived = arrived.withColumn(_TEXTS, F.split(_TEXTS, ",")).withColumns(parts)
     return arrived.select(*rows.columns)
 
 
+def _shuffle_in_arrays(
+    rows: DataFrame, keys: Sequence[str], n_tasks: int, schema: StructType, encode: Encoder | None = None
+) -> DataFrame:
+    values = [name for name in schema.names if name not in keys]
+    arrays = [StructField(name, ArrayType(schema[name].dataType)) for name in values]
+    packed_schema = StructType([*[schema[key] for key in keys], *arrays]).toNullable()
+    packed = rows.mapInArrow(partial(_pack, keys=list(keys), values=values, encode=encode), packed_schema)
+    return packed.repartition(n_tasks, *keys).select(*keys, F.inline(F.arrays_zip(*values)))
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     leaves, total = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
     for leaf in map(leaves.apply, range(leaves.size())):
@@ -93,9 +109,11 @@ def _stored_bytes(rows: DataFrame) -> int:
     return total
 
 
-def _pack(batches: Iterator[pa.RecordBatch], keys: list[str], values: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.table(batch).group_by(keys + values, use_threads=False).aggregate([])
+def _pack(
+    batches: Iterator[pa.RecordBatch], keys: list[str], values: list[str], encode: Encoder | None
+) -> Iterator[pa.RecordBatch]:
+    for batch in map(pa.table, batches):
+        distinct = (encode(batch) if encode else batch).group_by(keys + values, use_threads=False).aggregate([])
         lists = distinct.group_by(keys, use_threads=False).aggregate([(name, "list") for name in values])
         yield from lists.select(keys + [f"{name}_list" for name in values]).rename_columns(keys + values).to_batches()
 

@@ -5,12 +5,14 @@ of one area and day all count, even where they become equal once typed. So copie
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.parsing import PERCENT_PATTERN, blank_to_null, is_blank, parse_percent
-from curvewatch.operators.partitioning import distinct_by
+from curvewatch.functions.percent_codes import decoded_percent, decoded_text, encode_percents
+from curvewatch.operators.partitioning import distinct_encoded, tasks_for
 from curvewatch.sources.readers import read_dataset
 from curvewatch.sources.schemas import CATEGORIES, CATEGORY_SUFFIX, MOBILITY_REPORTS
 
@@ -69,9 +71,21 @@ def area_reports(reports: DataFrame) -> DataFrame:
     return reports.select(*area_columns(), "date", *map(raw_value, CATEGORIES), *were_empty)
 
 
+def distinct_reports(reports: DataFrame, by: Sequence[str] = AREA) -> DataFrame:
+    """The distinct ``area_reports`` with their ``typed_values``. A large report is partitioned ``by`` those columns."""
+    rows, names = area_reports(reports), [category + CATEGORY_SUFFIX for category in CATEGORIES]
+    n_tasks = tasks_for(rows)
+    if not n_tasks:
+        return rows.distinct().select("*", *typed_values())
+    encoded = distinct_encoded(rows, by, n_tasks, partial(encode_percents, names=names))
+    texts = {name: decoded_text(place) for place, name in enumerate(names)}
+    typed = {category: decoded_percent(place) for place, category in enumerate(CATEGORIES)}
+    return encoded.withColumns(texts | typed).select(*rows.columns, *CATEGORIES)
+
+
 def mobility_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = AREA) -> DataFrame:
     """The typed rows, with copies counted once. A large report is left partitioned ``by`` those columns."""
-    return distinct_by(area_reports(reports), by).select(*AREA_DAY, *typed_values(categories))
+    return distinct_reports(reports, by).select(*AREA_DAY, *categories)
 
 
 def national_rows(reports: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
