@@ -53,15 +53,31 @@ def forward_sum(value: str, entity: Sequence[str], days: int = 7, date: str = "d
     return F.sum(value).over(days_around(entity, 1, days, date))
 
 
-def interpolated(value: str, entity: Sequence[str], date: str = "date") -> Column:
-    """A value, or where it is null the point on the line between the nearest known ones; null beyond the ends."""
-    today = F.unix_date(F.col(date))
-    from_the_end = Window.partitionBy(*entity).orderBy(today.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    (since, first), (until, last) = (
-        [F.last(known, ignorenulls=True).over(side) for known in (F.when(F.isnotnull(value), today), value)]
-        for side in (so_far(entity, date), from_the_end)
-    )
-    return F.coalesce(value, first + F.try_divide((last - first) * (today - since), until - since))
+def interpolate_days(days: DataFrame, entity: Sequence[str], values: Sequence[str], date: str = "date") -> DataFrame:
+    """One row per day from an entity's first to its last, with each value as given and as ``filled_<value>``.
+
+    A null is filled with the point on the line between the nearest known values, and stays null beyond the ends.
+    Those are looked up before the absent days are added, so only the given rows are sorted, and only once.
+    """
+    today, ordered = F.unix_date(F.col(date)), in_date_order(entity, date)
+    known_on = {f"_day_{name}": F.when(F.isnotnull(name), today) for name in values}
+    around = {"_absent": F.coalesce(F.datediff(F.lead(date).over(ordered), date) - 1, F.lit(0))}
+    for name in (*values, *known_on):
+        around[f"_last_{name}"] = F.last(name, ignorenulls=True).over(so_far(entity, date))
+        around[f"_next_{name}"] = F.expr(f"lead(`{name}`) IGNORE NULLS").over(ordered)
+    bracketed = days.withColumns(known_on).withColumns(around)
+    repeated = bracketed.withColumn("_later", F.explode(F.sequence(F.lit(0), "_absent")))
+    given = {name: F.when(F.col("_later") == 0, F.col(name)) for name in values}
+
+    def filled(name: str) -> Column:
+        (since, first), (until, last) = (
+            (F.col(f"_{side}__day_{name}"), F.col(f"_{side}_{name}")) for side in ("last", "next")
+        )
+        on_line = first + F.try_divide((last - first) * (today - since), until - since)
+        return F.coalesce(name, on_line).alias(f"filled_{name}")
+
+    calendar = repeated.withColumns({date: F.date_add(date, "_later"), **given})
+    return calendar.select(*entity, date, *values, *map(filled, values))
 
 
 def with_streak(

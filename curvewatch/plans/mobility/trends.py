@@ -8,7 +8,7 @@ from curvewatch.operators.ordering import number_rows
 from curvewatch.operators.quantiles import histogram_summary
 from curvewatch.operators.reshape import aggregate_each
 from curvewatch.operators.seasonality import decompose_weekly
-from curvewatch.operators.series import in_date_order, interpolated, streak_runs
+from curvewatch.operators.series import interpolate_days, streak_runs
 from curvewatch.sources.mobility import (
     AREA,
     AREA_DAY,
@@ -48,11 +48,7 @@ def fill_mobility_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     means = [F.avg(category).alias(category) for category in CATEGORIES]
     reported = mobility_rows(read_mobility(spark, data_dir)).groupBy(*AREA_DAY).agg(*means)
-    n_absent = F.coalesce(F.datediff(F.lead("date").over(in_date_order(AREA)), "date") - 1, F.lit(0))
-    repeated = reported.withColumn("gap", n_absent).withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
-    observed = [F.when(F.col("later") == 0, F.col(category)).alias(category) for category in CATEGORIES]
-    days = repeated.select(*AREA, F.date_add("date", "later").alias("date"), *observed)
-    days = days.withColumns({f"filled_{category}": interpolated(category, AREA) for category in CATEGORIES})
+    days = interpolate_days(reported, AREA, CATEGORIES)
 
     filled = {category: F.col(f"filled_{category}") for category in CATEGORIES}
     values = [F.when(F.abs(value) <= _NEARLY_ZERO, 0.0).otherwise(value).alias(name) for name, value in filled.items()]

@@ -9,7 +9,7 @@ from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING
 from curvewatch.session import temporary_settings
 from curvewatch.sources.mobility import area_reports, distinct_reports, read_mobility, typed_values
 from curvewatch.sources.schemas import CATEGORIES
-from tests.support import assert_same_rows, movement, on, plan_of, shuffled_bytes, write_datasets
+from tests.support import assert_matches_sql, assert_same_rows, movement, on, plan_of, shuffled_bytes, write_datasets
 
 JOBS = all_jobs()
 N_AREAS, N_DAYS = 60, 100
@@ -53,3 +53,12 @@ def test_every_spelling_of_a_value_survives_its_encoding(spark, datasets):
         distinct = distinct_reports(reports)
         assert "MapInArrow" in plan_of(distinct)
         assert_same_rows(distinct, area_reports(reports).distinct().select("*", *typed_values()))
+
+
+def test_gaps_are_filled_with_one_sort(spark, datasets):
+    days = {0: ("NA", 4), 1: (2, None), 4: ("", None), 7: (8, None), 40: (None, -950), 42: ("NA", "NA")}
+    rows = [movement("A", on("04-01", day), parks=parks, workplaces=work) for day, (parks, work) in days.items()]
+    data = datasets(mobility_reports=[*rows, movement("B", "04-01", every=1)])
+    with tasks_of(spark, 100):
+        assert plan_of(JOBS["fill_mobility_gaps"](spark, data)).count("Sort [") == 1
+        assert_matches_sql(spark, JOBS["fill_mobility_gaps"], data)
