@@ -10,14 +10,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvewatch.operators.partitioning import tasks_for
 from curvewatch.sources.workspace import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the lower 33 bits.
 _POSITION_BITS = 33
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    placed = checkpoint(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()))
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], n_tasks: int | None = None) -> DataFrame:
+    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order) if n_tasks else rows.orderBy(*order)
+    placed = checkpoint(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     return placed.withColumn("_range", F.shiftright("_serial", _POSITION_BITS).cast("int"))
 
 
@@ -30,9 +32,12 @@ def _totals_of_earlier_ranges(ranged: DataFrame, *amounts: Column) -> Iterator[C
         yield F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_range")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The result's partitions, and the rows in each, are in that order."""
-    ranged = _in_ranges(rows, order)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, n_rows: int | None = None) -> DataFrame:
+    """Number all rows from 1 without gaps. The result's partitions, and the rows in each, are in that order.
+
+    With ``n_rows``, there are as many ranges as that calls for. The rows are read once more to draw the ranges.
+    """
+    ranged = _in_ranges(rows, order, tasks_for(rows, n_rows or 0))
     position = F.col("_serial").bitwiseAND((1 << _POSITION_BITS) - 1)
     [n_earlier] = _totals_of_earlier_ranges(ranged, F.lit(1))
     return ranged.select(*rows.columns, (n_earlier + position + 1).alias(name))

@@ -21,6 +21,7 @@ from curvewatch.sources.mobility import (
 )
 from curvewatch.sources.schemas import CATEGORIES
 from curvewatch.sources.stored import store
+from curvewatch.sources.workspace import checkpoint
 
 # Spark pads the numbers in file names to five digits, so only this many files sort by name.
 _MAX_ORDERED_FILES = 100_000
@@ -34,7 +35,10 @@ def mobility_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str |
     months = rows.groupBy(*AREA, F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count("*").alias("n_rows"), *[F.avg(category).alias(category) for category in CATEGORIES]
     )
-    numbered = number_rows(months, [*AREA, "year", "month"], "position").select("position", *months.columns)
+    # Drawing the ranges would otherwise remove all copies a second time.
+    months = checkpoint(months)
+    numbered = number_rows(months, [*AREA, "year", "month"], "position", months.count())
+    numbered = numbered.select("position", *months.columns)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
         numbered = numbered.repartitionByRange(_MAX_ORDERED_FILES, "position").sortWithinPartitions("position")
     return store(numbered, output_dir, "mobility_monthly_trend")

@@ -1,7 +1,9 @@
 """What large jobs shuffle, sort and keep. All rows are made up, and tiny tasks make them count as large."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from curvewatch.jobs import all_jobs
@@ -9,6 +11,7 @@ from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING
 from curvewatch.session import temporary_settings
 from curvewatch.sources.mobility import area_reports, distinct_reports, read_mobility, typed_values
 from curvewatch.sources.schemas import CATEGORIES
+from curvewatch.sources.workspace import checkpoint
 from tests.support import assert_matches_sql, assert_same_rows, movement, on, plan_of, shuffled_bytes, write_datasets
 
 JOBS = all_jobs()
@@ -62,3 +65,12 @@ def test_gaps_are_filled_with_one_sort(spark, datasets):
     with tasks_of(spark, 100):
         assert plan_of(JOBS["fill_mobility_gaps"](spark, data)).count("Sort [") == 1
         assert_matches_sql(spark, JOBS["fill_mobility_gaps"], data)
+
+
+def test_months_are_sorted_in_as_many_ranges_as_their_number_calls_for(spark, varied_dir, output_dir):
+    frames = {"mobility_reports": checkpoint(read_mobility(spark, varied_dir))}
+    with tasks_of(spark, 20):
+        JOBS["mobility_monthly_trend"](spark, frames, output_dir)
+    files = [pq.ParquetFile(path).read()["position"].to_pylist() for path in sorted(Path(output_dir).rglob("part-*"))]
+    assert sum(files, []) == list(range(1, 4 * N_AREAS + 1))
+    assert max(map(len, files)) <= 40
