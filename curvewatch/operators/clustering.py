@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewatch.operators.ordering import number_rows
+from curvewatch.sources.workspace import checkpoint
 
 _LOG = logging.getLogger(__name__)
 
@@ -38,8 +39,9 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, max_unsettled: fl
     error. In the result, at most the share ``max_unsettled`` of the rows lies nearer to the mean of another
     cluster than to that of its own.
     """
-    numbered = number_rows(points, [*columns, *(name for name in points.columns if name not in columns)], "_number")
-    n_points = numbered.count()
+    points = checkpoint(points)
+    n_points, order = points.count(), [*columns, *(name for name in points.columns if name not in columns)]
+    numbered = number_rows(points, order, "_number", n_points)
     cluster = F.floor((F.col("_number") - 1) * k / max(n_points, 1)).cast("int")
     previous = F.lit(-1)
     for iteration in itertools.count():

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curvewatch.jobs import all_jobs
+from curvewatch.operators.clustering import k_means
 from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING
 from curvewatch.session import temporary_settings
 from curvewatch.sources.mobility import area_reports, distinct_reports, read_mobility, typed_values
@@ -74,3 +76,18 @@ def test_months_are_sorted_in_as_many_ranges_as_their_number_calls_for(spark, va
     files = [pq.ParquetFile(path).read()["position"].to_pylist() for path in sorted(Path(output_dir).rglob("part-*"))]
     assert sum(files, []) == list(range(1, 4 * N_AREAS + 1))
     assert max(map(len, files)) <= 40
+
+
+def test_points_are_computed_once_and_clustered_in_small_tasks(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def position(number):
+        n_computed.add(1)
+        return float(number)
+
+    with tasks_of(spark, 20):
+        clustered = k_means(spark.range(200, numPartitions=2).select(position("id").alias("x")), ["x"], 2)
+    assert sorted(clustered.collect()) == [(float(number), number // 100) for number in range(200)]
+    assert n_computed.value == 200
+    assert clustered.rdd.getNumPartitions() == 10
