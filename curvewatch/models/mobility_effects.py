@@ -50,7 +50,9 @@ def adjusted_mobility_index(
         (1 / F.sum("n")).alias("weight"),
         (F.sum("total") / F.sum("n")).alias("area_mean"),
     )
-    areas = checkpoint(areas.drop(*AREA))
+    # Arrays of plain numbers take much less room than one array of structs.
+    areas = checkpoint(areas.select("weight", "area_mean", "days.date", "days.n", "days.total"))
+    areas = areas.select("weight", "area_mean", F.arrays_zip("date", "n", "total").alias("days"))
     share = F.col("n") * F.col("weight")
     # One row per day, so the calendar bounds what is collected.
     days = (

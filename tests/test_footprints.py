@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvewatch.jobs import all_jobs
+from curvewatch.models import mobility_effects
 from curvewatch.operators.clustering import k_means
 from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING
 from curvewatch.session import temporary_settings
@@ -91,3 +92,17 @@ def test_points_are_computed_once_and_clustered_in_small_tasks(spark):
     assert sorted(clustered.collect()) == [(float(number), number // 100) for number in range(200)]
     assert n_computed.value == 200
     assert clustered.rdd.getNumPartitions() == 10
+
+
+def test_the_adjusted_index_keeps_few_bytes_per_value(spark, varied_dir, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        kept, folder = checkpoint(rows), Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        newest = max(folder.glob("rdd-*"), key=lambda path: int(path.name.removeprefix("rdd-")))
+        sizes.append(sum(part.stat().st_size for part in newest.glob("part-*")))
+        return kept
+
+    monkeypatch.setattr(mobility_effects, "checkpoint", measured)
+    assert JOBS["adjusted_mobility_index"](spark, varied_dir).count() == N_DAYS
+    assert 0 < sum(sizes) < 7 * N_ROWS
