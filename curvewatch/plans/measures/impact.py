@@ -14,7 +14,7 @@ from curvewatch.operators.intervals import (
     merge_intervals,
     range_totals,
 )
-from curvewatch.operators.partitioning import brought_together
+from curvewatch.operators.partitioning import brought_together, spread
 from curvewatch.operators.reshape import concatenate, stack
 from curvewatch.operators.series import days_around, first_crossings, so_far
 from curvewatch.operators.skew import find_hot_keys
@@ -41,7 +41,8 @@ def mobility_during_measures(spark: SparkSession, data_dir: str, open_end: Day =
     """For each distinct interval of a measure, mean workplace and residential mobility over its country's areas."""
     categories = ("workplaces", "residential")
     intervals = measure_intervals(read_measures(spark, data_dir), open_end).distinct()
-    days = daily_totals(mobility_rows(read_mobility(spark, data_dir), categories), categories)
+    rows = mobility_rows(read_mobility(spark, data_dir), categories)
+    days = daily_totals(spread(rows, COUNTRY_DAY), categories)
     amounts = {name: F.col(name) for name in days.columns if name not in COUNTRY_DAY}
     totals = range_totals(intervals, days.withColumnRenamed("country_region", "country"), ["country"], amounts)
     means = [F.try_divide(category, f"n_{category}").alias(category) for category in categories]

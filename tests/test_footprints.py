@@ -1,6 +1,7 @@
 """What large jobs shuffle, sort and keep. All rows are made up, and tiny tasks make them count as large."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -106,3 +107,13 @@ def test_the_adjusted_index_keeps_few_bytes_per_value(spark, varied_dir, monkeyp
     monkeypatch.setattr(mobility_effects, "checkpoint", measured)
     assert JOBS["adjusted_mobility_index"](spark, varied_dir).count() == N_DAYS
     assert 0 < sum(sizes) < 7 * N_ROWS
+
+
+def test_the_days_of_countries_are_summed_in_tasks_that_follow_the_input(spark, varied_dir):
+    def n_summing_tasks(rows_per_task):
+        with tasks_of(spark, rows_per_task):
+            plan = plan_of(JOBS["mobility_during_measures"](spark, varied_dir))
+        return min(map(int, re.findall(r"hashpartitioning\(country_region#\d+, date#\d+, (\d+)\)", plan)))
+
+    assert n_summing_tasks(500) >= N_ROWS / 500
+    assert n_summing_tasks(50) >= N_ROWS / 50
