@@ -14,16 +14,7 @@ from curvewatch.sources.cases import CASE_COLUMNS, LOCATION, clean_columns, read
 from curvewatch.sources.documents import parse_documents, read_document_lines
 from curvewatch.sources.measures import is_sound_interval, read_measures, typed_measure_columns
 from curvewatch.sources.missing_values import SPELLINGS, MissingValueMeter, spellings
-from curvewatch.sources.mobility import (
-    AREA,
-    AREA_DAY,
-    SUB_REGIONS,
-    area_level,
-    area_reports,
-    raw_value,
-    read_mobility,
-    typed_values,
-)
+from curvewatch.sources.mobility import AREA_DAY, SUB_REGIONS, area_level, distinct_reports, raw_value, read_mobility
 from curvewatch.sources.quarantine import ScreenedTable
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.schemas import CATEGORIES
@@ -46,8 +37,8 @@ def load_mobility_reports(spark: SparkSession, data_dir: str, output_dir: str |
     values = {category: raw_value(category) for category in CATEGORIES}
     blanks = {name: F.when(F.col(f"{name}_was_empty"), "") for name in SUB_REGIONS}
     texts = spellings({name: F.col(name) for name in AREA_DAY} | blanks | values)
-    distinct = distinct_by(area_reports(read_mobility(spark, data_dir)), AREA)
-    rows = distinct.select(*AREA_DAY, area_level().alias("level"), *typed_values(), texts)
+    distinct = distinct_reports(read_mobility(spark, data_dir))
+    rows = distinct.select(*AREA_DAY, area_level().alias("level"), *CATEGORIES, texts)
     return _store_all(rows, output_dir, "mobility", partition_by=["level"])
 
 

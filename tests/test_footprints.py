@@ -15,6 +15,7 @@ from curvewatch.operators.partitioning import ROWS_PER_TASK_SETTING
 from curvewatch.session import temporary_settings
 from curvewatch.sources.mobility import area_reports, distinct_reports, read_mobility, typed_values
 from curvewatch.sources.schemas import CATEGORIES
+from curvewatch.sources.stored import StoredTable
 from curvewatch.sources.workspace import checkpoint
 from tests.support import assert_matches_sql, assert_same_rows, movement, on, plan_of, shuffled_bytes, write_datasets
 
@@ -117,3 +118,27 @@ def test_the_days_of_countries_are_summed_in_tasks_that_follow_the_input(spark,
 
     assert n_summing_tasks(500) >= N_ROWS / 500
     assert n_summing_tasks(50) >= N_ROWS / 50
+
+
+@pytest.fixture
+def shuffled_for_first_table(spark, varied_dir, output_dir, monkeypatch):
+    """Run a job, and give the bytes shuffled for the first table that it stores."""
+    sizes, replace = [], StoredTable.replace
+
+    def measured(table, rows, *arguments, **options):
+        if not sizes:
+            rows.collect()
+            sizes.append(shuffled_bytes(rows))
+        replace(table, rows, *arguments, **options)
+
+    def run(name):
+        with tasks_of(spark, 1_000):
+            assert JOBS[name](spark, varied_dir, output_dir).count() == N_ROWS
+        return sizes[0]
+
+    monkeypatch.setattr(StoredTable, "replace", measured)
+    return run
+
+
+def test_loading_mobility_shuffles_few_bytes_per_row(shuffled_for_first_table):
+    assert shuffled_for_first_table("load_mobility_reports") < 14 * N_ROWS
