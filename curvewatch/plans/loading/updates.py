@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from curvewatch.functions.dates import SECONDS_PER_DAY, day, is_one_of_days, time_slot
 from curvewatch.functions.digests import rows_digest
 from curvewatch.operators.membership import KeySet
-from curvewatch.operators.partitioning import distinct_by
+from curvewatch.operators.partitioning import distinct_by, tasks_for
 from curvewatch.operators.ranking import latest_per_key
 from curvewatch.sources.cases import CASE_COLUMNS, CASE_KEY, LOCATION, clean_columns
-from curvewatch.sources.mobility import AREA, AREA_DAY, typed_mobility
+from curvewatch.sources.mobility import AREA, AREA_DAY, mobility_rows, typed_mobility
 from curvewatch.sources.readers import dataset_fingerprint, locate, read_added_rows, read_dataset
 from curvewatch.sources.releases import RECORD_SCHEMA, parse_release_lines, read_release_lines
 from curvewatch.sources.revisions import PRECEDENCE, read_revisions, winning_revisions
@@ -129,7 +129,9 @@ class ReleasedMobility:
 
 
 def _unreleased(reports: DataFrame) -> DataFrame:
-    return distinct_by(typed_mobility(reports), AREA).withColumn("release_date", F.lit(None).cast("date"))
+    # A large report is shuffled in its encoded form, after which rows that became equal once typed lie together.
+    rows = mobility_rows(reports) if tasks_for(reports) else typed_mobility(reports)
+    return rows.distinct().withColumn("release_date", F.lit(None).cast("date"))
 
 
 def _refresh_base(current: RevisedCases | ReleasedMobility, data_dir: str, dataset: Dataset) -> None:

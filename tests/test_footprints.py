@@ -142,3 +142,7 @@ def shuffled_for_first_table(spark, varied_dir, output_dir, monkeypatch):
 
 def test_loading_mobility_shuffles_few_bytes_per_row(shuffled_for_first_table):
     assert shuffled_for_first_table("load_mobility_reports") < 14 * N_ROWS
+
+
+def test_the_base_of_the_releases_shuffles_few_bytes_per_row(shuffled_for_first_table):
+    assert shuffled_for_first_table("merge_mobility_releases") < 14 * N_ROWS
