@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.functions.dates import is_one_of_days, month_start
@@ -10,6 +10,9 @@ from curvewatch.operators.membership import BITS_PER_KEY, MAX_BROADCAST_BYTES, B
 from curvewatch.operators.partitioning import brought_together
 from curvewatch.sources.stored import MergingTable
 
+# A filter that holds twice the rows it was sized for still rules out about 96% of the strangers.
+_MAX_OVERFILL = 2
+
 
 class DatedHistory:
     """Rows with a ``date``, in one folder per month and in date order within each file.
@@ -20,6 +23,7 @@ class DatedHistory:
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.table = MergingTable(spark, path, lambda rows: _in_date_order(merge(rows)), partition_by=["month"])
+        self._last_batch_rows = 0
 
     def add(self, rows: DataFrame, number: int | None) -> None:
         """Store the rows of one batch."""
@@ -41,18 +45,38 @@ class DatedHistory:
 
     def _unseen(self, rows: DataFrame, entity: Sequence[str]) -> DataFrame:
         """A Bloom filter of the batch keeps most of the history out of the shuffle. What passes is compared whole."""
-        n_rows, days = rows.agg(F.count("*"), F.collect_set("date").cast("array<string>")).first()
         both = rows.withColumn("_is_new", F.lit(True))
         if self.table.exists():
             digest = F.xxhash64(*entity, "date")
-            arrived = BloomFilter(rows, digest, n_rows, min(n_rows * BITS_PER_KEY // 8, MAX_BROADCAST_BYTES))
+            # A stream's batches are much alike in size, which spares a scan to count this one beforehand.
+            arrived, n_rows, days = _measured_filter(rows, digest, self._last_batch_rows or rows.count())
             earlier = self.table.read(lambda stored: stored.where(F.expr(_is_on(days)) | F.isnull("month")))
             doubtful, _ = arrived.split(earlier, digest)
             both = both.union(doubtful.select(*rows.columns, F.lit(False)))
+        else:
+            n_rows = rows.count()
+        self._last_batch_rows = n_rows
         versions = brought_together(both, entity, n_rows).groupBy(*rows.columns)
         return versions.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def _measured_filter(rows: DataFrame, digest: Column, n_expected: int) -> tuple[BloomFilter, int, list[str]]:
+    """A Bloom filter of the rows, their number and their days, from one scan unless far more come than expected."""
+    observation = Observation()
+    measures = F.count("*").alias("n_rows"), F.collect_set("date").cast("array<string>").alias("days")
+    arrived = _filter_of(rows.observe(observation, *measures), digest, n_expected)
+    # Spark drops the steps that no row has reached from its plan, and their metrics with them.
+    is_observed = observation._jo.getRow().size() > 0
+    n_rows, days = observation.get.values() if is_observed else rows.agg(*measures).first()
+    if n_rows > _MAX_OVERFILL * n_expected:
+        arrived = _filter_of(rows, digest, n_rows)
+    return arrived, n_rows, days
+
+
+def _filter_of(rows: DataFrame, digest: Column, n_rows: int) -> BloomFilter:
+    return BloomFilter(rows, digest, n_rows, min(n_rows * BITS_PER_KEY // 8, MAX_BROADCAST_BYTES))
+
+
 def _is_on(days: Sequence[str]) -> str:
     months = {text[:-2] + "01" for text in days}
     return f"{is_one_of_days('month', months)} AND {is_one_of_days('date', days)}"

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curvewatch.jobs import all_jobs
 from curvewatch.sources.schemas import CASE_REPORTS
 from curvewatch.sources.stored import MergingTable, StoredTable
 from curvewatch.streaming import cases, mobility, revisions
+from curvewatch.streaming.history import DatedHistory
 from curvewatch.streaming.inputs import stream_dataset
 from tests.messy_data import messy_datasets
 from tests.support import as_table, assert_matches_sql, at, deliver, movement, on, report, revision, rows_of, series
@@ -107,6 +109,38 @@ def test_sliding_means_count_copies_once_and_differing_rows_each(after):
     assert means == [("A", on("04-01"), 2, 3.0), ("A", on("04-02"), 3, 5.0), ("A", on("04-03"), 1, 9.0)]
 
 
+def test_a_batch_is_scanned_twice_unless_it_is_far_larger_than_the_last(spark, output_dir):
+    history, n_read = DatedHistory(spark, output_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def new_rows_and_scans(number, start, end):
+        rows = spark.range(start, end, numPartitions=2).withColumn("date", F.lit(on("04-01")))
+        n_read.value = 0
+        n_new = history.add_unseen(rows.mapInArrow(counted, rows.schema), ["id"], number).count()
+        return n_new, n_read.value / (end - start)
+
+    assert new_rows_and_scans(0, 0, 100) == (100, 2)
+    assert new_rows_and_scans(1, 50, 200) == (100, 2)
+    assert new_rows_and_scans(2, 0, 2_000) == (1_800, 3)
+
+
+def test_the_history_knows_copies_with_null_keys_across_an_empty_batch(spark, output_dir):
+    history = DatedHistory(spark, output_dir)
+
+    def unseen(number, rows):
+        return rows_of(history.add_unseen(spark.createDataFrame(rows, "name string, date date"), ["name"], number))
+
+    odd = [(None, None), (None, on("04-01")), ("", on("04-01")), ("A", None)]
+    assert unseen(0, odd * 2) == odd
+    assert unseen(1, []) == []
+    assert unseen(2, [*odd, ("A", on("04-01"))]) == [("A", on("04-01"))]
+    assert unseen(3, [*odd, ("B", None)] * 2) == [("B", None)]
+
+
 def test_a_report_repeated_in_a_later_run_counts_once(after):
     first = series("A", [5, None])
     assert after(cases.stream_monthly_cases, case_reports=first) == [("Europe", 2020, 4, 2, 5)]
