Shuffle cases and mobility once in build_place_database

Symptom: Large case and mobility tables were shuffled to remove their copies, and then again, unpacked, to meet their place ids.
Evidence: On 12.6 million input rows the second shuffles wrote 223 MB (mobility) and 61 MB (cases) of 478 MB in all. The join's key was a struct of the names, which Spark could not match with the first shuffle's partitioning.
Fix: Copies are removed by the same key that the join uses, one text per place that is never null, so only the ids move. Nothing is broadcast by request. A task holds just the ids of its own rows, and gets half as many rows to make room for them. Small input still takes two shuffles.
Effect: at 1 GB of input CPU 1317 -> 1507 s, shuffle 4.78 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.90 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 275 -> 344 MB; at 6 GB of input CPU 7224 -> 6919 s, shuffle 29.01 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 5.35 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1736 -> 1537 s, shuffle 5.21 -> 2.34 GB, spill 0.05 -> 0.04 GB, read 1.00 -> 1.03 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 2080 -> 1342 MB.

@@ -7,14 +7,17 @@ bucketed tables, which were divided when they were stored.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from curvewatch.session import temporary_settings
+
 Encoder = Callable[[pa.Table], pa.Table]
 
 ROWS_PER_TASK_SETTING = "spark.curvewatch.rowsPerTask"
@@ -41,6 +44,12 @@ def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int | None:
     return None if is_small else min(needed, max(partitions, _MAX_TASKS))
 
 
+def room_for_lookup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Plan shuffles with half the rows per task, for tasks that also hold up to one looked-up value per row."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    return temporary_settings(spark, {ROWS_PER_TASK_SETTING: str(math.ceil(rows_per_task / 2))})
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition large input by keys that have few rows each, for a join on those keys."""
     n_tasks = tasks_for(rows)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewatch.operators.ordering import number_rows
-from curvewatch.operators.partitioning import spread
+from curvewatch.operators.partitioning import joined_texts, room_for_lookup, spread, tasks_for
 from curvewatch.operators.reshape import concatenate
 from curvewatch.plans.loading.audits import country_name_audit
 from curvewatch.sources.cases import case_days, read_cases
@@ -16,6 +16,7 @@ from curvewatch.sources.workspace import checkpoint, output_root
 PLACE = ("country", *SUB_REGIONS)
 
 _CASE_VALUES = ("continent", "new_cases", "total_cases", "total_tests")
+_KINDS = ("case", "measure", "mobility")
 _AS_COUNTRY = {"location": "country", "country_region": "country"}
 
 
@@ -53,28 +54,32 @@ def build_place_database(spark: SparkSession, data_dir: str, output_dir: str | N
     reports, measures, mobility = (read(spark, data_dir) for read in (read_cases, read_measures, read_mobility))
     names = [reports.select("location"), measures.select("country"), mobility.select(area_columns())]
     suggestions = country_name_audit(spark, data_dir).select(F.col("name").alias("country"), "suggestion").distinct()
+    place = _place(F.coalesce("suggestion", "country"), *map(F.col, SUB_REGIONS))
     spellings = checkpoint(
-        concatenate(*map(_with_spelling, names))
+        concatenate(*[_with_spelling(rows).withColumn("kind", F.lit(kind)) for kind, rows in zip(_KINDS, names)])
         .distinct()
-        .select("spelling", "spelling.*")
+        .select("kind", "spelling", "spelling.*")
         .join(suggestions, "country", "left")
-        .select("spelling", _place(F.coalesce("suggestion", "country"), *map(F.col, SUB_REGIONS)).alias("place"))
+        .select("kind", _as_text(F.col("spelling")).alias("spelling"), place.alias("place"))
     )
     ids = _register(StoredTable(spark, f"{folder}/place_ids"), _with_ancestors(spellings))
     parents = ids.toDF("parent", "parent_id")
     linked = ids.withColumn("parent", _parent(F.col("place"))).join(parents, "parent", "left")
     places = store(linked.select("place.*", "place_id", "parent_id"), folder, "places")
 
-    # The calendar bounds a place's days but not its measures, so their join is left for Spark to split.
-    facts = {
-        "case": spread(_with_spelling(case_days(reports, *_CASE_VALUES)), ["spelling"]),
-        "measure": _with_spelling(measures.select(typed_measure_columns())),
-        "mobility": spread(_with_spelling(mobility_rows(mobility)), ["spelling"]),
-    }
     id_of_spelling = checkpoint(spellings.join(ids, "place").drop("place"))
-    for kind, rows in facts.items():
-        placed = id_of_spelling.join(rows, "spelling", "right").drop("spelling")
-        counts = checkpoint(store(placed, folder, f"{kind}_facts").groupBy("place_id").count())
+    ids_in = {kind: id_of_spelling.where(F.col("kind") == kind).drop("kind") for kind in _KINDS}
+    measure_rows = _with_spelling(measures.select(typed_measure_columns()))
+    measure_rows = measure_rows.withColumn("spelling", _as_text(F.col("spelling")))
+    # The calendar bounds a place's days but not its measures, so their join is left for Spark to split.
+    with room_for_lookup(spark):
+        facts = {
+            "case": _days_with_ids(_cases_by_spelling(reports), ids_in["case"]),
+            "measure": ids_in["measure"].join(measure_rows, "spelling", "right"),
+            "mobility": _days_with_ids(_mobility_by_spelling(mobility), ids_in["mobility"]),
+        }
+    for kind, placed in facts.items():
+        counts = checkpoint(store(placed.drop("spelling"), folder, f"{kind}_facts").groupBy("place_id").count())
         if not counts.join(places, "place_id", "left_anti").isEmpty():
             raise ValueError(f"{folder}/{kind}_facts refers to a place that is not stored")
         places = places.join(counts, "place_id", "left").select(
@@ -100,6 +105,32 @@ def _with_spelling(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spelling", _place(*[F.col(name) for name in PLACE if name in rows.columns])).drop(*PLACE)
 
 
+def _as_text(place: Column) -> Column:
+    """A place as one text that is never null, so that rows can be partitioned and joined by the same key."""
+    return joined_texts(*[place[field] for field in PLACE])
+
+
+def _cases_by_spelling(reports: DataFrame) -> DataFrame:
+    """The ``case_days``, large ones partitioned by the text of their ``spelling`` as their copies are removed."""
+    keyed = reports.withColumn("location", _as_text(_place(F.col("location"))))
+    return case_days(keyed, *_CASE_VALUES).withColumnRenamed("location", "spelling")
+
+
+def _mobility_by_spelling(reports: DataFrame) -> DataFrame:
+    """The same for the ``mobility_rows``. Beside that text, a sub-region only has to tell empty from null."""
+    blanks = {name: F.when(F.col(name) == "", "") for name in SUB_REGIONS}
+    keyed = reports.withColumns({"country_region": _as_text(_place(*area_columns()))} | blanks)
+    rows = mobility_rows(keyed, by=["country_region"])
+    return rows.drop(*SUB_REGIONS).withColumnRenamed("country_region", "spelling")
+
+
+def _days_with_ids(days: DataFrame, ids: DataFrame) -> DataFrame:
+    """Large input is joined where it lies, unsorted. A task holds the ids of its own spellings and no others."""
+    if tasks_for(days):
+        ids = ids.hint("shuffle_hash")
+    return ids.join(spread(days, ["spelling"]), "spelling", "right")
+
+
 def _with_ancestors(places: DataFrame) -> DataFrame:
     place = F.col("place")
     lineage = F.array(place, _parent(place), _place(place["country"]))

@@ -1,6 +1,7 @@
 """Large input is divided among tasks by its size. Tiny tasks make the made-up rows here count as large."""
 
 import uuid
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from curvewatch.plans.loading.store import open_store, settle_stored_cases
 from curvewatch.session import temporary_settings
 from curvewatch.sources.cases import case_series, read_cases
 from curvewatch.sources.mobility import read_mobility
+from curvewatch.sources.stored import StoredTable
 from tests.messy_data import messy_datasets
 from tests.support import (
     assert_matches_sql,
@@ -94,6 +96,50 @@ def test_build_place_database_scales(assert_scales):
     assert_scales("build_place_database", MOBILITY)
 
 
+def test_cases_and_mobility_are_shuffled_once_on_their_way_into_the_place_database(spark, messy_dir, monkeypatch):
+    replace, plans = StoredTable.replace, {}
+
+    def watched_replace(table, rows):
+        plans[Path(table.path).name] = plan_of(rows)
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", watched_replace)
+    with as_if_large(spark, messy_dir, CASES):
+        JOBS["build_place_database"](spark, messy_dir)
+    for plan in (plans["case_facts"], plans["mobility_facts"]):
+        # One exchange for the rows and one for the ids.
+        assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 2
+        assert "Sort" not in plan
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_places_with_null_or_odd_names_keep_their_own_rows(spark, datasets, is_large):
+    # Made-up names that resemble the separators and escapes of a key, and each other once joined.
+    areas = [(None, None, None), (None, "%", None), ("", None, None), ("%", None, None)]
+    areas += [("A", "B", "C"), ("A", "B,C", None), ("A", None, "B"), ("A,B", "C", None)]
+    moves = [movement(country, "04-01", region, district, every=1) for country, region, district in areas]
+    data = datasets(
+        case_reports=(series(None, [1, 2]) + series("%", [1]) + series("A,B", [1, 2, 3])) * 2,
+        response_measures=[(None, "M", None, None), ("", "M", None, None)] * 2,
+        mobility_reports=[*moves * 2, movement("A", "04-01", "", "B", every=1)],
+    )
+    with as_if_large(spark, data, CASES) if is_large else nullcontext():
+        places = JOBS["build_place_database"](spark, data).drop("place_id", "parent_id")
+    assert {row[:3]: row[3:] for row in rows_of(places)} == {
+        (None, None, None): (2, 2, 1),
+        (None, "%", None): (0, 0, 1),
+        ("", None, None): (0, 2, 1),
+        ("%", None, None): (1, 0, 1),
+        ("A", None, None): (0, 0, 0),
+        ("A", None, "B"): (0, 0, 2),
+        ("A", "B", None): (0, 0, 0),
+        ("A", "B", "C"): (0, 0, 1),
+        ("A", "B,C", None): (0, 0, 1),
+        ("A,B", None, None): (3, 0, 0),
+        ("A,B", "C", None): (0, 0, 1),
+    }
+
+
 def test_stuck_mobility_series_scales(assert_scales):
     assert_scales("stuck_mobility_series", MOBILITY, min_span_days=1, min_readings=1)
 
