Share one scan of the cases in answer_questions_from_store

Symptom: Six of the thirteen questions each read the whole case table, though they need only a location's continents or its highest or lowest value.
Evidence: With 4.1 million stored cases, questions 1 to 4, 7 and 8 read 24.4 million of the job's 76.3 million rows.
Fix: One scan reduces the cases to a row per location and continent, and the same six jobs run on that summary. run_all_questions shares the code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 2310 s, shuffle 5.28 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.87 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 14141 -> 10951 s, shuffle 37.08 -> 37.06 GB, spill 11.29 -> 10.96 GB, read 38.03 -> 26.52 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1443 -> 1711 MB; with hot keys, at 1 GB of input CPU 2234 -> 2161 s, shuffle 5.43 -> 5.42 GB, spill 0.09 -> 0.09 GB, read 5.25 -> 4.09 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 2315 -> 2181 MB.

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvewatch.functions.dates import day
+from curvewatch.functions.parsing import parse_test_count
 from curvewatch.jobs import bind_arguments
 from curvewatch.operators.intervals import END, START
 from curvewatch.plans.cases import locations, trends, waves
@@ -55,6 +57,16 @@ SORT_KEYS = {
     "q13_mobility_after_threshold": ["date"],
 }
 
+# The questions that need of the cases only a location's continents, or the highest or lowest of its values.
+_ON_LOCATIONS = (
+    "q01_locations_in_continent",
+    "q02_locations_above_on_date",
+    "q03_locations_below_in_period",
+    "q04_locations_without_tests",
+    "q07_countries_with_measure",
+    "q08_peak_measure_periods",
+)
+
 
 def run_all_questions(
     spark: SparkSession,
@@ -96,6 +108,7 @@ class QuestionRun:
 
     The world trend is summed from the stored trend per continent, the cases in the peak use the stored
     peak, and both wave questions use the same quiet runs. Where their arguments differ, each does its own.
+    The questions on locations share one scan of the cases.
     """
 
     def __init__(
@@ -149,6 +162,27 @@ class QuestionRun:
         self._finish(question)
         return self._table(question).read()
 
+    def _location_summary(self) -> DataFrame:
+        """One row per location and continent, with the extremes that the questions on locations test."""
+        above, below = self._arguments["q02_locations_above_on_date"], self._arguments["q03_locations_below_in_period"]
+        reports, date, total = self._inputs[CASE_REPORTS.name], F.col("date"), F.col("total_cases")
+        return reports.groupBy("location", "continent").agg(
+            F.max(F.when(date == day(above["date"]), total)).alias("highest_on_date"),
+            F.min(F.when(date.between(day(below["start"]), day(below["end"])), total)).alias("lowest_in_period"),
+            F.max(parse_test_count(F.col("total_tests"))).alias("total_tests"),
+        )
+
+    def _deciding_reports(self, question: str) -> DataFrame:
+        """The summary as case reports, on which a question on locations has the same answer as on them all."""
+        summary = self._once("location_summary", lambda: checkpoint(self._location_summary()))
+        given, date, total = self._arguments[question], F.lit(None), F.lit(None)
+        match question:
+            case "q02_locations_above_on_date":
+                date, total = day(given["date"]), F.col("highest_on_date")
+            case "q03_locations_below_in_period":
+                date, total = day(given["start"]), F.col("lowest_in_period")
+        return summary.withColumns({"date": date, "new_cases": F.lit(None), "total_cases": total})
+
     def _compute(self, question: str) -> DataFrame:
         given, reports = self._arguments[question], self._inputs[CASE_REPORTS.name]
         peak, flattened = self._arguments["q08_peak_measure_periods"], self._arguments["q10_flattened_curve"]
@@ -173,4 +207,6 @@ class QuestionRun:
                 return waves.longest_runs(quiet_runs())
             case "q11_second_wave" if same_runs:
                 return rule.rebounded_locations(quiet_runs(), given["last_only"])
-        return QUESTIONS[question](self._spark, self._inputs, **given)
+        if question in _ON_LOCATIONS:
+            reports = self._deciding_reports(question)
+        return QUESTIONS[question](self._spark, {**self._inputs, CASE_REPORTS.name: reports}, **given)
