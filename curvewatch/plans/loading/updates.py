Let answer_questions_from_store skip the regions' mobility

Symptom: The two mobility questions want only rows without a region, yet each read the whole stored mobility table.
Evidence: Each scan read all 9.0 million stored rows. The files were in date order alone, so every Parquet page mixed regional and national rows and none could be skipped.
Fix: The sort that merge_mobility_releases already does puts the regions' rows before the others, each part in date order. Page statistics then rule out the regions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 2310 s, shuffle 5.28 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.87 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 14141 -> 10951 s, shuffle 37.08 -> 37.06 GB, spill 11.29 -> 10.96 GB, read 38.03 -> 26.52 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1443 -> 1711 MB; with hot keys, at 1 GB of input CPU 2234 -> 2161 s, shuffle 5.43 -> 5.42 GB, spill 0.09 -> 0.09 GB, read 5.25 -> 4.09 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 2315 -> 2181 MB.

@@ -91,8 +91,9 @@ class ReleasedMobility:
         rows = _unreleased(reports)
         if self.table.exists():
             rows = _of_newest_release(rows.unionByName(self.read().where(F.col("release_date").isNotNull())))
-        # Date order lets Parquet's statistics skip the days that a merge does not touch.
-        self.table.replace(rows.sortWithinPartitions("date"), origin=fingerprint)
+        # This order lets Parquet's statistics skip the regions for a question on countries, and the days that a merge
+        # does not touch. Regions go first, since the files grow when they start with rows that have none.
+        self.table.replace(rows.sortWithinPartitions(F.isnull("sub_region_1"), "date"), origin=fingerprint)
 
     def extend(self, reports: DataFrame, fingerprint: str | None = None) -> None:
         """Add further raw rows to the oldest release, rewriting only their days."""

@@ -7,6 +7,7 @@ from curvewatch.crosscheck import crosscheck_sql
 from curvewatch.plans.cases.waves import enrich_case_series
 from curvewatch.plans.loading.datasets import load_mobility_reports
 from curvewatch.plans.loading.exports import build_place_database
+from curvewatch.plans.loading.store import open_store
 from curvewatch.plans.loading.updates import merge_mobility_releases
 from curvewatch.plans.questions import QUESTIONS, read_answer
 from curvewatch.plans.stored_questions import (
@@ -14,6 +15,8 @@ from curvewatch.plans.stored_questions import (
     answer_questions_from_work_tables,
     refresh_answers,
 )
+from curvewatch.session import temporary_settings
+from curvewatch.sources.mobility import is_national, read_mobility
 from curvewatch.sources.stored import StoredTable
 from tests.messy_data import messy_datasets
 from tests.support import assert_same_rows, duck, movement, on, report, revision, rows_of, series
@@ -66,6 +69,18 @@ def test_a_further_release_changes_the_mobility_answers(spark, datasets, output_
     assert rows_of(read_answer(spark, output_dir, "q13_mobility_after_threshold")) == [(day, "Indonesia", -7, None, -9)]
 
 
+def test_reading_the_national_rows_of_the_store_skips_most_regions(spark, datasets, output_dir):
+    regions = [None, "", *map(str, range(48))]
+    rows = [movement("A", on("04-01", later), region, every=later) for later in range(100) for region in regions]
+    data = datasets(mobility_reports=[*rows, movement(None, None), movement("A", "04-01", None, "Town")] * 2)
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        assert merge_mobility_releases(spark, data, output_dir).count() == 4_902
+    national = read_mobility(spark, open_store(spark, output_dir)).where(is_national())
+    assert len(national.collect()) == 101
+    scan = national._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 101 <= scan.metrics().apply("numOutputRows").value() < len(rows) / 5
+
+
 def test_any_job_runs_on_a_loaded_table(spark, datasets, output_dir, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda cores: spark)
     load_mobility_reports(spark, datasets(mobility_reports=[movement("Zed", "04-01", every=-37)]), output_dir)
